@@ -1,5 +1,6 @@
 """Putting names and values safely into Spark SQL text."""
 
+import math
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,7 @@ def text(value: str) -> str:
 
 def double(value: float) -> str:
     """A double literal that keeps every bit of ``value``."""
-    return f"double('{float(value)!r}')"
+    return f"{float(value)!r}D" if math.isfinite(value) else f"double('{float(value)}')"
 
 
 def ddl(types: Mapping[str, str]) -> str:
@@ -31,6 +32,17 @@ def all_present(columns: Iterable[str]) -> str:
     return " AND ".join(f"{quoted(column)} IS NOT NULL" for column in columns) or "true"
 
 
+def record_array(items: Iterable[Mapping[str, str]]) -> str:
+    """An array with one struct per mapping of field name to expression."""
+    structs = (", ".join(f"{text(field)}, {value}" for field, value in item.items()) for item in items)
+    return f"array({', '.join(f'named_struct({fields})' for fields in structs)})"
+
+
+def records(items: Iterable[Mapping[str, str]]) -> str:
+    """A generator that turns each input row into one row per mapping of column name to expression."""
+    return f"inline({record_array(items)})"
+
+
 def named(expressions: Mapping[str, str]) -> list[Column]:
     """Columns from a mapping of output name to expression."""
     return [F.expr(f"{expression} AS {quoted(name)}") for name, expression in expressions.items()]

@@ -38,6 +38,11 @@ def padded_integer(value: str) -> str:
     return rf"CASE WHEN {value} RLIKE r'\A\s*[+-]?[0-9]+\s*\z' THEN try_cast({value} AS int) END"
 
 
+def converted(value: str, sql_type: str) -> str:
+    """Text in the given type, or null if it does not fit. Integers are read strictly."""
+    return strict_integer(value, sql_type) if sql_type in ("int", "bigint") else f"try_cast({value} AS {sql_type})"
+
+
 def is_decimal(value: str) -> str:
     """True for a decimal number with optional sign, fraction and exponent."""
     return rf"{value} RLIKE r'\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z'"

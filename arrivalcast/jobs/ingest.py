@@ -1,18 +1,19 @@
 """Turning yearly history files and delivered files into typed flight records."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from arrivalcast.functions.sql import named
-from arrivalcast.operators.cleaning import recast, sanitize
 from arrivalcast.reporting import Tally
 from arrivalcast.schema import FLIGHT_COLUMNS, FLIGHT_TYPES
 from arrivalcast.sources.csv_checks import check_schema
 from arrivalcast.sources.csv_files import CsvFiles, naming_unreadable_files, read_by_position
-from arrivalcast.sources.scratch import materialize
-from arrivalcast.sources.tables import write_table
+from arrivalcast.sources.inputs import is_parquet
+from arrivalcast.sources.scratch import materialize, temporary_folder
+from arrivalcast.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -26,12 +27,22 @@ def load_history(spark: SparkSession, paths: Sequence[str], output: str) -> Data
     return flights
 
 
+@contextmanager
+def stored_flights(spark: SparkSession, paths: Sequence[str]) -> Iterator[DataFrame]:
+    """Flights for a job that reads them more than once. CSV files are parsed only once, into a table."""
+    if is_parquet(spark, paths):
+        yield read_table(spark, *paths)
+    else:
+        with temporary_folder(spark) as folder:
+            yield load_history(spark, paths, folder)
+
+
 def read_deliveries(files: CsvFiles, keep: Sequence[str] = ("file_name",)) -> DataFrame:
     """The typed records of the files that have all flight columns. The other files are reported."""
     refused = files.with_missing(FLIGHT_COLUMNS).where("size(missing) > 0").select("file_path", "missing")
     for path, missing in refused.toLocalIterator():
         log.warning("refused %s, which lacks the columns %s", path, ", ".join(missing))
-    return recast(files.having(FLIGHT_COLUMNS).columns(FLIGHT_COLUMNS, keep), FLIGHT_TYPES)
+    return files.having(FLIGHT_COLUMNS).typed(FLIGHT_TYPES, keep)
 
 
 def rescue_deliveries(files: CsvFiles) -> DataFrame:
@@ -39,7 +50,7 @@ def rescue_deliveries(files: CsvFiles) -> DataFrame:
 
     Columns that a file lacks are null, and so are values that are still no number.
     """
-    return recast(sanitize(files.columns(FLIGHT_COLUMNS), FLIGHT_COLUMNS), FLIGHT_TYPES)
+    return files.typed(FLIGHT_TYPES, sanitize=True)
 
 
 def check_deliveries(files: CsvFiles) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arrivalcast.models.data import PREDICTION, Inputs
+from arrivalcast.models.data import DELAY_INPUTS, PREDICTION
 from arrivalcast.models.evaluation import evaluate
 from arrivalcast.models.linear import LinearLearner
 from arrivalcast.models.store import NamedModel, save_model
@@ -54,7 +54,7 @@ def select_model(
     Returns one row per candidate. The held-out rows influence neither fit nor choice. With
     ``sample_fraction``, all this happens on a repeatable sample, for cheaper experiments.
     """
-    rows = Inputs().usable(read_table(spark, table_path))
+    rows = DELAY_INPUTS.usable(read_table(spark, table_path))
     if sample_fraction is not None:
         rows = sample(rows, sample_fraction, seed)
     train, test = (with_split(rows, SPLIT, seed).where(f"split = '{part}'").drop("split") for part in SPLIT)

@@ -14,55 +14,67 @@ from arrivalcast.jobs.model_training import SHOWN_COLUMNS
 from arrivalcast.models.data import PREDICTION, Model
 from arrivalcast.models.evaluation import Performance, performance_measures
 from arrivalcast.models.store import load_model
+from arrivalcast.operators.imputation import FillValues
 from arrivalcast.operators.reshape import summarize_each
-from arrivalcast.plans import scoring
 from arrivalcast.plans.flights import IS_COMPLETED
-from arrivalcast.plans.training import IS_PLAUSIBLE, model_table
+from arrivalcast.plans.scoring import accepted, flagged_inputs, validated
+from arrivalcast.plans.training import model_table
 from arrivalcast.reporting import Tally, as_text, count_and_share
 from arrivalcast.schema import FLIGHT_COLUMNS, LABEL
 from arrivalcast.sources.csv_files import CsvFiles
 from arrivalcast.sources.inputs import read_planes
-from arrivalcast.sources.scratch import materialize
+from arrivalcast.sources.scratch import materialize, temporary_folder
 from arrivalcast.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
 
-_FLAGS = ("matched", f"{IS_PLAUSIBLE} AS scorable")
-_LOOKUP_COUNTS = {"joined_rows": "count(*)", "without_plane": "count_if(NOT matched)", "scored_rows": "count_if(scorable)"}
+_LOOKUP_COUNTS = {
+    "joined_rows": "count(*)",
+    "without_plane": "count_if(NOT matched)",
+    "scored_rows": "count_if(scorable)",
+}
 
 
 def count_stages(flights: DataFrame, planes: DataFrame) -> DataFrame:
     """The ``row_count`` after each ``step`` of scoring, and whether any row is left."""
-    steps = {"read": "true", "completed": IS_COMPLETED, "looked_up": "true", "scorable": IS_PLAUSIBLE}
+    steps = {"read": "true", "completed": IS_COMPLETED, "looked_up": "true", "scorable": "scorable"}
     stages = list(steps)
 
     def statistics(stage: str) -> dict[str, str]:
         return {"step": str(stages.index(stage) + 1), "row_count": f"count_if({steps[stage]})"}
 
     before = summarize_each(flights, stages[:2], statistics, name="stage")
-    after = summarize_each(scoring.look_up_planes(flights, planes), stages[2:], statistics, name="stage")
+    after = summarize_each(flagged_inputs(flights, planes), stages[2:], statistics, name="stage")
     return before.union(after).selectExpr("step", "stage", "row_count", "row_count > 0 AS ok")
 
 
 def prepare_scoring_table(flights: DataFrame, planes: DataFrame) -> DataFrame:
     """Validate and prepare flights for the model, report the lookup's coverage, and fail if none is left."""
-    flagged = scoring.model_inputs(scoring.look_up_planes(flights, planes), keep=_FLAGS)
+    flagged = flagged_inputs(flights, planes)
     _report_lookup(**flagged.agg(*named(_LOOKUP_COUNTS)).first().asDict())
-    return _scorable(flagged)
+    return accepted(flagged)
 
 
-def score_table(spark: SparkSession, flights_path: str, planes_path: str, model_folder: str, output: str) -> DataFrame:
+def score_table(
+    spark: SparkSession,
+    paths: Sequence[str],
+    planes_path: str,
+    model_folder: str,
+    output: str,
+    learned: FillValues | None = None,
+) -> DataFrame:
     """Predict a Parquet table of flights with whatever model the folder holds, and save the predictions.
 
     The coverage of the lookup and the model's performance are gathered while the rows are written.
+    If there is nothing to score, the job fails before it touches earlier output.
     """
-    flights = scoring.validated(read_table(spark, flights_path))
+    flights = validated(read_table(spark, *paths))
     planes, model = read_planes(spark, planes_path), load_model(spark, model_folder)
-    flagged = scoring.model_inputs(scoring.look_up_planes(flights, planes), keep=_FLAGS)
-    if _scorable(flagged).isEmpty():
+    flagged = flagged_inputs(flights, planes, learned=learned)
+    if accepted(flagged).isEmpty():
         _report_lookup(**flagged.agg(*named(_LOOKUP_COUNTS)).first().asDict())
     coverage = Tally(flagged, _LOOKUP_COUNTS)
-    performance = Tally(model.predict(_scorable(coverage.rows)), performance_measures())
+    performance = Tally(model.predict(accepted(coverage.rows)), performance_measures())
     predictions = write_table(performance.rows.withColumn("model", F.lit(model.name)), output)
     _report_lookup(**coverage.result())
     log.info("%s model (%s) on the new flights: %s", model.name, model.form, Performance(**performance.result()))
@@ -71,7 +83,12 @@ def score_table(spark: SparkSession, flights_path: str, planes_path: str, model_
 
 
 def score_deliveries(
-    spark: SparkSession, paths: Sequence[str], planes_path: str, model_folder: str, output: str | None = None
+    spark: SparkSession,
+    paths: Sequence[str],
+    planes_path: str,
+    model_folder: str,
+    output: str | None = None,
+    learned: FillValues | None = None,
 ) -> DataFrame:
     """Predict delivered CSV files, all in one job, and give each file's performance or failure.
 
@@ -81,30 +98,31 @@ def score_deliveries(
     planes, model = read_planes(spark, planes_path), load_model(spark, model_folder)
     files = CsvFiles.read(spark, paths)
     keep = ["file_path"]
-    looked_up = scoring.look_up_planes(read_deliveries(files, keep), planes, keep)
-    predictions = model.predict(scoring.model_inputs(looked_up, keep=[*keep, *_FLAGS]))
-    if output is not None:
-        predictions = materialize(predictions)
-        write_table(_scorable(predictions), output)
+    predictions = model.predict(flagged_inputs(read_deliveries(files, keep), planes, keep=keep, learned=learned))
+    with temporary_folder(spark) as folder:
+        if output is not None:
+            # The report and the output both need the rows, which should not be parsed twice.
+            predictions = write_table(predictions, folder)
+            write_table(accepted(predictions), output)
+        report = materialize(_delivery_report(files, predictions))
+        log.info("some predictions:\n%s", as_text(accepted(predictions).select(*SHOWN_COLUMNS)))
+    for path, status in report.where("status != 'ok'").select("file_path", "status").toLocalIterator():
+        log.error("delivery %s failed: %s", path, status)
+    return report
+
 
+def _delivery_report(files: CsvFiles, predictions: DataFrame) -> DataFrame:
     quality = performance_measures(PREDICTION, f"if(scorable, {LABEL}, NULL)")
     results = predictions.groupBy("file_path").agg(*named(_LOOKUP_COUNTS | quality))
-    deliveries = files.with_missing(FLIGHT_COLUMNS).groupBy("file_path", "file_name").agg(
-        F.expr("every(size(missing) = 0) AS accepted")
-    )
-    report = materialize(
-        deliveries.join(results, "file_path", "left").selectExpr(
-            "file_path",
-            "file_name",
-            "CASE WHEN NOT accepted THEN 'bad_schema' WHEN scored_rows > 0 THEN 'ok' ELSE 'no_rows' END AS status",
-            *(f"if(accepted, coalesce({count}, 0), NULL) AS {count}" for count in _LOOKUP_COUNTS),
-            *(f"if(accepted, {metric}, NULL) AS {metric}" for metric in ("rmse", "r2")),
-        )
+    headers = files.with_missing(FLIGHT_COLUMNS)
+    deliveries = headers.groupBy("file_path", "file_name").agg(F.expr("every(size(missing) = 0) AS complete"))
+    return deliveries.join(results, "file_path", "left").selectExpr(
+        "file_path",
+        "file_name",
+        "CASE WHEN NOT complete THEN 'bad_schema' WHEN scored_rows > 0 THEN 'ok' ELSE 'no_rows' END AS status",
+        *(f"if(complete, coalesce({count}, 0), NULL) AS {count}" for count in _LOOKUP_COUNTS),
+        *(f"if(complete, {metric}, NULL) AS {metric}" for metric in ("rmse", "r2")),
     )
-    for path, status in report.where("status != 'ok'").select("file_path", "status").toLocalIterator():
-        log.error("delivery %s failed: %s", path, status)
-    log.info("some predictions:\n%s", as_text(_scorable(predictions).select(*SHOWN_COLUMNS)))
-    return report
 
 
 def predict_both(model: Model, training_rows: DataFrame, scoring_rows: DataFrame) -> DataFrame:
@@ -134,10 +152,6 @@ def compare_with_saved(model: Model, model_folder: str, rows: DataFrame, toleran
     return both.agg(*named(summary))
 
 
-def _scorable(flagged: DataFrame) -> DataFrame:
-    return flagged.where("scorable").drop("matched", "scorable")
-
-
 def _report_lookup(joined_rows: int, without_plane: int, scored_rows: int) -> None:
     if not joined_rows:
         raise EmptyStageError("no completed flight is left after the aircraft lookup")

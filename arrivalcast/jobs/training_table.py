@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arrivalcast.errors import VerificationError
 from arrivalcast.functions.sql import named
-from arrivalcast.jobs.ingest import load_history
+from arrivalcast.jobs.ingest import stored_flights
 from arrivalcast.operators.cleaning import sanitize
 from arrivalcast.operators.imputation import fill_constants
 from arrivalcast.operators.outliers import OutlierModel
@@ -22,10 +22,10 @@ from arrivalcast.plans import training
 from arrivalcast.plans.flights import IS_COMPLETED
 from arrivalcast.reporting import NullTally, Tally, count_and_share
 from arrivalcast.schema import ENRICHED_COLUMNS, LABEL, MODEL_TABLE_COLUMNS, OUTLIER_MEASURES, ROUTE
-from arrivalcast.sources.inputs import is_parquet, read_airports, read_flights, read_planes
+from arrivalcast.sources.inputs import read_airports, read_flights, read_planes
 from arrivalcast.sources.scratch import temporary_folder
 from arrivalcast.sources.stages import StageStore
-from arrivalcast.sources.tables import read_table, small_table, write_table
+from arrivalcast.sources.tables import small_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -67,7 +67,7 @@ def save_completed(flights: DataFrame, output: str) -> DataFrame:
 
 def save_enriched(completed: DataFrame, planes: DataFrame, airports: DataFrame, output: str) -> DataFrame:
     """Save the completed flights that have aircraft and airport data, with the derived features."""
-    coverage = _Coverage(training.attach_lookups(completed.drop("FlightNum"), planes, airports, merge=False))
+    coverage = _Coverage(training.attach_lookups(completed, planes, airports))
     saved, _ = _save_reported(training.fully_matched(coverage.rows), output, "enriched flights")
     coverage.report()
     return saved
@@ -75,31 +75,32 @@ def save_enriched(completed: DataFrame, planes: DataFrame, airports: DataFrame,
 
 def refine(enriched: DataFrame, folder: str, columns: Sequence[str] = ENRICHED_COLUMNS) -> DataFrame:
     """Clean the enriched flights, store the ``columns`` needed later in ``folder``, and fill unknown ages."""
-    tally = NullTally(training.distinct_plausible(enriched))
-    saved = write_table(tally.rows.select(*columns), folder)
-    total, nulls = tally.counts()
-    _report_nulls("cleaned flights", total, nulls)
-    return fill_ages(saved, unknown=nulls["PlaneAge"])
-
-
-def fill_ages(rows: DataFrame, unknown: int) -> DataFrame:
-    """Give the ``unknown`` aircraft ages the median age, which a few absurd ages cannot pull away."""
-    median = lower_median(rows, "PlaneAge")
-    log.info("median aircraft age: %s; null ages left: %d of %d", median, unknown if median is None else 0, unknown)
-    return fill_constants(rows, {"PlaneAge": median})
+    return _store_and_fill(training.distinct_plausible(enriched), folder, columns)
 
 
 def refine_flights(
     flights: DataFrame, planes: DataFrame, airports: DataFrame, folder: str, columns: Sequence[str] = ENRICHED_COLUMNS
 ) -> DataFrame:
     """Go from raw to refined flights without storing the stages between; see ``refine``."""
-    completed = training.completed_with_durations(flights).drop("FlightNum")
-    coverage = _Coverage(training.attach_lookups(completed, planes, airports, merge=True))
-    refined = refine(training.fully_matched(coverage.rows), folder, columns)
+    compact = training.CompactEnrichment(training.completed_with_durations(flights), planes, airports)
+    coverage = _Coverage(compact.attached)
+    cleaned = training.distinct_plausible(compact.matched(coverage.rows).drop("copies"))
+    refined = _store_and_fill(compact.expand(cleaned), folder, columns)
     coverage.report()
     return refined
 
 
+def _store_and_fill(cleaned: DataFrame, folder: str, columns: Sequence[str]) -> DataFrame:
+    """Unknown ages get the median, which the absurd ages of garbled years cannot pull away."""
+    tally = NullTally(cleaned)
+    saved = write_table(tally.rows.selectExpr(*columns), folder)
+    total, nulls = tally.counts()
+    _report_nulls("cleaned flights", total, nulls)
+    median = lower_median(saved, "PlaneAge")
+    _report_nulls(f"after filling in the median age, {median}", total, nulls if median is None else nulls | {"PlaneAge": 0})
+    return fill_constants(saved, {"PlaneAge": median})
+
+
 def fit_outlier_model(refined: DataFrame) -> OutlierModel:
     """Learn what is usual among the refined flights; raises if the covariance is singular."""
     model = OutlierModel.fit(refined, OUTLIER_MEASURES)
@@ -122,12 +123,10 @@ def build_training_table(flights: DataFrame, planes: DataFrame, airports: DataFr
 def build_from_files(
     spark: SparkSession, flight_paths: Sequence[str], planes_path: str, airports_path: str, output: str
 ) -> DataFrame:
-    """Build the training table from input paths. CSV flights are decompressed and parsed only once."""
+    """Build the training table from input paths, which may name CSV files or Parquet tables."""
     planes, airports = read_planes(spark, planes_path), read_airports(spark, airports_path)
-    if is_parquet(spark, flight_paths):
-        return build_training_table(read_table(spark, *flight_paths), planes, airports, output)
-    with temporary_folder(spark) as folder:
-        return build_training_table(load_history(spark, flight_paths, folder), planes, airports, output)
+    with stored_flights(spark, flight_paths) as flights:
+        return build_training_table(flights, planes, airports, output)
 
 
 def build_in_stages(
@@ -179,9 +178,10 @@ def count_stages(flights: DataFrame, planes: DataFrame, airports: DataFrame) ->
     early = {"raw": "sum(raw)", "completed": "sum(completed)", "duration_filled": "sum(if(timed > 0, completed, 0))"}
     counts = routes.agg(*named(early)).first().asDict()
 
-    attached = training.attach_lookups(training.completed_with_durations(flights), planes, airports, merge=True)
-    enriched = sanitize(training.fully_matched(attached, f"{training.COMBINATIONS} AS copies"))
-    merged = enriched.groupBy(*ENRICHED_COLUMNS).agg(*named({"copies": "sum(copies)"}))
+    compact = training.CompactEnrichment(training.completed_with_durations(flights), planes, airports)
+    enriched = sanitize(compact.matched(compact.attached))
+    distinct = enriched.groupBy(*enriched.drop("copies").columns).agg(*named({"copies": "sum(copies)"}))
+    merged = compact.expand(distinct, "copies")
     with temporary_folder(spark) as folder:
         saved = write_table(merged.selectExpr(*OUTLIER_MEASURES, "copies", f"{training.IS_PLAUSIBLE} AS plausible"), folder)
         filled = fill_constants(saved, {"PlaneAge": lower_median(saved.where("plausible"), "PlaneAge")})

@@ -2,40 +2,38 @@
 
 import math
 import threading
-from collections.abc import Callable, Hashable, Mapping
+from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
-from itertools import combinations
 from typing import Any, Protocol, TypeVar
 
-import numpy as np
 from pyspark.sql import DataFrame
 
-from arrivalcast.functions.sql import double, named, quoted
-from arrivalcast.models.encoding import FEATURES, Encoding, Level
+from arrivalcast.functions.sql import quoted
+from arrivalcast.models.encoding import FEATURES, Encoding
 from arrivalcast.operators.joins import merge_copies
-from arrivalcast.operators.moments import Moments, grouped_moments, is_complete
+from arrivalcast.operators.moments import is_complete
 from arrivalcast.schema import CATEGORICAL_INPUTS, LABEL, NUMERIC_INPUTS
+from arrivalcast.session import concurrently
+from arrivalcast.sources.scratch import temporary_folder
+from arrivalcast.sources.tables import write_table
 
 T = TypeVar("T")
 
 PREDICTION = "prediction"
 WEIGHT = "weight"
 
-# The most levels, and sums over levels or pairs of levels, for which a linear fit is solved directly.
-MAX_DIRECT_LEVELS = 4096
-MAX_DIRECT_SUMS = 2_000_000
-
 # Trees pass over their rows once per level of depth: tasks should be neither tiny nor too big to cache.
-_FEWEST_TASK_ROWS, _MOST_TASK_ROWS = 50_000, 2_000_000
+_FEWEST_TASK_ROWS, _MOST_TASK_ROWS = 20_000, 2_000_000
 
 
 @dataclass(frozen=True)
 class Inputs:
     """Which columns a model reads, and which it predicts."""
 
-    numeric: tuple[str, ...] = NUMERIC_INPUTS
-    categorical: tuple[str, ...] = CATEGORICAL_INPUTS
-    label: str = LABEL
+    numeric: tuple[str, ...]
+    categorical: tuple[str, ...]
+    label: str
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -46,6 +44,9 @@ class Inputs:
         return rows.where(is_complete(rows, (*self.numeric, self.label)))
 
 
+DELAY_INPUTS = Inputs(NUMERIC_INPUTS, CATEGORICAL_INPUTS, LABEL)
+
+
 class Model(Protocol):
     def predict(self, rows: DataFrame) -> DataFrame:
         """The rows, which may be a stream, with a ``prediction`` added."""
@@ -56,29 +57,30 @@ class Shared:
 
     def __init__(self):
         self._values: dict[str, Any] = {}
-        self._lock = threading.RLock()
+        self._locks: dict[str, threading.Lock] = {}
 
     def _once(self, name: str, compute: Callable[[], T]) -> T:
-        with self._lock:
+        with self._locks.setdefault(name, threading.Lock()):
             if name not in self._values:
                 self._values[name] = compute()
             return self._values[name]
 
 
 class TrainingSet(Shared):
-    """The usable rows of a table. Use it in a ``with`` block, which frees what learners had cached."""
+    """The usable rows of a table. Use it in a ``with`` block, which frees what was stored for learners."""
 
-    def __init__(self, rows: DataFrame, inputs: Inputs = Inputs()):
+    def __init__(self, rows: DataFrame, inputs: Inputs = DELAY_INPUTS):
         super().__init__()
         self.rows = inputs.usable(rows)
         self.inputs = inputs
+        self._cleanup = ExitStack()
 
     def __enter__(self) -> "TrainingSet":
         return self
 
     def __exit__(self, *_) -> None:
-        if (cached := self._values.pop("tree_rows", None)) is not None:
-            cached.unpersist()
+        self._values.pop("tree_rows", None)
+        self._cleanup.close()
 
     @property
     def count(self) -> int:
@@ -88,84 +90,23 @@ class TrainingSet(Shared):
     def encoding(self) -> Encoding:
         return self._once("encoding", lambda: Encoding.learn(self.rows, self.inputs.numeric, self.inputs.categorical))
 
-    @property
-    def design(self) -> Mapping[Hashable, Moments] | None:
-        """The ``design_moments`` of all rows as a single part; empty without rows."""
-        return self._once("design", lambda: design_moments(self.rows, self.inputs, "0"))
-
     @property
     def tree_rows(self) -> DataFrame:
-        """Cached ``features``, label and ``weight``, with equal rows merged into one.
+        """``features``, label and ``weight``, with equal rows merged into one, from a written table.
 
         Trees choose their thresholds from a seeded sample of each partition. Placing and ordering
-        the rows by their values makes the fit independent of how the table happens to be stored.
+        the rows by their values makes the fit independent of how the input happens to be stored.
         """
-        return self._once("tree_rows", self._lay_out)
+        return self._once("tree_rows", self._encode_for_trees)
+
+    def _encode_for_trees(self) -> DataFrame:
+        encoding, rows = concurrently(self.rows.sparkSession, [lambda: self.encoding, self._lay_out])
+        return encoding.with_indexed_vector(rows).select(FEATURES, quoted(self.inputs.label), WEIGHT)
 
     def _lay_out(self) -> DataFrame:
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(math.ceil(self.count / _MOST_TASK_ROWS), min(cores, math.ceil(self.count / _FEWEST_TASK_ROWS)), 1)
+        spark = self.rows.sparkSession
+        fewest, most = (math.ceil(self.count / size) for size in (_MOST_TASK_ROWS, _FEWEST_TASK_ROWS))
+        tasks = max(fewest, min(spark.sparkContext.defaultParallelism, most), 1)
         columns = list(map(quoted, self.inputs.columns))
         placed = merge_copies(self.rows.select(*columns), WEIGHT).repartition(tasks, *columns)
-        vectors = self.encoding.with_indexed_vector(placed.sortWithinPartitions(*columns))
-        return vectors.select(FEATURES, quoted(self.inputs.label), WEIGHT).cache()
-
-
-def design_moments(rows: DataFrame, inputs: Inputs, part: str) -> dict[Hashable, Moments] | None:
-    """Moments of the numeric inputs, the label and a 0/1 column per level, for each value of ``part``.
-
-    They are all that least squares needs to know of the rows, and no vector is built for them: a
-    level's products with the numbers are sums over its rows, and its products with other levels are
-    counts. None if there are too many levels to hold their matrix.
-    """
-    numeric = (*inputs.numeric, inputs.label)
-    parts = grouped_moments(rows, numeric, part)
-    if not parts or not inputs.categorical:
-        return parts
-    anchor = next(iter(parts.values())).anchor
-    table = _level_sums(rows, inputs.categorical, dict(zip(numeric, anchor)), part)
-    cells = table.limit(MAX_DIRECT_SUMS + 1).toArrow()
-    if cells.num_rows > MAX_DIRECT_SUMS:
-        return None
-    records = cells.to_pylist()
-    levels = sorted({Level(inputs.categorical[cell["a"]], cell["a_value"]) for cell in records})
-    if len(levels) > MAX_DIRECT_LEVELS:
-        return None
-
-    lead = len(numeric) + 1
-    place = {level: lead + i for i, level in enumerate(levels)}
-    sums = {key: np.pad(moments.sums, (0, len(levels))) for key, moments in parts.items()}
-    for cell in records:
-        matrix = sums[cell["part"]]
-        i = place[inputs.categorical[cell["a"]], cell["a_value"]]
-        j = place[inputs.categorical[cell["b"]], cell["b_value"]]
-        matrix[i, j] = matrix[j, i] = cell["sums"][0]
-        if i == j:
-            matrix[i, :lead] = matrix[:lead, i] = cell["sums"]
-    return {key: Moments((*numeric, *levels), np.pad(anchor, (0, len(levels))), sums[key]) for key in parts}
-
-
-def _level_sums(rows: DataFrame, categorical: tuple[str, ...], anchor: Mapping[str, float], part: str) -> DataFrame:
-    """Per part and pair of levels (a, b): their joint count, followed by the numbers' sums where a is b.
-
-    Rows are first reduced to one per combination of levels, and only those are spread over the pairs.
-    """
-    totals = {f"_sum_{i}": f"sum({quoted(column)} - {double(origin)})" for i, (column, origin) in enumerate(anchor.items())}
-    combined = (
-        rows.selectExpr("*", f"{part} AS _part")
-        .groupBy("_part", *map(quoted, categorical))
-        .agg(*named({"_count": "count(*)", **totals}))
-    )
-    columns = list(enumerate(map(quoted, categorical)))
-    pairs = ", ".join(
-        f"named_struct('a', {a}, 'a_value', {first}, 'b', {b}, 'b_value', {second})"
-        for (a, first), (b, second) in [*zip(columns, columns), *combinations(columns, 2)]
-    )
-    count = "double(sum(_count))"
-    sums = f"if(a = b, array({count}, {', '.join(f'sum({total})' for total in totals)}), array({count}))"
-    return (
-        combined.selectExpr("*", "_part AS part", f"inline(array({pairs}))")
-        .where("a_value IS NOT NULL AND b_value IS NOT NULL")
-        .groupBy("part", "a", "a_value", "b", "b_value")
-        .agg(*named({"sums": sums}))
-    )
+        return write_table(placed.sortWithinPartitions(*columns), self._cleanup.enter_context(temporary_folder(spark)))

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 
 from arrivalcast.errors import ModelError
 from arrivalcast.functions.sql import double, quoted, text
-from arrivalcast.models.data import MAX_DIRECT_LEVELS, PREDICTION, Inputs, TrainingSet
+from arrivalcast.models.data import PREDICTION, Inputs, TrainingSet
+from arrivalcast.models.design import MAX_LEVELS, design_moments
 from arrivalcast.models.encoding import FEATURES, Encoding, Level, index_column, levels_by_frequency, scales_of
 from arrivalcast.operators.moments import Moments
 
@@ -70,10 +71,11 @@ class LinearLearner:
 
     def fit(self, data: TrainingSet) -> LinearModel:
         """Solve from one aggregate over the rows where that is possible, and with MLlib elsewhere."""
-        design = data.design if self.has_closed_form else None
-        if design == {} or (design is None and not data.count):
+        if self.has_closed_form and (design := design_moments(data.rows, data.inputs)):
+            return self.solve(design[0], data.inputs)
+        if not data.count:
             raise ModelError("there are no rows to fit a linear model on")
-        return self.solve(*design.values(), data.inputs) if design else self._optimize(data)
+        return self._optimize(data)
 
     def solve(self, design: Moments, inputs: Inputs) -> LinearModel:
         """The ridge or least-squares solution for the rows that ``design`` sums up."""
@@ -100,7 +102,7 @@ class LinearLearner:
 
     def _optimize(self, data: TrainingSet) -> LinearModel:
         # Up to this width MLlib iterates on sums from a single pass, so iterations cost next to nothing.
-        iterations = 2000 if data.encoding.width <= MAX_DIRECT_LEVELS else 300
+        iterations = 2000 if data.encoding.width <= MAX_LEVELS else 300
         estimator = LinearRegression(
             featuresCol=FEATURES,
             labelCol=data.inputs.label,

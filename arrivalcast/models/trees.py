@@ -61,7 +61,9 @@ class BoostedLearner:
     seed: int = SEED
 
     def fit(self, data: TrainingSet) -> TreeModel:
-        return _grow(GBTRegressor(maxIter=self.trees, maxDepth=self.max_depth, stepSize=self.step_size, seed=self.seed), data)
+        estimator = GBTRegressor(maxIter=self.trees, maxDepth=self.max_depth, stepSize=self.step_size, seed=self.seed)
+        # MLlib saves the running predictions to spark.checkpoint.dir, so a lost executor costs few trees.
+        return _grow(estimator.setCheckpointInterval(5), data)
 
 
 def _grow(estimator: DecisionTreeRegressor | GBTRegressor, data: TrainingSet) -> TreeModel:

@@ -19,7 +19,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from arrivalcast.errors import ModelError
-from arrivalcast.models.data import Inputs, Model, Shared, TrainingSet, design_moments
+from arrivalcast.models.data import DELAY_INPUTS, Inputs, Model, Shared, TrainingSet
+from arrivalcast.models.design import design_moments
 from arrivalcast.models.evaluation import evaluate
 from arrivalcast.models.linear import LinearLearner
 from arrivalcast.operators.moments import Moments, grouped_moments
@@ -33,7 +34,7 @@ class Learner(Protocol):
         """Learn a model from the rows."""
 
 
-def fit(learner: Learner, rows: DataFrame, inputs: Inputs = Inputs()) -> Model:
+def fit(learner: Learner, rows: DataFrame, inputs: Inputs = DELAY_INPUTS) -> Model:
     """Fit one learner on the usable rows of a table."""
     with TrainingSet(rows, inputs) as data:
         return learner.fit(data)
@@ -42,7 +43,7 @@ def fit(learner: Learner, rows: DataFrame, inputs: Inputs = Inputs()) -> Model:
 class Folds(Shared):
     """Rows whose ``fold`` column holds a number below ``count``."""
 
-    def __init__(self, rows: DataFrame, count: int, inputs: Inputs = Inputs()):
+    def __init__(self, rows: DataFrame, count: int, inputs: Inputs = DELAY_INPUTS):
         super().__init__()
         self.rows = inputs.usable(rows)
         self.numbers = range(count)

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 
 from arrivalcast.functions.sql import quoted, with_columns
-from arrivalcast.functions.text import sanitized, strict_integer
+from arrivalcast.functions.text import converted, sanitized
 
 
 def trim_columns(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -22,9 +22,5 @@ def sanitize(rows: DataFrame, columns: Iterable[str] | None = None) -> DataFrame
 
 def recast(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Give text columns their types. A value that does not fit becomes null and raises no error."""
-
-    def converted(value: str, sql_type: str) -> str:
-        return strict_integer(value, sql_type) if sql_type in ("int", "bigint") else f"try_cast({value} AS {sql_type})"
-
     typed = {column: converted(quoted(column), sql_type) for column, sql_type in types.items() if sql_type != "string"}
     return with_columns(rows, typed)

@@ -25,18 +25,23 @@ def with_group_mean(rows: DataFrame, column: str, by: Sequence[str], name: str)
     The means are aggregated and joined back. A window would shuffle every row and hand the
     largest group to a single task.
     """
-    keyed = rows.selectExpr("*", f"struct({', '.join(map(quoted, by))}) AS _group")
-    mean = rounded_mean(f"sum({quoted(column)})", f"count({quoted(column)})")
-    means = keyed.groupBy(*map(quoted, by)).agg(*named({name: mean}))
-    lookup = with_known_size(means).selectExpr(f"struct({', '.join(map(quoted, by))}) AS _group", quoted(name))
-    return join_lookup(keyed, lookup, "_group").drop("_group")
+    return _with_mean(rows, column, by, name, wanted="true")
 
 
 def fill_from_group_mean(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
     """Fill an integer column from its group's mean, and drop the rows whose group has no value at all."""
-    with_means = with_group_mean(rows, column, by, "_mean")
-    filled = with_columns(with_means, {column: f"coalesce({quoted(column)}, _mean)"})
-    return filled.drop("_mean").where(f"{quoted(column)} IS NOT NULL")
+    value = quoted(column)
+    with_means = _with_mean(rows, column, by, "_mean", wanted=f"{value} IS NULL")
+    return with_columns(with_means, {column: f"coalesce({value}, _mean)"}).drop("_mean").where(f"{value} IS NOT NULL")
+
+
+def _with_mean(rows: DataFrame, column: str, by: Sequence[str], name: str, wanted: str) -> DataFrame:
+    """Only rows for which ``wanted`` holds look their group up, and only their groups are joined."""
+    group = f"struct({', '.join(map(quoted, by))})"
+    mean = rounded_mean(f"sum({quoted(column)})", f"count({quoted(column)})")
+    means = rows.groupBy(*map(quoted, by)).agg(*named({name: mean, "_wanted": f"any({wanted})"})).where("_wanted")
+    lookup = with_known_size(means.selectExpr(f"{group} AS _group", quoted(name)))
+    return join_lookup(rows.selectExpr("*", f"if({wanted}, {group}, NULL) AS _group"), lookup, "_group").drop("_group")
 
 
 def fill_constants(rows: DataFrame, values: FillValues) -> DataFrame:

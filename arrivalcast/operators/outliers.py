@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from arrivalcast.errors import SingularCovarianceError
 from arrivalcast.functions.distributions import chi_square_quantile
-from arrivalcast.functions.sql import double, quoted, with_columns
+from arrivalcast.functions.sql import double, quoted, records
 from arrivalcast.operators.collinearity import linear_dependence
 from arrivalcast.operators.moments import Spread, complete_moments, measure_spread
 
@@ -56,8 +56,10 @@ class OutlierModel:
             for i, weights in enumerate(self.whitening)
         )
         distance = " + ".join(f"pow({score}, 2D)" for score in scores)
-        measured = with_columns(rows, offsets).selectExpr("*", f"nanvl({distance}, NULL) AS distance_sq")
-        return measured.drop(*offsets).selectExpr("*", f"distance_sq > {double(self.threshold)} AS is_outlier")
+        # A one-row generator keeps a later filter from copying the offsets into every term.
+        centered = rows.selectExpr("*", records([offsets]))
+        measured = centered.selectExpr(*map(quoted, rows.columns), f"nanvl({distance}, NULL) AS distance_sq")
+        return measured.selectExpr("*", f"distance_sq > {double(self.threshold)} AS is_outlier")
 
     def inliers(self, rows: DataFrame) -> DataFrame:
         """The rows that have every column and lie within the threshold."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from arrivalcast.functions.sql import named, quoted
 from arrivalcast.operators.ranking import with_running_total
-from arrivalcast.operators.reshape import with_every_feature
+from arrivalcast.operators.reshape import aggregate_values, with_every_feature
 
 PERCENTS = (1, 25, 50, 75, 95, 99)
 
@@ -81,8 +81,8 @@ def box_statistics(rows: DataFrame, columns: Sequence[str], reach: float = 1.5)
 
 
 def _value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    values = rows.unpivot([], list(map(quoted, columns)), "feature", "value").where("value IS NOT NULL")
-    return values.groupBy("feature", "value").agg(F.expr("count(*) AS copies"))
+    counts = aggregate_values(rows, {c: f"int({quoted(c)})" for c in columns}, {"copies": "count(*)"}, "value")
+    return counts.where("value IS NOT NULL")
 
 
 def _ranked(counts: DataFrame) -> DataFrame:

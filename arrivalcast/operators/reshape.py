@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arrivalcast.functions.sql import named, quoted, text
+from arrivalcast.functions.sql import named, quoted, record_array, text, with_columns
 from arrivalcast.sources.tables import small_table
 
 
@@ -16,18 +16,25 @@ def summarize_each(
 
     All come from a single aggregate over the table, so an empty table still gives every row.
     """
+    summaries = record_array({name: text(subject), **statistics(subject)} for subject in subjects)
+    return rows.selectExpr(f"{summaries} AS summaries").selectExpr("inline(summaries)")
 
-    def record(subject: str) -> str:
-        fields = {name: text(subject), **statistics(subject)}
-        return f"named_struct({', '.join(f'{text(field)}, {value}' for field, value in fields.items())})"
 
-    return rows.selectExpr(f"array({', '.join(map(record, subjects))}) AS records").selectExpr("inline(records)")
+def aggregate_values(rows: DataFrame, features: Mapping[str, str], measures: Mapping[str, str], name: str) -> DataFrame:
+    """One row per ``feature`` and value of its expression, null included, with the given aggregates.
+
+    The expressions must be of one type. Their values come out in the column ``name``.
+    """
+    pairs = ", ".join(f"{slot}, {value}" for slot, value in enumerate(features.values()))
+    stacked = rows.selectExpr("*", f"stack({len(features)}, {pairs}) AS (_slot, _value)")
+    feature = " ".join(f"WHEN {slot} THEN {text(feature)}" for slot, feature in enumerate(features))
+    summary = stacked.groupBy("_slot", "_value").agg(*named(measures))
+    return summary.selectExpr(f"CASE _slot {feature} ELSE '' END AS feature", f"_value AS {name}", *map(quoted, measures))
 
 
 def aggregate_levels(rows: DataFrame, columns: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
     """One row per ``feature`` and ``level`` (as text, null included) with the given aggregates."""
-    levels = ", ".join(f"named_struct('feature', {text(c)}, 'level', string({quoted(c)}))" for c in columns)
-    return rows.selectExpr("*", f"inline(array({levels}))").groupBy("feature", "level").agg(*named(measures))
+    return aggregate_values(rows, {column: f"string({quoted(column)})" for column in columns}, measures, "level")
 
 
 def with_every_feature(summary: DataFrame, features: Sequence[str], zero: Sequence[str] = ()) -> DataFrame:

@@ -8,9 +8,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from arrivalcast.functions.sql import named, quoted, text
+from arrivalcast.functions.sql import named, quoted, records, text
 from arrivalcast.functions.text import normalized_key
-from arrivalcast.operators.joins import Lookup, join_lookups
+from arrivalcast.operators.joins import join_lookups
 from arrivalcast.operators.reshape import summarize_each
 from arrivalcast.plans.flights import completed, known_at_takeoff
 from arrivalcast.plans.lookups import LOOKUP_NAMES, PLANES, Register, airport_lookup, counted, plane_lookup
@@ -22,7 +22,7 @@ def lookup_coverage(flights: DataFrame, planes: DataFrame, airports: DataFrame)
     """Per ``lookup``, and for ``any``: how many enriched rows of completed flights lack it."""
     lookups = [plane_lookup(planes), *(airport_lookup(airports, role) for role in ROUTE)]
     keys = completed(flights).select(*(key for _, key in lookups))
-    attached = join_lookups(keys, [counted(Lookup(table.select(key), key), merge=True) for table, key in lookups])
+    attached = join_lookups(keys, list(map(counted, lookups)))
 
     def statistics(lookup: str) -> dict[str, str]:
         return {
@@ -123,8 +123,8 @@ def merged_by_dropping_identifiers(flights: DataFrame) -> DataFrame:
 
 def _key_uses(flights: DataFrame, labels: Mapping[str, str], label_as: str) -> DataFrame:
     """How often each ``key_value`` stands in the flight columns, which ``labels`` names, in one scan."""
-    keys = ", ".join(f"named_struct('{label_as}', {text(label)}, 'key_value', {key})" for key, label in labels.items())
-    return flights.selectExpr(f"inline(array({keys}))").groupBy(label_as, "key_value").agg(*named({"uses": "count(*)"}))
+    keys = records({label_as: text(label), "key_value": key} for key, label in labels.items())
+    return flights.selectExpr(keys).groupBy(label_as, "key_value").agg(*named({"uses": "count(*)"}))
 
 
 def _stack(tables) -> DataFrame:

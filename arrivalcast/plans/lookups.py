@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from arrivalcast.functions.schedule import years_since
 from arrivalcast.functions.sql import all_present
 from arrivalcast.functions.text import normalized_key, padded_integer, tidy_name
-from arrivalcast.operators.joins import Lookup, join_lookup, merge_copies, with_known_size
+from arrivalcast.operators.cleaning import sanitize
+from arrivalcast.operators.joins import Lookup, join_lookup, join_lookups, merge_copies, with_known_size
 
 
 @dataclass(frozen=True)
@@ -35,6 +36,8 @@ CARRIERS = Register("carriers", "Code", required=("Description",), serves=("Uniq
 # What reports call the lookup of each flight column.
 LOOKUP_NAMES = {"TailNum": "plane", "Origin": "origin", "Dest": "dest", "UniqueCarrier": "carrier"}
 
+_AIRPORT_SUFFIXES = {"iata": "", "city": "_City", "state": "_State", "lat": "_Lat", "long": "_Long"}
+
 
 def planes_as_written(planes: DataFrame) -> Lookup:
     """``PlaneYear`` and ``PlaneManufacturer``, both unchanged, by exact ``TailNum``."""
@@ -52,8 +55,7 @@ def plane_lookup(planes: DataFrame) -> Lookup:
 
 def airport_lookup(airports: DataFrame, role: str) -> Lookup:
     """City, state and coordinates by the flight column ``role``, which also prefixes their names."""
-    usable = airports.where(AIRPORTS.is_usable).select("iata", "city", "state", "lat", "long")
-    return Lookup(usable.toDF(role, f"{role}_City", f"{role}_State", f"{role}_Lat", f"{role}_Long"), role)
+    return Lookup(airports.where(AIRPORTS.is_usable).selectExpr(*_in_role(role)), role)
 
 
 def matches_column(key: str) -> str:
@@ -61,15 +63,54 @@ def matches_column(key: str) -> str:
     return f"{LOOKUP_NAMES[key]}_matches"
 
 
-def counted(lookup: Lookup, *, merge: bool) -> Lookup:
-    """The lookup with its ``matches_column``.
+def one_by_one(lookup: Lookup) -> Lookup:
+    """The lookup with a ``matches_column`` of 1, so that each copy of a row multiplies the flights."""
+    return Lookup(lookup.table.selectExpr("*", f"1L AS {matches_column(lookup.key)}"), lookup.key)
+
 
-    With ``merge``, copies of a lookup row become one row that counts them, so they no longer
-    multiply the flights. That suits every use which goes on to aggregate or deduplicate.
+def counted(lookup: Lookup, *columns: str) -> Lookup:
+    """The distinct combinations of the key and ``columns``, with their number in the ``matches_column``.
+
+    Copies then no longer multiply the flights, which suits every use that aggregates or deduplicates.
     """
     table, key = lookup
-    name = matches_column(key)
-    return Lookup(with_known_size(merge_copies(table, name)) if merge else table.selectExpr("*", f"1L AS {name}"), key)
+    return Lookup(with_known_size(merge_copies(table.select(key, *columns), matches_column(key))), key)
+
+
+class Places:
+    """Numbers that stand in for the airports' sanitised descriptions, equal exactly where those are.
+
+    A flight can go through a shuffle with two numbers instead of ten columns, and be described after.
+    """
+
+    def __init__(self, airports: DataFrame):
+        usable = airports.where(AIRPORTS.is_usable).selectExpr("iata AS as_written", *_AIRPORT_SUFFIXES)
+        distinct = merge_copies(sanitize(usable, ["iata", "city", "state"]), "matches")
+        description = ", ".join(_AIRPORT_SUFFIXES)
+        # The upper half of a number is a hash; the lower half tells descriptions with one hash apart.
+        window = f"OVER (PARTITION BY digest ORDER BY {description})"
+        numbered = distinct.selectExpr("*", f"hash({description}) AS digest").selectExpr(
+            "*",
+            f"shiftleft(bigint(digest), 32) + rank() {window} AS place",
+            f"row_number() {window} = rank() {window} AS is_first",
+        )
+        self._table = with_known_size(numbered)
+
+    def lookup(self, role: str) -> Lookup:
+        """``<role>_place`` and the ``matches_column`` by the airport code as written."""
+        columns = f"as_written AS {role}", f"place AS {role}_place", f"matches AS {matches_column(role)}"
+        return Lookup(self._table.selectExpr(*columns), role)
+
+    def describe(self, flights: DataFrame) -> DataFrame:
+        """Replace both place numbers by code, city, state and coordinates."""
+        descriptions = self._table.where("is_first")
+        keys = {role: f"{role}_place" for role in AIRPORTS.serves}
+        lookups = [Lookup(descriptions.selectExpr(f"place AS {key}", *_in_role(role)), key) for role, key in keys.items()]
+        return join_lookups(flights, lookups).drop(*keys.values())
+
+
+def _in_role(role: str) -> list[str]:
+    return [f"{column} AS {role}{suffix}" for column, suffix in _AIRPORT_SUFFIXES.items()]
 
 
 def with_plane_age(flights: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from arrivalcast.functions.sql import with_columns
+from arrivalcast.functions.sql import text, with_columns
 from arrivalcast.functions.text import PLACEHOLDER, null_if_any
 from arrivalcast.operators.cleaning import trim_columns
 from arrivalcast.operators.imputation import FillValues, fill_constants
@@ -46,32 +46,37 @@ def validated(flights: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return conform(flights, STORED_FLIGHT_TYPES, "the table of flights to score", keep)
 
 
-def look_up_planes(flights: DataFrame, planes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Validated, completed flights as known at take-off, with what the register says of their aircraft."""
-    return with_tolerant_plane_lookup(known_at_takeoff(validated(flights, keep)), planes)
+def flagged_inputs(
+    flights: DataFrame, planes: DataFrame, *, keep: Sequence[str] = (), learned: FillValues | None = None
+) -> DataFrame:
+    """Every completed flight after the aircraft lookup: the ``keep`` columns, flags, predictors and label.
 
+    The flags say whether the aircraft was ``matched``, whether its age is ``possible``, and whether
+    the flight is ``scorable``, which also takes a label. Gaps get the fixed defaults. With ``learned``
+    values they get those instead, and empty or placeholder categories count as gaps too.
+    """
+    if learned is not None:
+        # The placeholder is blanked, not nulled: the aircraft must still match and give its age.
+        planes = with_columns(planes, {"manufacturer": f"if(trim(manufacturer) = {text(PLACEHOLDER)}, '', manufacturer)"})
+    looked_up = with_tolerant_plane_lookup(known_at_takeoff(validated(flights, keep)), planes)
+    flags = "matched", f"{HAS_POSSIBLE_AGE} AS possible", f"{IS_PLAUSIBLE} AS scorable"
+    inputs = with_schedule_features(trim_columns(looked_up, CODES)).selectExpr(*keep, *flags, *MODEL_TABLE_COLUMNS)
+    if learned is None:
+        return fill_constants(inputs, DEFAULT_FILL)
+    blanks = {column: null_if_any(column, ("", PLACEHOLDER)) for column in CATEGORICAL_INPUTS}
+    return fill_constants(with_columns(inputs, blanks), learned)
 
-def model_inputs(looked_up: DataFrame, fill: FillValues = DEFAULT_FILL, keep: Sequence[str] = ()) -> DataFrame:
-    """The ``keep`` columns, the predictors with their gaps filled, and the label."""
-    features = with_schedule_features(trim_columns(looked_up, CODES))
-    return fill_constants(features.selectExpr(*keep, *MODEL_TABLE_COLUMNS), fill)
 
-
-def scoring_rows(
-    flights: DataFrame, planes: DataFrame, *, keep: Sequence[str] = (), labelled_only: bool = True
-) -> DataFrame:
-    """Flights ready for the model, filled with the fixed defaults.
+def accepted(flagged: DataFrame, *, labelled_only: bool = True) -> DataFrame:
+    """The rows of ``flagged_inputs`` that go to the model, without the flags.
 
     Flights without an arrival delay cannot be evaluated; they stay only if ``labelled_only`` is off.
     """
-    looked_up = look_up_planes(flights, planes, keep)
-    return model_inputs(looked_up.where(IS_PLAUSIBLE if labelled_only else HAS_POSSIBLE_AGE), keep=keep)
+    return flagged.where("scorable" if labelled_only else "possible").drop("matched", "possible", "scorable")
 
 
-def scoring_rows_with_learned_fill(flights: DataFrame, planes: DataFrame, fill: FillValues) -> DataFrame:
-    """As ``scoring_rows``, but gaps take values learned in training, and blank codes count as gaps."""
-    # The placeholder is blanked, not nulled: the aircraft must still match and give its age.
-    register = with_columns(planes, {"manufacturer": f"if(trim(manufacturer) = '{PLACEHOLDER}', '', manufacturer)"})
-    unfilled = model_inputs(look_up_planes(flights, register).where(IS_PLAUSIBLE), fill={})
-    blanks = {column: null_if_any(column, ("", PLACEHOLDER)) for column in CATEGORICAL_INPUTS}
-    return fill_constants(with_columns(unfilled, blanks), fill)
+def scoring_rows(
+    flights: DataFrame, planes: DataFrame, *, keep: Sequence[str] = (), learned: FillValues | None = None
+) -> DataFrame:
+    """The flights on which a model can be run and evaluated."""
+    return accepted(flagged_inputs(flights, planes, keep=keep, learned=learned))

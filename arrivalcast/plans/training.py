@@ -10,9 +10,11 @@ from arrivalcast.operators.validation import conform
 from arrivalcast.plans.flights import known_at_takeoff, with_schedule_features
 from arrivalcast.plans.lookups import (
     LOOKUP_NAMES,
+    Places,
     airport_lookup,
     counted,
     matches_column,
+    one_by_one,
     plane_lookup,
     with_plane_age,
 )
@@ -20,7 +22,7 @@ from arrivalcast.schema import ENRICHED_COLUMNS, LABEL, PREDICTORS, ROUTE, STORE
 
 _MATCHES = {LOOKUP_NAMES[key]: matches_column(key) for key in ("TailNum", *ROUTE)}
 
-# After ``attach_lookups``: the number of combinations of matches that a row stands for, and the
+# Once the lookups are attached: the number of combinations of matches that a row stands for, and the
 # conditions under which it lacks each lookup.
 COMBINATIONS = " * ".join(f"coalesce({column}, 1)" for column in _MATCHES.values())
 LACKS = {name: f"{column} IS NULL" for name, column in _MATCHES.items()} | {
@@ -41,19 +43,15 @@ def completed_with_durations(flights: DataFrame) -> DataFrame:
     return fill_from_group_mean(known, "CRSElapsedTime", ROUTE)
 
 
-def attach_lookups(flights: DataFrame, planes: DataFrame, airports: DataFrame, *, merge: bool) -> DataFrame:
-    """Join the aircraft and both airports by exact key, keeping flights that lack some.
-
-    With ``merge``, copies of a lookup row are counted instead of multiplying the flight.
-    """
+def attach_lookups(completed: DataFrame, planes: DataFrame, airports: DataFrame) -> DataFrame:
+    """Join the aircraft and both airports by exact key, keeping flights that lack some."""
     lookups = [plane_lookup(planes), *(airport_lookup(airports, role) for role in ROUTE)]
-    return join_lookups(flights, [counted(lookup, merge=merge) for lookup in lookups])
+    return join_lookups(completed.drop("FlightNum"), list(map(one_by_one, lookups)))
 
 
-def fully_matched(attached: DataFrame, *extra: str) -> DataFrame:
-    """The enriched table: flights that have all lookups, with derived features and ``extra`` expressions."""
-    matched = attached.where(f"NOT {LACKS['any']}")
-    return with_schedule_features(with_plane_age(matched)).selectExpr(*ENRICHED_COLUMNS, *extra)
+def fully_matched(attached: DataFrame) -> DataFrame:
+    """The enriched table: the flights that have all three lookups, with the derived features."""
+    return with_schedule_features(with_plane_age(attached.where(f"NOT {LACKS['any']}"))).selectExpr(*ENRICHED_COLUMNS)
 
 
 def distinct_plausible(enriched: DataFrame) -> DataFrame:
@@ -62,6 +60,29 @@ def distinct_plausible(enriched: DataFrame) -> DataFrame:
     return with_columns(distinct, {"PlaneManufacturer": "lower(PlaneManufacturer)"}).where(IS_PLAUSIBLE)
 
 
+class CompactEnrichment:
+    """The enriched flights in a form that is cheap to deduplicate, for jobs that do not save them.
+
+    Merging repeats is the one step that shuffles every flight. In this form airports are numbers,
+    derived columns are left for later, and copies of lookup rows have not multiplied anything.
+    """
+
+    def __init__(self, completed: DataFrame, planes: DataFrame, airports: DataFrame):
+        self._places = Places(airports)
+        lookups = [counted(plane_lookup(planes), "BuildYear", "PlaneManufacturer"), *map(self._places.lookup, ROUTE)]
+        self.attached = join_lookups(completed, lookups).drop("FlightNum", "TailNum", *ROUTE)
+
+    @staticmethod
+    def matched(attached: DataFrame) -> DataFrame:
+        """The rows that have all three lookups, each with the number of enriched ``copies`` it stands for."""
+        matched = with_plane_age(attached.where(f"NOT {LACKS['any']}"))
+        return matched.selectExpr("*", f"{COMBINATIONS} AS copies").drop(*_MATCHES.values())
+
+    def expand(self, compact: DataFrame, *keep: str) -> DataFrame:
+        """Compact rows in the columns of the enriched table, followed by the ``keep`` ones."""
+        return with_schedule_features(self._places.describe(compact)).selectExpr(*ENRICHED_COLUMNS, *keep)
+
+
 def model_table(rows: DataFrame) -> DataFrame:
     """The selected predictors, and the label as a double."""
     return rows.selectExpr(*PREDICTORS, f"double({LABEL}) AS {LABEL}")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrivalcast.jobs import ingest
-from arrivalcast.schema import FLIGHT_TYPES
+from arrivalcast.schema import INTEGER_COLUMNS
 from arrivalcast.session import concurrently
 from arrivalcast.sources.csv_checks import audit_integers, infer_types
 from arrivalcast.sources.csv_files import CsvFiles
@@ -35,8 +35,7 @@ def schema_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_conformance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file and integer column, the values that a typed read would silently lose."""
-    integers = [column for column, sql_type in FLIGHT_TYPES.items() if sql_type == "int"]
-    return audit_integers(_files(spark, data_dir), integers)
+    return audit_integers(_files(spark, data_dir), INTEGER_COLUMNS)
 
 
 def sanitize_and_recast(spark: SparkSession, data_dir: str) -> DataFrame:

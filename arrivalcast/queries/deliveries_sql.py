@@ -1,9 +1,9 @@
 """Reading and checking CSV lines in DuckDB's SQL."""
 
-from arrivalcast.schema import FLIGHT_COLUMNS, FLIGHT_TYPES
+from arrivalcast.schema import FLIGHT_COLUMNS, INTEGER_COLUMNS
 
 _NAMES = list(FLIGHT_COLUMNS)
-_INTEGERS = [column for column, sql_type in FLIGHT_TYPES.items() if sql_type == "int"]
+_INTEGERS = list(INTEGER_COLUMNS)
 
 
 def whole_number(value: str, sql_type: str = "INT") -> str:

@@ -1,23 +1,13 @@
 """Flights with their aircraft and airports, and audits of how well the keys match."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
-from arrivalcast.functions.sql import named
-from arrivalcast.operators.imputation import fill_constants
-from arrivalcast.operators.joins import Lookup, join_lookups
-from arrivalcast.operators.quantiles import lower_median
-from arrivalcast.operators.ranking import most_frequent
+from arrivalcast.jobs import plane_ages
+from arrivalcast.operators.joins import join_lookups
 from arrivalcast.plans import audits, lookups
-from arrivalcast.plans.flights import completed
-from arrivalcast.plans.training import HAS_POSSIBLE_AGE
-from arrivalcast.reporting import Tally
 from arrivalcast.schema import FLIGHT_IDENTITY, ROUTE
 from arrivalcast.sources.tables import load_tables
 
-log = logging.getLogger(__name__)
-
 
 def plane_lookup_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flight with the build year and manufacturer found under its tail number as written."""
@@ -61,29 +51,13 @@ def train_score_lookup_parity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_plane_ages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent aircraft ages, among which placeholder years stand out."""
-    flights, planes = load_tables(spark, data_dir, "flights", "planes")
-    frequent = most_frequent(_weighted_ages(flights, planes), "PlaneAge", weight="matches")
-    return frequent.withColumnRenamed("row_count", "flight_count")
+    return plane_ages.frequent_ages(*load_tables(spark, data_dir, "flights", "planes"))
 
 
 def median_age_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed flights with a known aircraft, where an unknown age is replaced by the median."""
-    flights, planes = load_tables(spark, data_dir, "flights", "planes")
-    ages = Tally(_weighted_ages(flights, planes).where(HAS_POSSIBLE_AGE), {"unknown": "sum(if(PlaneAge IS NULL, matches, 0))"})
-    median = lower_median(ages.rows, "PlaneAge", weight="matches")
-    unknown = ages.result()["unknown"] or 0
-    log.info("median aircraft age: %s; null ages left: %d of %d", median, unknown if median is None else 0, unknown)
-    matched = lookups.with_plane_age(join_lookups(completed(flights), [lookups.plane_lookup(planes)], "inner"))
-    rows = matched.where(HAS_POSSIBLE_AGE).selectExpr(*FLIGHT_IDENTITY, "TailNum", "PlaneAge AS known_age", "PlaneAge")
-    return fill_constants(rows, {"PlaneAge": median})
-
-
-def _weighted_ages(flights: DataFrame, planes: DataFrame) -> DataFrame:
-    """The ``PlaneAge`` of each completed flight, with the number of register rows that give it."""
-    table, key = lookups.plane_lookup(planes)
-    years = lookups.counted(Lookup(table.select(key, "BuildYear"), key), merge=True)
-    matched = lookups.with_plane_age(join_lookups(completed(flights), [years], "inner"))
-    return matched.select("PlaneAge", *named({"matches": lookups.matches_column(key)}))
+    filled = plane_ages.fill_with_median(*load_tables(spark, data_dir, "flights", "planes"))
+    return filled.select(*FLIGHT_IDENTITY, "TailNum", "known_age", "PlaneAge")
 
 
 def _flights_and_registers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[lookups.Register, DataFrame]]:

@@ -11,7 +11,7 @@ from arrivalcast.models.store import load_model
 from arrivalcast.models.tuning import Folds, fit
 from arrivalcast.plans.flights import completed, with_schedule_features
 from arrivalcast.queries.training import training_table_job
-from arrivalcast.schema import NUMERIC_INPUTS, RECORD_INPUTS
+from arrivalcast.schema import LABEL, NUMERIC_INPUTS, RECORD_INPUTS
 from arrivalcast.sources.scratch import scratch_folder, temporary_folder
 from arrivalcast.sources.tables import load_table
 
@@ -47,7 +47,7 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def least_squares_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """An unpenalised linear model on the inputs that need no lookup, in minutes per unit."""
     flights = with_schedule_features(completed(load_table(spark, data_dir, "flights")))
-    model = fit(LinearLearner(penalty=0), flights, Inputs(numeric=RECORD_INPUTS, categorical=()))
+    model = fit(LinearLearner(penalty=0), flights, Inputs(RECORD_INPUTS, categorical=(), label=LABEL))
     return explain.coefficients(spark, model, per_unit=True)
 
 

@@ -1,6 +1,7 @@
 """Single preparation steps applied to the raw flights: selecting, filling, encoding and splitting."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from arrivalcast.jobs.model_training import FOLDS, SPLIT
 from arrivalcast.models.encoding import Encoding
@@ -71,8 +72,10 @@ def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes of each new flight as positions in a sparse 0/1 vector over the levels seen in training."""
-    past, new = (trim_columns(completed(t), CODES) for t in load_tables(spark, data_dir, "flights", "new_flights"))
-    return Encoding.learn(past, categorical=CODES).with_positions(new.select(*FLIGHT_IDENTITY, *ROUTE))
+    past, new = map(completed, load_tables(spark, data_dir, "flights", "new_flights"))
+    encoding = Encoding.learn(trim_columns(past, CODES), categorical=CODES)
+    codes = trim_columns(new.select(F.struct(*FLIGHT_IDENTITY, *ROUTE).alias("as_written"), *CODES), CODES)
+    return encoding.with_positions(codes).select("as_written.*", "width", "ones")
 
 
 def training_sample(spark: SparkSession, data_dir: str, fraction: float = 0.2, seed: int = sampling.SEED) -> DataFrame:

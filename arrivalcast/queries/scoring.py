@@ -11,12 +11,12 @@ from arrivalcast.models.evaluation import compare_predictors, error_by_segment
 from arrivalcast.models.store import load_model
 from arrivalcast.operators.categories import unseen_levels
 from arrivalcast.operators.imputation import learn_fill_values, load_fill_values
-from arrivalcast.plans.scoring import FILL_STRATEGIES, scoring_rows, scoring_rows_with_learned_fill, validated
+from arrivalcast.plans.flights import completed
+from arrivalcast.plans.scoring import FILL_STRATEGIES, scoring_rows, validated
 from arrivalcast.queries.modelling import save_ridge_model
 from arrivalcast.queries.training import training_table_job
 from arrivalcast.schema import CATEGORICAL_INPUTS, LABEL
 from arrivalcast.session import concurrently
-from arrivalcast.plans.flights import completed
 from arrivalcast.sources.scratch import scratch_folder, temporary_folder
 from arrivalcast.sources.tables import load_table, load_tables, small_table, table_path, write_table
 
@@ -36,7 +36,7 @@ def scoring_row_guard(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prepared new flight with the arrival delay that the saved ridge model predicts."""
     validated(load_table(spark, data_dir, "new_flights"))
-    paths = table_path(data_dir, "new_flights"), table_path(data_dir, "planes")
+    paths = [table_path(data_dir, "new_flights")], table_path(data_dir, "planes")
     return scoring.score_table(spark, *paths, save_ridge_model(spark, data_dir), scratch_folder(spark)).drop("model")
 
 
@@ -63,7 +63,7 @@ def fill_values_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new flights filled with the saved training values, so that the model knows every filled level."""
     with temporary_folder(spark) as saved:
         fill_values_fit(spark, data_dir, saved)
-        return scoring_rows_with_learned_fill(*_inputs(spark, data_dir), load_fill_values(spark, saved))
+        return scoring_rows(*_inputs(spark, data_dir), learned=load_fill_values(spark, saved))
 
 
 def baseline_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

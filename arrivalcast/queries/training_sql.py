@@ -18,8 +18,9 @@ from arrivalcast.schema import CANDIDATE_CATEGORIES, OUTLIER_MEASURES, PREDICTOR
 
 _TEXT = ("UniqueCarrier", "PlaneManufacturer", "Origin", "Origin_City", "Origin_State", "Dest", "Dest_City", "Dest_State")
 _SCORES = ", ".join(
-    f"({c} - avg({c}) FILTER ({having_all([c])}) OVER ()) / stddev_samp({c}) FILTER ({having_all([c])}) OVER ()"
+    f"coalesce(({c} - avg({c}) {own}) / stddev_samp({c}) {own}, 0)"
     for c in OUTLIER_MEASURES
+    for own in [f"FILTER ({having_all([c])}) OVER ()"]
 )
 _SIZE = len(OUTLIER_MEASURES)
 _DISTANCE = " + ".join(f"z[{i}] * list_dot_product(z, (SELECT list(r ORDER BY j) FROM inverse WHERE i = {i}))" for i in range(1, _SIZE + 1))
@@ -60,9 +61,10 @@ elimination AS (
                  sum(r) FILTER (i = done + 1) OVER (PARTITION BY j) AS kj
           FROM elimination WHERE done < {_SIZE})),
 inverse AS MATERIALIZED (SELECT * FROM elimination WHERE done = {_SIZE}),
-judged AS MATERIALIZED (
-    SELECT * EXCLUDE (z), {_DISTANCE} AS distance_sq, distance_sq > 31.264134 AS is_outlier
-    FROM (SELECT *, CASE WHEN {having_all(OUTLIER_MEASURES)} THEN [{_SCORES}] END AS z FROM refined)),
+measured AS (
+    SELECT * EXCLUDE (z), CASE WHEN {having_all(OUTLIER_MEASURES)} THEN {_DISTANCE} END AS distance_sq
+    FROM (SELECT *, [{_SCORES}] AS z FROM refined)),
+judged AS MATERIALIZED (SELECT *, distance_sq > 31.264134 AS is_outlier FROM measured),
 complete AS (SELECT * FROM judged WHERE is_outlier IS NOT NULL),
 inliers AS (SELECT * FROM judged WHERE NOT is_outlier),
 training AS MATERIALIZED (SELECT {", ".join(PREDICTORS)}, ArrDelay::DOUBLE AS ArrDelay FROM inliers)"""

@@ -33,6 +33,7 @@ FLIGHT_TYPES = {
     "LateAircraftDelay": "int",
 }
 FLIGHT_COLUMNS = tuple(FLIGHT_TYPES)
+INTEGER_COLUMNS = tuple(column for column, sql_type in FLIGHT_TYPES.items() if sql_type == "int")
 
 # Parquet tables of flights hold the flight number in 64 bits.
 STORED_FLIGHT_TYPES = FLIGHT_TYPES | {"FlightNum": "bigint"}

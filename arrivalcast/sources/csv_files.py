@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arrivalcast.errors import MissingInputError
 from arrivalcast.functions.sql import ddl, named, quoted, text
-from arrivalcast.functions.text import null_if_any
+from arrivalcast.functions.text import converted, null_if_any, sanitized
 from arrivalcast.operators.cleaning import recast
 from arrivalcast.operators.joins import join_lookup
 from arrivalcast.reporting import Tally
@@ -110,17 +110,25 @@ class CsvFiles:
         """Only the files whose header has all the names."""
         return CsvFiles(self.with_missing(names).where("size(missing) = 0").drop("missing"), self.records)
 
-    def columns(self, names: Sequence[str], keep: Sequence[str] = ("file_name",)) -> DataFrame:
-        """One row per record: the ``keep`` columns of its file, then the named columns as text.
+    def typed(self, types: Mapping[str, str], keep: Sequence[str] = ("file_name",), *, sanitize: bool = False) -> DataFrame:
+        """One row per record: the ``keep`` columns of its file, then the declared columns in their types.
 
-        A column is found by its exact name, the first if it is repeated, and is null if absent.
+        A column is found by its exact name, the first if it is repeated, and is null if absent. With
+        ``sanitize``, values are trimmed and cleared of placeholders before they are converted.
         """
-        places = ", ".join(f"int(array_position(header, {text(name)})) - 1" for name in names)
-        layouts = self.headers.selectExpr("*", f"array({places}) AS places").drop("header")
-        fields = join_lookup(self.records, layouts, "file_no", "inner").selectExpr(
-            *keep, *(f"get(fields, places[{i}]) AS {quoted(name)}" for i, name in enumerate(names))
-        )
-        return fields.selectExpr(*keep, *(f"{null_if_any(quoted(n), NULL_MARKERS)} AS {quoted(n)}" for n in names))
+        kinds = {kind: [column for column in types if types[column] == kind] for kind in dict.fromkeys(types.values())}
+        places, values, columns = [], [], {}
+        # Each type is converted by one loop. Spelled out per column, the code would be too long for the JIT.
+        for number, (kind, names) in enumerate(kinds.items()):
+            wanted = f"array({', '.join(map(text, names))})"
+            places.append(f"transform({wanted}, name -> int(array_position(header, name)) - 1) AS places_{number}")
+            picked = f"transform(places_{number}, place -> {null_if_any('get(fields, place)', NULL_MARKERS)})"
+            if sanitize:
+                picked = f"transform({picked}, value -> {sanitized('value')})"
+            values.append(f"transform({picked}, value -> {converted('value', kind)}) AS values_{number}")
+            columns |= {name: f"values_{number}[{i}] AS {quoted(name)}" for i, name in enumerate(names)}
+        records = join_lookup(self.records, self.headers.selectExpr("file_no", *keep, *places), "file_no", "inner")
+        return records.selectExpr(*keep, *values).selectExpr(*keep, *(columns[name] for name in types))
 
     def cells(self) -> DataFrame:
         """One row per record and header column, keyed by the value of the record's first column."""

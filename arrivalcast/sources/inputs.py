@@ -5,7 +5,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from arrivalcast.errors import SchemaError
-from arrivalcast.operators.cleaning import recast
 from arrivalcast.operators.validation import require_columns
 from arrivalcast.schema import FLIGHT_TYPES
 from arrivalcast.sources.csv_files import CsvFiles, read_by_position, require_files
@@ -56,4 +55,4 @@ def _read_lookup(spark: SparkSession, path: str, types: Mapping[str, str]) -> Da
     files = CsvFiles.read(spark, [path])
     if lacking := files.with_missing(list(types)).where("size(missing) > 0").first():
         raise SchemaError(f"{lacking.file_path} lacks the columns {', '.join(lacking.missing)}")
-    return recast(files.columns(list(types), keep=()), types)
+    return files.typed(types, keep=())

@@ -31,13 +31,13 @@ class _ScratchFolder(Location):
     @classmethod
     def create(cls, spark: SparkSession) -> "_ScratchFolder":
         folder = cls(spark, f"{shared_folder(spark).rstrip('/')}/arrivalcast-{uuid.uuid4().hex}")
-        system, path = folder._resolve()
+        system, path = folder.resolve()
         system.mkdirs(path)
         system.deleteOnExit(path)
         return folder
 
     def remove(self) -> None:
-        system, path = self._resolve()
+        system, path = self.resolve()
         system.cancelDeleteOnExit(path)
         system.delete(path, True)
 

@@ -5,8 +5,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from arrivalcast.errors import StorageError
-
 
 def literal_pattern(path: str) -> str:
     """A glob pattern that matches exactly this path."""
@@ -24,20 +22,20 @@ class Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def exists(self) -> bool:
-        system, path = self._resolve()
+        system, path = self.resolve()
         return system.exists(path)
 
     def is_file(self) -> bool:
-        system, path = self._resolve()
+        system, path = self.resolve()
         return system.isFile(path)
 
     def match_count(self) -> int:
         """How many files and folders match the path, read as a glob pattern."""
-        system, path = self._resolve()
+        system, path = self.resolve()
         return len(system.globStatus(path) or ())
 
     def read_text(self) -> str:
-        system, path = self._resolve()
+        system, path = self.resolve()
         stream = system.open(path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -45,19 +43,14 @@ class Location:
             stream.close()
 
     def write_text(self, content: str) -> None:
-        system, path = self._resolve()
+        system, path = self.resolve()
         stream = system.create(path, True)
         try:
             stream.write(content.encode())
         finally:
             stream.close()
 
-    def move_to(self, target: "Location") -> None:
-        """Rename, which is how a finished file is made to appear whole in a landing folder."""
-        system, path = self._resolve()
-        if target.exists() or not system.rename(path, target._resolve()[1]):
-            raise StorageError(f"cannot move {self.path} to {target.path}")
-
-    def _resolve(self):
+    def resolve(self):
+        """Hadoop's file system and path objects for this location."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path

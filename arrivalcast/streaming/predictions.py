@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from arrivalcast.models.store import load_model
-from arrivalcast.plans.scoring import scoring_rows
+from arrivalcast.plans.scoring import accepted, flagged_inputs
 from arrivalcast.sources.tables import read_table
 from arrivalcast.streaming.runner import StreamTarget
 
@@ -20,7 +20,7 @@ class Predictions:
         self._target = target
 
     def start(self, flights: DataFrame, planes: DataFrame, model_folder: str) -> StreamingQuery:
-        rows = scoring_rows(flights, planes, labelled_only=False)
+        rows = accepted(flagged_inputs(flights, planes), labelled_only=False)
         predictions = load_model(self._spark, model_folder).predict(rows)
         return self._target.start(predictions.writeStream.format("parquet").option("path", self._target.table))
 
