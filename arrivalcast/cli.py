@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from arrivalcast.errors import JobError, ModelError
+from arrivalcast.errors import JobError, ModelError, StorageError
 from arrivalcast.jobs import exploration, ingest, model_training, scoring, training_table
 from arrivalcast.models import explain
 from arrivalcast.models.linear import LinearModel
@@ -15,6 +15,7 @@ from arrivalcast.models.store import load_model
 from arrivalcast.models.trees import TreeModel
 from arrivalcast.operators.imputation import learn_fill_values, load_fill_values
 from arrivalcast.plans.scoring import FILL_STRATEGIES
+from arrivalcast.queries.catalog import QUERIES
 from arrivalcast.reporting import log_to_stderr
 from arrivalcast.schema import INTEGER_COLUMNS
 from arrivalcast.session import start_session
@@ -49,9 +50,14 @@ OPTIONS = {
     "fill-values": {"help": "fill gaps with the values saved by learn-fill instead of fixed defaults"},
     "landing": {"help": "the folder in which new files arrive"},
     "folder": {"help": "the job's own folder, for its table and its checkpoint"},
+    "name": {"choices": list(QUERIES), "metavar": "NAME", "help": "a query that list-queries shows"},
+    "data": {"help": "a folder that holds the input tables as <table>.parquet"},
     "every": {"help": "keep running and look for input this often, such as '5 minutes'"},
 }
 
+# The options that name what a command reads.
+INPUT_OPTIONS = ("files", "flights", "planes", "airports", "carriers", "table", "fill_values", "data")
+
 Command = Callable[[SparkSession, Namespace], StreamingQuery | None]
 COMMANDS: dict[Command, tuple[Sequence[str], Sequence[str]]] = {}
 
@@ -166,49 +172,62 @@ def score(spark: SparkSession, args: Namespace) -> None:
         raise JobError(f"{failed} of the deliveries could not be scored")
 
 
+@command()
+def list_queries(spark: SparkSession, args: Namespace) -> None:
+    """Show the ready-made queries and what each one answers."""
+    for name, function in QUERIES.items():
+        print(f"{name:30}{function.__doc__}")
+
+
+@command("name", "data", optional=["output"])
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query on a data folder."""
+    _present(QUERIES[args.name](spark, args.data), args.output)
+
+
 @command("landing", "folder", optional=["every"])
 def stream_ingest(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Load CSV deliveries into one typed table as they land."""
-    return DeliveredFlights(spark, _target(args)).start(args.landing)
+    return DeliveredFlights(_target(spark, args)).start(args.landing)
 
 
 @command("landing", "folder", optional=["every"])
 def stream_distinct(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep a table of arriving flight records without their copies."""
-    return DistinctFlights(spark, _target(args)).start(read_flight_stream(spark, args.landing))
+    return DistinctFlights(_target(spark, args)).start(read_flight_stream(spark, args.landing))
 
 
 @command("landing", "folder", "planes", "model", optional=["every"])
 def stream_score(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Predict flight records as they arrive."""
     arriving, planes = read_flight_stream(spark, args.landing), inputs.read_planes(spark, args.planes)
-    return Predictions(spark, _target(args)).start(arriving, planes, args.model)
+    return Predictions(_target(spark, args)).start(arriving, planes, args.model)
 
 
 @command("landing", "folder", "planes", "model", optional=["every"])
 def stream_errors(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep the model's error per flight day up to date."""
     arriving, planes = read_flight_stream(spark, args.landing), inputs.read_planes(spark, args.planes)
-    return DailyError(spark, _target(args)).start(arriving, planes, args.model)
+    return DailyError(_target(spark, args)).start(arriving, planes, args.model)
 
 
 @command("landing", "folder", "planes", optional=["every"])
 def stream_coverage(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep count of the arriving flights that lack aircraft data."""
     arriving, planes = read_flight_stream(spark, args.landing), inputs.read_planes(spark, args.planes)
-    return PlaneCoverage(spark, _target(args)).start(arriving, planes)
+    return PlaneCoverage(_target(spark, args)).start(arriving, planes)
 
 
 @command("landing", "folder", "flights", optional=["every"])
 def stream_routes(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Merge arriving flights into the route means of the past FLIGHTS."""
     arriving, history = read_flight_stream(spark, args.landing), inputs.read_flights(spark, args.flights)
-    return RouteMeans(spark, _target(args)).start(arriving, history)
+    return RouteMeans(_target(spark, args)).start(arriving, history)
 
 
 def build_parser() -> ArgumentParser:
     """The parser for all commands; it leaves the chosen one in ``run``."""
-    parser = ArgumentParser(prog="arrivalcast", description="Prepare flights, train delay models and score new flights.")
+    parser = ArgumentParser("arrivalcast", description="Prepare flights, train delay models and score new flights.")
     choices = parser.add_subparsers(required=True, metavar="command")
     for run, (required, optional) in COMMANDS.items():
         choice = choices.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
@@ -223,6 +242,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     log_to_stderr()
     try:
+        _protect_inputs(args)
         stream = args.run(SparkSession.getActiveSession() or start_session(), args)
     except JobError as error:
         log.error("%s", error)
@@ -232,8 +252,20 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _target(args: Namespace) -> StreamTarget:
-    return StreamTarget(args.folder, args.every)
+def _protect_inputs(args: Namespace) -> None:
+    """An input that Spark wrote looks like earlier output, so a slip of the keys would replace it."""
+
+    def paths(option: str) -> set[str]:
+        given = getattr(args, option, None) or []
+        return {path.rstrip("/") for path in ([given] if isinstance(given, str) else given)}
+
+    read, model = set().union(*map(paths, INPUT_OPTIONS)), paths("model")
+    if clashes := (read & model) | ((read | model) & paths("output")):
+        raise StorageError(f"{', '.join(clashes)} is named for both reading and writing")
+
+
+def _target(spark: SparkSession, args: Namespace) -> StreamTarget:
+    return StreamTarget(spark, args.folder, args.every)
 
 
 def _present(result: DataFrame, output: str | None) -> None:

@@ -31,3 +31,9 @@ class SingularCovarianceError(JobError):
 
 class ModelError(JobError):
     """A model cannot be fitted or loaded."""
+
+
+def headline(error: Exception) -> str:
+    """An error's kind and first line, without the stack trace that Spark appends."""
+    first_line, _, _ = str(error).partition("\n")
+    return f"{type(error).__name__}: {first_line}"

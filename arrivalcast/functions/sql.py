@@ -17,6 +17,11 @@ def text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def text_array(values: Iterable[str]) -> str:
+    """An array of string literals."""
+    return f"array({', '.join(map(text, values))})"
+
+
 def double(value: float) -> str:
     """A double literal that keeps every bit of ``value``."""
     return f"{float(value)!r}D" if math.isfinite(value) else f"double('{float(value)}')"
@@ -51,3 +56,15 @@ def named(expressions: Mapping[str, str]) -> list[Column]:
 def with_columns(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     """Add or replace columns in one projection."""
     return rows.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
+
+
+def in_small_methods(expressions: Mapping[str, str]) -> dict[str, str]:
+    """The same values, for a projection that is too long for whole-stage code generation.
+
+    The JVM does not compile a method of more than 8,000 bytes, which two dozen conversions exceed.
+    A single lambda in the projection makes Spark generate it by itself, as many small methods.
+    """
+    return {
+        name: expression if position else f"transform(array({expression}), same -> same)[0]"
+        for position, (name, expression) in enumerate(expressions.items())
+    }

@@ -1,13 +1,12 @@
 """The exploratory study behind the choice of features, as tables rather than plots."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import NumericType, StructField
 
-from arrivalcast.functions.sql import quoted, text
+from arrivalcast.functions.sql import named, quoted, records, text
 from arrivalcast.jobs.training_table import fit_outlier_model, refine_flights
 from arrivalcast.operators.collinearity import prune_correlated
 from arrivalcast.operators.moments import complete_moments, matrix_cells, moment_profile
@@ -16,21 +15,24 @@ from arrivalcast.operators.quantiles import box_statistics, percentile_summary
 from arrivalcast.operators.ranking import most_frequent, preview
 from arrivalcast.operators.reshape import summarize_each
 from arrivalcast.plans.audits import lookup_coverage
-from arrivalcast.schema import CANDIDATE_CATEGORIES, LABEL, OUTLIER_MEASURES
+from arrivalcast.schema import CANDIDATE_CATEGORIES, FLIGHT_DATE, LABEL, OUTLIER_MEASURES
 from arrivalcast.session import concurrently
 from arrivalcast.sources.scratch import temporary_folder
 from arrivalcast.sources.tables import small_table, write_table
 
+# The parts of the study by title. Each gives a table whose first column names the subject of a row.
+Sections = Mapping[str, Callable[[], DataFrame]]
+
+_MOMENTS = ["mean", "std", "skewness", "kurtosis"]
 _VERDICTS = {"inlier": "NOT is_outlier", "outlier": "is_outlier", "incomplete": "is_outlier IS NULL"}
 
 
 def numeric_report(rows: DataFrame, columns: Sequence[str] = OUTLIER_MEASURES) -> DataFrame:
     """One ``value`` per ``feature`` and ``statistic``: four moments, and ``corr:`` with every column."""
-    spark = rows.sparkSession
-    moments = moment_profile(rows, columns).unpivot("feature", ["mean", "std", "skewness", "kurtosis"], "statistic", "value")
+    moments = moment_profile(rows, columns).unpivot("feature", _MOMENTS, "statistic", "value")
     cells = matrix_cells(columns, complete_moments(rows, columns).correlation)
     correlations = [(first, f"corr:{second}", value) for first, second, value in cells]
-    return moments.union(small_table(spark, correlations, "feature string, statistic string, value double"))
+    return moments.union(small_table(rows.sparkSession, correlations, "feature string, statistic string, value double"))
 
 
 def redundant_predictors(refined: DataFrame, limit: float = 0.9) -> DataFrame:
@@ -55,13 +57,25 @@ def outlier_verdicts(tagged: DataFrame) -> DataFrame:
     return summarize_each(tagged, list(_VERDICTS), statistics, name="verdict")
 
 
+def outliers_by_cause(refined: DataFrame) -> DataFrame:
+    """The outliers by their most extreme ``measure``, with its range, which tells bad data from bad days."""
+    model = fit_outlier_model(refined)
+    outliers = model.with_most_extreme(model.tag(refined).where("is_outlier <=> true"))
+    statistics = {
+        "row_count": "count(*)",
+        "min_value": "min(value)",
+        "max_value": "max(value)",
+        "mean_arr_delay": f"avg({LABEL})",
+    }
+    return outliers.groupBy("measure").agg(*named(statistics))
+
+
 def age_before_and_after(tagged: DataFrame) -> DataFrame:
     """Percentiles and shape of the aircraft ages ``before`` and ``after`` outliers are removed."""
     ages = tagged.selectExpr("PlaneAge AS before", "if(NOT is_outlier, PlaneAge, NULL) AS after")
     shape = moment_profile(ages, ages.columns).select("feature", "skewness", "kurtosis")
-    return percentile_summary(ages, ages.columns).join(shape, "feature").withColumnsRenamed(
-        {"feature": "stage", "min_value": "min_age", "max_value": "max_age"}
-    )
+    summary = percentile_summary(ages, ages.columns).join(shape, "feature")
+    return summary.withColumnsRenamed({"feature": "stage", "min_value": "min_age", "max_value": "max_age"})
 
 
 def missing_delays_by_diversion(flights: DataFrame) -> DataFrame:
@@ -73,41 +87,67 @@ def explore(flights: DataFrame, planes: DataFrame, airports: DataFrame, carriers
     """Run the whole study and save it as one long table.
 
     A row gives one ``statistic`` of one ``subject`` in a ``section``: a number in ``value``, anything
-    else in ``text``. The flights are refined once, and all later sections read that.
+    else in ``text``. The flights are refined once, while the raw tables are being profiled.
     """
     spark = flights.sparkSession
-    tables = {"flights": flights, "planes": planes, "airports": airports, "carriers": carriers}
     with temporary_folder(spark) as folder:
-        refined = refine_flights(flights, planes, airports, folder)
-        tagged = fit_outlier_model(refined).tag(refined)
-        inliers = tagged.where("is_outlier <=> false")
-        sections = {
-            **{f"columns of {name}": (["column_name"], lambda t=table: null_profile(t)) for name, table in tables.items()},
-            **{f"preview of {name}": (["position"], lambda t=table: preview(t)) for name, table in tables.items()},
-            "missing delays by diversion": (["Diverted"], lambda: missing_delays_by_diversion(flights)),
-            "lookup coverage": (["lookup"], lambda: lookup_coverage(flights, planes, airports)),
-            "columns of refined flights": (["column_name"], lambda: null_profile(refined)),
-            "moments and correlations": (["feature"], lambda: numeric_report(refined)),
-            "redundant predictors": (["feature"], lambda: redundant_predictors(refined)),
-            "outliers": (["verdict"], lambda: outlier_verdicts(tagged)),
-            "age distribution": (["stage"], lambda: age_before_and_after(tagged)),
-            "age box plot": (["feature"], lambda: box_statistics(inliers, ["PlaneAge"])),
-            "frequent ages": (["position"], lambda: most_frequent(inliers, "PlaneAge")),
-            "category strength": (["feature"], lambda: category_strength(inliers, CANDIDATE_CATEGORIES, LABEL)),
-        }
-        findings = concurrently(spark, [make for _, make in sections.values()])
-        parts = [_long_form(name, *keys, table) for (name, (keys, _)), table in zip(sections.items(), findings)]
-        return write_table(reduce(DataFrame.union, parts).repartition(1), output)
+
+        def study_raw() -> DataFrame:
+            return _run(spark, _raw_sections(flights, planes, airports, carriers), f"{folder}/raw")
+
+        def study_refined() -> DataFrame:
+            refined = refine_flights(flights, planes, airports, f"{folder}/flights")
+            return _run(spark, _refined_sections(refined), f"{folder}/refined")
+
+        raw, refined = concurrently(spark, [study_raw, study_refined])
+        return write_table(raw.union(refined).hint("rebalance"), output)
+
+
+def _raw_sections(flights: DataFrame, planes: DataFrame, airports: DataFrame, carriers: DataFrame) -> Sections:
+    lookups = {"planes": planes, "airports": airports, "carriers": carriers}
+    return {
+        "columns of flights": partial(null_profile, flights),
+        "preview of flights": partial(preview, flights, leading=len(FLIGHT_DATE)),
+        **{f"columns of {name}": partial(null_profile, table) for name, table in lookups.items()},
+        **{f"preview of {name}": partial(preview, table) for name, table in lookups.items()},
+        "missing delays by diversion": partial(missing_delays_by_diversion, flights),
+        "lookup coverage": partial(lookup_coverage, flights, planes, airports),
+    }
 
 
-def _long_form(section: str, key: str, table: DataFrame) -> DataFrame:
-    heading = [f"{text(section)} AS section", f"string({quoted(key)}) AS subject"]
+def _refined_sections(refined: DataFrame) -> Sections:
+    model = fit_outlier_model(refined)
+    tagged, inliers = model.tag(refined), model.inliers(refined)
+    return {
+        "columns of refined flights": partial(null_profile, refined),
+        "moments and correlations": partial(numeric_report, refined),
+        "redundant predictors": partial(redundant_predictors, refined),
+        "outliers": partial(outlier_verdicts, tagged),
+        "age distribution": partial(age_before_and_after, tagged),
+        "age box plot": partial(box_statistics, inliers, ["PlaneAge"]),
+        "frequent ages": partial(most_frequent, inliers, "PlaneAge"),
+        "category strength": partial(category_strength, inliers, CANDIDATE_CATEGORIES, LABEL),
+    }
+
+
+def _run(spark: SparkSession, sections: Sections, folder: str) -> DataFrame:
+    """Each section is a job of its own; as one plan, they would be planned anew after every stage."""
+
+    def save(number: int, title: str) -> DataFrame:
+        return write_table(_long_form(title, sections[title]()), f"{folder}/{number}")
+
+    return reduce(DataFrame.union, concurrently(spark, [partial(save, *section) for section in enumerate(sections)]))
+
+
+def _long_form(title: str, table: DataFrame) -> DataFrame:
+    subject, *others = table.schema
+    heading = f"{text(title)} AS section", f"string({quoted(subject.name)}) AS subject"
     if "statistic" in table.columns:
         return table.selectExpr(*heading, "statistic", "value", "string(NULL) AS text")
-    cells = []
-    for field in table.schema:
-        if field.name != key:
-            cell = quoted(field.name)
-            number, words = (cell, "NULL") if isinstance(field.dataType, NumericType) else ("NULL", cell)
-            cells.append(f"named_struct('statistic', {text(field.name)}, 'value', double({number}), 'text', string({words}))")
-    return table.selectExpr(*heading, f"inline(array({', '.join(cells)}))")
+    return table.selectExpr(*heading, records(map(_cell, others)))
+
+
+def _cell(field: StructField) -> dict[str, str]:
+    column = quoted(field.name)
+    number, words = (column, "NULL") if isinstance(field.dataType, NumericType) else ("NULL", column)
+    return {"statistic": text(field.name), "value": f"double({number})", "text": f"string({words})"}

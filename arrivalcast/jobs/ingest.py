@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from arrivalcast.functions.sql import named
+from arrivalcast.operators.cleaning import recast, sanitize
 from arrivalcast.reporting import Tally
 from arrivalcast.schema import FLIGHT_COLUMNS, FLIGHT_TYPES
 from arrivalcast.sources.csv_checks import check_schema
@@ -50,7 +51,8 @@ def rescue_deliveries(files: CsvFiles) -> DataFrame:
 
     Columns that a file lacks are null, and so are values that are still no number.
     """
-    return files.typed(FLIGHT_TYPES, sanitize=True)
+    as_text = files.typed(dict.fromkeys(FLIGHT_COLUMNS, "string"))
+    return recast(sanitize(as_text, FLIGHT_COLUMNS), FLIGHT_TYPES)
 
 
 def check_deliveries(files: CsvFiles) -> DataFrame:
@@ -62,5 +64,7 @@ def check_deliveries(files: CsvFiles) -> DataFrame:
     }
     failing = statuses.where("NOT file_passes").groupBy("file_name").agg(*named(problems))
     for name, missing, mismatched in failing.toLocalIterator():
-        log.warning("%s fails the schema check; missing: %s; not integers: %s", name, missing or "none", mismatched or "none")
+        log.warning(
+            "%s fails the schema check; missing: %s; not integers: %s", name, missing or "none", mismatched or "none"
+        )
     return statuses

@@ -69,10 +69,8 @@ def select_model(
     log.info("saved the winner, %s, to %s; on held-out flights: %s", best, model_folder, held_out)
     log.info("some held-out predictions:\n%s", as_text(predictions.select(*SHOWN_COLUMNS)))
     sizes = (folds.total + held_out.row_count, folds.total, held_out.row_count)
-    records = [
-        (name, result.mean_rmse, name == best, *((held_out.rmse, held_out.r2) if name == best else (None, None)), *sizes)
-        for name, result in validations.items()
-    ]
+    tested = dict.fromkeys(candidates, (None, None)) | {best: (held_out.rmse, held_out.r2)}
+    records = [(name, result.mean_rmse, name == best, *tested[name], *sizes) for name, result in validations.items()]
     return small_table(
         spark,
         records,

@@ -15,12 +15,13 @@ from arrivalcast.models.data import PREDICTION, Model
 from arrivalcast.models.evaluation import Performance, performance_measures
 from arrivalcast.models.store import load_model
 from arrivalcast.operators.imputation import FillValues
+from arrivalcast.operators.profiling import null_profile
 from arrivalcast.operators.reshape import summarize_each
 from arrivalcast.plans.flights import IS_COMPLETED
-from arrivalcast.plans.scoring import accepted, flagged_inputs, validated
+from arrivalcast.plans.scoring import DEFAULT_FILL, accepted, flagged_inputs, records_to_score, validated, with_aircraft
 from arrivalcast.plans.training import model_table
 from arrivalcast.reporting import Tally, as_text, count_and_share
-from arrivalcast.schema import FLIGHT_COLUMNS, LABEL
+from arrivalcast.schema import FLIGHT_COLUMNS, LABEL, PREDICTORS
 from arrivalcast.sources.csv_files import CsvFiles
 from arrivalcast.sources.inputs import read_planes
 from arrivalcast.sources.scratch import materialize, temporary_folder
@@ -48,6 +49,19 @@ def count_stages(flights: DataFrame, planes: DataFrame) -> DataFrame:
     return before.union(after).selectExpr("step", "stage", "row_count", "row_count > 0 AS ok")
 
 
+def count_filled(flights: DataFrame, planes: DataFrame) -> DataFrame:
+    """Per predictor: its default, and for how many scored flights the model sees that instead of a fact."""
+    unfilled = accepted(with_aircraft(records_to_score(flights), planes)).select(*PREDICTORS)
+    defaults = ", ".join(f"{text(column)}, {text(str(value))}" for column, value in DEFAULT_FILL.items())
+    return null_profile(unfilled).selectExpr(
+        "column_name",
+        f"map({defaults})[column_name] AS default_value",
+        "row_count",
+        "null_count AS filled_count",
+        "try_divide(null_count, row_count) AS filled_share",
+    )
+
+
 def prepare_scoring_table(flights: DataFrame, planes: DataFrame) -> DataFrame:
     """Validate and prepare flights for the model, report the lookup's coverage, and fail if none is left."""
     flagged = flagged_inputs(flights, planes)
@@ -96,13 +110,13 @@ def score_deliveries(
     scored, else ``ok``. Failures are logged as errors. With ``output``, the predictions are saved.
     """
     planes, model = read_planes(spark, planes_path), load_model(spark, model_folder)
-    files = CsvFiles.read(spark, paths)
     keep = ["file_path"]
-    predictions = model.predict(flagged_inputs(read_deliveries(files, keep), planes, keep=keep, learned=learned))
     with temporary_folder(spark) as folder:
+        files = CsvFiles.read(spark, paths, f"{folder}/headers")
+        predictions = model.predict(flagged_inputs(read_deliveries(files, keep), planes, keep=keep, learned=learned))
         if output is not None:
             # The report and the output both need the rows, which should not be parsed twice.
-            predictions = write_table(predictions, folder)
+            predictions = write_table(predictions, f"{folder}/predictions")
             write_table(accepted(predictions), output)
         report = materialize(_delivery_report(files, predictions))
         log.info("some predictions:\n%s", as_text(accepted(predictions).select(*SHOWN_COLUMNS)))
@@ -130,10 +144,9 @@ def predict_both(model: Model, training_rows: DataFrame, scoring_rows: DataFrame
 
     A model that does much better on the first than on the second has learned noise.
     """
-    both = model_table(training_rows).selectExpr("'train' AS dataset", "*").union(
-        model_table(scoring_rows).selectExpr("'score' AS dataset", "*")
-    )
-    predictions = model.predict(both)
+    seen = model_table(training_rows).selectExpr("'train' AS dataset", "*")
+    new = model_table(scoring_rows).selectExpr("'score' AS dataset", "*")
+    predictions = model.predict(seen.union(new))
     for dataset, *performance in predictions.groupBy("dataset").agg(*named(performance_measures())).collect():
         log.info("%s: %s", dataset, Performance(*performance))
     return predictions
@@ -155,7 +168,8 @@ def compare_with_saved(model: Model, model_folder: str, rows: DataFrame, toleran
 def _report_lookup(joined_rows: int, without_plane: int, scored_rows: int) -> None:
     if not joined_rows:
         raise EmptyStageError("no completed flight is left after the aircraft lookup")
-    log.info("%s rows after the lookup; without aircraft data: %s", f"{joined_rows:,}", count_and_share(without_plane, joined_rows))
+    unmatched = count_and_share(without_plane, joined_rows)
+    log.info("%s rows after the lookup; without aircraft data: %s", f"{joined_rows:,}", unmatched)
     if not scored_rows:
         raise EmptyStageError("no flight is left to score: all lack an arrival delay or have a negative aircraft age")
     log.info("%s rows are ready for the model", f"{scored_rows:,}")

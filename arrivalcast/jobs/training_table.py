@@ -22,6 +22,7 @@ from arrivalcast.plans import training
 from arrivalcast.plans.flights import IS_COMPLETED
 from arrivalcast.reporting import NullTally, Tally, count_and_share
 from arrivalcast.schema import ENRICHED_COLUMNS, LABEL, MODEL_TABLE_COLUMNS, OUTLIER_MEASURES, ROUTE
+from arrivalcast.session import concurrently
 from arrivalcast.sources.inputs import read_airports, read_flights, read_planes
 from arrivalcast.sources.scratch import temporary_folder
 from arrivalcast.sources.stages import StageStore
@@ -97,7 +98,9 @@ def _store_and_fill(cleaned: DataFrame, folder: str, columns: Sequence[str]) ->
     total, nulls = tally.counts()
     _report_nulls("cleaned flights", total, nulls)
     median = lower_median(saved, "PlaneAge")
-    _report_nulls(f"after filling in the median age, {median}", total, nulls if median is None else nulls | {"PlaneAge": 0})
+    if median is not None:
+        nulls["PlaneAge"] = 0
+    _report_nulls(f"after filling in the median age, {median}", total, nulls)
     return fill_constants(saved, {"PlaneAge": median})
 
 
@@ -135,6 +138,7 @@ def build_in_stages(
     """Build the training table through saved stages, going on from the last one that is finished.
 
     The build advances as the reports are consumed. An input is opened only if a stage needs it.
+    Stages that were made from other input paths are built anew.
     """
     spark = store.spark
 
@@ -154,50 +158,57 @@ def build_in_stages(
         log.info("%s the %s stage: %s rows", action, stage, f"{figures[0]:,}")
         return StageReport(stage, action, *figures)
 
-    finished = [store.is_finished(stage) for stage in STAGES]
+    inputs = [*sorted(flight_paths), planes_path, airports_path]
+    finished = [store.is_finished(stage, inputs=inputs) for stage in STAGES]
     for step, (stage, build) in enumerate(zip(STAGES, (completed, enriched, final))):
         if finished[step]:
             yield report(stage, "reused")
         elif not any(finished[step:]):
-            store.finish(stage, build(store.path(stage)))
+            store.finish(stage, build(store.path(stage)), inputs=inputs)
             yield report(stage, "built")
 
 
 def count_stages(flights: DataFrame, planes: DataFrame, airports: DataFrame) -> DataFrame:
     """The exact ``row_count`` and ``row_change`` of every stage, for about the price of one build."""
     spark = flights.sparkSession
-    routes = flights.groupBy(*ROUTE).agg(
-        *named(
-            {
-                "raw": "count(*)",
-                "completed": f"count_if({IS_COMPLETED})",
-                "timed": f"count_if({IS_COMPLETED} AND CRSElapsedTime IS NOT NULL)",
-            }
-        )
+    early, late = concurrently(
+        spark, [lambda: _counts_before_lookups(flights), lambda: _counts_from_lookups_on(flights, planes, airports)]
     )
-    early = {"raw": "sum(raw)", "completed": "sum(completed)", "duration_filled": "sum(if(timed > 0, completed, 0))"}
-    counts = routes.agg(*named(early)).first().asDict()
+    records, previous = [], None
+    for step, (stage, count) in enumerate((early | late).items(), 1):
+        count = count or 0
+        records.append((step, stage, count, None if previous is None else count - previous))
+        previous = count
+    return small_table(spark, records, "step int, stage string, row_count bigint, row_change bigint")
+
+
+def _counts_before_lookups(flights: DataFrame) -> dict[str, int | None]:
+    by_route = {
+        "raw": "count(*)",
+        "completed": f"count_if({IS_COMPLETED})",
+        "timed": f"count_if({IS_COMPLETED} AND CRSElapsedTime IS NOT NULL)",
+    }
+    totals = {"raw": "sum(raw)", "completed": "sum(completed)", "duration_filled": "sum(if(timed > 0, completed, 0))"}
+    return flights.groupBy(*ROUTE).agg(*named(by_route)).agg(*named(totals)).first().asDict()
 
+
+def _counts_from_lookups_on(flights: DataFrame, planes: DataFrame, airports: DataFrame) -> dict[str, int | None]:
+    """Rows are flagged instead of dropped and carry their number of copies, so one table holds all stages."""
     compact = training.CompactEnrichment(training.completed_with_durations(flights), planes, airports)
     enriched = sanitize(compact.matched(compact.attached))
     distinct = enriched.groupBy(*enriched.drop("copies").columns).agg(*named({"copies": "sum(copies)"}))
-    merged = compact.expand(distinct, "copies")
-    with temporary_folder(spark) as folder:
-        saved = write_table(merged.selectExpr(*OUTLIER_MEASURES, "copies", f"{training.IS_PLAUSIBLE} AS plausible"), folder)
+    columns = *OUTLIER_MEASURES, "copies", f"{training.IS_PLAUSIBLE} AS plausible"
+    totals = {
+        "enriched": "sum(copies)",
+        "deduplicated": "count(*)",
+        "refined": "count_if(plausible)",
+        "complete": "count_if(plausible AND is_outlier IS NOT NULL)",
+        "training": "count_if(plausible AND NOT is_outlier)",
+    }
+    with temporary_folder(flights.sparkSession) as folder:
+        saved = write_table(compact.expand(distinct, "copies").selectExpr(*columns), folder)
         filled = fill_constants(saved, {"PlaneAge": lower_median(saved.where("plausible"), "PlaneAge")})
-        late = {
-            "enriched": "sum(copies)",
-            "deduplicated": "count(*)",
-            "refined": "count_if(plausible)",
-            "complete": "count_if(plausible AND is_outlier IS NOT NULL)",
-            "training": "count_if(plausible AND NOT is_outlier)",
-        }
-        counts |= fit_outlier_model(filled.where("plausible")).tag(filled).agg(*named(late)).first().asDict()
-
-    sizes = [count or 0 for count in counts.values()]
-    changes = [None, *(after - before for before, after in zip(sizes, sizes[1:]))]
-    records = zip(range(1, len(sizes) + 1), counts, sizes, changes)
-    return small_table(spark, records, "step int, stage string, row_count bigint, row_change bigint")
+        return fit_outlier_model(filled.where("plausible")).tag(filled).agg(*named(totals)).first().asDict()
 
 
 def _save_reported(rows: DataFrame, output: str, name: str) -> tuple[DataFrame, dict[str, int]]:

@@ -1,30 +1,20 @@
 """Training rows, and the work on them that several learners share."""
 
-import math
 import threading
 from collections.abc import Callable
-from contextlib import ExitStack
 from dataclasses import dataclass
-from typing import Any, Protocol, TypeVar
+from functools import cache
+from typing import Protocol, TypeVar
 
 from pyspark.sql import DataFrame
 
-from arrivalcast.functions.sql import quoted
-from arrivalcast.models.encoding import FEATURES, Encoding
-from arrivalcast.operators.joins import merge_copies
+from arrivalcast.models.encoding import Encoding
 from arrivalcast.operators.moments import is_complete
 from arrivalcast.schema import CATEGORICAL_INPUTS, LABEL, NUMERIC_INPUTS
-from arrivalcast.session import concurrently
-from arrivalcast.sources.scratch import temporary_folder
-from arrivalcast.sources.tables import write_table
 
 T = TypeVar("T")
 
 PREDICTION = "prediction"
-WEIGHT = "weight"
-
-# Trees pass over their rows once per level of depth: tasks should be neither tiny nor too big to cache.
-_FEWEST_TASK_ROWS, _MOST_TASK_ROWS = 20_000, 2_000_000
 
 
 @dataclass(frozen=True)
@@ -35,10 +25,6 @@ class Inputs:
     categorical: tuple[str, ...]
     label: str
 
-    @property
-    def columns(self) -> tuple[str, ...]:
-        return (*self.numeric, *self.categorical, self.label)
-
     def usable(self, rows: DataFrame) -> DataFrame:
         """The rows that have the label and every numeric input. Categories may be null."""
         return rows.where(is_complete(rows, (*self.numeric, self.label)))
@@ -52,61 +38,30 @@ class Model(Protocol):
         """The rows, which may be a stream, with a ``prediction`` added."""
 
 
-class Shared:
-    """Values that are computed on first use, once, however many threads ask for them."""
+def once(compute: Callable[[], T]) -> Callable[[], T]:
+    """Put a computation off until it is needed, and run it once however many threads ask for it."""
+    lock, remembered = threading.Lock(), cache(compute)
 
-    def __init__(self):
-        self._values: dict[str, Any] = {}
-        self._locks: dict[str, threading.Lock] = {}
+    def result() -> T:
+        with lock:
+            return remembered()
 
-    def _once(self, name: str, compute: Callable[[], T]) -> T:
-        with self._locks.setdefault(name, threading.Lock()):
-            if name not in self._values:
-                self._values[name] = compute()
-            return self._values[name]
+    return result
 
 
-class TrainingSet(Shared):
-    """The usable rows of a table. Use it in a ``with`` block, which frees what was stored for learners."""
+class TrainingSet:
+    """The usable rows of a table, with the statistics that learners need of them."""
 
     def __init__(self, rows: DataFrame, inputs: Inputs = DELAY_INPUTS):
-        super().__init__()
         self.rows = inputs.usable(rows)
         self.inputs = inputs
-        self._cleanup = ExitStack()
-
-    def __enter__(self) -> "TrainingSet":
-        return self
-
-    def __exit__(self, *_) -> None:
-        self._values.pop("tree_rows", None)
-        self._cleanup.close()
+        self._count = once(self.rows.count)
+        self._encoding = once(lambda: Encoding.learn(self.rows, inputs.numeric, inputs.categorical))
 
     @property
     def count(self) -> int:
-        return self._once("count", self.rows.count)
+        return self._count()
 
     @property
     def encoding(self) -> Encoding:
-        return self._once("encoding", lambda: Encoding.learn(self.rows, self.inputs.numeric, self.inputs.categorical))
-
-    @property
-    def tree_rows(self) -> DataFrame:
-        """``features``, label and ``weight``, with equal rows merged into one, from a written table.
-
-        Trees choose their thresholds from a seeded sample of each partition. Placing and ordering
-        the rows by their values makes the fit independent of how the input happens to be stored.
-        """
-        return self._once("tree_rows", self._encode_for_trees)
-
-    def _encode_for_trees(self) -> DataFrame:
-        encoding, rows = concurrently(self.rows.sparkSession, [lambda: self.encoding, self._lay_out])
-        return encoding.with_indexed_vector(rows).select(FEATURES, quoted(self.inputs.label), WEIGHT)
-
-    def _lay_out(self) -> DataFrame:
-        spark = self.rows.sparkSession
-        fewest, most = (math.ceil(self.count / size) for size in (_MOST_TASK_ROWS, _FEWEST_TASK_ROWS))
-        tasks = max(fewest, min(spark.sparkContext.defaultParallelism, most), 1)
-        columns = list(map(quoted, self.inputs.columns))
-        placed = merge_copies(self.rows.select(*columns), WEIGHT).repartition(tasks, *columns)
-        return write_table(placed.sortWithinPartitions(*columns), self._cleanup.enter_context(temporary_folder(spark)))
+        return self._encoding()

@@ -11,8 +11,13 @@ from arrivalcast.models.data import PREDICTION
 from arrivalcast.operators.reshape import aggregate_levels, summarize_each
 from arrivalcast.schema import LABEL
 
+# By convention a flight counts as late from this many minutes of arrival delay.
+LATE_MINUTES = 15
+
 
 class Performance(NamedTuple):
+    """How many predictions were judged, their root mean squared error and their R-squared."""
+
     row_count: int
     rmse: float | None
     r2: float | None
@@ -44,3 +49,20 @@ def error_by_segment(predictions: DataFrame, segments: Sequence[str], label: str
     measures = {"bias": bias(PREDICTION, quoted(label)), **performance_measures(label=quoted(label))}
     levels = aggregate_levels(predictions.selectExpr("*", "'all' AS all"), [*segments, "all"], measures)
     return levels.selectExpr("feature AS segment", "level", "row_count", "bias", "rmse", "r2")
+
+
+def calibration(predictions: DataFrame, band_width: int = LATE_MINUTES, label: str = LABEL) -> DataFrame:
+    """Per band of predicted delay: what was predicted, what happened, and the share of late flights.
+
+    A model with a good overall error can still promise too little delay where it predicts much.
+    """
+    actual = quoted(label)
+    measures = {
+        "row_count": "count(*)",
+        "mean_prediction": f"avg({PREDICTION})",
+        "mean_delay": f"avg({actual})",
+        "rmse": rmse(PREDICTION, actual),
+        "late_share": f"avg(int({actual} >= {LATE_MINUTES}))",
+    }
+    bands = named({"band_start": f"floor({PREDICTION} / {band_width}) * {band_width}"})
+    return predictions.where(f"{actual} IS NOT NULL").groupBy(*bands).agg(*named(measures))

@@ -15,7 +15,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
-from arrivalcast.errors import JobError, ModelError
+from arrivalcast.errors import JobError, ModelError, headline
 from arrivalcast.functions.sql import quoted
 from arrivalcast.models.data import PREDICTION, Model
 from arrivalcast.models.encoding import Encoding, Level, Scale
@@ -23,10 +23,10 @@ from arrivalcast.models.linear import LinearModel
 from arrivalcast.models.trees import TreeModel
 from arrivalcast.models.tuning import Validation
 from arrivalcast.sources.storage import Location
-from arrivalcast.sources.tables import small_table, write_table
+from arrivalcast.sources.tables import SIDE_FILE_PREFIX, read_written, small_table, write_table
 
-_MANIFEST = "_model.json"
-_TREES = "_trees"
+_MANIFEST = f"{SIDE_FILE_PREFIX}model.json"
+_TREES = f"{SIDE_FILE_PREFIX}trees"
 _POSITIONS = "position int, column string, level string, mean double, deviation double, weight double"
 _REGRESSORS = {cls.__name__: cls for cls in (DecisionTreeRegressionModel, GBTRegressionModel)}
 
@@ -101,12 +101,12 @@ def load_model(spark: SparkSession, folder: str) -> NamedModel:
     try:
         return load(root)
     except (JobError, LookupError, TypeError, ValueError, PySparkException, Py4JJavaError) as error:
-        raise ModelError(f"the model at {folder} is damaged: {str(error).splitlines()[0]}") from error
+        raise ModelError(f"the model at {folder} is damaged: {headline(error)}") from error
 
 
 def _load_own(root: Location) -> NamedModel:
     manifest = json.loads((root / _MANIFEST).read_text())
-    positions = sorted(root.spark.read.schema(_POSITIONS).parquet(root.path).take(manifest["width"] + 1))
+    positions = sorted(read_written(root.spark, root.path, _POSITIONS).take(manifest["width"] + 1))
     if [row.position for row in positions] != list(range(manifest["width"])):
         raise ModelError(f"{len(positions)} inputs were found instead of {manifest['width']}")
     scales = {row.column: Scale(row.mean, row.deviation) for row in positions if row.level is None}

@@ -1,19 +1,22 @@
 """Regression trees and gradient-boosted trees, grown by MLlib."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor, GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 
 from arrivalcast.errors import ModelError
-from arrivalcast.functions.sql import quoted
-from arrivalcast.models.data import PREDICTION, WEIGHT, TrainingSet
+from arrivalcast.models.data import PREDICTION, TrainingSet
 from arrivalcast.models.encoding import FEATURES, Encoding
 from arrivalcast.operators.sampling import SEED
 
 # Thresholds tried per numeric input. Delays have a long tail, which fewer would lump together.
 BINS = 128
 
+# A tree costs one job per level of depth, in which a task with fewer rows than this is mostly overhead.
+_FEWEST_TASK_ROWS = 20_000
+
 
 @dataclass(frozen=True, eq=False)
 class TreeModel:
@@ -35,9 +38,8 @@ class TreeModel:
 
     def rmse_by_tree_count(self, rows: DataFrame) -> list[float]:
         """The error of a boosted model cut to its first tree, its first two, and so on, from one pass."""
-        label = quoted(self.regressor.getLabelCol())
-        vectors = self.encoding.with_indexed_vector(rows).selectExpr(FEATURES, label, f"1D AS {WEIGHT}")
-        return [squared**0.5 for squared in self.regressor.evaluateEachIteration(vectors, "squared")]
+        vectors = self.encoding.with_indexed_vector(rows)
+        return [math.sqrt(squared) for squared in self.regressor.evaluateEachIteration(vectors, "squared")]
 
 
 @dataclass(frozen=True)
@@ -72,10 +74,7 @@ def _grow(estimator: DecisionTreeRegressor | GBTRegressor, data: TrainingSet) ->
     if data.count < needed:
         raise ModelError(f"{data.count} rows are too few to grow a tree on")
     estimator.setParams(
-        featuresCol=FEATURES,
-        labelCol=data.inputs.label,
-        weightCol=WEIGHT,
-        predictionCol=PREDICTION,
-        maxBins=max(BINS, needed),
+        featuresCol=FEATURES, labelCol=data.inputs.label, predictionCol=PREDICTION, maxBins=max(BINS, needed)
     )
-    return TreeModel(data.encoding, estimator.fit(data.tree_rows))
+    rows = data.rows.coalesce(math.ceil(data.count / _FEWEST_TASK_ROWS))
+    return TreeModel(data.encoding, estimator.fit(data.encoding.with_indexed_vector(rows)))

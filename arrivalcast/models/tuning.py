@@ -7,7 +7,6 @@ closed form share one aggregate for all folds and penalties together.
 import logging
 import math
 from collections.abc import Hashable, Mapping
-from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial, reduce
 from operator import add
@@ -18,8 +17,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
-from arrivalcast.errors import ModelError
-from arrivalcast.models.data import DELAY_INPUTS, Inputs, Model, Shared, TrainingSet
+from arrivalcast.errors import ModelError, headline
+from arrivalcast.models.data import DELAY_INPUTS, Inputs, Model, TrainingSet, once
 from arrivalcast.models.design import design_moments
 from arrivalcast.models.evaluation import evaluate
 from arrivalcast.models.linear import LinearLearner
@@ -36,23 +35,24 @@ class Learner(Protocol):
 
 def fit(learner: Learner, rows: DataFrame, inputs: Inputs = DELAY_INPUTS) -> Model:
     """Fit one learner on the usable rows of a table."""
-    with TrainingSet(rows, inputs) as data:
-        return learner.fit(data)
+    return learner.fit(TrainingSet(rows, inputs))
 
 
-class Folds(Shared):
+class Folds:
     """Rows whose ``fold`` column holds a number below ``count``."""
 
     def __init__(self, rows: DataFrame, count: int, inputs: Inputs = DELAY_INPUTS):
-        super().__init__()
         self.rows = inputs.usable(rows)
         self.numbers = range(count)
         self.inputs = inputs
         self._labels = grouped_moments(self.rows, [inputs.label], "fold")
         if strays := self._labels.keys() - set(self.numbers):
             raise ModelError(f"folds must be numbered from 0 to {count - 1}, but there are rows in {strays}")
+        self._design = once(lambda: design_moments(self.rows, inputs, "fold"))
+        self._others = [TrainingSet(self.rows.where(f"fold != {fold}"), inputs) for fold in self.numbers]
 
     def size(self, fold: int) -> int:
+        """The number of rows in a fold."""
         return self._labels[fold].count if fold in self._labels else 0
 
     @property
@@ -70,12 +70,14 @@ class Folds(Shared):
         held_out, others = self._labels[fold], _without(self._labels, fold)
         return math.sqrt(held_out.scatter[0, 0] / held_out.count + (held_out.mean[0] - others.mean[0]) ** 2)
 
-    def rmse(self, learner: Learner, fold: int, others: TrainingSet) -> float:
-        """The fold's error under a model that was learned from ``others``, the remaining folds."""
-        if isinstance(learner, LinearLearner) and learner.has_closed_form:
-            if design := self._once("design", lambda: design_moments(self.rows, self.inputs, "fold")):
-                return learner.solve(_without(design, fold), self.inputs).rmse_on(design[fold], self.inputs.label)
-        return evaluate(learner.fit(others).predict(self.rows.where(f"fold = {fold}")), self.inputs.label).rmse
+    def rmse(self, learner: Learner, fold: int) -> float | None:
+        """The fold's error under a model that was learned from the other folds alone."""
+        if not self.can_validate(fold):
+            return None
+        if isinstance(learner, LinearLearner) and learner.has_closed_form and (design := self._design()):
+            return learner.solve(_without(design, fold), self.inputs).rmse_on(design[fold], self.inputs.label)
+        model = learner.fit(self._others[fold])
+        return evaluate(model.predict(self.rows.where(f"fold = {fold}")), self.inputs.label).rmse
 
 
 @dataclass(frozen=True)
@@ -92,30 +94,27 @@ class Validation:
 
 
 def cross_validate(
-    candidates: Mapping[Hashable, Learner], folds: Folds, parallelism: int = 12
+    candidates: Mapping[Hashable, Learner], folds: Folds, parallelism: int = 6
 ) -> dict[Hashable, Validation]:
-    """Validate every candidate on every fold. One that fails is reported, and the others go on."""
+    """Validate every candidate on every fold. One that fails is reported, and the others go on.
+
+    At most ``parallelism`` fits hold their rows in the cluster's memory at a time. Later candidates
+    are taken to be the costlier ones and start first, so that the cheap ones fill the gaps.
+    """
     failures = {}
 
-    def trial(name: Hashable, fold: int, others: TrainingSet) -> float | None:
+    def trial(name: Hashable, fold: int) -> float | None:
         try:
-            return folds.rmse(candidates[name], fold, others)
+            return folds.rmse(candidates[name], fold)
         except (ModelError, ValueError, PySparkException, Py4JJavaError) as error:
             log.warning("candidate %s failed on fold %d: %s", name, fold, error)
-            failures[name] = f"{type(error).__name__}: {str(error).partition(chr(10))[0]}"
+            failures[name] = headline(error)
             return None
 
-    with ExitStack() as cleanup:
-        training = {
-            fold: cleanup.enter_context(TrainingSet(folds.rows.where(f"fold != {fold}"), folds.inputs))
-            for fold in folds.numbers
-            if folds.can_validate(fold)
-        }
-        trials = {(name, fold): partial(trial, name, fold, training[fold]) for name in candidates for fold in training}
-        errors = dict(zip(trials, concurrently(folds.rows.sparkSession, trials.values(), parallelism)))
+    trials = {(name, fold): partial(trial, name, fold) for name in reversed(candidates) for fold in folds.numbers}
+    errors = dict(zip(trials, concurrently(folds.rows.sparkSession, trials.values(), parallelism)))
     return {
-        name: Validation(tuple(errors.get((name, fold)) for fold in folds.numbers), failures.get(name))
-        for name in candidates
+        name: Validation(tuple(errors[name, fold] for fold in folds.numbers), failures.get(name)) for name in candidates
     }
 
 

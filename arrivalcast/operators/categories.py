@@ -1,13 +1,15 @@
 """The levels of categorical columns as tables: their counts, their indexes, and which are new."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arrivalcast.functions.sql import named
+from arrivalcast.functions.sql import named, text, with_columns
+from arrivalcast.operators.joins import Lookup, join_lookups
 from arrivalcast.operators.ranking import with_running_total
 from arrivalcast.operators.reshape import aggregate_levels, with_every_feature
+from arrivalcast.sources.scratch import materialize
 
 
 def level_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -37,6 +39,25 @@ def level_indexes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return both.selectExpr("feature", "level", "int(preceding) AS level_index", "row_count")
 
 
+def with_one_hot_positions(rows: DataFrame, indexes: DataFrame, values: Mapping[str, str]) -> DataFrame:
+    """Add a sparse 0/1 vector over the levels in ``indexes``, as its ``width`` and the positions of its ``ones``.
+
+    ``values`` maps each feature, in vector order, to the expression that gives a row's level. A null
+    or unseen level sets no position. The levels are joined as a table, so there may be any number.
+    """
+    indexes = materialize(indexes)
+    sizes = dict(indexes.where("level IS NULL").select("feature", "level_index").collect())
+    keys = {feature: f"_level_{number}" for number, feature in enumerate(values)}
+    lookups, width = [], 0
+    for feature, key in keys.items():
+        levels = indexes.where(f"feature = {text(feature)}")
+        lookups.append(Lookup(levels.selectExpr(f"level AS {key}", f"level_index + {width} AS {key}_at"), key))
+        width += sizes[feature]
+    placed = join_lookups(with_columns(rows, {keys[feature]: value for feature, value in values.items()}), lookups)
+    ones = F.array_except(F.array(*(f"{key}_at" for key in keys.values())), F.expr("array(int(NULL))"))
+    return placed.select(*rows.columns, F.lit(width).alias("width"), ones.alias("ones"))
+
+
 def unseen_levels(training: DataFrame, scoring: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The levels of ``scoring`` that ``training`` never held, with their count and share of its rows."""
     counts = level_counts(scoring, columns)

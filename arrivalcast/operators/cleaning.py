@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
-from arrivalcast.functions.sql import quoted, with_columns
+from arrivalcast.functions.sql import in_small_methods, quoted, with_columns
 from arrivalcast.functions.text import converted, sanitized
 
 
@@ -22,5 +22,5 @@ def sanitize(rows: DataFrame, columns: Iterable[str] | None = None) -> DataFrame
 
 def recast(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Give text columns their types. A value that does not fit becomes null and raises no error."""
-    typed = {column: converted(quoted(column), sql_type) for column, sql_type in types.items() if sql_type != "string"}
-    return with_columns(rows, typed)
+    typed = {column: converted(quoted(column), kind) for column, kind in types.items() if kind != "string"}
+    return with_columns(rows, in_small_methods(typed))

@@ -19,6 +19,8 @@ from arrivalcast.operators.reshape import summarize_each
 # A variance this small against the mean square it was taken from is rounding noise.
 _NOISE = 1e-13
 
+_ANCHOR_CANDIDATES = 25
+
 
 @dataclass(frozen=True, eq=False)
 class Moments:
@@ -114,21 +116,33 @@ def measure_spread(rows: DataFrame, columns: Sequence[str]) -> Spread:
 
 
 def moment_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column: ``value_count``, ``mean``, sample ``std``, population ``skewness`` and excess ``kurtosis``."""
-    anchor = dict(zip(columns, _anchor(rows, columns)))
+    """Per column: ``value_count``, ``mean``, sample ``std``, population ``skewness`` and excess ``kurtosis``.
 
-    def statistics(column: str) -> dict[str, str]:
-        value = quoted(column)
-        return {
-            "value_count": f"count({value})",
-            "mean": f"avg({value}) + {double(anchor[column])}",
-            "std": f"stddev_samp({value})",
-            "skewness": f"skewness({value})",
-            "kurtosis": f"kurtosis({value})",
-        }
+    All follow from four sums of powers. Spark's own functions keep three times as many running
+    values and divide for each of them, which pushes a wide profile out of generated code.
+    """
+    anchor = dict(zip(columns, _anchor(rows, columns)))
 
-    shifted = rows.selectExpr(*(f"{_number(rows, c)} - {double(anchor[c])} AS {quoted(c)}" for c in columns))
-    return summarize_each(shifted, columns, statistics)
+    def mean_powers(column: str) -> dict[str, str]:
+        offset = quoted(column)
+        powers = {f"m{k}": f"try_divide(sum({' * '.join([offset] * k)}), count({offset}))" for k in (1, 2, 3, 4)}
+        return {"value_count": f"count({offset})", "anchor": double(anchor[column]), **powers}
+
+    offsets = rows.selectExpr(*(f"{_number(rows, c)} - {double(anchor[c])} AS {quoted(c)}" for c in columns))
+    central = summarize_each(offsets, columns, mean_powers).selectExpr(
+        "*",
+        "greatest(m2 - m1 * m1, 0) AS variance",
+        "m3 - 3 * m1 * m2 + 2 * pow(m1, 3) AS third",
+        "m4 - 4 * m1 * m3 + 6 * m1 * m1 * m2 - 3 * pow(m1, 4) AS fourth",
+    )
+    return central.selectExpr(
+        "feature",
+        "value_count",
+        "anchor + m1 AS mean",
+        "sqrt(try_divide(variance * value_count, value_count - 1)) AS std",
+        "try_divide(third, pow(variance, 1.5)) AS skewness",
+        "try_divide(fourth, variance * variance) - 3 AS kurtosis",
+    )
 
 
 def matrix_cells(columns: Sequence[str], *matrices: np.ndarray) -> Iterator[tuple]:
@@ -154,12 +168,13 @@ def _number(rows: DataFrame, column: str) -> str:
 
 
 def _anchor(rows: DataFrame, columns: Sequence[str]) -> np.ndarray:
-    """Any one value of each column. Which one it is changes results only by rounding."""
+    """A value that occurs in each column, and no wild one. Which it is changes results only by rounding."""
     numbers = [_number(rows, column) for column in columns]
-    found = rows.where(is_complete(rows, columns)).selectExpr(*numbers).first()
-    if found is None:
-        found = rows.selectExpr(*(f"min({number})" for number in numbers)).first()
-    return np.nan_to_num(np.array(found, dtype=float), posinf=0.0, neginf=0.0)
+    found = rows.where(is_complete(rows, columns)).selectExpr(*numbers).take(_ANCHOR_CANDIDATES)
+    if not found:
+        found = rows.selectExpr(*(f"min({number})" for number in numbers)).take(1)
+    middle = np.sort(np.array(found, dtype=float), axis=0)[len(found) // 2]
+    return np.nan_to_num(middle, posinf=0.0, neginf=0.0)
 
 
 def _summed(rows: DataFrame, columns: Sequence[str], anchor: np.ndarray, part: str | None = None) -> list[Row]:

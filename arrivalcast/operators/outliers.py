@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from arrivalcast.errors import SingularCovarianceError
 from arrivalcast.functions.distributions import chi_square_quantile
-from arrivalcast.functions.sql import double, quoted, records
+from arrivalcast.functions.sql import double, quoted, record_array, records, text
 from arrivalcast.operators.collinearity import linear_dependence
 from arrivalcast.operators.moments import Spread, complete_moments, measure_spread
 
@@ -21,6 +21,7 @@ class OutlierModel:
 
     columns: tuple[str, ...]
     center: np.ndarray
+    deviation: np.ndarray
     whitening: np.ndarray
     threshold: float
 
@@ -42,7 +43,8 @@ class OutlierModel:
         _require_invertible(spread)
         # Factoring the correlations instead of the covariances keeps the columns' units out of it.
         whitening = np.linalg.inv(np.linalg.cholesky(spread.complete.correlation)) / spread.deviation
-        return cls(tuple(columns), spread.mean, whitening, round(chi_square_quantile(confidence, len(columns)), 6))
+        threshold = round(chi_square_quantile(confidence, len(columns)), 6)
+        return cls(tuple(columns), spread.mean, spread.deviation, whitening, threshold)
 
     def tag(self, rows: DataFrame) -> DataFrame:
         """Add ``distance_sq`` and ``is_outlier``. Both are null where a column is null or NaN."""
@@ -65,6 +67,19 @@ class OutlierModel:
         """The rows that have every column and lie within the threshold."""
         return self.tag(rows).where("is_outlier <=> false").drop("distance_sq", "is_outlier")
 
+    def with_most_extreme(self, rows: DataFrame) -> DataFrame:
+        """Add the ``measure`` that lies the most deviations from its mean, and its ``value``."""
+        candidates = record_array(
+            {
+                "deviations": f"abs({quoted(column)} - {double(mean)}) / {double(deviation)}",
+                "measure": text(column),
+                "value": f"double({quoted(column)})",
+            }
+            for column, mean, deviation in zip(self.columns, self.center, self.deviation)
+        )
+        marked = rows.selectExpr("*", f"array_max({candidates}) AS _extreme")
+        return marked.selectExpr("* EXCEPT (_extreme)", "_extreme.measure", "_extreme.value")
+
 
 def _require_invertible(spread: Spread) -> None:
     moments = spread.complete

@@ -53,7 +53,9 @@ def level_means(rows: DataFrame, columns: Sequence[str], target: str) -> DataFra
     return aggregate_levels(rows, columns, {"row_count": "count(*)", "mean": f"avg({quoted(target)})"})
 
 
-def category_strength(rows: DataFrame, columns: Sequence[str], target: str, min_support: int = MIN_SUPPORT) -> DataFrame:
+def category_strength(
+    rows: DataFrame, columns: Sequence[str], target: str, min_support: int = MIN_SUPPORT
+) -> DataFrame:
     """Per column: its size, its gaps, and how far apart the target means of its levels lie.
 
     Only levels with more than ``min_support`` rows enter ``std_of_means`` and ``range_of_means``;

@@ -1,6 +1,8 @@
 """Positions in a sorted order, computed without sorting everything in one task."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,9 +19,19 @@ def top_rows(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
     return first.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
 
 
-def preview(rows: DataFrame, count: int = 5) -> DataFrame:
-    """The first rows when sorted by all columns, nulls last: the same ones however they are stored."""
-    return top_rows(rows, [F.col(quoted(column)).asc_nulls_last() for column in rows.columns], count)
+def preview(rows: DataFrame, count: int = 5, leading: int = 0) -> DataFrame:
+    """The first rows when sorted by all columns, nulls last: the same ones however they are stored.
+
+    The first ``leading`` columns are searched ahead by themselves. Where they are what the table is
+    stored by, such as its date, the scan of all columns can then skip nearly every file.
+    """
+    columns = [F.col(quoted(column)) for column in rows.columns]
+    order = [column.asc_nulls_last() for column in columns]
+    if leading:
+        starts = set(rows.select(*columns[:leading]).orderBy(*order[:leading]).take(count))
+        matches = (reduce(and_, (column.eqNullSafe(v) for column, v in zip(columns, start))) for start in starts)
+        rows = rows.where(reduce(or_, matches, F.lit(False)))
+    return top_rows(rows, order, count)
 
 
 def most_frequent(rows: DataFrame, column: str, count: int = 10, weight: str = "1") -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arrivalcast.functions.sql import named, quoted, record_array, text, with_columns
+from arrivalcast.functions.sql import named, quoted, record_array, text
 from arrivalcast.sources.tables import small_table
 
 
@@ -27,9 +27,9 @@ def aggregate_values(rows: DataFrame, features: Mapping[str, str], measures: Map
     """
     pairs = ", ".join(f"{slot}, {value}" for slot, value in enumerate(features.values()))
     stacked = rows.selectExpr("*", f"stack({len(features)}, {pairs}) AS (_slot, _value)")
-    feature = " ".join(f"WHEN {slot} THEN {text(feature)}" for slot, feature in enumerate(features))
+    cases = " ".join(f"WHEN {slot} THEN {text(feature)}" for slot, feature in enumerate(features))
     summary = stacked.groupBy("_slot", "_value").agg(*named(measures))
-    return summary.selectExpr(f"CASE _slot {feature} ELSE '' END AS feature", f"_value AS {name}", *map(quoted, measures))
+    return summary.selectExpr(f"CASE _slot {cases} ELSE '' END AS feature", f"_value AS {name}", *map(quoted, measures))
 
 
 def aggregate_levels(rows: DataFrame, columns: Sequence[str], measures: Mapping[str, str]) -> DataFrame:

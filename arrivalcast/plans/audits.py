@@ -1,13 +1,14 @@
-"""Audits of lookup keys and repeated records.
+"""Audits of lookup keys, repeated records and gaps.
 
-Flights are counted by key before they meet a lookup table, so no key is hot and no join multiplies.
+One side is counted by key before it meets the other, so no join here multiplies rows.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from arrivalcast.functions.aggregates import rounded_mean
 from arrivalcast.functions.sql import named, quoted, records, text
 from arrivalcast.functions.text import normalized_key
 from arrivalcast.operators.joins import join_lookups
@@ -20,9 +21,6 @@ from arrivalcast.schema import LABEL, ROUTE
 
 def lookup_coverage(flights: DataFrame, planes: DataFrame, airports: DataFrame) -> DataFrame:
     """Per ``lookup``, and for ``any``: how many enriched rows of completed flights lack it."""
-    lookups = [plane_lookup(planes), *(airport_lookup(airports, role) for role in ROUTE)]
-    keys = completed(flights).select(*(key for _, key in lookups))
-    attached = join_lookups(keys, list(map(counted, lookups)))
 
     def statistics(lookup: str) -> dict[str, str]:
         return {
@@ -30,10 +28,37 @@ def lookup_coverage(flights: DataFrame, planes: DataFrame, airports: DataFrame)
             "missing_rows": f"coalesce(sum({COMBINATIONS}) FILTER (WHERE {LACKS[lookup]}), 0)",
         }
 
-    coverage = summarize_each(attached, list(LACKS), statistics, name="lookup")
+    coverage = summarize_each(_with_match_counts(flights, planes, airports), list(LACKS), statistics, name="lookup")
     return coverage.selectExpr("*", "try_divide(missing_rows, total_rows) AS missing_share")
 
 
+def lookup_losses(flights: DataFrame, planes: DataFrame, airports: DataFrame, by: str) -> DataFrame:
+    """Per value of ``by``: the completed flights that lack a lookup, and their delay beside that of the rest."""
+    lost = LACKS["any"]
+    totals = {
+        "flight_count": "count(*)",
+        "lost_count": f"count_if({lost})",
+        "lost_share": f"count_if({lost}) / count(*)",
+        "kept_mean_delay": f"avg({LABEL}) FILTER (WHERE NOT {lost})",
+        "lost_mean_delay": f"avg({LABEL}) FILTER (WHERE {lost})",
+    }
+    return _with_match_counts(flights, planes, airports).groupBy(by).agg(*named(totals))
+
+
+def routes_with_duration_gaps(flights: DataFrame) -> DataFrame:
+    """The routes whose completed flights lack scheduled durations: the fill value and how far it may be off.
+
+    Without a ``fill_minutes`` the route's flights are dropped from training.
+    """
+    totals = {
+        "flight_count": "count(*)",
+        "missing_count": "count(*) - count(CRSElapsedTime)",
+        "fill_minutes": rounded_mean("sum(CRSElapsedTime)", "count(CRSElapsedTime)"),
+        "std_minutes": "stddev_samp(CRSElapsedTime)",
+    }
+    return completed(flights).groupBy(*ROUTE).agg(*named(totals)).where("missing_count > 0")
+
+
 def unmatched_keys(flights: DataFrame, tables: Mapping[Register, DataFrame]) -> DataFrame:
     """Every key of a completed flight that finds no usable lookup row, with its count and the reason.
 
@@ -41,7 +66,8 @@ def unmatched_keys(flights: DataFrame, tables: Mapping[Register, DataFrame]) ->
     usable row has it in another case or padding) or ``absent``.
     """
     served = {key: LOOKUP_NAMES[key] for register in tables for key in register.serves}
-    used = _key_uses(completed(flights), served, "lookup").selectExpr("*", f"{normalized_key('key_value')} AS spelling")
+    spelling = f"{normalized_key('key_value')} AS spelling"
+    used = _key_uses(completed(flights), served, "lookup").selectExpr("*", spelling)
     entries = _stack(
         table.selectExpr(
             f"explode(array({', '.join(text(served[key]) for key in register.serves)})) AS lookup",
@@ -51,7 +77,7 @@ def unmatched_keys(flights: DataFrame, tables: Mapping[Register, DataFrame]) ->
         for register, table in tables.items()
     )
     exact = entries.groupBy("lookup", "key_value").agg(*named({"usable": "max(usable)"}))
-    spellings = entries.where("usable").selectExpr("lookup", f"{normalized_key('key_value')} AS spelling", "true AS similar")
+    spellings = entries.where("usable").selectExpr("lookup", spelling, "true AS similar")
     unmatched = used.join(exact, ["lookup", "key_value"], "left").where("usable IS NOT TRUE")
     return unmatched.join(spellings.distinct(), ["lookup", "spelling"], "left").selectExpr(
         "lookup",
@@ -121,11 +147,16 @@ def merged_by_dropping_identifiers(flights: DataFrame) -> DataFrame:
     return merged.groupBy("UniqueCarrier").agg(*named(totals))
 
 
+def _with_match_counts(flights: DataFrame, planes: DataFrame, airports: DataFrame) -> DataFrame:
+    lookups = [plane_lookup(planes), *(airport_lookup(airports, role) for role in ROUTE)]
+    return join_lookups(completed(flights), list(map(counted, lookups)))
+
+
 def _key_uses(flights: DataFrame, labels: Mapping[str, str], label_as: str) -> DataFrame:
     """How often each ``key_value`` stands in the flight columns, which ``labels`` names, in one scan."""
     keys = records({label_as: text(label), "key_value": key} for key, label in labels.items())
     return flights.selectExpr(keys).groupBy(label_as, "key_value").agg(*named({"uses": "count(*)"}))
 
 
-def _stack(tables) -> DataFrame:
+def _stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)

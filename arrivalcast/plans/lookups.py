@@ -104,9 +104,11 @@ class Places:
     def describe(self, flights: DataFrame) -> DataFrame:
         """Replace both place numbers by code, city, state and coordinates."""
         descriptions = self._table.where("is_first")
-        keys = {role: f"{role}_place" for role in AIRPORTS.serves}
-        lookups = [Lookup(descriptions.selectExpr(f"place AS {key}", *_in_role(role)), key) for role, key in keys.items()]
-        return join_lookups(flights, lookups).drop(*keys.values())
+        lookups = [
+            Lookup(descriptions.selectExpr(f"place AS {role}_place", *_in_role(role)), f"{role}_place")
+            for role in AIRPORTS.serves
+        ]
+        return join_lookups(flights, lookups).drop(*(lookup.key for lookup in lookups))
 
 
 def _in_role(role: str) -> list[str]:

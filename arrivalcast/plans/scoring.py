@@ -46,25 +46,42 @@ def validated(flights: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return conform(flights, STORED_FLIGHT_TYPES, "the table of flights to score", keep)
 
 
+def records_to_score(flights: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The completed flights: the ``keep`` columns, their own predictors and label, and what finds their aircraft."""
+    known = with_schedule_features(trim_columns(known_at_takeoff(validated(flights, keep)), CODES))
+    return known.selectExpr(*keep, "Year", "TailNum", *(name for name in MODEL_TABLE_COLUMNS if name in known.columns))
+
+
+def with_aircraft(records: DataFrame, planes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Look the aircraft up and give the ``keep`` columns, three flags, all predictors and the label.
+
+    The flags say whether the aircraft was ``matched``, whether its age is ``possible``, and whether
+    the flight is ``scorable``, which also takes a label.
+    """
+    flags = "matched", f"{HAS_POSSIBLE_AGE} AS possible", f"{IS_PLAUSIBLE} AS scorable"
+    return with_tolerant_plane_lookup(records, planes).selectExpr(*keep, *flags, *MODEL_TABLE_COLUMNS)
+
+
+def with_defaults(inputs: DataFrame) -> DataFrame:
+    """Fill every gap in the predictors with its fixed default."""
+    return fill_constants(inputs, DEFAULT_FILL)
+
+
 def flagged_inputs(
     flights: DataFrame, planes: DataFrame, *, keep: Sequence[str] = (), learned: FillValues | None = None
 ) -> DataFrame:
-    """Every completed flight after the aircraft lookup: the ``keep`` columns, flags, predictors and label.
+    """Every completed flight in the columns of ``with_aircraft``, with its gaps filled.
 
-    The flags say whether the aircraft was ``matched``, whether its age is ``possible``, and whether
-    the flight is ``scorable``, which also takes a label. Gaps get the fixed defaults. With ``learned``
-    values they get those instead, and empty or placeholder categories count as gaps too.
+    Gaps get the fixed defaults. With ``learned`` values they get those instead, and empty or
+    placeholder categories count as gaps too.
     """
-    if learned is not None:
-        # The placeholder is blanked, not nulled: the aircraft must still match and give its age.
-        planes = with_columns(planes, {"manufacturer": f"if(trim(manufacturer) = {text(PLACEHOLDER)}, '', manufacturer)"})
-    looked_up = with_tolerant_plane_lookup(known_at_takeoff(validated(flights, keep)), planes)
-    flags = "matched", f"{HAS_POSSIBLE_AGE} AS possible", f"{IS_PLAUSIBLE} AS scorable"
-    inputs = with_schedule_features(trim_columns(looked_up, CODES)).selectExpr(*keep, *flags, *MODEL_TABLE_COLUMNS)
+    records = records_to_score(flights, keep)
     if learned is None:
-        return fill_constants(inputs, DEFAULT_FILL)
+        return with_defaults(with_aircraft(records, planes, keep))
+    # The placeholder is blanked, not nulled: the aircraft must still match and give its age.
+    planes = with_columns(planes, {"manufacturer": f"if(trim(manufacturer) = {text(PLACEHOLDER)}, '', manufacturer)"})
     blanks = {column: null_if_any(column, ("", PLACEHOLDER)) for column in CATEGORICAL_INPUTS}
-    return fill_constants(with_columns(inputs, blanks), learned)
+    return fill_constants(with_columns(with_aircraft(records, planes, keep), blanks), learned)
 
 
 def accepted(flagged: DataFrame, *, labelled_only: bool = True) -> DataFrame:

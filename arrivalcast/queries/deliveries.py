@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from arrivalcast.jobs import ingest
 from arrivalcast.schema import INTEGER_COLUMNS
 from arrivalcast.session import concurrently
-from arrivalcast.sources.csv_checks import audit_integers, infer_types
+from arrivalcast.sources.csv_checks import audit_integers, infer_types, with_inferred_types
 from arrivalcast.sources.csv_files import CsvFiles
 from arrivalcast.sources.tables import load_table
 
@@ -23,6 +23,11 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.union(lookups)
 
 
+def history_csv_inferred_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly files as one table, read without a schema: columns by header, types by content."""
+    return with_inferred_types(_files(spark, data_dir, "history_csv"))
+
+
 def incoming_csv_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered records under the declared schema. Files that lack columns are refused."""
     return ingest.read_deliveries(_files(spark, data_dir))

@@ -12,7 +12,7 @@ def whole_number(value: str, sql_type: str = "INT") -> str:
 
 
 def parsed(lines: str) -> str:
-    """Common table expressions for the ``headers``, ``records``, ``header_columns`` and ``cells`` of a table of lines."""
+    """Common table expressions for the ``headers``, ``records`` and ``cells`` of a table of lines."""
     return f"""
 split AS MATERIALIZED (
     SELECT file_name, line, line_no = min(line_no) OVER (PARTITION BY file_name) AS is_header,
@@ -24,7 +24,8 @@ records AS (
     SELECT file_name, header, [nullif(nullif(field, 'NA'), '') FOR field IN fields] AS fields
     FROM split JOIN headers USING (file_name) WHERE NOT is_header AND trim(line, ' ') != ''),
 header_columns AS (
-    SELECT file_name, header, unnest(header) AS column_name, generate_subscripts(header, 1)::INT AS position FROM headers),
+    SELECT file_name, header, unnest(header) AS column_name, generate_subscripts(header, 1)::INT AS position
+    FROM headers),
 cells AS (
     SELECT file_name, position, column_name, list_position(c.header, column_name) = position AS is_first,
            fields[1] AS record_key, fields[position] AS value, fields IS NOT NULL AS is_record
@@ -67,7 +68,8 @@ statuses AS (
     FROM cells WHERE is_first GROUP BY file_name, column_name
     UNION ALL
     SELECT file_name, unnest([name FOR name IN {_NAMES} IF name NOT IN header]), 'missing' FROM headers)
-SELECT *, bool_and(status NOT IN ('missing', 'mismatch')) OVER (PARTITION BY file_name) AS file_passes FROM statuses"""
+SELECT *, bool_and(status NOT IN ('missing', 'mismatch')) OVER (PARTITION BY file_name) AS file_passes
+FROM statuses"""
 
 UNUSABLE_INTEGERS = f"""WITH {parsed("incoming_csv")}
 SELECT file_name, column_name, {_COUNTS}, count(value) - count({whole_number("value")}) AS bad_count,

@@ -34,6 +34,11 @@ def join_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.lookup_coverage(*load_tables(spark, data_dir, "flights", "planes", "airports"))
 
 
+def lookup_loss_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which carriers the required lookups thin out in training, and whether the lost flights are later."""
+    return audits.lookup_losses(*load_tables(spark, data_dir, "flights", "planes", "airports"), by="UniqueCarrier")
+
+
 def unmatched_lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tail number, airport code and carrier code that finds no usable lookup row, and why."""
     return audits.unmatched_keys(*_flights_and_registers(spark, data_dir))

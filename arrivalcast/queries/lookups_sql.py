@@ -35,12 +35,23 @@ WITH joined AS (
     WHERE {COMPLETED})
 {for_each(["plane", "origin", "dest", "any"], _LACKING)}"""
 
+LOSSES_BY_CARRIER = f"""
+SELECT UniqueCarrier, count(*) AS flight_count, count(*) FILTER (NOT kept) AS lost_count,
+       avg((NOT kept)::INT) AS lost_share, avg(ArrDelay) FILTER (kept) AS kept_mean_delay,
+       avg(ArrDelay) FILTER (NOT kept) AS lost_mean_delay
+FROM (SELECT *, (TailNum IN (SELECT plane_key FROM {USABLE_PLANES})
+                 AND Origin IN (SELECT iata FROM {USABLE_AIRPORTS})
+                 AND Dest IN (SELECT iata FROM {USABLE_AIRPORTS})) IS TRUE AS kept
+      FROM flights WHERE {COMPLETED})
+GROUP BY UniqueCarrier"""
+
 UNMATCHED_KEYS = " UNION ALL ".join(
     f"""
 SELECT '{lookup}' AS lookup, key_value,
        CASE WHEN key_value IS NULL THEN 'null_key'
             WHEN key_value IN (SELECT {key} FROM {table}) THEN 'incomplete'
-            WHEN upper(trim(key_value, ' ')) IN (SELECT upper(trim({key}, ' ')) FROM {table} WHERE {usable} IS NOT NULL)
+            WHEN upper(trim(key_value, ' ')) IN (
+                SELECT upper(trim({key}, ' ')) FROM {table} WHERE {usable} IS NOT NULL)
             THEN 'spelling' ELSE 'absent' END AS reason, flight_count
 FROM (SELECT {column} AS key_value, count(*) AS flight_count FROM flights WHERE {COMPLETED} GROUP BY 1)
 WHERE NOT EXISTS (SELECT 1 FROM {table} WHERE {key} = key_value AND {usable} IS NOT NULL)"""
@@ -52,6 +63,7 @@ WHERE NOT EXISTS (SELECT 1 FROM {table} WHERE {key} = key_value AND {usable} IS
     ]
 )
 
+_PLANE_ATTRIBUTES = "type, manufacturer, issue_date, model, status, aircraft_type, engine_type, year"
 REPEATED_KEYS = " UNION ALL ".join(
     f"""
 SELECT '{table}' AS table_name, key_value, lookup_rows, variants,
@@ -60,7 +72,7 @@ SELECT '{table}' AS table_name, key_value, lookup_rows, variants,
 FROM (SELECT upper(trim({key}, ' ')) AS key_value, count(*) AS lookup_rows, count(DISTINCT row({others})) AS variants
       FROM {table} WHERE {key} IS NOT NULL GROUP BY 1 HAVING count(*) > 1)"""
     for table, key, columns, others in [
-        ("planes", "tailnum", "TailNum", "type, manufacturer, issue_date, model, status, aircraft_type, engine_type, year"),
+        ("planes", "tailnum", "TailNum", _PLANE_ATTRIBUTES),
         ("airports", "iata", "Origin, Dest", "airport, city, state, country, lat, long"),
         ("carriers", "Code", "UniqueCarrier", "Description"),
     ]

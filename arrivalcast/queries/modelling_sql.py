@@ -27,4 +27,5 @@ weights AS (SELECT x AS feature, c AS coefficient FROM elimination WHERE k = {le
 means AS ({for_each(RECORD_INPUTS, "SELECT '@' AS feature, avg(@) AS mean FROM usable")})
 SELECT * FROM weights
 UNION ALL
-SELECT 'intercept', (SELECT avg({LABEL}) FROM usable) - sum(coefficient * mean) FROM weights JOIN means USING (feature)"""
+SELECT 'intercept', (SELECT avg({LABEL}) FROM usable) - sum(coefficient * mean)
+FROM weights JOIN means USING (feature)"""

@@ -1,27 +1,26 @@
 """Single preparation steps applied to the raw flights: selecting, filling, encoding and splitting."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from arrivalcast.jobs.model_training import FOLDS, SPLIT
 from arrivalcast.models.encoding import Encoding
 from arrivalcast.operators import sampling
-from arrivalcast.operators.categories import level_indexes
+from arrivalcast.operators.categories import level_indexes, with_one_hot_positions
 from arrivalcast.operators.cleaning import trim_columns
 from arrivalcast.operators.imputation import fill_constants, with_group_mean
 from arrivalcast.operators.joins import merge_copies
 from arrivalcast.operators.moments import is_complete
 from arrivalcast.operators.ranking import preview
-from arrivalcast.plans.audits import merged_by_dropping_identifiers
+from arrivalcast.plans.audits import merged_by_dropping_identifiers, routes_with_duration_gaps
 from arrivalcast.plans.flights import completed, on_route, with_schedule_features
 from arrivalcast.plans.scoring import TYPICAL_VALUES
-from arrivalcast.schema import CODES, FLIGHT_IDENTITY, RECORD_INPUTS, ROUTE
+from arrivalcast.schema import CODES, FLIGHT_DATE, FLIGHT_IDENTITY, RECORD_INPUTS, ROUTE
 from arrivalcast.sources.tables import load_table, load_tables
 
 
 def flight_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five flight records in sorted order, which are the same on every run."""
-    return preview(load_table(spark, data_dir, "flights"))
+    return preview(load_table(spark, data_dir, "flights"), leading=len(FLIGHT_DATE))
 
 
 def route_slice(spark: SparkSession, data_dir: str, origin: str = "Q1H", dest: str = "A4N") -> DataFrame:
@@ -46,6 +45,11 @@ def route_mean_elapsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_group_mean(flights, "CRSElapsedTime", ROUTE, "route_mean")
 
 
+def duration_gap_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The routes on which scheduled durations are missing, with what training fills in or drops."""
+    return routes_with_duration_gaps(load_table(spark, data_dir, "flights"))
+
+
 def constant_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new flights with typical values in the gaps of those predictors that they have."""
     return fill_constants(load_table(spark, data_dir, "new_flights"), TYPICAL_VALUES)
@@ -72,10 +76,8 @@ def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes of each new flight as positions in a sparse 0/1 vector over the levels seen in training."""
-    past, new = map(completed, load_tables(spark, data_dir, "flights", "new_flights"))
-    encoding = Encoding.learn(trim_columns(past, CODES), categorical=CODES)
-    codes = trim_columns(new.select(F.struct(*FLIGHT_IDENTITY, *ROUTE).alias("as_written"), *CODES), CODES)
-    return encoding.with_positions(codes).select("as_written.*", "width", "ones")
+    new = completed(load_table(spark, data_dir, "new_flights")).select(*FLIGHT_IDENTITY, *ROUTE)
+    return with_one_hot_positions(new, category_index(spark, data_dir), {code: f"trim({code})" for code in CODES})
 
 
 def training_sample(spark: SparkSession, data_dir: str, fraction: float = 0.2, seed: int = sampling.SEED) -> DataFrame:

@@ -42,7 +42,8 @@ FROM (SELECT {_TRIMMED} FROM flights)"""
 
 def standard_score(column: str, table: str) -> str:
     """A column in deviations from the mean, both taken from ``table``; 0 if it is constant there."""
-    return f"coalesce(({column} - (SELECT avg({column}) FROM {table})) / (SELECT nullif(stddev_samp({column}), 0) FROM {table}), 0)"
+    deviation = f"(SELECT nullif(stddev_samp({column}), 0) FROM {table})"
+    return f"coalesce(({column} - (SELECT avg({column}) FROM {table})) / {deviation}, 0)"
 
 
 STANDARDIZED_INPUTS = f"""
@@ -55,7 +56,8 @@ def levels(columns: tuple[str, ...], table: str) -> str:
     """The non-null levels of the columns with their index in the column and their position among all."""
     counts = for_each(columns, f"SELECT '@' AS feature, @ AS level, count(*) AS row_count FROM {table} GROUP BY @")
     return f"""(
-    SELECT feature, level, row_number() OVER (PARTITION BY feature ORDER BY row_count DESC, level)::INT - 1 AS level_index,
+    SELECT feature, level,
+           row_number() OVER (PARTITION BY feature ORDER BY row_count DESC, level)::INT - 1 AS level_index,
            row_count,
            row_number() OVER (ORDER BY list_position({list(columns)}, feature), row_count DESC, level)::INT - 1 AS place
     FROM ({counts}) WHERE level IS NOT NULL)"""
@@ -76,3 +78,8 @@ UNION ALL {for_each(CODES, "SELECT '@', NULL, count(DISTINCT @)::INT, count(*) -
 ONE_HOT_POSITIONS = f"""{_WITH_LEVELS}
 SELECT {IDENTITY}, Origin, Dest, (SELECT count(*)::INT FROM levels) AS width, {set_positions(CODES)} AS ones
 FROM new_flights WHERE {COMPLETED}"""
+
+ROUTES_WITH_DURATION_GAPS = f"""
+SELECT Origin, Dest, count(*) AS flight_count, count(*) FILTER (CRSElapsedTime IS NULL) AS missing_count,
+       round(avg(CRSElapsedTime))::INT AS fill_minutes, stddev_samp(CRSElapsedTime) AS std_minutes
+FROM flights WHERE {COMPLETED} GROUP BY Origin, Dest HAVING missing_count > 0"""

@@ -10,7 +10,8 @@ SELECT '@' AS table_name, column_name, ordinal_position::INT AS position,
        CASE data_type WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string' ELSE lower(data_type) END AS data_type,
        (SELECT count(*) FROM @) AS row_count, (SELECT count(*) FROM @) - present AS null_count
 FROM (SELECT * FROM information_schema.columns WHERE table_name = '@')
-JOIN (UNPIVOT (SELECT count(COLUMNS(*)) FROM @) ON COLUMNS(*) INTO NAME column_name VALUE present) USING (column_name)"""
+JOIN (UNPIVOT (SELECT count(COLUMNS(*)) FROM @) ON COLUMNS(*) INTO NAME column_name VALUE present)
+     USING (column_name)"""
 NULL_PROFILE = for_each(TABLES, _NULLS)
 
 MISSING_DELAYS_BY_DIVERSION = """
@@ -22,7 +23,8 @@ MOMENTS = _WITH_FLOWN + for_each(MEASURES, f"SELECT '@' AS feature, * FROM ({sha
 
 PERCENTILES = _WITH_FLOWN + for_each(
     MEASURES,
-    f"SELECT '@' AS feature, count(@) AS value_count, min(@) AS min_value, {percentiles('@')}, max(@) AS max_value FROM flown",
+    f"""SELECT '@' AS feature, count(@) AS value_count, min(@) AS min_value, {percentiles("@")}, max(@) AS max_value
+        FROM flown""",
 )
 
 _BOX = """
@@ -66,7 +68,8 @@ residual AS (
     FROM (SELECT *, sum(r) FILTER (i = k AND j = k) OVER () AS kk, sum(r) FILTER (j = k) OVER (PARTITION BY i) AS ik,
                  sum(r) FILTER (i = k) OVER (PARTITION BY j) AS kj
           FROM residual WHERE k < {len(DURATIONS)}))
-SELECT x AS feature, if(r < 1e-8, 0, r) AS unexplained_share, r < 1e-8 AS dependent FROM residual WHERE i = k AND j = k"""
+SELECT x AS feature, if(r < 1e-8, 0, r) AS unexplained_share, r < 1e-8 AS dependent
+FROM residual WHERE i = k AND j = k"""
 
 
 def _orthogonalized(columns: tuple[str, ...], relation: str) -> str:

@@ -7,7 +7,7 @@ from arrivalcast.functions.sql import all_present
 from arrivalcast.jobs import scoring
 from arrivalcast.jobs.model_training import CANDIDATES
 from arrivalcast.models.data import TrainingSet
-from arrivalcast.models.evaluation import compare_predictors, error_by_segment
+from arrivalcast.models.evaluation import calibration, compare_predictors, error_by_segment
 from arrivalcast.models.store import load_model
 from arrivalcast.operators.categories import unseen_levels
 from arrivalcast.operators.imputation import learn_fill_values, load_fill_values
@@ -33,6 +33,11 @@ def scoring_row_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.count_stages(*_inputs(spark, data_dir))
 
 
+def scoring_fill_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many scored flights get a fixed default in place of each predictor."""
+    return scoring.count_filled(*_inputs(spark, data_dir))
+
+
 def batch_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prepared new flight with the arrival delay that the saved ridge model predicts."""
     validated(load_table(spark, data_dir, "new_flights"))
@@ -42,8 +47,12 @@ def batch_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scoring_error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ridge model's error on the new flights by carrier, origin, month and departure hour."""
-    rows = scoring_rows(*_inputs(spark, data_dir))
-    return error_by_segment(load_model(spark, save_ridge_model(spark, data_dir)).predict(rows), SEGMENTS)
+    return error_by_segment(_ridge_predictions(spark, data_dir), SEGMENTS)
+
+
+def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the new flights were as late as the ridge model said, per quarter hour of predicted delay."""
+    return calibration(_ridge_predictions(spark, data_dir))
 
 
 def unseen_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,20 +96,25 @@ def boosted_trees_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosting_error_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boosted model's error after each tree, to judge whether the last trees are worth their cost."""
     new = scoring_rows(*_inputs(spark, data_dir))
-    with TrainingSet(training_table_job(spark, data_dir)) as data:
-        model = CANDIDATES["boosted"].fit(data)
+    data = TrainingSet(training_table_job(spark, data_dir))
+    model = CANDIDATES["boosted"].fit(data)
     train_errors, score_errors, score_rows = concurrently(
         spark, [lambda: model.rmse_by_tree_count(data.rows), lambda: model.rmse_by_tree_count(new), new.count]
     )
-    curve = [(trees, data.count, score_rows, *errors) for trees, errors in enumerate(zip(train_errors, score_errors), 1)]
-    return small_table(spark, curve, "trees int, train_rows bigint, score_rows bigint, train_rmse double, score_rmse double")
+    curve = [(trees, data.count, score_rows, *pair) for trees, pair in enumerate(zip(train_errors, score_errors), 1)]
+    schema = "trees int, train_rows bigint, score_rows bigint, train_rmse double, score_rmse double"
+    return small_table(spark, curve, schema)
+
+
+def _ridge_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    new = scoring_rows(*_inputs(spark, data_dir))
+    return load_model(spark, save_ridge_model(spark, data_dir)).predict(new)
 
 
 def _fit_and_predict(spark: SparkSession, data_dir: str, candidate: str) -> DataFrame:
     new = scoring_rows(*_inputs(spark, data_dir))
-    with TrainingSet(training_table_job(spark, data_dir)) as data:
-        model = CANDIDATES[candidate].fit(data)
-    return scoring.predict_both(model, data.rows, new)
+    data = TrainingSet(training_table_job(spark, data_dir))
+    return scoring.predict_both(CANDIDATES[candidate].fit(data), data.rows, new)
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:

@@ -30,6 +30,14 @@ SELECT *, row_count > 0 AS ok FROM (
     UNION ALL SELECT 3, 'looked_up', count(*) FROM looked_up
     UNION ALL SELECT 4, 'scorable', count(*) FROM scorable)"""
 
+_DEFAULTS = """{'Month': 7, 'DayOfWeek': 4, 'DepHour': 13, 'UniqueCarrier': 'WN', 'Origin': 'ATL', 'Dest': 'ATL',
+    'PlaneManufacturer': 'boeing', 'DepDelay': 9, 'TaxiOut': 16, 'Distance': 690, 'PlaneAge': 7,
+    'CRSDepTime': 1324, 'CRSArrTime': 1491}"""
+_FILLED = f"""
+SELECT '@' AS column_name, ({_DEFAULTS})['@']::VARCHAR AS default_value, count(*) AS row_count,
+       count(*) FILTER (@ IS NULL) AS filled_count, avg((@ IS NULL)::INT) AS filled_share FROM scorable"""
+FILLED_COUNTS = f"WITH {_PREPARED} {for_each(PREDICTORS, _FILLED)}"
+
 _UNSEEN = """
 SELECT '@' AS feature, @ AS level, count(*) AS row_count, count(*) / (SELECT count(*) FROM scoring) AS share
 FROM scoring ANTI JOIN training USING (@) GROUP BY @"""
@@ -55,7 +63,8 @@ def _filled(column: str) -> str:
     return f"coalesce({value}, (SELECT {kind} FROM fills WHERE column_name = '{column}')) AS {column}"
 
 
-FILLED_WITH_LEARNED_VALUES = f"{_WITH_FILLS}, {_PREPARED} SELECT {', '.join(map(_filled, PREDICTORS))}, ArrDelay FROM scorable"
+FILLED_WITH_LEARNED_VALUES = f"""{_WITH_FILLS}, {_PREPARED}
+SELECT {", ".join(map(_filled, PREDICTORS))}, ArrDelay FROM scorable"""
 
 _KNOWN = f"{COMPLETED} AND ArrDelay IS NOT NULL AND DepDelay IS NOT NULL"
 _ERRORS = """

@@ -43,6 +43,11 @@ def outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.outlier_verdicts(_tagged(spark, data_dir, OUTLIER_MEASURES))
 
 
+def outlier_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which measure makes each removed flight an outlier, and what values it has there."""
+    return exploration.outliers_by_cause(refined_flights_table(spark, data_dir, OUTLIER_MEASURES))
+
+
 def numeric_exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moments and pairwise correlations of the numeric measures of the refined flights."""
     return exploration.numeric_report(refined_flights_table(spark, data_dir, OUTLIER_MEASURES))

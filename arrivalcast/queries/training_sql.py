@@ -16,14 +16,16 @@ from arrivalcast.queries.common_sql import (
 )
 from arrivalcast.schema import CANDIDATE_CATEGORIES, OUTLIER_MEASURES, PREDICTORS
 
-_TEXT = ("UniqueCarrier", "PlaneManufacturer", "Origin", "Origin_City", "Origin_State", "Dest", "Dest_City", "Dest_State")
+_TEXT = "UniqueCarrier PlaneManufacturer Origin Origin_City Origin_State Dest Dest_City Dest_State".split()
 _SCORES = ", ".join(
-    f"coalesce(({c} - avg({c}) {own}) / stddev_samp({c}) {own}, 0)"
+    f"""coalesce(({c} - avg({c}) FILTER ({having_all([c])}) OVER ())
+                 / stddev_samp({c}) FILTER ({having_all([c])}) OVER (), 0)"""
     for c in OUTLIER_MEASURES
-    for own in [f"FILTER ({having_all([c])}) OVER ()"]
 )
 _SIZE = len(OUTLIER_MEASURES)
-_DISTANCE = " + ".join(f"z[{i}] * list_dot_product(z, (SELECT list(r ORDER BY j) FROM inverse WHERE i = {i}))" for i in range(1, _SIZE + 1))
+_DISTANCE = " + ".join(
+    f"z[{i}] * list_dot_product(z, (SELECT list(r ORDER BY j) FROM inverse WHERE i = {i}))" for i in range(1, _SIZE + 1)
+)
 
 
 def stages(flights: str = "flights") -> str:
@@ -31,13 +33,14 @@ def stages(flights: str = "flights") -> str:
     return f"""
 completed AS (
     SELECT Year, Month, DayofMonth, DayOfWeek, DepTime, CRSDepTime, CRSArrTime, UniqueCarrier, FlightNum, TailNum,
-           coalesce(CRSElapsedTime, round(avg(CRSElapsedTime) OVER (PARTITION BY Origin, Dest))::INT) AS CRSElapsedTime,
+           coalesce(CRSElapsedTime, round(avg(CRSElapsedTime) OVER route)::INT) AS CRSElapsedTime,
            ArrDelay, DepDelay, Origin, Dest, Distance, TaxiOut
-    FROM {flights} WHERE {COMPLETED}),
+    FROM {flights} WHERE {COMPLETED} WINDOW route AS (PARTITION BY Origin, Dest)),
 duration_filled AS (SELECT * FROM completed WHERE CRSElapsedTime IS NOT NULL),
 enriched AS (
-    SELECT Year, Month, DayofMonth, DayOfWeek, {IS_WEEKEND} AS IsWeekend, {DEP_HOUR} AS DepHour, UniqueCarrier, Distance,
-           manufacturer AS PlaneManufacturer, {PLANE_AGE} AS PlaneAge, CRSDepTime, CRSArrTime, CRSElapsedTime,
+    SELECT Year, Month, DayofMonth, DayOfWeek, {IS_WEEKEND} AS IsWeekend, {DEP_HOUR} AS DepHour,
+           UniqueCarrier, Distance, manufacturer AS PlaneManufacturer, {PLANE_AGE} AS PlaneAge,
+           CRSDepTime, CRSArrTime, CRSElapsedTime,
            Origin, o.city AS Origin_City, o.state AS Origin_State, o.lat AS Origin_Lat, o.long AS Origin_Long,
            Dest, d.city AS Dest_City, d.state AS Dest_State, d.lat AS Dest_Lat, d.long AS Dest_Long,
            DepTime, DepDelay, TaxiOut, ArrDelay
@@ -62,9 +65,9 @@ elimination AS (
           FROM elimination WHERE done < {_SIZE})),
 inverse AS MATERIALIZED (SELECT * FROM elimination WHERE done = {_SIZE}),
 measured AS (
-    SELECT * EXCLUDE (z), CASE WHEN {having_all(OUTLIER_MEASURES)} THEN {_DISTANCE} END AS distance_sq
+    SELECT *, CASE WHEN {having_all(OUTLIER_MEASURES)} THEN {_DISTANCE} END AS distance_sq
     FROM (SELECT *, [{_SCORES}] AS z FROM refined)),
-judged AS MATERIALIZED (SELECT *, distance_sq > 31.264134 AS is_outlier FROM measured),
+judged AS MATERIALIZED (SELECT * EXCLUDE (z), distance_sq > 31.264134 AS is_outlier FROM measured),
 complete AS (SELECT * FROM judged WHERE is_outlier IS NOT NULL),
 inliers AS (SELECT * FROM judged WHERE NOT is_outlier),
 training AS MATERIALIZED (SELECT {", ".join(PREDICTORS)}, ArrDelay::DOUBLE AS ArrDelay FROM inliers)"""
@@ -84,6 +87,14 @@ SELECT verdict, count(ArrDelay) AS row_count, count(ArrDelay) / (SELECT count(*)
 FROM (VALUES ('inlier', false), ('outlier', true), ('incomplete', NULL)) verdicts(verdict, flag)
 LEFT JOIN judged ON flag IS NOT DISTINCT FROM is_outlier GROUP BY verdict"""
 
+OUTLIERS_BY_CAUSE = f"""{WITH_STAGES}
+SELECT {list(OUTLIER_MEASURES)}[place] AS measure, count(*) AS row_count, min(numbers[place]) AS min_value,
+       max(numbers[place]) AS max_value, avg(ArrDelay) AS mean_arr_delay
+FROM (SELECT ArrDelay, [{", ".join(OUTLIER_MEASURES)}] AS numbers, [abs(score) FOR score IN z] AS sizes,
+             list_position(sizes, list_max(sizes)) AS place
+      FROM measured WHERE distance_sq > 31.264134)
+GROUP BY place"""
+
 MOMENTS_AND_CORRELATIONS = f"""{WITH_STAGES}
 SELECT feature, unnest(['mean', 'std', 'skewness', 'kurtosis']) AS statistic,
        unnest([mean, std, skewness, kurtosis]) AS value
@@ -116,6 +127,6 @@ decided AS (
 SELECT feature, closest, correlation, kept FROM decided WHERE step > 0"""
 
 _STAGE_NAMES = ["raw", "completed", "duration_filled", "enriched", "deduplicated", "refined", "complete", "training"]
+_STAGE_COUNT = f"SELECT list_position({_STAGE_NAMES}, '@') AS step, '@' AS stage, count(*) AS row_count FROM @"
 STAGE_COUNTS = f"""{WITH_STAGES}, raw AS (SELECT * FROM flights)
-SELECT *, row_count - lag(row_count) OVER (ORDER BY step) AS row_change FROM (
-{for_each(_STAGE_NAMES, f"SELECT list_position({_STAGE_NAMES}, '@') AS step, '@' AS stage, count(*) AS row_count FROM @")})"""
+SELECT *, row_count - lag(row_count) OVER (ORDER BY step) AS row_change FROM ({for_each(_STAGE_NAMES, _STAGE_COUNT)})"""

@@ -38,8 +38,10 @@ INTEGER_COLUMNS = tuple(column for column, sql_type in FLIGHT_TYPES.items() if s
 # Parquet tables of flights hold the flight number in 64 bits.
 STORED_FLIGHT_TYPES = FLIGHT_TYPES | {"FlightNum": "bigint"}
 
+FLIGHT_DATE = ("Year", "Month", "DayofMonth")
+
 # What a reader needs to recognise a flight in a listing.
-FLIGHT_IDENTITY = ("Year", "Month", "DayofMonth", "UniqueCarrier", "FlightNum")
+FLIGHT_IDENTITY = (*FLIGHT_DATE, "UniqueCarrier", "FlightNum")
 
 ROUTE = ("Origin", "Dest")
 CODES = ("UniqueCarrier", "Origin", "Dest")

@@ -12,6 +12,12 @@ from arrivalcast.functions.sql import named, text
 from arrivalcast.functions.text import is_decimal, strict_integer
 from arrivalcast.sources.csv_files import NULL_MARKERS, CsvFiles
 
+_NARROWEST_TYPE = """
+    CASE WHEN value_count = 0 OR padded_count + text_count > 0 THEN 'string'
+         WHEN decimal_count > 0 THEN 'double'
+         WHEN bigint_count > 0 THEN 'bigint'
+         ELSE 'int' END"""
+
 
 def column_profile(files: CsvFiles) -> DataFrame:
     """One row per file and header column, counting its values by the narrowest kind that fits.
@@ -55,15 +61,21 @@ def infer_types(files: CsvFiles) -> DataFrame:
         "file_name",
         "position",
         "column_name",
-        """CASE WHEN value_count = 0 OR padded_count + text_count > 0 THEN 'string'
-                WHEN decimal_count > 0 THEN 'double'
-                WHEN bigint_count > 0 THEN 'bigint'
-                ELSE 'int' END AS inferred_type""",
+        f"{_NARROWEST_TYPE} AS inferred_type",
         "record_count",
         "record_count - value_count AS null_count",
     )
 
 
+def with_inferred_types(files: CsvFiles) -> DataFrame:
+    """The records of all files as one table, each column in the narrowest type that suits every file."""
+    profile = column_profile(files).where("NOT repeated")
+    counters = {name: f"sum({name})" for name in profile.columns if name.endswith("_count")}
+    merged = profile.groupBy("column_name").agg(*named({"position": "min(position)", **counters}))
+    schema = sorted(merged.selectExpr("position", "column_name", _NARROWEST_TYPE).collect())
+    return files.typed({name: sql_type for _, name, sql_type in schema}, keep=())
+
+
 def audit_integers(files: CsvFiles, columns: Sequence[str]) -> DataFrame:
     """Per file and integer column: the values a typed read would lose, and those that trimming would save."""
     profile = column_profile(files).where(~F.col("repeated") & F.col("column_name").isin(*columns))

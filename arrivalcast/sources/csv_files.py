@@ -12,29 +12,44 @@ from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from arrivalcast.errors import MissingInputError
-from arrivalcast.functions.sql import ddl, named, quoted, text
-from arrivalcast.functions.text import converted, null_if_any, sanitized
-from arrivalcast.operators.cleaning import recast
+from arrivalcast.functions.sql import ddl, in_small_methods, named, quoted, text, text_array, with_columns
+from arrivalcast.functions.text import converted, null_if_any
 from arrivalcast.operators.joins import join_lookup
 from arrivalcast.reporting import Tally
-from arrivalcast.sources.scratch import materialize
+from arrivalcast.sources.scratch import scratch_folder
 from arrivalcast.sources.storage import Location
-from arrivalcast.sources.tables import small_table
+from arrivalcast.sources.tables import small_table, write_table
 
 NULL_MARKERS = ("NA", "")
 
 _READ_OPTIONS = {"header": True, "escape": '"', "nullValue": "NA", "emptyValue": "NA", "recursiveFileLookup": True}
+_ONE_BYTE_ENCODING = "ISO-8859-1"
+
+# The readable path behind the URI in ``source``. A part file stands for the folder that holds it.
+_FILE_PATH = r"url_decode(replace(regexp_replace(source, r'/part-\d{5}[^/]*$', ''), '+', '%2B'))"
+
+# The number of fields in ``line``, where commas between quotes do not count.
+_FIELD_COUNT = """coalesce(array_size(split(regexp_replace(line, '"[^"]*"', ''), ',')), 0)"""
 
 
 def read_by_position(spark: SparkSession, paths: Sequence[str], types: Mapping[str, str]) -> DataFrame:
-    """Read files that hold the declared columns in order as one table, in a single scan.
+    """Read UTF-8 files that hold the declared columns in order as one table, in a single scan.
 
-    An invalid number becomes null without affecting the other fields of its record.
+    An invalid number becomes null without affecting the other fields of its record. Spark's parser
+    would take the digits of any script for a number, so it is shown single bytes, among which only
+    ASCII has digits. The text columns are put together again afterwards.
     """
     require_files(spark, paths)
-    return recast(_read_text_fields(spark, paths, list(types)), types)
+    rows = spark.read.options(**_READ_OPTIONS, encoding=_ONE_BYTE_ENCODING).schema(ddl(types)).csv(list(paths))
+    decoded = {
+        column: f"make_valid_utf8(string(encode({quoted(column)}, {text(_ONE_BYTE_ENCODING)})))"
+        for column, sql_type in types.items()
+        if sql_type == "string"
+    }
+    return with_columns(rows, decoded)
 
 
 def require_files(spark: SparkSession, paths: Sequence[str]) -> None:
@@ -56,7 +71,7 @@ def naming_unreadable_files() -> Iterator[None]:
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """Any number of CSV files whose headers may differ.
+    """Any number of CSV files whose headers may differ, handled in one job rather than one each.
 
     ``headers`` has one row per file: ``file_no``, ``file_path``, ``file_name`` and the ``header`` as
     an array of names. ``records`` has one row per record: ``file_no`` and the ``fields`` as text.
@@ -66,113 +81,101 @@ class CsvFiles:
     records: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, paths: Sequence[str]) -> "CsvFiles":
-        """The files at or below the given paths.
+    def read(cls, spark: SparkSession, paths: Sequence[str], folder: str | None = None) -> "CsvFiles":
+        """The files at or below the given paths. Their headers are kept in ``folder``, or in scratch space.
 
         A CSV that Spark or Hadoop wrote as a folder of part files goes by the folder's name.
         """
         require_files(spark, paths)
-        source = spark.read.text(list(paths), recursiveFileLookup=True)
-        first_splits = source.selectExpr(
-            "input_file_name() AS source",
-            "monotonically_increasing_id() AS line_no",
-            "value AS line",
-            "input_file_block_start() AS start",
-        ).where("start = 0")
-        # An empty file gives no line, but must still show up as a file without columns.
-        listed = small_table(spark, zip(source.inputFiles()), "source string").coalesce(1)
-        path = r"url_decode(replace(regexp_replace(source, r'/part-\d{5}[^/]*$', ''), '+', '%2B'))"
         with naming_unreadable_files():
-            lines = first_splits.unionByName(listed, allowMissingColumns=True)
-            headers, width = _headers(lines, path, f"substring_index({path}, '/', -1)")
+            headers, width = _find_headers(_leading_lines(spark, paths), folder or scratch_folder(spark))
         # Leaving the last column unread makes the parser pick fields and accept lines of any length.
-        names = [f"_{position}" for position in range(width + 1)]
-        records = _read_text_fields(spark, paths, names).selectExpr(
-            "input_file_name() AS source", f"array({', '.join(names[:-1])}) AS fields"
-        )
+        fields = spark.read.options(**_READ_OPTIONS).schema(_text_schema(width + 1)).csv(list(paths))
+        records = fields.select(F.input_file_name().alias("source"), F.array(*fields.columns[:-1]).alias("fields"))
         numbered = join_lookup(records, headers.select("source", "file_no"), "source", "inner")
-        return cls(headers.drop("source", "header_line_no"), numbered.drop("source"))
+        names = f"{_FILE_PATH} AS file_path", f"substring_index({_FILE_PATH}, '/', -1) AS file_name"
+        return cls(headers.selectExpr("file_no", *names, "header"), numbered.select("file_no", "fields"))
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> "CsvFiles":
         """The files held in a table of ``file_name``, ``line_no`` and ``line``; the lowest line is the header."""
         lines = lines.selectExpr("file_name AS source", "line_no", "line")
-        headers, width = _headers(lines, "source", "source")
+        # Line numbers alone tell where headers can be, which spares reading and sorting the other lines.
+        last_header = lines.groupBy("source").agg(F.min("line_no").alias("first")).agg(F.max("first")).scalar()
+        leading = lines.where(F.col("line_no") <= last_header)
+        headers, width = _find_headers(leading, scratch_folder(lines.sparkSession))
         numbered = join_lookup(lines, headers.select("source", "file_no", "header_line_no"), "source", "inner")
-        records = _split(numbered.where("line_no > header_line_no AND trim(line) != ''"), width)
-        return cls(headers.drop("source", "header_line_no"), records.select("file_no", "fields"))
+        records = _with_fields(numbered.where("line_no > header_line_no AND trim(line) != ''"), width)
+        names = "source AS file_path", "source AS file_name"
+        return cls(headers.selectExpr("file_no", *names, "header"), records.select("file_no", "fields"))
 
     def with_missing(self, names: Sequence[str]) -> DataFrame:
         """The headers, with the array of those ``names`` that each lacks in ``missing``."""
-        return self.headers.selectExpr("*", f"array_except(array({', '.join(map(text, names))}), header) AS missing")
+        return self.headers.selectExpr("*", f"array_except({text_array(names)}, header) AS missing")
 
     def having(self, names: Sequence[str]) -> "CsvFiles":
         """Only the files whose header has all the names."""
         return CsvFiles(self.with_missing(names).where("size(missing) = 0").drop("missing"), self.records)
 
-    def typed(self, types: Mapping[str, str], keep: Sequence[str] = ("file_name",), *, sanitize: bool = False) -> DataFrame:
+    def typed(self, types: Mapping[str, str], keep: Sequence[str] = ("file_name",)) -> DataFrame:
         """One row per record: the ``keep`` columns of its file, then the declared columns in their types.
 
-        A column is found by its exact name, the first if it is repeated, and is null if absent. With
-        ``sanitize``, values are trimmed and cleared of placeholders before they are converted.
+        A column is found by its exact name, the first if it is repeated, and is null if absent.
         """
-        kinds = {kind: [column for column in types if types[column] == kind] for kind in dict.fromkeys(types.values())}
-        places, values, columns = [], [], {}
-        # Each type is converted by one loop. Spelled out per column, the code would be too long for the JIT.
-        for number, (kind, names) in enumerate(kinds.items()):
-            wanted = f"array({', '.join(map(text, names))})"
-            places.append(f"transform({wanted}, name -> int(array_position(header, name)) - 1) AS places_{number}")
-            picked = f"transform(places_{number}, place -> {null_if_any('get(fields, place)', NULL_MARKERS)})"
-            if sanitize:
-                picked = f"transform({picked}, value -> {sanitized('value')})"
-            values.append(f"transform({picked}, value -> {converted('value', kind)}) AS values_{number}")
-            columns |= {name: f"values_{number}[{i}] AS {quoted(name)}" for i, name in enumerate(names)}
-        records = join_lookup(self.records, self.headers.selectExpr("file_no", *keep, *places), "file_no", "inner")
-        return records.selectExpr(*keep, *values).selectExpr(*keep, *(columns[name] for name in types))
+        places = f"transform({text_array(types)}, name -> int(array_position(header, name)) - 1) AS places"
+        records = join_lookup(self.records, self.headers.selectExpr("file_no", *keep, places), "file_no", "inner")
+        values = {name: _value(f"places[{i}]", sql_type) for i, (name, sql_type) in enumerate(types.items())}
+        return records.select(*keep, *named(in_small_methods(values)))
 
     def cells(self) -> DataFrame:
         """One row per record and header column, keyed by the value of the record's first column."""
-        cells = join_lookup(self.records, self.headers, "file_no", "inner").selectExpr(
-            "file_name", "fields", "posexplode(header) AS (place, column_name)"
-        )
+        records = join_lookup(self.records, self.headers, "file_no", "inner")
+        cells = records.selectExpr("file_name", "fields", "posexplode(header) AS (place, column_name)")
         return cells.selectExpr(
-            "file_name",
-            f"{null_if_any('get(fields, 0)', NULL_MARKERS)} AS record_key",
-            "column_name",
-            f"{null_if_any('get(fields, place)', NULL_MARKERS)} AS value",
+            "file_name", f"{_value('0')} AS record_key", "column_name", f"{_value('place')} AS value"
         )
 
 
-def _read_text_fields(spark: SparkSession, paths: Sequence[str], names: Sequence[str]) -> DataFrame:
-    return spark.read.options(**_READ_OPTIONS).schema(ddl(dict.fromkeys(names, "string"))).csv(list(paths))
+def _value(place: str, sql_type: str = "string") -> str:
+    """The field at a place of a record, in the given type."""
+    field = f"get(fields, {place})"
+    return null_if_any(field, NULL_MARKERS) if sql_type == "string" else converted(field, sql_type)
+
+
+def _leading_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The numbered lines of each file's first split, and a row without a line so that empty files show up."""
+    files = spark.read.text(list(paths), recursiveFileLookup=True)
+    lines = files.selectExpr(
+        "input_file_name() AS source",
+        "monotonically_increasing_id() AS line_no",
+        "value AS line",
+        "input_file_block_start() AS start",
+    )
+    listed = small_table(spark, zip(files.inputFiles()), "source string")
+    return lines.where("start = 0").unionByName(listed, allowMissingColumns=True)
 
 
-def _headers(lines: DataFrame, path: str, name: str) -> tuple[DataFrame, int]:
-    """Find and number every file's first line once; also give the most fields that any of them has."""
+def _find_headers(lines: DataFrame, folder: str) -> tuple[DataFrame, int]:
+    """Number and save the first line of every ``source``; also give the most fields that any of them has."""
     first = lines.groupBy("source").agg(*named({"header_line_no": "min(line_no)", "line": "min_by(line, line_no)"}))
-    width = """coalesce(array_size(split(regexp_replace(line, '"[^"]*"', ''), ',')), 0)"""
-    numbered = first.selectExpr("*", f"{width} AS width", "monotonically_increasing_id() AS file_no")
+    numbered = first.selectExpr("*", f"{_FIELD_COUNT} AS width", "monotonically_increasing_id() AS file_no")
     tally = Tally(numbered, {"width": "max(width)"})
-    saved = materialize(tally.rows)
+    saved = write_table(tally.rows, folder)
     widest = tally.result()["width"] or 1
-    headers = _split(saved, widest).selectExpr(
-        "file_no",
-        f"{path} AS file_path",
-        f"{name} AS file_name",
-        "coalesce(transform(slice(fields, 1, width), field -> coalesce(field, '')), array()) AS header",
-        "source",
-        "header_line_no",
-    )
-    return headers, widest
+    header = "coalesce(transform(slice(fields, 1, width), field -> coalesce(field, '')), array()) AS header"
+    return _with_fields(saved, widest).selectExpr("source", "file_no", "header_line_no", header), widest
 
 
-def _split(lines: DataFrame, width: int) -> DataFrame:
+def _with_fields(lines: DataFrame, width: int) -> DataFrame:
     """Add the ``fields`` of ``line``. Only lines with quotes need the CSV parser."""
-    names = [f"_{position}" for position in range(width)]
-    parsed = f"""from_csv(line, {text(ddl(dict.fromkeys(names, "string")))}, map('escape', '"'))"""
-    unquoted = f"array({', '.join(f'_parsed.{name}' for name in names)})"
+    parsed = f"""from_csv(line, {text(_text_schema(width))}, map('escape', '"'))"""
+    unquoted = f"array({', '.join(f'_parsed._{position}' for position in range(width))})"
     return (
         lines.selectExpr("*", f"""if(contains(line, '"'), {parsed}, NULL) AS _parsed""")
         .selectExpr("*", f"if(_parsed IS NULL, split(line, ','), {unquoted}) AS fields")
         .drop("_parsed")
     )
+
+
+def _text_schema(width: int) -> str:
+    return ", ".join(f"_{position} string" for position in range(width))

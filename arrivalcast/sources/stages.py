@@ -9,9 +9,9 @@ from pyspark.sql.types import StructType
 
 from arrivalcast.errors import MissingInputError
 from arrivalcast.sources.storage import Location
-from arrivalcast.sources.tables import write_table
+from arrivalcast.sources.tables import SIDE_FILE_PREFIX, read_written, write_table
 
-_RECEIPT = "_finished.json"
+RECEIPT = f"{SIDE_FILE_PREFIX}finished.json"
 
 
 class StageStore:
@@ -35,12 +35,12 @@ class StageStore:
     def finish(self, stage: str, saved: DataFrame, **notes: Any) -> DataFrame:
         """Mark as finished the table ``saved``, which has been written to the stage's path."""
         receipt = {"files": self._file_count(stage), "schema": saved.schema.jsonValue(), **notes}
-        (self._root / stage / _RECEIPT).write_text(json.dumps(receipt))
+        (self._root / stage / RECEIPT).write_text(json.dumps(receipt))
         return saved
 
     def receipt(self, stage: str) -> dict[str, Any] | None:
         """The receipt of a finished stage with its notes, or None."""
-        file = self._root / stage / _RECEIPT
+        file = self._root / stage / RECEIPT
         if not file.exists():
             return None
         try:
@@ -49,14 +49,17 @@ class StageStore:
             return None
         return receipt if receipt["files"] == self._file_count(stage) else None
 
-    def is_finished(self, stage: str) -> bool:
-        return self.receipt(stage) is not None
+    def is_finished(self, stage: str, **notes: Any) -> bool:
+        """Whether the stage was saved to the end, and with these notes."""
+        receipt = self.receipt(stage)
+        return receipt is not None and all(receipt.get(name) == note for name, note in notes.items())
 
     def read(self, stage: str) -> DataFrame:
+        """The rows of a finished stage."""
         receipt = self.receipt(stage)
         if receipt is None:
             raise MissingInputError(f"no finished stage at {self.path(stage)}")
-        return self.spark.read.schema(StructType.fromJson(receipt["schema"])).parquet(self.path(stage))
+        return read_written(self.spark, self.path(stage), StructType.fromJson(receipt["schema"]))
 
     def _file_count(self, stage: str) -> int:
-        return (self._root / stage / "part-*").match_count()
+        return (self._root / stage).entry_count("part-*")

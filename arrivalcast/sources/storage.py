@@ -34,6 +34,10 @@ class Location:
         system, path = self.resolve()
         return len(system.globStatus(path) or ())
 
+    def entry_count(self, pattern: str = "*") -> int:
+        """How many entries of this folder have a name that matches the glob pattern."""
+        return (Location(self.spark, literal_pattern(self.path)) / pattern).match_count()
+
     def read_text(self) -> str:
         system, path = self.resolve()
         stream = system.open(path)

@@ -13,6 +13,11 @@ from arrivalcast.errors import MissingInputError, StorageError
 from arrivalcast.session import concurrently
 from arrivalcast.sources.storage import Location, literal_pattern
 
+# What the library keeps beside a table has a name that starts like this, which Spark's readers skip.
+SIDE_FILE_PREFIX = "_arrivalcast_"
+
+_EARLIER_OUTPUT = ("part-*.parquet", "_SUCCESS", "_temporary", f"{SIDE_FILE_PREFIX}*")
+
 
 def read_table(spark: SparkSession, *paths: str) -> DataFrame:
     """Read Parquet files or folders as one table."""
@@ -46,19 +51,23 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
     _require_replaceable(Location(spark, path))
     rows.write.mode("overwrite").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return read_written(spark, path, rows.schema)
+
+
+def read_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A table whose schema is known, which saves reading it from the files. The path is no pattern."""
+    return spark.read.schema(schema).parquet(literal_pattern(path))
 
 
 def _require_replaceable(target: Location) -> None:
-    pattern = Location(target.spark, literal_pattern(target.path))
-    entries = (pattern / "*").match_count()
-    if target.is_file() or (entries and entries > (pattern / "{part-*,_*}").match_count()):
+    entries = target.entry_count()
+    if target.is_file() or (entries and entries > target.entry_count("{" + ",".join(_EARLIER_OUTPUT) + "}")):
         raise StorageError(f"{target.path} holds something other than earlier output; choose another path")
 
 
-def small_table(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:
+def small_table(spark: SparkSession, records: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A table of fitted statistics, in which NaN stands for an undefined value and becomes null."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     fields = to_arrow_schema(struct)
     columns = list(zip(*records)) or [()] * len(fields)
     arrays = [pa.array(values, field.type, from_pandas=True) for values, field in zip(columns, fields, strict=True)]

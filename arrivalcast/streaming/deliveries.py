@@ -1,15 +1,17 @@
 """Loading CSV deliveries into one typed table as they land in a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from arrivalcast.functions.sql import ddl
 from arrivalcast.jobs.ingest import read_deliveries
 from arrivalcast.schema import FLIGHT_TYPES
 from arrivalcast.sources.csv_files import CsvFiles
+from arrivalcast.sources.scratch import temporary_folder
 from arrivalcast.sources.storage import literal_pattern
 from arrivalcast.sources.tables import write_table
-from arrivalcast.streaming.runner import FILES_PER_BATCH, StreamTarget
+from arrivalcast.streaming.runner import FILES_PER_BATCH, StreamTarget, landing_files
+
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
 class DeliveredFlights:
@@ -20,23 +22,22 @@ class DeliveredFlights:
     partition of the table, which a replay replaces.
     """
 
-    def __init__(self, spark: SparkSession, target: StreamTarget):
-        self._spark = spark
+    def __init__(self, target: StreamTarget):
         self._target = target
 
     def start(self, landing: str, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
-        arrivals = (
-            self._spark.readStream.format("binaryFile")
-            .schema("path string, modificationTime timestamp, length long, content binary")
-            .options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
-            .load(landing)
-        )
+        """Start loading the files that land at or below a folder."""
+        arrivals = landing_files(self._target.spark, files_per_batch).load(landing, "binaryFile", _FILE_SCHEMA)
         return self._target.start(arrivals.select("path").writeStream.foreachBatch(self.add))
 
     def add(self, arrivals: DataFrame, batch: int) -> None:
         """Load the files of one batch, whose number the trigger bounds."""
+        spark = self._target.spark
         if paths := [literal_pattern(row.path) for row in arrivals.collect()]:
-            write_table(read_deliveries(CsvFiles.read(self._spark, paths)), f"{self._target.table}/batch={batch}")
+            with temporary_folder(spark) as headers:
+                records = read_deliveries(CsvFiles.read(spark, paths, headers))
+                write_table(records, f"{self._target.table}/batch={batch}")
 
     def read(self) -> DataFrame:
-        return self._spark.read.schema(ddl({"file_name": "string", **FLIGHT_TYPES})).parquet(self._target.table).drop("batch")
+        """All records loaded so far, each with its ``file_name``."""
+        return self._target.read({"file_name": "string", **FLIGHT_TYPES})

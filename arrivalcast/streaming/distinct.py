@@ -1,52 +1,58 @@
 """Passing each arriving flight record on once, however late its copies come."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from arrivalcast.functions.sql import ddl
+from arrivalcast.operators.joins import join_lookup
 from arrivalcast.operators.validation import conform
 from arrivalcast.schema import FLIGHT_COLUMNS, STORED_FLIGHT_TYPES
-from arrivalcast.sources.storage import Location
-from arrivalcast.sources.tables import small_table
+from arrivalcast.sources.scratch import temporary_folder
+from arrivalcast.sources.tables import write_table
 from arrivalcast.streaming.runner import StreamTarget
 
 # The flight's month as yyyymm, or 0 if it has none: fewer than 120,000 values.
 _PERIOD = "if(Year BETWEEN 1 AND 9999 AND Month BETWEEN 1 AND 12, Year * 100 + Month, 0)"
+_DIGEST = f"xxhash64({', '.join(FLIGHT_COLUMNS)})"
+_STORED_TYPES = {**STORED_FLIGHT_TYPES, "digest": "bigint", "period": "int", "batch": "bigint"}
 
 
 class DistinctFlights:
     """A table of first occurrences, which is itself the memory of what has been seen.
 
-    No watermark could ever let a state store forget a record, so it would grow as large as the
-    table. Instead the table is partitioned by flight month, and a batch is compared only with the
-    months it touches, since a copy has the month of its original.
+    No watermark could ever let a state store forget a record, so executors would have to hold the
+    whole table. Instead it is partitioned by flight month, and a batch meets only the months it
+    touches, since a copy has the month of its original. A hash then picks the few stored records
+    that are worth shuffling; whether they are equal is decided on all columns.
     """
 
-    def __init__(self, spark: SparkSession, target: StreamTarget):
-        self._spark = spark
+    def __init__(self, target: StreamTarget):
         self._target = target
 
     def start(self, flights: DataFrame) -> StreamingQuery:
+        """Start passing on the first occurrences in a stream of flights."""
         records = conform(flights, STORED_FLIGHT_TYPES, "the stream of flights")
         return self._target.start(records.writeStream.foreachBatch(self.add))
 
     def add(self, records: DataFrame, batch: int) -> None:
         """Append the records that no earlier batch held. A replay replaces what the batch wrote before."""
-        candidates = records.selectExpr("*", f"{_PERIOD} AS period", f"{batch}L AS batch")
-        if batch:
-            periods = [row.period for row in candidates.select("period").distinct().collect()]
-            candidates = candidates.unionByName(self._stored().where(F.col("period").isin(periods)).where(f"batch < {batch}"))
-        # Grouping, unlike an anti join, merges the copies of a record before they are shuffled.
-        first = candidates.groupBy(*FLIGHT_COLUMNS, "period").agg(F.min("batch").alias("batch")).where(f"batch = {batch}")
-        writer = first.write.partitionBy("period", "batch").option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self._target.table)
+        candidates = records.selectExpr("*", f"{_DIGEST} AS digest", f"{_PERIOD} AS period", f"{batch}L AS batch")
+        with temporary_folder(self._target.spark) as folder:
+            if batch:
+                candidates = candidates.unionByName(self._possible_originals(candidates, batch, folder))
+            # Grouping, unlike an anti join, merges the copies of a record before they are shuffled.
+            first = candidates.groupBy(*FLIGHT_COLUMNS, "digest", "period").agg(F.min("batch").alias("batch"))
+            writer = first.where(f"batch = {batch}").write.partitionBy("period", "batch")
+            writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self._target.table)
 
     def read(self) -> DataFrame:
-        return self._stored().drop("period", "batch")
-
-    def _stored(self) -> DataFrame:
-        schema = ddl({**STORED_FLIGHT_TYPES, "period": "int", "batch": "bigint"})
-        if not Location(self._spark, self._target.table).exists():
-            return small_table(self._spark, [], schema)
-        return self._spark.read.schema(schema).parquet(self._target.table)
+        """Every distinct record that has arrived so far."""
+        return self._target.read(STORED_FLIGHT_TYPES)
+
+    def _possible_originals(self, arrived: DataFrame, batch: int, folder: str) -> DataFrame:
+        """The records of earlier batches that share month and hash with one that has arrived."""
+        digests = write_table(arrived.select("period", "digest").distinct(), f"{folder}/arrived")
+        periods = [row.period for row in digests.select("period").distinct().collect()]
+        earlier = self._target.read(_STORED_TYPES).where(F.col("period").isin(periods)).where(f"batch < {batch}")
+        shared = write_table(earlier.select("digest").join(digests, "digest", "semi"), f"{folder}/shared")
+        return join_lookup(earlier, shared, "digest", "semi")

@@ -1,6 +1,6 @@
 """Tables that follow arriving flights: the model's daily error, aircraft coverage and route means."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from arrivalcast.functions.aggregates import rounded_mean
@@ -11,8 +11,8 @@ from arrivalcast.models.store import load_model
 from arrivalcast.operators.joins import join_lookup, with_known_size
 from arrivalcast.plans.flights import completed
 from arrivalcast.plans.lookups import PLANES
-from arrivalcast.plans.scoring import scoring_rows, validated
-from arrivalcast.schema import LABEL, ROUTE
+from arrivalcast.plans.scoring import accepted, records_to_score, validated, with_aircraft, with_defaults
+from arrivalcast.schema import FLIGHT_DATE, LABEL, ROUTE
 from arrivalcast.streaming.runner import StreamTarget
 from arrivalcast.streaming.totals import RunningTotals
 
@@ -20,19 +20,27 @@ from arrivalcast.streaming.totals import RunningTotals
 class DailyError:
     """The model's bias and RMSE per flight day. Records without a valid date share a null day."""
 
-    def __init__(self, spark: SparkSession, target: StreamTarget):
+    _KEYS = ("flight_date",)
+
+    def __init__(self, target: StreamTarget):
         error = f"({PREDICTION} - {LABEL})"
         sums = {"row_count": "count(*)", "error": f"sum({error})", "squared_error": f"sum({error} * {error})"}
-        self._totals = RunningTotals(spark, target, ["flight_date"], sums)
+        self._totals = RunningTotals(target, self._KEYS, sums)
 
     def start(self, flights: DataFrame, planes: DataFrame, model_folder: str) -> StreamingQuery:
+        """Start judging the model saved in a folder on a stream of flights."""
         model = load_model(flights.sparkSession, model_folder)
-        dated = validated(flights).selectExpr("*", f"{calendar_date('Year', 'Month', 'DayofMonth')} AS flight_date")
-        return self._totals.follow(dated, lambda batch: model.predict(scoring_rows(batch, planes, keep=["flight_date"])))
+        dated = validated(flights).selectExpr("*", f"{calendar_date(*FLIGHT_DATE)} AS flight_date")
+
+        def predict(records: DataFrame) -> DataFrame:
+            return model.predict(accepted(with_defaults(with_aircraft(records, planes, self._KEYS))))
+
+        return self._totals.follow(records_to_score(dated, self._KEYS), predict)
 
     def read(self) -> DataFrame:
+        """One row per ``flight_date``, with the records that have arrived for it so far."""
         return self._totals.read().selectExpr(
-            "flight_date", "row_count", "error / row_count AS bias", "sqrt(squared_error / row_count) AS rmse"
+            *self._KEYS, "row_count", "error / row_count AS bias", "sqrt(squared_error / row_count) AS rmse"
         )
 
 
@@ -41,32 +49,35 @@ class PlaneCoverage:
 
     _KEYS = ("Year", "Month", "UniqueCarrier")
 
-    def __init__(self, spark: SparkSession, target: StreamTarget):
+    def __init__(self, target: StreamTarget):
         sums = {"flight_count": "count(*)", "without_plane": "count_if(covered IS NULL)"}
-        self._totals = RunningTotals(spark, target, self._KEYS, sums)
+        self._totals = RunningTotals(target, self._KEYS, sums)
 
     def start(self, flights: DataFrame, planes: DataFrame) -> StreamingQuery:
+        """Start counting a stream of flights. Each counts once, however many aircraft it matches."""
         tail = f"{normalized_key('TailNum')} AS TailNum"
         known = with_known_size(planes.where(PLANES.is_usable).selectExpr(tail, "true AS covered").distinct())
         keyed = completed(flights).selectExpr("Year", "Month", "trim(UniqueCarrier) AS UniqueCarrier", tail)
         return self._totals.follow(keyed, lambda batch: join_lookup(batch, known, "TailNum"))
 
     def read(self) -> DataFrame:
+        """The counts so far, with the ``missing_share``."""
         return self._totals.read().selectExpr("*", "without_plane / flight_count AS missing_share")
 
 
 class RouteMeans:
     """The mean scheduled duration of every route, over past flights and all that have arrived since."""
 
-    def __init__(self, spark: SparkSession, target: StreamTarget):
+    def __init__(self, target: StreamTarget):
         sums = {"flight_count": "count(*)", "timed_count": "count(CRSElapsedTime)", "minutes": "sum(CRSElapsedTime)"}
-        self._totals = RunningTotals(spark, target, ROUTE, sums)
+        self._totals = RunningTotals(target, ROUTE, sums)
 
     def start(self, flights: DataFrame, history: DataFrame) -> StreamingQuery:
-        """Merge ``flights`` into the table. ``history`` is read only on the first start."""
-        self._totals.start_from(completed(history))
-        return self._totals.follow(completed(flights).select(*ROUTE, "CRSElapsedTime"), lambda batch: batch)
+        """Start merging a stream of flights into the table. ``history`` is read only on the first start."""
+        narrow = flights.select(*ROUTE, "CRSElapsedTime", "Cancelled", "Diverted")
+        return self._totals.follow(narrow, completed, history)
 
     def read(self) -> DataFrame:
+        """One row per route, with its counts and its ``route_mean`` in whole minutes."""
         mean = rounded_mean("minutes", "timed_count")
         return self._totals.read().selectExpr(*ROUTE, "flight_count", "timed_count", f"{mean} AS route_mean")

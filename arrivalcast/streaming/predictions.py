@@ -1,13 +1,16 @@
 """Predicting arrival delays as flight records arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from arrivalcast.models.data import PREDICTION
 from arrivalcast.models.store import load_model
 from arrivalcast.plans.scoring import accepted, flagged_inputs
-from arrivalcast.sources.tables import read_table
+from arrivalcast.schema import CATEGORICAL_INPUTS, MODEL_TABLE_COLUMNS
 from arrivalcast.streaming.runner import StreamTarget
 
+_INPUT_TYPES = {column: "string" if column in CATEGORICAL_INPUTS else "int" for column in MODEL_TABLE_COLUMNS}
+
 
 class Predictions:
     """A table of predictions, also for flights whose true delay is not known yet.
@@ -15,14 +18,15 @@ class Predictions:
     The job keeps no state. Spark's file sink logs each batch's files, so readers see a row once.
     """
 
-    def __init__(self, spark: SparkSession, target: StreamTarget):
-        self._spark = spark
+    def __init__(self, target: StreamTarget):
         self._target = target
 
     def start(self, flights: DataFrame, planes: DataFrame, model_folder: str) -> StreamingQuery:
+        """Start predicting a stream of flights with the model saved in a folder."""
         rows = accepted(flagged_inputs(flights, planes), labelled_only=False)
-        predictions = load_model(self._spark, model_folder).predict(rows)
+        predictions = load_model(self._target.spark, model_folder).predict(rows)
         return self._target.start(predictions.writeStream.format("parquet").option("path", self._target.table))
 
     def read(self) -> DataFrame:
-        return read_table(self._spark, self._target.table)
+        """The inputs and the prediction of every flight so far."""
+        return self._target.read({**_INPUT_TYPES, PREDICTION: "double"})

@@ -1,16 +1,22 @@
-"""Opening a stream of flights, and starting a query with its checkpoint."""
+"""Opening a stream of landing files, and starting a query with its checkpoint."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from arrivalcast.functions.sql import ddl
 from arrivalcast.schema import STORED_FLIGHT_TYPES
+from arrivalcast.sources.storage import Location
+from arrivalcast.sources.tables import read_written, small_table
 
 # A backlog is worked off in batches of at most this many files; none is skipped.
 FILES_PER_BATCH = 1000
 
+# By default Spark ignores a file that is dated more than a week before the newest one it has seen.
+_ANY_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class StreamTarget:
@@ -20,19 +26,33 @@ class StreamTarget:
     arrived and then stops, which suits a scheduler.
     """
 
+    spark: SparkSession
     folder: str
     interval: str | None = None
 
     @property
     def table(self) -> str:
+        """The path of the job's table."""
         return f"{self.folder}/table"
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
+        """Start the query, or resume it if the folder holds its checkpoint."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
+    def read(self, types: Mapping[str, str]) -> DataFrame:
+        """These columns of the job's table, which is empty until something has been written."""
+        if not Location(self.spark, self.table).exists():
+            return small_table(self.spark, [], ddl(types))
+        return read_written(self.spark, self.table, ddl(types)).selectExpr(*types)
+
+
+def landing_files(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
+    """A reader that takes every file at or below a folder once, however old it is when it lands."""
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": _ANY_FILE_AGE, "recursiveFileLookup": True}
+    return spark.readStream.options(**options)
+
 
 def read_flight_stream(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The flight records of Parquet files as they land at or below a folder, under the declared schema."""
-    reader = spark.readStream.schema(ddl(STORED_FLIGHT_TYPES))
-    return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(landing)
+    """The flight records of Parquet files as they land, under the declared schema."""
+    return landing_files(spark, files_per_batch).schema(ddl(STORED_FLIGHT_TYPES)).parquet(landing)

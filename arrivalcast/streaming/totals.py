@@ -2,12 +2,13 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from arrivalcast.errors import MissingInputError, StorageError
 from arrivalcast.functions.sql import named, quoted
 from arrivalcast.sources.stages import StageStore
+from arrivalcast.sources.tables import small_table
 from arrivalcast.streaming.runner import StreamTarget
 
 _COPIES = ("even", "odd")
@@ -21,9 +22,9 @@ class RunningTotals:
     totals. Batches are summed before they are shuffled: the table is as large as its keys are many.
     """
 
-    def __init__(self, spark: SparkSession, target: StreamTarget, keys: Sequence[str], sums: Mapping[str, str]):
+    def __init__(self, target: StreamTarget, keys: Sequence[str], sums: Mapping[str, str]):
         """``sums`` names aggregates over arriving rows whose results can be added, like counts and sums."""
-        self._store = StageStore(spark, target.table)
+        self._store = StageStore(target.spark, target.table)
         self._target = target
         self._keys = list(map(quoted, keys))
         self._sums = sums
@@ -38,16 +39,20 @@ class RunningTotals:
         """The current totals. They stay readable until two more batches have come."""
         version = self.version
         if version is None:
-            raise MissingInputError(f"nothing has arrived at {self._target.folder} yet")
-        return self._store.read(_COPIES[version % 2])
+            raise MissingInputError(f"no job has been started at {self._target.folder} yet")
+        return self._store.read(_copy(version))
 
-    def start_from(self, rows: DataFrame) -> None:
-        """Save the totals of ``rows`` as the starting table, unless the table exists already."""
-        if self.version is None:
-            self._store.save(_COPIES[0], self._summed(rows), version=0)
+    def follow(
+        self, stream: DataFrame, prepare: Callable[[DataFrame], DataFrame], history: DataFrame | None = None
+    ) -> StreamingQuery:
+        """Start adding the stream's batches, each after ``prepare`` has transformed it.
 
-    def follow(self, stream: DataFrame, prepare: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
-        """Start adding the stream's batches, each after ``prepare`` has transformed it."""
+        On the very first start, the table is saved with the totals of ``history``, or empty.
+        """
+        if self.version is None:
+            if history is None:
+                history = small_table(self._target.spark, [], stream.schema)
+            self._store.save(_copy(0), self._summed(prepare(history)), version=0)
         return self._target.start(stream.writeStream.foreachBatch(lambda rows, batch: self.add(prepare(rows), batch)))
 
     def add(self, rows: DataFrame, batch: int) -> None:
@@ -55,13 +60,15 @@ class RunningTotals:
         version = self.version
         if version == batch + 1:
             return
-        if (version or 0) != batch:
-            raise StorageError(f"{self._target.table} holds {version or 0} batches, but the checkpoint is at {batch}")
-        totals = self._summed(rows)
-        if version is not None:
-            both = totals.unionByName(self._store.read(_COPIES[version % 2]))
-            totals = both.groupBy(*self._keys).agg(*named({name: f"sum({quoted(name)})" for name in self._sums}))
-        self._store.save(_COPIES[(batch + 1) % 2], totals, version=batch + 1)
+        if version != batch:
+            raise StorageError(f"{self._target.table} holds {version} batches, but the checkpoint is at {batch}")
+        both = self._summed(rows).unionByName(self._store.read(_copy(batch)))
+        totals = both.groupBy(*self._keys).agg(*named({name: f"sum({quoted(name)})" for name in self._sums}))
+        self._store.save(_copy(batch + 1), totals, version=batch + 1)
 
     def _summed(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self._keys).agg(*named(self._sums))
+
+
+def _copy(version: int) -> str:
+    return _COPIES[version % 2]

@@ -26,7 +26,8 @@ ODD_AIRPORT_CODES = [" A1", "a2", "A3 ", "", "None", "NAN", "NOCITY", "NOLAT", "
 CARRIER_CODES = ["C1", "C2", "C3", "C4"]
 ODD_CARRIER_CODES = [" C1 ", "c2", "", "None", " None ", "C3\t", "O'\\x", "__unknown", "～", "\U0001f600", None]
 TAILS = [f"T{number}" for number in range(20)]
-ODD_TAILS = [" t1 ", "T2\t", "0", "", "None", "NOYEAR", "ZERO", "GARBLED", "FUTURE", "LOW", "WIDE", "PADDED", "É1", None]
+ODD_YEAR_TAILS = ["NOYEAR", "ZERO", "GARBLED", "FUTURE", "LOW", "WIDE", "PADDED"]
+ODD_TAILS = [" t1 ", "T2\t", "0", "", "None", *ODD_YEAR_TAILS, "É1", None]
 
 
 def flight(**changes) -> dict:
@@ -98,9 +99,13 @@ def planes() -> list[dict]:
 def airports() -> list[dict]:
     """Airports with copies, a padded twin, conflicting and missing places, and a NaN coordinate."""
     rng = random.Random(3)
-    rows = [(code, f"City {code}", f"S{i % 3}", rng.uniform(25, 50), rng.uniform(-120, -70)) for i, code in enumerate(AIRPORT_CODES)]
-    rows += [rows[0], (" A1", " City A1 ", *rows[1][2:]), ("A2", "None", "S1", 30.5, -80.25), (None, "Lost", "S0", 1.0, 1.0)]
-    rows += [("NAN", "Foggy", "S2", float("nan"), -90.0), ("NOCITY", None, "S2", 40.0, -90.0), ("NOLAT", "Flat", "S0", None, -85.0)]
+    rows = [
+        (code, f"City {code}", f"S{i % 3}", rng.uniform(25, 50), rng.uniform(-120, -70))
+        for i, code in enumerate(AIRPORT_CODES)
+    ]
+    rows += [rows[0], (" A1", " City A1 ", *rows[1][2:]), ("A2", "None", "S1", 30.5, -80.25)]
+    rows += [(None, "Lost", "S0", 1.0, 1.0), ("NAN", "Foggy", "S2", float("nan"), -90.0)]
+    rows += [("NOCITY", None, "S2", 40.0, -90.0), ("NOLAT", "Flat", "S0", None, -85.0)]
     rows += [("None", "Blank", "S0", 41.0, -99.0), ("A4", "City A4 ", *rows[4][2:])]
     return [dict(zip(("iata", "city", "state", "lat", "long"), row)) for row in rows]
 
@@ -113,18 +118,22 @@ def csv_line(row: Mapping, columns: Sequence[str] = FLIGHT_COLUMNS) -> str:
 def deliveries() -> dict[str, list[str]]:
     """Delivered files, from regular to hopeless."""
     rows = flights(90, [2008], seed=5)
-    backwards, lacking = FLIGHT_COLUMNS[::-1], [column for column in FLIGHT_COLUMNS if column not in ("Dest", "TaxiOut")]
+    backwards = FLIGHT_COLUMNS[::-1]
+    lacking = [column for column in FLIGHT_COLUMNS if column not in ("Dest", "TaxiOut")]
     extra = ("Remarks", *FLIGHT_COLUMNS, "Year", "")
     remark = '"late, ""very"" late' + ", again" * 800 + '"'
-    numbers = ["None", "n/a", " 12 ", "12\t", "12.0", "7:45", "0745", "+7", "-", "1e3", "١٢", '"42"', '""', '"NA"', " NA"]
+    numbers = ["None", "n/a", " 12 ", "12\t", "12.0", "7:45", "0745", "+7", "-", "1e3", "١٢"]
+    numbers += ['"42"', '""', '"NA"', " NA"]
+    ragged = ["", "   ", "2008,1", ",", "#2008", csv_line(flight()) + ",1,2,3"]
+    wide = [flight(Distance=2**31, TaxiOut=-(2**31)), flight(Distance="0" * 30 + "7")]
     return {
         "regular.csv": [HEADER, *map(csv_line, rows), HEADER],
         "backwards +1 é%.csv": [",".join(backwards), *(csv_line(row, backwards) for row in rows[:30])],
         "extra.csv": [",".join(f'"{c}"' for c in extra), *(f"{remark},{csv_line(row)},1066,x" for row in rows[:20])],
         "lacking.csv": [",".join(lacking).replace("Origin", "origin"), *(csv_line(row, lacking) for row in rows[:9])],
-        "ragged.csv": [HEADER, "", "   ", "2008,1", ",", "#2008", csv_line(flight()) + ",1,2,3", csv_line(flight(Dest='"A,""1"'))],
+        "ragged.csv": [HEADER, *ragged, csv_line(flight(Dest='"A,""1"'))],
         "numbers.csv": [HEADER, *(csv_line(flight(DepDelay=n, Dest=n, ArrDelay=i)) for i, n in enumerate(numbers))],
-        "wide.csv": [HEADER, csv_line(flight(Distance=2**31, TaxiOut=-(2**31))), csv_line(flight(Distance="0" * 30 + "7"))],
+        "wide.csv": [HEADER, *map(csv_line, wide)],
         "wider.csv": [HEADER, csv_line(flight(Distance=2**63))],
         "cancelled.csv": [HEADER, csv_line(flight(Cancelled=1))],
         "header_only.csv": [HEADER],
@@ -154,12 +163,20 @@ def write_files(folder: Path, files: Mapping[str, Sequence[str]]) -> None:
 
 def write_tables(folder: Path) -> None:
     """Write a complete data folder."""
-    history = {f"{year}.csv": [HEADER, *map(csv_line, flights(400, [year], seed=year)), " ", "2006,1"] for year in (2006, 2007)}
+    history = {
+        f"{year}.csv": [HEADER, *map(csv_line, flights(400, [year], seed=year)), " ", "2006,1"] for year in (2006, 2007)
+    }
     lookups = {
-        "names.csv": ['"code","name",NA,ratio,big,none', 'A,"x, ""y""",1,1.5,3000000000,NA', "B", ",z, 2,-.5e3,7,,surplus"],
+        "names.csv": [
+            '"code","name",NA,ratio,big,none',
+            'A,"x, ""y""",1,1.5,3000000000,NA',
+            "B",
+            ",z, 2,-.5e3,7,,surplus",
+        ],
         "empty.csv": ["code,name"],
     }
-    dates = [flight(Year=year, Month=2, DayofMonth=day) for year in (0, 1, 1500, 2008, 9999, 10000) for day in (28, 29, 30)]
+    years = (0, 1, 1500, 2008, 9999, 10000)
+    dates = [flight(Year=year, Month=2, DayofMonth=day) for year in years for day in (28, 29, 30)]
     carriers = [("C1", "One"), ("C1", "One"), (" c1", "Uno"), ("C2", None), ("c3", "Three"), (None, "Nobody")]
     tables = {
         "flights": arrow_table(flights(1800, [2006, 2007], seed=1)),

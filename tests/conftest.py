@@ -1,6 +1,8 @@
 """Fixtures: one Spark session, the shared test tables, and awkward tables that the tests build."""
 
+import logging
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -11,7 +13,13 @@ from tests import awkward
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8"}
+    settings = {
+        "spark.master": "local[*]",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        # Tests run much code on few rows, for which the JVM's quick compiler is the better one.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    }
     session = start_session("arrivalcast-tests", settings)
     session.sparkContext.setLogLevel("OFF")
     if session.conf.get("spark.checkpoint.dir", None) is None:
@@ -36,6 +44,32 @@ def awkward_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def outcomes():
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, outcomes):
+    """Check one case of a parametrised test. Planning dominates, so all selected cases run together."""
+
+    def run(check):
+        if request.node not in outcomes:
+            cases = [item for item in request.session.items if item.function is request.function]
+            with ThreadPoolExecutor(6) as pool:
+                outcomes.update({case: pool.submit(check, **case.callspec.params) for case in cases})
+        outcomes[request.node].result()
+
+    return run
+
+
+@pytest.fixture
+def reports(caplog):
+    """What the library tells its user during a test."""
+    caplog.set_level(logging.INFO, "arrivalcast")
+    return caplog
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""

@@ -31,14 +31,16 @@ def test_dropping_ignores_absent_names_but_notices_a_namesake(spark):
 
 
 def test_sanitizing_then_recasting_rescues_padded_numbers(spark):
-    rows = small_table(spark, [(" a ", " 12 ", "1.5"), (" None", "12.0", "x"), ("", "None", None)], "s string, n string, d string")
+    dirty = [(" a ", " 12 ", "1.5"), (" None", "12.0", "x"), ("", "None", None)]
+    rows = small_table(spark, dirty, "s string, n string, d string")
     typed = recast(sanitize(rows), {"s": "string", "n": "int", "d": "double"})
     assert_same_rows(typed, [("a", 12, 1.5), (None, None, None), ("", None, None)])
 
 
 def test_group_means_treat_null_as_a_key_and_drop_groups_without_values(spark):
     known = [("a", None, 2), ("a", None, 3), (None, "a", -2), (None, "a", -3)]
-    rows = small_table(spark, [*known, ("a", None, None), (None, "a", None), ("z", "z", None)], "g string, h string, x int")
+    gaps = [("a", None, None), (None, "a", None), ("z", "z", None)]
+    rows = small_table(spark, known + gaps, "g string, h string, x int")
     assert_same_rows(fill_from_group_mean(rows, "x", ["g", "h"]), [*known, ("a", None, 3), (None, "a", -3)])
 
 

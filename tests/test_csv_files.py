@@ -106,6 +106,7 @@ def test_lookup_files_are_read_by_name(spark, tmp_path):
     lines = ['"long","lat","iata","name","city","state"', '-80.5,NA,"A1","The ""Big"" One","Here, There",S1', "1,2,A2"]
     awkward.write_files(tmp_path, {"airports.csv": lines})
     path = str(tmp_path / "airports.csv")
-    assert_same_rows(read_airports(spark, path), [("A1", "Here, There", "S1", None, -80.5), ("A2", None, None, 2.0, 1.0)])
+    expected = [("A1", "Here, There", "S1", None, -80.5), ("A2", None, None, 2.0, 1.0)]
+    assert_same_rows(read_airports(spark, path), expected)
     with pytest.raises(SchemaError, match="tailnum, manufacturer, year"):
         read_planes(spark, path)

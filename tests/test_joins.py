@@ -16,7 +16,8 @@ def skewed(spark):
 
 @pytest.fixture
 def lookup(spark):
-    return small_table(spark, [("hot", 1), ("hot", 1), ("hot", 2), ("2", 3), (None, 4), ("unused", 5)], "k string, v int")
+    entries = [("hot", 1), ("hot", 1), ("hot", 2), ("2", 3), (None, 4), ("unused", 5)]
+    return small_table(spark, entries, "k string, v int")
 
 
 @pytest.mark.parametrize("threshold", [-1, 10_000_000])

@@ -27,6 +27,7 @@ STATEMENTS = {
     training.refined_flights_table: training_sql.REFINED_FLIGHTS,
     training.outlier_tagged_table: training_sql.TAGGED_FLIGHTS,
     training.outlier_summary: training_sql.OUTLIER_SUMMARY,
+    training.outlier_causes: training_sql.OUTLIERS_BY_CAUSE,
     training.numeric_exploration_report: training_sql.MOMENTS_AND_CORRELATIONS,
     training.category_exploration_report: training_sql.CATEGORY_STRENGTH,
     training.plane_age_outlier_effect: training_sql.AGES_BEFORE_AND_AFTER,
@@ -41,6 +42,7 @@ STATEMENTS = {
     lookups.plane_lookup_normalized: lookups_sql.PLANES_BY_NORMALIZED_KEY,
     lookups.airport_role_lookup: lookups_sql.AIRPORTS_AT_BOTH_ENDS,
     lookups.join_coverage_audit: lookups_sql.LOOKUP_COVERAGE,
+    lookups.lookup_loss_by_carrier: lookups_sql.LOSSES_BY_CARRIER,
     lookups.unmatched_lookup_keys: lookups_sql.UNMATCHED_KEYS,
     lookups.repeated_lookup_keys: lookups_sql.REPEATED_KEYS,
     lookups.train_score_lookup_parity: lookups_sql.LOOKUP_PARITY,
@@ -51,6 +53,7 @@ STATEMENTS = {
     preparation.distinct_flights: preparation_sql.DISTINCT_FLIGHTS,
     preparation.dedupe_loss_audit: preparation_sql.MERGED_FLIGHTS,
     preparation.route_mean_elapsed: preparation_sql.FLIGHTS_WITH_ROUTE_MEAN,
+    preparation.duration_gap_routes: preparation_sql.ROUTES_WITH_DURATION_GAPS,
     preparation.constant_fill: preparation_sql.FILLED_WITH_CONSTANTS,
     preparation.schedule_features: preparation_sql.SCHEDULE_FEATURES,
     preparation.standardize_numerics: preparation_sql.STANDARDIZED_INPUTS,
@@ -72,6 +75,7 @@ STATEMENTS = {
     modelling.least_squares_baseline: modelling_sql.LEAST_SQUARES,
     scoring.scoring_table_job: scoring_sql.SCORING_TABLE,
     scoring.scoring_row_guard: scoring_sql.STAGE_COUNTS,
+    scoring.scoring_fill_report: scoring_sql.FILLED_COUNTS,
     scoring.unseen_category_report: scoring_sql.UNSEEN_LEVELS,
     scoring.fill_values_fit: scoring_sql.FILL_VALUES,
     scoring.fill_values_apply: scoring_sql.FILLED_WITH_LEARNED_VALUES,
@@ -85,18 +89,19 @@ JOINING = (
     lookups.airport_role_lookup,
     lookups.median_age_fill,
     preparation.route_mean_elapsed,
+    preparation.one_hot_encode,
     scoring.scoring_table_job,
 )
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_on_the_shared_tables(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+def test_on_the_shared_tables(spark, data_dir, side_by_side, query):
+    side_by_side(lambda query: assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir))
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_on_awkward_tables(spark, awkward_dir, query):
-    assert_matches_sql(query(spark, awkward_dir), STATEMENTS[query], awkward_dir)
+def test_on_awkward_tables(spark, awkward_dir, side_by_side, query):
+    side_by_side(lambda query: assert_matches_sql(query(spark, awkward_dir), STATEMENTS[query], awkward_dir))
 
 
 @pytest.mark.parametrize("query", JOINING)

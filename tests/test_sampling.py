@@ -54,6 +54,7 @@ def test_the_place_of_a_null_matters(spark):
 
 
 def test_impossible_parameters_are_refused(flights):
-    for draw in (lambda: sample(flights, 20), lambda: with_fold(flights, 1), lambda: with_split(flights, {"a": 0.8, "b": 0.1})):
+    too_little = {"a": 0.8, "b": 0.1}
+    for draw in (lambda: sample(flights, 20), lambda: with_fold(flights, 1), lambda: with_split(flights, too_little)):
         with pytest.raises(ValueError):
             draw()

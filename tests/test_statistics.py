@@ -63,7 +63,8 @@ def test_box_statistics(spark, values):
     low, high = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
     inside = [value for value in values if low <= value <= high]
     beyond = sum(value < low for value in values), sum(value > high for value in values)
-    assert_same_rows(box_statistics(column_of(spark, values), ["v"]), [("v", q1, median, q3, min(inside), max(inside), *beyond)])
+    expected = ("v", q1, median, q3, min(inside), max(inside), *beyond)
+    assert_same_rows(box_statistics(column_of(spark, values), ["v"]), [expected])
 
 
 @pytest.mark.parametrize("offset", [0, 2_000_000_000])
@@ -127,7 +128,10 @@ def test_a_covariance_without_inverse_is_explained(spark, points, third, conditi
 def test_dependent_and_redundant_columns_do_not_affect_later_ones(spark, points):
     rows = table_of(spark, points).selectExpr("1 AS flat", "x", "3 - 2 * x AS mirror", "y")
     moments, r = complete_moments(rows, rows.columns), np.corrcoef(points.T)[0, 1].item()
-    assert_same_rows(linear_dependence(moments), [("flat", 0.0, True), ("x", 1.0, False), ("mirror", 0.0, True), ("y", 1 - r * r, False)])
+    assert_same_rows(
+        linear_dependence(moments),
+        [("flat", 0.0, True), ("x", 1.0, False), ("mirror", 0.0, True), ("y", 1 - r * r, False)],
+    )
     assert_same_rows(
         prune_correlated(moments),
         [("flat", None, None, False), ("x", None, None, True), ("mirror", "x", -1.0, False), ("y", "x", r, True)],

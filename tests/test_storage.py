@@ -8,7 +8,7 @@ import pytest
 from arrivalcast.errors import MissingInputError, StorageError
 from arrivalcast.reporting import NullTally, Tally
 from arrivalcast.sources.scratch import materialize, shared_folder, temporary_folder
-from arrivalcast.sources.stages import StageStore
+from arrivalcast.sources.stages import RECEIPT, StageStore
 from arrivalcast.sources.storage import Location
 from arrivalcast.sources.tables import read_table, small_table, write_table
 from tests.compare import assert_same_rows
@@ -76,7 +76,7 @@ def test_a_receipt_that_was_cut_short_does_not_count(spark, tmp_path):
     store = StageStore(spark, str(tmp_path))
     store.save("first", spark.range(1))
     # The truncated receipt is made up for the test.
-    (tmp_path / "first" / "_finished.json").write_text('{"files"')
+    (tmp_path / "first" / RECEIPT).write_text('{"files"')
     assert not store.is_finished("first")
 
 
