@@ -18,12 +18,13 @@ from arrivalcast.plans.scoring import FILL_STRATEGIES
 from arrivalcast.queries.catalog import QUERIES
 from arrivalcast.reporting import log_to_stderr
 from arrivalcast.schema import INTEGER_COLUMNS
-from arrivalcast.session import start_session
+from arrivalcast.session import fit_shuffles_to, start_session
 from arrivalcast.sources import inputs
 from arrivalcast.sources.csv_checks import audit_integers, infer_types
 from arrivalcast.sources.csv_files import CsvFiles
 from arrivalcast.sources.scratch import scratch_folder
 from arrivalcast.sources.stages import StageStore
+from arrivalcast.sources.storage import Location
 from arrivalcast.sources.tables import read_table, write_table
 from arrivalcast.streaming.deliveries import DeliveredFlights
 from arrivalcast.streaming.distinct import DistinctFlights
@@ -243,7 +244,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     log_to_stderr()
     try:
         _protect_inputs(args)
-        stream = args.run(SparkSession.getActiveSession() or start_session(), args)
+        spark = SparkSession.getActiveSession() or start_session()
+        fit_shuffles_to(spark, sum(Location(spark, path).byte_count() for path in _paths(args, *INPUT_OPTIONS)))
+        stream = args.run(spark, args)
     except JobError as error:
         log.error("%s", error)
         return 1
@@ -252,15 +255,19 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _protect_inputs(args: Namespace) -> None:
-    """An input that Spark wrote looks like earlier output, so a slip of the keys would replace it."""
-
-    def paths(option: str) -> set[str]:
+def _paths(args: Namespace, *options: str) -> set[str]:
+    """All paths given to these options."""
+    paths = []
+    for option in options:
         given = getattr(args, option, None) or []
-        return {path.rstrip("/") for path in ([given] if isinstance(given, str) else given)}
+        paths += [given] if isinstance(given, str) else given
+    return {path.rstrip("/") or path for path in paths}
 
-    read, model = set().union(*map(paths, INPUT_OPTIONS)), paths("model")
-    if clashes := (read & model) | ((read | model) & paths("output")):
+
+def _protect_inputs(args: Namespace) -> None:
+    """An input that Spark wrote looks like earlier output, so a slip of the keys would replace it."""
+    read, model = _paths(args, *INPUT_OPTIONS), _paths(args, "model")
+    if clashes := (read & model) | ((read | model) & _paths(args, "output")):
         raise StorageError(f"{', '.join(clashes)} is named for both reading and writing")
 
 

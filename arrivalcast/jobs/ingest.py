@@ -7,7 +7,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from arrivalcast.functions.sql import named
-from arrivalcast.operators.cleaning import recast, sanitize
 from arrivalcast.reporting import Tally
 from arrivalcast.schema import FLIGHT_COLUMNS, FLIGHT_TYPES
 from arrivalcast.sources.csv_checks import check_schema
@@ -51,8 +50,7 @@ def rescue_deliveries(files: CsvFiles) -> DataFrame:
 
     Columns that a file lacks are null, and so are values that are still no number.
     """
-    as_text = files.typed(dict.fromkeys(FLIGHT_COLUMNS, "string"))
-    return recast(sanitize(as_text, FLIGHT_COLUMNS), FLIGHT_TYPES)
+    return files.typed(FLIGHT_TYPES, tidy=True)
 
 
 def check_deliveries(files: CsvFiles) -> DataFrame:

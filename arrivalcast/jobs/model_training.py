@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arrivalcast.models.data import DELAY_INPUTS, PREDICTION
+from arrivalcast.models.data import DELAY_INPUTS, PREDICTION, TrainingSet
 from arrivalcast.models.evaluation import evaluate
 from arrivalcast.models.linear import LinearLearner
 from arrivalcast.models.store import NamedModel, save_model
@@ -14,6 +14,7 @@ from arrivalcast.models.tuning import Folds, Learner, best_candidate, cross_vali
 from arrivalcast.operators.sampling import SEED, sample, with_fold, with_split
 from arrivalcast.reporting import as_text
 from arrivalcast.schema import LABEL
+from arrivalcast.session import concurrently
 from arrivalcast.sources.tables import read_table, small_table
 
 log = logging.getLogger(__name__)
@@ -105,3 +106,15 @@ def tune_tree_depth(rows: DataFrame, model_folder: str, depths: Sequence[int] =
     best, scores = tune(Folds(with_fold(rows, FOLDS, seed), FOLDS), learners, "max_depth", "int")
     save_model(rows.sparkSession, NamedModel(f"tree_{best}", fit(learners[best], rows)), model_folder)
     return scores
+
+
+def boosting_curve(learner: BoostedLearner, table: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Fit once, then give the error on the training rows and on new ones after each number of ``trees``."""
+    spark, data = table.sparkSession, TrainingSet(table)
+    model = learner.fit(data)
+    train_errors, score_errors, score_rows = concurrently(
+        spark, [lambda: model.rmse_by_tree_count(data.rows), lambda: model.rmse_by_tree_count(new_rows), new_rows.count]
+    )
+    curve = [(trees, data.count, score_rows, *pair) for trees, pair in enumerate(zip(train_errors, score_errors), 1)]
+    schema = "trees int, train_rows bigint, score_rows bigint, train_rmse double, score_rmse double"
+    return small_table(spark, curve, schema)

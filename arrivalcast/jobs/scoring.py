@@ -15,11 +15,19 @@ from arrivalcast.models.data import PREDICTION, Model
 from arrivalcast.models.evaluation import Performance, performance_measures
 from arrivalcast.models.store import load_model
 from arrivalcast.operators.imputation import FillValues
+from arrivalcast.operators.joins import join_lookups
 from arrivalcast.operators.profiling import null_profile
 from arrivalcast.operators.reshape import summarize_each
 from arrivalcast.plans.flights import IS_COMPLETED
+from arrivalcast.plans.lookups import (
+    counted,
+    matches_column,
+    tolerant_plane_lookup,
+    with_normalized_tail,
+    with_plane_age,
+)
 from arrivalcast.plans.scoring import DEFAULT_FILL, accepted, flagged_inputs, records_to_score, validated, with_aircraft
-from arrivalcast.plans.training import model_table
+from arrivalcast.plans.training import IS_PLAUSIBLE, model_table
 from arrivalcast.reporting import Tally, as_text, count_and_share
 from arrivalcast.schema import FLIGHT_COLUMNS, LABEL, PREDICTORS
 from arrivalcast.sources.csv_files import CsvFiles
@@ -37,15 +45,26 @@ _LOOKUP_COUNTS = {
 
 
 def count_stages(flights: DataFrame, planes: DataFrame) -> DataFrame:
-    """The ``row_count`` after each ``step`` of scoring, and whether any row is left."""
-    steps = {"read": "true", "completed": IS_COMPLETED, "looked_up": "true", "scorable": "scorable"}
-    stages = list(steps)
+    """The ``row_count`` after each ``step`` of scoring, and whether any row is left.
+
+    Copies of an aircraft are counted and weigh on its flights, instead of being joined one by one.
+    """
+    matches = f"coalesce({matches_column('TailNum')}, 1)"
+    counts = {
+        "read": "count(*)",
+        "completed": f"count_if({IS_COMPLETED})",
+        "looked_up": f"sum({matches})",
+        "scorable": f"sum({matches}) FILTER (WHERE {IS_PLAUSIBLE})",
+    }
+    stages = list(counts)
 
     def statistics(stage: str) -> dict[str, str]:
-        return {"step": str(stages.index(stage) + 1), "row_count": f"count_if({steps[stage]})"}
+        return {"step": str(stages.index(stage) + 1), "row_count": f"coalesce({counts[stage]}, 0)"}
 
+    register = counted(tolerant_plane_lookup(planes), "BuildYear")
+    looked_up = with_plane_age(join_lookups(with_normalized_tail(records_to_score(flights)), [register]))
     before = summarize_each(flights, stages[:2], statistics, name="stage")
-    after = summarize_each(flagged_inputs(flights, planes), stages[2:], statistics, name="stage")
+    after = summarize_each(looked_up, stages[2:], statistics, name="stage")
     return before.union(after).selectExpr("step", "stage", "row_count", "row_count > 0 AS ok")
 
 

@@ -14,43 +14,49 @@ from pyspark.sql import DataFrame
 from arrivalcast.functions.sql import double, named, quoted, records
 from arrivalcast.models.data import Inputs
 from arrivalcast.models.encoding import Level
-from arrivalcast.operators.moments import Moments, grouped_moments
+from arrivalcast.operators.moments import Moments, find_anchor, grouped_moments
+from arrivalcast.session import concurrently
 
 # Beyond this many levels, or sums over pairs of levels, the matrices are too large to collect and solve.
 MAX_LEVELS = 4096
 MAX_SUMS = 2_000_000
 
 
-def design_moments(rows: DataFrame, inputs: Inputs, part: str = "0") -> dict[Hashable, Moments] | None:
-    """Moments of the numeric inputs, the label and a 0/1 column per level, for each value of ``part``.
+def design_moments(rows: DataFrame, inputs: Inputs, part: str | None = None) -> dict[Hashable, Moments] | None:
+    """Moments of the numeric inputs, the label and a 0/1 column per level, keyed as in ``grouped_moments``.
 
     None if there are too many levels; an iterative solver must then do without.
     """
     numeric = (*inputs.numeric, inputs.label)
-    parts = grouped_moments(rows, numeric, part)
-    if not parts or not inputs.categorical:
-        return parts
-    anchor = next(iter(parts.values())).anchor
-    table = _level_sums(inputs.usable(rows), inputs.categorical, dict(zip(numeric, anchor)), part)
-    cells = table.limit(MAX_SUMS + 1).toArrow().to_pandas()
+    if not inputs.categorical:
+        return grouped_moments(rows, numeric, part)
+    anchor = find_anchor(rows, numeric)
+    sums = _level_sums(inputs.usable(rows), inputs.categorical, dict(zip(numeric, anchor)), part or "0")
+    parts, cells = concurrently(
+        rows.sparkSession,
+        [lambda: grouped_moments(rows, numeric, part, anchor), lambda: sums.limit(MAX_SUMS + 1).toArrow().to_pandas()],
+    )
     firsts, seconds = (pd.MultiIndex.from_frame(cells[[side, f"{side}_value"]]) for side in "ab")
     known = firsts.unique().sort_values()
     if len(cells) > MAX_SUMS or len(known) > MAX_LEVELS:
         return None
+    cells = cells.assign(i=known.get_indexer(firsts), j=known.get_indexer(seconds))
+    levels = [Level(inputs.categorical[number], value) for number, value in known]
+    return {
+        key: _with_levels(moments, levels, cells if part is None else cells[cells["part"] == key])
+        for key, moments in parts.items()
+    }
 
-    lead = len(numeric) + 1
-    cells["i"], cells["j"] = lead + known.get_indexer(firsts), lead + known.get_indexer(seconds)
-    columns = (*numeric, *(Level(inputs.categorical[number], value) for number, value in known))
-
-    def widened(moments: Moments, pairs: pd.DataFrame) -> Moments:
-        sums = np.pad(moments.sums, (0, len(known)))
-        sums[pairs.i, pairs.j] = sums[pairs.j, pairs.i] = pairs.row_count
-        own = pairs[pairs.i == pairs.j]
-        sums[own.i, :lead] = np.reshape(own.totals.tolist(), (len(own), lead))
-        sums[:lead, own.i] = sums[own.i, :lead].T
-        return Moments(columns, np.pad(anchor, (0, len(known))), sums)
 
-    return {key: widened(moments, cells[cells.part == key]) for key, moments in parts.items()}
+def _with_levels(numeric: Moments, levels: Sequence[Level], cells: pd.DataFrame) -> Moments:
+    """Widen the moments by a 0/1 column per level. In ``cells``, ``i`` and ``j`` are places in ``levels``."""
+    joint = np.zeros((len(levels), len(levels)))
+    joint[cells["i"], cells["j"]] = joint[cells["j"], cells["i"]] = cells["row_count"]
+    totals = np.zeros((len(levels), len(numeric.sums)))
+    for cell in cells[cells["i"] == cells["j"]].itertuples():
+        totals[cell.i] = cell.totals
+    sums = np.block([[numeric.sums, totals.T], [totals, joint]])
+    return Moments((*numeric.columns, *levels), np.pad(numeric.anchor, (0, len(levels))), sums)
 
 
 def _level_sums(rows: DataFrame, categorical: Sequence[str], anchor: Mapping[str, float], part: str) -> DataFrame:

@@ -70,9 +70,10 @@ class LinearLearner:
         return not (self.penalty and self.l1_share)
 
     def fit(self, data: TrainingSet) -> LinearModel:
-        """Solve from one aggregate over the rows where that is possible, and with MLlib elsewhere."""
-        if self.has_closed_form and (design := design_moments(data.rows, data.inputs)):
-            return self.solve(design[0], data.inputs)
+        """Solve from sums over the rows where that is possible, and with MLlib elsewhere."""
+        design = design_moments(data.rows, data.inputs) if self.has_closed_form else None
+        if design and design[None].count:
+            return self.solve(design[None], data.inputs)
         if not data.count:
             raise ModelError("there are no rows to fit a linear model on")
         return self._optimize(data)

@@ -88,22 +88,26 @@ class Spread:
 
 def complete_moments(rows: DataFrame, columns: Sequence[str]) -> Moments:
     """The moments of the rows that have all the columns."""
-    complete = rows.where(is_complete(rows, columns))
-    anchor = _anchor(complete, columns)
-    return _moments(columns, anchor, _summed(complete, columns, anchor)[0])
+    return grouped_moments(rows, columns, group=None)[None]
+
 
+def grouped_moments(
+    rows: DataFrame, columns: Sequence[str], group: str | None, anchor: np.ndarray | None = None
+) -> dict[Hashable, Moments]:
+    """The moments of the complete rows for each value of ``group``, an expression with few values.
 
-def grouped_moments(rows: DataFrame, columns: Sequence[str], group: str) -> dict[Hashable, Moments]:
-    """The moments of the complete rows for each value of ``group``, an expression with few values."""
+    Without a group there is one entry, under None.
+    """
     complete = rows.where(is_complete(rows, columns))
-    anchor = _anchor(complete, columns)
-    return {row.part: _moments(columns, anchor, row) for row in _summed(complete, columns, anchor, group)}
+    if anchor is None:
+        anchor = find_anchor(complete, columns)
+    return {part: _moments(columns, anchor, row) for part, row in _summed(complete, columns, anchor, group).items()}
 
 
 def measure_spread(rows: DataFrame, columns: Sequence[str]) -> Spread:
     """Use every value for means and deviations, and the complete rows for correlations."""
-    anchor = _anchor(rows, columns)
-    parts = {row.part: row for row in _summed(rows, columns, anchor, is_complete(rows, columns))}
+    anchor = find_anchor(rows, columns)
+    parts = _summed(rows, columns, anchor, is_complete(rows, columns))
     means, deviations = [], []
     for i, column in enumerate(columns):
         sums = np.zeros((2, 2))
@@ -121,7 +125,7 @@ def moment_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     All follow from four sums of powers. Spark's own functions keep three times as many running
     values and divide for each of them, which pushes a wide profile out of generated code.
     """
-    anchor = dict(zip(columns, _anchor(rows, columns)))
+    anchor = dict(zip(columns, find_anchor(rows, columns)))
 
     def mean_powers(column: str) -> dict[str, str]:
         offset = quoted(column)
@@ -139,7 +143,7 @@ def moment_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         "feature",
         "value_count",
         "anchor + m1 AS mean",
-        "sqrt(try_divide(variance * value_count, value_count - 1)) AS std",
+        "if(value_count > 1, sqrt(variance * value_count / (value_count - 1)), NULL) AS std",
         "try_divide(third, pow(variance, 1.5)) AS skewness",
         "try_divide(fourth, variance * variance) - 3 AS kurtosis",
     )
@@ -158,16 +162,7 @@ def is_complete(rows: DataFrame, columns: Sequence[str]) -> str:
     return " AND ".join(present + numbers)
 
 
-def _is_floating(rows: DataFrame, column: str) -> bool:
-    return rows.schema[column].dataType.typeName() in ("float", "double")
-
-
-def _number(rows: DataFrame, column: str) -> str:
-    value = f"double({quoted(column)})"
-    return f"nanvl({value}, NULL)" if _is_floating(rows, column) else value
-
-
-def _anchor(rows: DataFrame, columns: Sequence[str]) -> np.ndarray:
+def find_anchor(rows: DataFrame, columns: Sequence[str]) -> np.ndarray:
     """A value that occurs in each column, and no wild one. Which it is changes results only by rounding."""
     numbers = [_number(rows, column) for column in columns]
     found = rows.where(is_complete(rows, columns)).selectExpr(*numbers).take(_ANCHOR_CANDIDATES)
@@ -177,7 +172,17 @@ def _anchor(rows: DataFrame, columns: Sequence[str]) -> np.ndarray:
     return np.nan_to_num(middle, posinf=0.0, neginf=0.0)
 
 
-def _summed(rows: DataFrame, columns: Sequence[str], anchor: np.ndarray, part: str | None = None) -> list[Row]:
+def _is_floating(rows: DataFrame, column: str) -> bool:
+    return rows.schema[column].dataType.typeName() in ("float", "double")
+
+
+def _number(rows: DataFrame, column: str) -> str:
+    value = f"double({quoted(column)})"
+    return f"nanvl({value}, NULL)" if _is_floating(rows, column) else value
+
+
+def _summed(rows: DataFrame, columns: Sequence[str], anchor: np.ndarray, part: str | None) -> dict[Hashable, Row]:
+    """Per part: the count and total of each column's offsets from the anchor, and their summed products."""
     names = [f"d{i}" for i in range(len(columns))]
     offsets = [f"{_number(rows, c)} - {double(origin)} AS {name}" for c, origin, name in zip(columns, anchor, names)]
     arrays = {
@@ -187,8 +192,9 @@ def _summed(rows: DataFrame, columns: Sequence[str], anchor: np.ndarray, part: s
     }
     sums = [F.expr(f"array({', '.join(items)}) AS {name}") for name, items in arrays.items()]
     if part is None:
-        return rows.selectExpr(*offsets).agg(*sums).collect()
-    return rows.selectExpr(f"{part} AS part", *offsets).groupBy("part").agg(*sums).collect()
+        return {None: rows.selectExpr(*offsets).agg(*sums).first()}
+    parts = rows.selectExpr(f"{part} AS part", *offsets).groupBy("part").agg(*sums)
+    return {row.part: row for row in parts.collect()}
 
 
 def _product_matrix(row: Row) -> np.ndarray:

@@ -9,10 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from arrivalcast.functions.schedule import years_since
-from arrivalcast.functions.sql import all_present
+from arrivalcast.functions.sql import all_present, with_columns
 from arrivalcast.functions.text import normalized_key, padded_integer, tidy_name
 from arrivalcast.operators.cleaning import sanitize
-from arrivalcast.operators.joins import Lookup, join_lookup, join_lookups, merge_copies, with_known_size
+from arrivalcast.operators.joins import Lookup, join_lookups, merge_copies, with_known_size
 
 
 @dataclass(frozen=True)
@@ -53,6 +53,17 @@ def plane_lookup(planes: DataFrame) -> Lookup:
     return Lookup(table.selectExpr(key, f"{padded_integer('PlaneYear')} AS BuildYear", "PlaneManufacturer"), key)
 
 
+def tolerant_plane_lookup(planes: DataFrame) -> Lookup:
+    """``BuildYear`` and a tidy ``PlaneManufacturer`` by normalised ``TailNum``."""
+    table, key = plane_lookup(planes)
+    return Lookup(with_columns(with_normalized_tail(table), {"PlaneManufacturer": tidy_name("PlaneManufacturer")}), key)
+
+
+def with_normalized_tail(rows: DataFrame) -> DataFrame:
+    """Take case and padding out of ``TailNum``."""
+    return with_columns(rows, {"TailNum": normalized_key("TailNum")})
+
+
 def airport_lookup(airports: DataFrame, role: str) -> Lookup:
     """City, state and coordinates by the flight column ``role``, which also prefixes their names."""
     return Lookup(airports.where(AIRPORTS.is_usable).selectExpr(*_in_role(role)), role)
@@ -125,9 +136,5 @@ def with_tolerant_plane_lookup(flights: DataFrame, planes: DataFrame) -> DataFra
 
     A flight gives one row per matching aircraft, or one without aircraft data.
     """
-    register = plane_lookup(planes).table.selectExpr(
-        f"{normalized_key('TailNum')} AS TailNum", "BuildYear", f"{tidy_name('PlaneManufacturer')} AS PlaneManufacturer"
-    )
-    keyed = flights.selectExpr("* EXCEPT (TailNum)", f"{normalized_key('TailNum')} AS TailNum")
-    joined = join_lookup(keyed, register, "TailNum").selectExpr("*", "PlaneManufacturer IS NOT NULL AS matched")
-    return with_plane_age(joined)
+    joined = join_lookups(with_normalized_tail(flights), [tolerant_plane_lookup(planes)])
+    return with_plane_age(joined.selectExpr("*", "PlaneManufacturer IS NOT NULL AS matched"))

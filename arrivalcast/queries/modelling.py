@@ -10,7 +10,7 @@ from arrivalcast.models.linear import LinearLearner
 from arrivalcast.models.store import load_model
 from arrivalcast.models.tuning import Folds, fit
 from arrivalcast.plans.flights import completed, with_schedule_features
-from arrivalcast.queries.training import training_table_job
+from arrivalcast.queries.training import temporary_training_table, training_table_job
 from arrivalcast.schema import LABEL, NUMERIC_INPUTS, RECORD_INPUTS
 from arrivalcast.sources.scratch import scratch_folder, temporary_folder
 from arrivalcast.sources.tables import load_table
@@ -53,25 +53,30 @@ def least_squares_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def elastic_net_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear model under mixed L1 and L2 penalties, in which weak airports and carriers weigh 0."""
-    return explain.coefficients(spark, fit(LinearLearner(0.1, l1_share=0.5), training_table_job(spark, data_dir)))
+    with temporary_training_table(spark, data_dir) as table:
+        return explain.coefficients(spark, fit(LinearLearner(0.1, l1_share=0.5), table))
 
 
 def ridge_penalty_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge penalties compared over folds of whole months, so that no month is on both sides."""
-    rows = training_table_job(spark, data_dir).selectExpr("*", f"pmod(Month, {FOLDS}) AS fold")
-    return model_training.tune_ridge_penalty(Folds(rows, FOLDS)).drop("total_rows", "baseline_rmse")
+    with temporary_training_table(spark, data_dir) as table:
+        folds = Folds(table.selectExpr("*", f"pmod(Month, {FOLDS}) AS fold"), FOLDS)
+        return model_training.tune_ridge_penalty(folds).drop("total_rows", "baseline_rmse")
 
 
 def top_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty largest weights of the ridge model under readable names."""
-    return explain.largest_coefficients(spark, fit(CANDIDATES["ridge"], training_table_job(spark, data_dir)))
+    with temporary_training_table(spark, data_dir) as table:
+        return explain.largest_coefficients(spark, fit(CANDIDATES["ridge"], table))
 
 
 def tree_depth_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regression trees of depth 5 and 8 compared fold by fold, beside the error of predicting the mean."""
-    return model_training.tune_tree_depth(training_table_job(spark, data_dir), scratch_folder(spark))
+    with temporary_training_table(spark, data_dir) as table:
+        return model_training.tune_tree_depth(table, scratch_folder(spark))
 
 
 def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each input column contributes to the fit of a regression tree."""
-    return explain.feature_importance(spark, fit(CANDIDATES["tree_8"], training_table_job(spark, data_dir)))
+    with temporary_training_table(spark, data_dir) as table:
+        return explain.feature_importance(spark, fit(CANDIDATES["tree_8"], table))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from arrivalcast.functions.sql import all_present
 from arrivalcast.jobs import scoring
-from arrivalcast.jobs.model_training import CANDIDATES
+from arrivalcast.jobs.model_training import CANDIDATES, boosting_curve
 from arrivalcast.models.data import TrainingSet
 from arrivalcast.models.evaluation import calibration, compare_predictors, error_by_segment
 from arrivalcast.models.store import load_model
@@ -14,11 +14,10 @@ from arrivalcast.operators.imputation import learn_fill_values, load_fill_values
 from arrivalcast.plans.flights import completed
 from arrivalcast.plans.scoring import FILL_STRATEGIES, scoring_rows, validated
 from arrivalcast.queries.modelling import save_ridge_model
-from arrivalcast.queries.training import training_table_job
+from arrivalcast.queries.training import temporary_training_table, training_table_job
 from arrivalcast.schema import CATEGORICAL_INPUTS, LABEL
-from arrivalcast.session import concurrently
 from arrivalcast.sources.scratch import scratch_folder, temporary_folder
-from arrivalcast.sources.tables import load_table, load_tables, small_table, table_path, write_table
+from arrivalcast.sources.tables import load_table, load_tables, table_path, write_table
 
 SEGMENTS = ("UniqueCarrier", "Origin", "Month", "DepHour")
 
@@ -63,9 +62,8 @@ def unseen_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_values_fit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each predictor's fill value, learned from the training table, saved and read back."""
-    with temporary_folder(spark) as table:
-        values = learn_fill_values(training_table_job(spark, data_dir, table), FILL_STRATEGIES)
-    return write_table(values, output or scratch_folder(spark))
+    with temporary_training_table(spark, data_dir) as table:
+        return write_table(learn_fill_values(table, FILL_STRATEGIES), output or scratch_folder(spark))
 
 
 def fill_values_apply(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,14 +94,8 @@ def boosted_trees_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosting_error_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boosted model's error after each tree, to judge whether the last trees are worth their cost."""
     new = scoring_rows(*_inputs(spark, data_dir))
-    data = TrainingSet(training_table_job(spark, data_dir))
-    model = CANDIDATES["boosted"].fit(data)
-    train_errors, score_errors, score_rows = concurrently(
-        spark, [lambda: model.rmse_by_tree_count(data.rows), lambda: model.rmse_by_tree_count(new), new.count]
-    )
-    curve = [(trees, data.count, score_rows, *pair) for trees, pair in enumerate(zip(train_errors, score_errors), 1)]
-    schema = "trees int, train_rows bigint, score_rows bigint, train_rmse double, score_rmse double"
-    return small_table(spark, curve, schema)
+    with temporary_training_table(spark, data_dir) as table:
+        return boosting_curve(CANDIDATES["boosted"], table, new)
 
 
 def _ridge_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,16 @@
 """The stages of the training table, and what can be learned by looking at them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from arrivalcast.jobs import exploration, training_table
+from arrivalcast.operators.moments import is_complete
 from arrivalcast.operators.profiling import category_strength
 from arrivalcast.plans.training import completed_with_durations
 from arrivalcast.schema import CANDIDATE_CATEGORIES, ENRICHED_COLUMNS, LABEL, OUTLIER_MEASURES
-from arrivalcast.sources.scratch import scratch_folder
+from arrivalcast.sources.scratch import scratch_folder, temporary_folder
 from arrivalcast.sources.tables import load_table, load_tables
 
 
@@ -17,6 +19,13 @@ def training_table_job(spark: SparkSession, data_dir: str, output: str | None =
     return training_table.build_training_table(*_inputs(spark, data_dir), output or scratch_folder(spark))
 
 
+@contextmanager
+def temporary_training_table(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
+    """The training table for the length of a block that only needs what is learned from it."""
+    with temporary_folder(spark) as folder:
+        yield training_table_job(spark, data_dir, folder)
+
+
 def completed_flights_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first saved stage: completed flights as known at take-off, each with a scheduled duration."""
     return training_table.save_completed(load_table(spark, data_dir, "flights"), scratch_folder(spark))
@@ -35,7 +44,8 @@ def refined_flights_table(spark: SparkSession, data_dir: str, columns: Sequence[
 
 def outlier_tagged_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complete refined flight with its squared Mahalanobis distance and outlier flag."""
-    return _tagged(spark, data_dir, ENRICHED_COLUMNS).where("is_outlier IS NOT NULL")
+    tagged = _tagged(spark, data_dir, ENRICHED_COLUMNS)
+    return tagged.where(is_complete(tagged, OUTLIER_MEASURES))
 
 
 def outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:

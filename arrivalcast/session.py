@@ -19,12 +19,27 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Stored flights grow about tenfold when they are unpacked, so this gives a task a few hundred megabytes.
+_STORED_BYTES_PER_PARTITION = 32 * 2**20
+_MOST_PARTITIONS = 200_000
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def start_session(name: str = "arrivalcast", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's settings, which ``settings`` extends or overrides."""
     return SparkSession.builder.appName(name).config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def fit_shuffles_to(spark: SparkSession, input_bytes: int) -> None:
+    """Raise the number of shuffle partitions to suit the input, unless the user has chosen one.
+
+    Adaptive execution merges partitions that turn out small, but cannot split those of an aggregate.
+    """
+    wanted = min(input_bytes // _STORED_BYTES_PER_PARTITION, _MOST_PARTITIONS)
+    if spark.conf.get(_PARTITIONS, None) is None and wanted > int(spark.conf.get(_PARTITIONS)):
+        spark.conf.set(_PARTITIONS, wanted)
+
+
 def concurrently(spark: SparkSession, calls: Iterable[Callable[[], T]], parallelism: int = 8) -> list[T]:
     """Run calls that each start Spark jobs, so that one's last tasks do not leave the cluster idle.
 

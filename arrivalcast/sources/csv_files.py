@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from arrivalcast.errors import MissingInputError
 from arrivalcast.functions.sql import ddl, in_small_methods, named, quoted, text, text_array, with_columns
-from arrivalcast.functions.text import converted, null_if_any
+from arrivalcast.functions.text import converted, null_if_any, sanitized
 from arrivalcast.operators.joins import join_lookup
 from arrivalcast.reporting import Tally
 from arrivalcast.sources.scratch import scratch_folder
@@ -117,14 +117,15 @@ class CsvFiles:
         """Only the files whose header has all the names."""
         return CsvFiles(self.with_missing(names).where("size(missing) = 0").drop("missing"), self.records)
 
-    def typed(self, types: Mapping[str, str], keep: Sequence[str] = ("file_name",)) -> DataFrame:
+    def typed(self, types: Mapping[str, str], keep: Sequence[str] = ("file_name",), *, tidy: bool = False) -> DataFrame:
         """One row per record: the ``keep`` columns of its file, then the declared columns in their types.
 
-        A column is found by its exact name, the first if it is repeated, and is null if absent.
+        A column is found by its exact name, the first if it is repeated, and is null if absent. With
+        ``tidy``, values are trimmed and cleared of placeholders before they are converted.
         """
         places = f"transform({text_array(types)}, name -> int(array_position(header, name)) - 1) AS places"
         records = join_lookup(self.records, self.headers.selectExpr("file_no", *keep, places), "file_no", "inner")
-        values = {name: _value(f"places[{i}]", sql_type) for i, (name, sql_type) in enumerate(types.items())}
+        values = {name: _value(f"places[{i}]", sql_type, tidy) for i, (name, sql_type) in enumerate(types.items())}
         return records.select(*keep, *named(in_small_methods(values)))
 
     def cells(self) -> DataFrame:
@@ -136,10 +137,13 @@ class CsvFiles:
         )
 
 
-def _value(place: str, sql_type: str = "string") -> str:
-    """The field at a place of a record, in the given type."""
+def _value(place: str, sql_type: str = "string", tidy: bool = False) -> str:
+    """The field at a place of a record, in the given type. No marker for null can pass for a number."""
     field = f"get(fields, {place})"
-    return null_if_any(field, NULL_MARKERS) if sql_type == "string" else converted(field, sql_type)
+    if sql_type != "string":
+        return converted(f"trim({field})" if tidy else field, sql_type)
+    value = null_if_any(field, NULL_MARKERS)
+    return sanitized(value) if tidy else value
 
 
 def _leading_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

@@ -38,6 +38,11 @@ class Location:
         """How many entries of this folder have a name that matches the glob pattern."""
         return (Location(self.spark, literal_pattern(self.path)) / pattern).match_count()
 
+    def byte_count(self) -> int:
+        """The size of everything at or below the path, read as a glob pattern."""
+        system, path = self.resolve()
+        return sum(system.getContentSummary(match.getPath()).getLength() for match in system.globStatus(path) or ())
+
     def read_text(self) -> str:
         system, path = self.resolve()
         stream = system.open(path)

@@ -1,7 +1,7 @@
 """Small tables full of odd rows. All values, the garbled ones too, are made up for the tests."""
 
 import random
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from pathlib import Path
 
 import pyarrow as pa
@@ -155,14 +155,23 @@ def arrow_table(rows: Iterable[Mapping], types: Mapping[str, str] = STORED_FLIGH
     return pa.Table.from_pylist(list(rows), pa.schema({name: ARROW_TYPES[kind] for name, kind in types.items()}))
 
 
+def hollowed(table: pa.Table) -> pa.Table:
+    """The table with some columns null throughout and others constant."""
+    values = {"TaxiOut": None, "Dest": None, "Distance": 7, "ArrDelay": 3, "year": "None"}
+    for column in values.keys() & table.column_names:
+        replacement = pa.array([values[column]] * len(table), table[column].type)
+        table = table.set_column(table.column_names.index(column), column, replacement)
+    return table
+
+
 def write_files(folder: Path, files: Mapping[str, Sequence[str]]) -> None:
     """Write text files from their lines."""
     for name, lines in files.items():
         (folder / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
 
 
-def write_tables(folder: Path) -> None:
-    """Write a complete data folder."""
+def write_tables(folder: Path, change: Callable[[pa.Table], pa.Table] = lambda table: table) -> None:
+    """Write a complete data folder, with ``change`` applied to every table."""
     history = {
         f"{year}.csv": [HEADER, *map(csv_line, flights(400, [year], seed=year)), " ", "2006,1"] for year in (2006, 2007)
     }
@@ -189,4 +198,4 @@ def write_tables(folder: Path) -> None:
         "lookup_csv": arrow_table(line_rows(lookups), LINE_TYPES),
     }
     for name, table in tables.items():
-        pq.write_table(table, folder / f"{name}.parquet")
+        pq.write_table(change(table), folder / f"{name}.parquet")

@@ -25,6 +25,20 @@ def scoring_rows(data_dir: str) -> pd.DataFrame:
     return frame(SCORING_TABLE, data_dir)
 
 
+def predicted_rows(model: "DenseLinear", rows: pd.DataFrame) -> pd.DataFrame:
+    return rows.assign(prediction=model.predict(rows))
+
+
+def tuples(rows: pd.DataFrame) -> list[tuple]:
+    return [tuple(None if pd.isna(value) else value for value in row) for row in rows.itertuples(index=False)]
+
+
+def decile_rmse(rows: pd.DataFrame) -> float:
+    """The error of predicting the mean delay within each decile of the departure delay."""
+    deciles = pd.qcut(rows["DepDelay"], 10, labels=False, duplicates="drop")
+    return rmse(rows.groupby(deciles)[LABEL].transform("mean"), rows[LABEL])
+
+
 def rmse(predictions, labels) -> float:
     return float(np.sqrt(np.mean((np.asarray(predictions) - np.asarray(labels)) ** 2)))
 

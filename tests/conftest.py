@@ -7,19 +7,15 @@ from pathlib import Path
 
 import pytest
 
+from arrivalcast.jobs.model_training import train_model
+from arrivalcast.queries.training import training_table_job
 from arrivalcast.session import start_session
-from tests import awkward
+from tests import awkward, brute_force
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {
-        "spark.master": "local[*]",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
-        # Tests run much code on few rows, for which the JVM's quick compiler is the better one.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-    }
+    settings = {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
     session = start_session("arrivalcast-tests", settings)
     session.sparkContext.setLogLevel("OFF")
     if session.conf.get("spark.checkpoint.dir", None) is None:
@@ -44,6 +40,33 @@ def awkward_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session", params=["data_dir", "awkward_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def table_folder(spark, awkward_dir, tmp_path_factory):
+    """The training table of the awkward flights."""
+    folder = str(tmp_path_factory.mktemp("table"))
+    training_table_job(spark, awkward_dir, folder)
+    return folder
+
+
+@pytest.fixture(scope="session")
+def model_folder(spark, table_folder, tmp_path_factory):
+    """The ridge model of that table."""
+    folder = str(tmp_path_factory.mktemp("model"))
+    train_model(spark, table_folder, folder)
+    return folder
+
+
+@pytest.fixture(scope="session")
+def dense_ridge(awkward_dir):
+    """The same model, fitted without Spark."""
+    return brute_force.DenseLinear(brute_force.training_rows(awkward_dir))
+
+
 @pytest.fixture(scope="session")
 def outcomes():
     return {}

@@ -1,15 +1,14 @@
 """CSV files on disk read the same as their lines do. All broken input here is made up for the tests."""
 
 import bz2
-import logging
 
 import pytest
 
 from arrivalcast.errors import MissingInputError, SchemaError
 from arrivalcast.jobs import ingest
-from arrivalcast.queries import deliveries_sql
+from arrivalcast.queries import deliveries, deliveries_sql
 from arrivalcast.schema import FLIGHT_COLUMNS, FLIGHT_TYPES, INTEGER_COLUMNS
-from arrivalcast.sources.csv_checks import audit_integers
+from arrivalcast.sources.csv_checks import audit_integers, with_inferred_types
 from arrivalcast.sources.csv_files import CsvFiles, read_by_position
 from arrivalcast.sources.inputs import read_airports, read_planes
 from tests import awkward
@@ -52,8 +51,7 @@ def test_each_failing_file_gets_one_message(delivered, caplog):
     assert "wide.csv" not in messages
 
 
-def test_compressed_history_becomes_one_table(spark, tmp_path, caplog):
-    caplog.set_level(logging.INFO, "arrivalcast")
+def test_compressed_history_becomes_one_table(spark, tmp_path, reports):
     rows = [awkward.flight(FlightNum=number, TailNum=" None ") for number in range(6)]
     for year, part in (("2006", rows[:2]), ("2007", rows[2:])):
         lines = [awkward.HEADER, *map(awkward.csv_line, part), ""]
@@ -61,7 +59,33 @@ def test_compressed_history_becomes_one_table(spark, tmp_path, caplog):
     loaded = ingest.load_history(spark, [str(tmp_path / "*.bz2")], str(tmp_path / "table"))
     assert loaded.dtypes == list(FLIGHT_TYPES.items())
     assert_same_rows(loaded, [row.values() for row in rows])
-    assert "loaded 6 flights" in caplog.text
+    assert "loaded 6 flights" in reports.text
+
+
+def test_reading_by_position_and_by_name_accept_the_same_values(spark, tmp_path):
+    files = {name: lines for name, lines in awkward.deliveries().items() if lines[0] == awkward.HEADER}
+    awkward.write_files(tmp_path, files)
+    by_name = CsvFiles.read(spark, [str(tmp_path)]).typed(FLIGHT_TYPES, keep=())
+    assert_same_rows(read_by_position(spark, [str(tmp_path)], FLIGHT_TYPES), by_name)
+
+
+def test_text_survives_and_only_ascii_digits_count(spark, tmp_path):
+    (tmp_path / "odd.csv").write_bytes("\ufeffn,s\n١٢,É…\U0001f600\n１２,\n12,".encode() + b"N\xe4")
+    rows = read_by_position(spark, [str(tmp_path)], {"n": "int", "s": "string"})
+    assert_same_rows(rows, [(None, "É…\U0001f600"), (None, None), (12, "N\ufffd")])
+
+
+def test_inferred_types_suit_every_file(spark, tmp_path):
+    awkward.write_files(tmp_path, {"1.csv": ["a,b,c,d", "1,2,3,NA"], "2.csv": ["a,b,c,d,e", "3000000000,.5,x,4,"]})
+    table = with_inferred_types(CsvFiles.read(spark, [str(tmp_path)]))
+    assert table.dtypes == list(zip("abcde", ["bigint", "double", "string", "int", "string"]))
+    assert_same_rows(table, [(1, 2.0, "3", None, None), (3000000000, 0.5, "x", 4, None)])
+
+
+def test_the_history_files_reveal_the_declared_schema(spark, data_dir):
+    columns = deliveries_sql.typed_columns("fields[list_position(header, '@')]")
+    statement = f"WITH {deliveries_sql.parsed('history_csv')} SELECT {columns} FROM records"
+    assert_matches_sql(deliveries.history_csv_inferred_load(spark, data_dir), statement, data_dir)
 
 
 def test_a_large_file_is_split_and_keeps_its_header(spark, tmp_path, configure):

@@ -2,6 +2,7 @@
 
 import pytest
 
+from arrivalcast.errors import JobError
 from arrivalcast.queries import (
     deliveries,
     deliveries_sql,
@@ -18,6 +19,7 @@ from arrivalcast.queries import (
     training,
     training_sql,
 )
+from tests import awkward
 from tests.compare import assert_matches_sql
 
 STATEMENTS = {
@@ -93,6 +95,38 @@ JOINING = (
     scoring.scoring_table_job,
 )
 
+DEGENERATIONS = {"empty": lambda table: table[:0], "one_row": lambda table: table[-1:], "hollow": awkward.hollowed}
+
+# These need the inverse of a covariance, which no degenerate table has.
+NEEDING_VARIETY = (
+    training.training_table_job,
+    training.outlier_tagged_table,
+    training.outlier_summary,
+    training.outlier_causes,
+    training.category_exploration_report,
+    training.plane_age_outlier_effect,
+    training.training_stage_counts,
+    profiles.scoring_outlier_screen,
+    modelling.feature_vectors,
+    scoring.unseen_category_report,
+    scoring.fill_values_fit,
+    scoring.fill_values_apply,
+)
+REFUSALS = {
+    **{(query, kind): "covariance is undefined" for query in NEEDING_VARIETY for kind in DEGENERATIONS},
+    (modelling.least_squares_baseline, "empty"): "no rows to fit",
+    (modelling.least_squares_baseline, "hollow"): "no rows to fit",
+    (scoring.scoring_table_job, "empty"): "no completed flight",
+}
+
+
+@pytest.fixture(scope="module")
+def degenerate_dirs(tmp_path_factory):
+    folders = {name: tmp_path_factory.mktemp(name) for name in DEGENERATIONS}
+    for name, folder in folders.items():
+        awkward.write_tables(folder, DEGENERATIONS[name])
+    return folders
+
 
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_on_the_shared_tables(spark, data_dir, side_by_side, query):
@@ -107,3 +141,17 @@ def test_on_awkward_tables(spark, awkward_dir, side_by_side, query):
 @pytest.mark.parametrize("query", JOINING)
 def test_with_lookups_too_large_to_broadcast(spark, awkward_dir, without_broadcast, query):
     assert_matches_sql(query(spark, awkward_dir), STATEMENTS[query], awkward_dir)
+
+
+@pytest.mark.parametrize("kind", DEGENERATIONS)
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_degenerate_tables_give_the_answer_or_a_clear_error(spark, degenerate_dirs, side_by_side, query, kind):
+    def check(query, kind):
+        folder = str(degenerate_dirs[kind])
+        if (query, kind) in REFUSALS:
+            with pytest.raises(JobError, match=REFUSALS[query, kind]):
+                query(spark, folder)
+        else:
+            assert_matches_sql(query(spark, folder), STATEMENTS[query], folder)
+
+    side_by_side(check)
