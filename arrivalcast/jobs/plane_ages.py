@@ -5,36 +5,38 @@ import logging
 from pyspark.sql import DataFrame
 
 from arrivalcast.operators.imputation import fill_constants
-from arrivalcast.operators.joins import Lookup, join_lookups
+from arrivalcast.operators.joins import join_lookups, merge_copies
 from arrivalcast.operators.quantiles import lower_median
 from arrivalcast.operators.ranking import most_frequent
 from arrivalcast.plans.flights import completed
-from arrivalcast.plans.lookups import counted, matches_column, plane_lookup, with_plane_age
+from arrivalcast.plans.lookups import plane_lookup, with_plane_age
 from arrivalcast.plans.training import HAS_POSSIBLE_AGE
 from arrivalcast.reporting import Tally
 
 log = logging.getLogger(__name__)
 
-_MATCHES = matches_column("TailNum")
-
 
 def frequent_ages(flights: DataFrame, planes: DataFrame, count: int = 10) -> DataFrame:
     """The most frequent ages with their ``flight_count``; null, negative and absurd ones compete too."""
-    ages = _aged(flights, counted(plane_lookup(planes), "BuildYear"))
-    return most_frequent(ages, "PlaneAge", count, weight=_MATCHES).withColumnRenamed("row_count", "flight_count")
+    ranked = most_frequent(_weighted_ages(flights, planes), "PlaneAge", count, weight="matches")
+    return ranked.withColumnRenamed("row_count", "flight_count")
 
 
 def fill_with_median(flights: DataFrame, planes: DataFrame) -> DataFrame:
     """The flights of possible age, with it in ``known_age`` and, filled with the median, in ``PlaneAge``."""
-    register = plane_lookup(planes)
-    weighted = _aged(flights, counted(register, "BuildYear")).where(HAS_POSSIBLE_AGE).select("PlaneAge", _MATCHES)
-    tally = Tally(weighted, {"unknown": f"coalesce(sum(if(PlaneAge IS NULL, {_MATCHES}, 0)), 0)"})
-    median = lower_median(tally.rows, "PlaneAge", weight=_MATCHES)
+    ages = _weighted_ages(flights, planes).where(HAS_POSSIBLE_AGE)
+    tally = Tally(ages, {"unknown": "coalesce(sum(if(PlaneAge IS NULL, matches, 0)), 0)"})
+    median = lower_median(tally.rows, "PlaneAge", weight="matches")
     unknown = tally.result()["unknown"]
     log.info("median aircraft age: %s; null ages left: %d of %d", median, unknown if median is None else 0, unknown)
-    rows = _aged(flights, register).where(HAS_POSSIBLE_AGE).selectExpr("*", "PlaneAge AS known_age")
+
+    matched = with_plane_age(join_lookups(completed(flights), [plane_lookup(planes)], "inner"))
+    rows = matched.where(HAS_POSSIBLE_AGE).selectExpr("*", "PlaneAge AS known_age")
     return fill_constants(rows, {"PlaneAge": median})
 
 
-def _aged(flights: DataFrame, register: Lookup) -> DataFrame:
-    return with_plane_age(join_lookups(completed(flights), [register], "inner"))
+def _weighted_ages(flights: DataFrame, planes: DataFrame) -> DataFrame:
+    """Ages with the number of ``matches`` behind them. Both sides are counted first, so no tail number is hot."""
+    flown = merge_copies(completed(flights).select("TailNum", "Year"), "flights")
+    registered = merge_copies(plane_lookup(planes).table.select("TailNum", "BuildYear"), "entries")
+    return with_plane_age(flown.join(registered, "TailNum")).selectExpr("PlaneAge", "flights * entries AS matches")

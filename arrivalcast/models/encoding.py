@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -104,37 +105,46 @@ class Encoding:
 
     def with_one_hot_vector(self, rows: DataFrame) -> DataFrame:
         """Add ``features``: the full sparse vector, as linear learners take it."""
-        prepared, numbers, categories = self._vector_parts(rows)
-        blocks = [f"{index}_block" for index in categories]
+        numbers = {f"_{column}_scaled": self.standardized(column) for column in self.scales}
+        prepared = with_columns(self.with_level_indexes(rows), numbers)
+        blocks = {}
+        for column, size in self._index_counts.items():
+            index = index_column(column)
+            # MLlib would name the positions after the levels, and fail on an empty one.
+            prepared = prepared.withMetadata(index, {"ml_attr": {"type": "nominal", "num_vals": size}})
+            blocks[index] = f"_{column}_block"
         if blocks:
             # The last index means "unseen"; dropping it leaves such values without a position.
-            encoder = OneHotEncoder(inputCols=categories, outputCols=blocks, dropLast=True)
+            encoder = OneHotEncoder(inputCols=list(blocks), outputCols=list(blocks.values()), dropLast=True)
             prepared = encoder.fit(prepared).transform(prepared)
-        return _assemble(prepared, numbers + blocks).drop(*categories)
+        assembler = VectorAssembler(inputCols=[*numbers, *blocks.values()], outputCol=FEATURES)
+        return assembler.transform(prepared).select(*map(quoted, rows.columns), FEATURES)
 
     def with_indexed_vector(self, rows: DataFrame) -> DataFrame:
         """Add ``features`` with one entry per input column, as trees take it.
 
         Trees split on sets of levels directly. They store every entry of every row, so a one-hot
         vector would multiply their memory and time by the number of levels.
+
+        A missing number gets its mean, and a null or unseen level goes with the most frequent one.
+        With an index of its own, it would be sent to the side with the higher label at every split.
         """
-        prepared, numbers, categories = self._vector_parts(rows)
-        return _assemble(prepared, numbers + categories)
+        entries = [f"coalesce({self.standardized(column)}, 0D)" for column in self.scales]
+        entries += [f"{quoted(index_column(column))} % {len(self.levels[column])}" for column in self._index_counts]
+        sizes = enumerate(self._index_counts.values(), len(self.scales))
+        layout = {"num_attrs": len(entries), "attrs": {"nominal": [{"idx": i, "num_vals": size} for i, size in sizes]}}
+        vector = array_to_vector(F.expr(f"array({', '.join(entries)})")).alias(FEATURES, metadata={"ml_attr": layout})
+        return self.with_level_indexes(rows).select(*map(quoted, rows.columns), vector)
 
     @property
     def indexed_columns(self) -> list[str]:
         """The input column behind each entry of the indexed vector."""
-        return [*self.scales, *(column for column, values in self.levels.items() if values)]
+        return [*self.scales, *self._index_counts]
 
-    def _vector_parts(self, rows: DataFrame) -> tuple[DataFrame, list[str], list[str]]:
-        numbers = {f"_{column}_scaled": self.standardized(column) for column in self.scales}
-        sizes = {index_column(column): len(values) + 1 for column, values in self.levels.items() if values}
-        nominal = [
-            F.col(quoted(index)).alias(index, metadata={"ml_attr": {"type": "nominal", "num_vals": size}})
-            for index, size in sizes.items()
-        ]
-        indexed = self.with_level_indexes(rows).select(*map(quoted, rows.columns), *nominal)
-        return with_columns(indexed, numbers), list(numbers), list(sizes)
+    @property
+    def _index_counts(self) -> dict[str, int]:
+        """For each category that has levels, how many indexes it uses: one per level and one for the rest."""
+        return {column: len(values) + 1 for column, values in self.levels.items() if values}
 
 
 def index_column(column: str) -> str:
@@ -163,7 +173,3 @@ def _count_levels(rows: DataFrame, categorical: Sequence[str]) -> dict[Level, in
     if len(counts) > MAX_LEVELS:
         raise ModelError(f"{', '.join(categorical)} have more than {MAX_LEVELS:,} levels and cannot be encoded")
     return {Level(column, value): count for column, value, count in counts}
-
-
-def _assemble(rows: DataFrame, parts: list[str]) -> DataFrame:
-    return VectorAssembler(inputCols=parts, outputCol=FEATURES).transform(rows).drop(*parts)

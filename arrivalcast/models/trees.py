@@ -76,5 +76,5 @@ def _grow(estimator: DecisionTreeRegressor | GBTRegressor, data: TrainingSet) ->
     estimator.setParams(
         featuresCol=FEATURES, labelCol=data.inputs.label, predictionCol=PREDICTION, maxBins=max(BINS, needed)
     )
-    rows = data.rows.coalesce(math.ceil(data.count / _FEWEST_TASK_ROWS))
-    return TreeModel(data.encoding, estimator.fit(data.encoding.with_indexed_vector(rows)))
+    vectors = data.encoding.with_indexed_vector(data.rows).coalesce(math.ceil(data.count / _FEWEST_TASK_ROWS))
+    return TreeModel(data.encoding, estimator.fit(vectors))

@@ -18,16 +18,25 @@ class Lookup(NamedTuple):
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size statistics lie within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    """Whether the table lies within ``spark.sql.autoBroadcastJoinThreshold``, and so does all that it reads.
+
+    Spark's estimate alone is no bound: it takes every text column of a file to be equally large.
+    """
+
+    def size(plan) -> int:
+        return int(str(plan.stats().sizeInBytes()))
+
+    plan = table._jdf.queryExecution().optimizedPlan()
+    sources = plan.collectLeaves()
+    source_bytes = sum(size(sources.apply(i)) for i in range(sources.size()))
+    return max(size(plan), source_bytes) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def with_known_size(table: DataFrame) -> DataFrame:
     """Make the size of an aggregate known before it is used as a lookup.
 
-    Spark estimates an aggregate to be about as large as its input, and would shuffle a huge table
-    to join it to a few thousand groups. Once written, the groups have their true size.
+    Until then only its input bounds it, and a huge table would be shuffled to join it to a few
+    thousand groups. Once written, the groups have their true size.
     """
     return table if fits_broadcast(table) else materialize(table)
 

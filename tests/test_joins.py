@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from arrivalcast.operators.joins import fits_broadcast, hot_keys, join_lookup, merge_copies, with_known_size
+from arrivalcast.sources.scratch import materialize
 from arrivalcast.sources.tables import small_table
 from tests.compare import assert_same_rows
 
@@ -46,5 +47,11 @@ def test_an_aggregate_is_measured_instead_of_estimated(spark):
     assert not fits_broadcast(groups) and fits_broadcast(with_known_size(groups))
 
 
+def test_a_long_column_of_a_wide_file_is_not_taken_for_small(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", 100_000)
+    wide = spark.range(5000).selectExpr("sha2(string(id), 256) AS k", *(f"'' AS blank_{i}" for i in range(20)))
+    assert not fits_broadcast(materialize(wide).select("k"))
+
+
 def test_copies_are_counted_with_nulls_equal(lookup):
     assert_same_rows(merge_copies(lookup.union(lookup).select("k")), [("hot", 6), ("2", 2), (None, 2), ("unused", 2)])
