@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from arrivalcast.errors import JobError, ModelError, StorageError
-from arrivalcast.jobs import exploration, ingest, model_training, scoring, training_table
+from arrivalcast.jobs import end_to_end, exploration, ingest, model_training, scoring, training_table
 from arrivalcast.models import explain
 from arrivalcast.models.linear import LinearModel
 from arrivalcast.models.store import load_model
@@ -39,6 +39,7 @@ PRINTED_ROWS = 100
 OPTIONS = {
     "files": {"nargs": "+", "help": "CSV files, plain or compressed, or folders of them"},
     "flights": {"nargs": "+", "help": "flight records: CSV files or Parquet tables"},
+    "new-flights": {"nargs": "+", "help": "the flights to predict, as Parquet tables"},
     "planes": {"help": "the aircraft register, as CSV or Parquet"},
     "airports": {"help": "the airports, as CSV or Parquet"},
     "carriers": {"help": "the carriers, as CSV or Parquet"},
@@ -50,14 +51,14 @@ OPTIONS = {
     "sample": {"type": float, "help": "work on this fraction of the rows, such as 0.2"},
     "fill-values": {"help": "fill gaps with the values saved by learn-fill instead of fixed defaults"},
     "landing": {"help": "the folder in which new files arrive"},
-    "folder": {"help": "the job's own folder, for its table and its checkpoint"},
+    "folder": {"help": "the job's own folder, for everything that it writes"},
     "name": {"choices": list(QUERIES), "metavar": "NAME", "help": "a query that list-queries shows"},
     "data": {"help": "a folder that holds the input tables as <table>.parquet"},
     "every": {"help": "keep running and look for input this often, such as '5 minutes'"},
 }
 
 # The options that name what a command reads.
-INPUT_OPTIONS = ("files", "flights", "planes", "airports", "carriers", "table", "fill_values", "data")
+INPUT_OPTIONS = ("files", "flights", "new_flights", "planes", "airports", "carriers", "table", "fill_values", "data")
 
 Command = Callable[[SparkSession, Namespace], StreamingQuery | None]
 COMMANDS: dict[Command, tuple[Sequence[str], Sequence[str]]] = {}
@@ -173,6 +174,12 @@ def score(spark: SparkSession, args: Namespace) -> None:
         raise JobError(f"{failed} of the deliveries could not be scored")
 
 
+@command("flights", "new-flights", "planes", "airports", "folder")
+def run_all(spark: SparkSession, args: Namespace) -> None:
+    """Build the training table, choose and save a model, and predict the new flights with it."""
+    end_to_end.train_then_score(spark, args.flights, args.new_flights, args.planes, args.airports, args.folder)
+
+
 @command()
 def list_queries(spark: SparkSession, args: Namespace) -> None:
     """Show the ready-made queries and what each one answers."""

@@ -15,7 +15,7 @@ from arrivalcast.operators.sampling import SEED
 BINS = 128
 
 # A tree costs one job per level of depth, in which a task with fewer rows than this is mostly overhead.
-_FEWEST_TASK_ROWS = 20_000
+_FEWEST_TASK_ROWS = 32_000
 
 
 @dataclass(frozen=True, eq=False)

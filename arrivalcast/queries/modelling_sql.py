@@ -17,7 +17,7 @@ _FITTED = (*RECORD_INPUTS, LABEL)
 LEAST_SQUARES = f"""
 WITH RECURSIVE usable AS MATERIALIZED (SELECT * FROM {completed()} WHERE {having_all(_FITTED)}),
 elimination AS (
-    SELECT 1 AS k, i, j, x, covariance AS c FROM {correlations(_FITTED, "usable")} WHERE x != '{LABEL}'
+    SELECT 1 AS k, i, j, x, coalesce(covariance, 0) AS c FROM {correlations(_FITTED, "usable")} WHERE x != '{LABEL}'
     UNION ALL
     SELECT k + 1, i, j, x, CASE WHEN kk = 0 THEN c WHEN i = k THEN c / kk ELSE c - ik * kj / kk END
     FROM (SELECT *, sum(c) FILTER (i = k AND j = k) OVER () AS kk, sum(c) FILTER (j = k) OVER (PARTITION BY i) AS ik,

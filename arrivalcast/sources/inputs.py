@@ -8,6 +8,7 @@ from arrivalcast.errors import SchemaError
 from arrivalcast.operators.validation import require_columns
 from arrivalcast.schema import FLIGHT_TYPES
 from arrivalcast.sources.csv_files import CsvFiles, read_by_position, require_files
+from arrivalcast.sources.scratch import materialize
 from arrivalcast.sources.storage import Location
 from arrivalcast.sources.tables import read_table
 
@@ -19,9 +20,7 @@ CARRIER_TYPES = {"Code": "string", "Description": "string"}
 
 def is_parquet(spark: SparkSession, paths: Sequence[str]) -> bool:
     """Whether every path is a Parquet file or a folder of them. Anything else is taken for CSV."""
-    return all(
-        path.rstrip("/").endswith(".parquet") or (Location(spark, path) / "*.parquet").match_count() for path in paths
-    )
+    return all((Location(spark, path).first_file_name() or path).endswith(".parquet") for path in paths)
 
 
 def read_flights(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -55,4 +54,5 @@ def _read_lookup(spark: SparkSession, path: str, types: Mapping[str, str]) -> Da
     files = CsvFiles.read(spark, [path])
     if lacking := files.with_missing(list(types)).where("size(missing) > 0").first():
         raise SchemaError(f"{lacking.file_path} lacks the columns {', '.join(lacking.missing)}")
-    return files.typed(types, keep=())
+    # Once written, the table is parsed only once and has a size by which to choose how it is joined.
+    return materialize(files.typed(types, keep=()))

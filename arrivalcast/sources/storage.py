@@ -1,6 +1,7 @@
 """Small file operations on any file system that Spark can reach."""
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -43,6 +44,18 @@ class Location:
         system, path = self.resolve()
         return sum(system.getContentSummary(match.getPath()).getLength() for match in system.globStatus(path) or ())
 
+    def first_file_name(self) -> str | None:
+        """The name of the first file that a reader would find at or below the path, read as a glob pattern."""
+        system, path = self.resolve()
+
+        def names(entries) -> Iterator[str]:
+            for entry in entries or ():
+                name = entry.getPath().getName()
+                if not name.startswith(("_", ".")):
+                    yield from [name] if entry.isFile() else names(system.listStatus(entry.getPath()))
+
+        return next(names(system.globStatus(path)), None)
+
     def read_text(self) -> str:
         system, path = self.resolve()
         stream = system.open(path)

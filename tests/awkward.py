@@ -164,6 +164,9 @@ def hollowed(table: pa.Table) -> pa.Table:
     return table
 
 
+DEGENERATIONS = {"empty": lambda table: table[:0], "one_row": lambda table: table[-1:], "hollow": hollowed}
+
+
 def write_files(folder: Path, files: Mapping[str, Sequence[str]]) -> None:
     """Write text files from their lines."""
     for name, lines in files.items():

@@ -1,8 +1,9 @@
 """Fixtures: one Spark session, the shared test tables, and awkward tables that the tests build."""
 
+import inspect
 import logging
 import os
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -12,6 +13,31 @@ from arrivalcast.queries.training import training_table_job
 from arrivalcast.session import start_session
 from tests import awkward, brute_force
 
+OUTCOME = pytest.StashKey[Future]()
+
+
+@pytest.fixture(autouse=True)
+def run_side_by_side(request):
+    """On small tables Spark mostly plans, so the first marked test runs all those of its folder together."""
+    if not request.node.get_closest_marker("side_by_side") or OUTCOME in request.node.stash:
+        return
+    with ThreadPoolExecutor(8) as pool:
+        for test in request.session.items:
+            if test.get_closest_marker("side_by_side") and test.path.parent == request.path.parent:
+                given = test.callspec.params if hasattr(test, "callspec") else {}
+                needed = inspect.signature(test.function).parameters.keys() - given.keys()
+                fixtures = {name: request.getfixturevalue(name) for name in needed}
+                test.stash[OUTCOME] = pool.submit(test.function, **given, **fixtures)
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """A test that has run already only passes on its outcome."""
+    if OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[OUTCOME].result()
+    return True
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -40,9 +66,15 @@ def awkward_dir(tmp_path_factory):
     return str(folder)
 
 
-@pytest.fixture(scope="session", params=["data_dir", "awkward_dir"])
-def any_dir(request):
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="session")
+def data_dirs(data_dir, awkward_dir, tmp_path_factory):
+    """Data folders by the kind of their tables."""
+    folders = {"shared": data_dir, "awkward": awkward_dir}
+    for kind, change in awkward.DEGENERATIONS.items():
+        folder = tmp_path_factory.mktemp(kind)
+        awkward.write_tables(folder, change)
+        folders[kind] = str(folder)
+    return folders
 
 
 @pytest.fixture(scope="session")
@@ -67,25 +99,6 @@ def dense_ridge(awkward_dir):
     return brute_force.DenseLinear(brute_force.training_rows(awkward_dir))
 
 
-@pytest.fixture(scope="session")
-def outcomes():
-    return {}
-
-
-@pytest.fixture
-def side_by_side(request, outcomes):
-    """Check one case of a parametrised test. Planning dominates, so all selected cases run together."""
-
-    def run(check):
-        if request.node not in outcomes:
-            cases = [item for item in request.session.items if item.function is request.function]
-            with ThreadPoolExecutor(6) as pool:
-                outcomes.update({case: pool.submit(check, **case.callspec.params) for case in cases})
-        outcomes[request.node].result()
-
-    return run
-
-
 @pytest.fixture
 def reports(caplog):
     """What the library tells its user during a test."""

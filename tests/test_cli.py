@@ -61,12 +61,32 @@ def test_a_file_that_fails_its_check_can_be_audited_and_rescued(spark, run, deli
     assert read_table(spark, str(tmp_path / "rescued")).where("DepDelay = 12").count() == 1
 
 
-def test_a_stream_works_off_what_has_landed_and_stops(spark, run, paths, tmp_path):
-    (tmp_path / "landing").mkdir()
-    shutil.copy(paths["flights"], tmp_path / "landing")
-    assert run("stream-distinct", landing=tmp_path / "landing", folder=tmp_path / "job") == 0
-    distinct = read_table(spark, paths["flights"]).distinct()
-    assert read_table(spark, str(tmp_path / "job" / "table")).count() == distinct.count()
+@pytest.mark.side_by_side
+@pytest.mark.parametrize(
+    "line, result, column",
+    [
+        ("load-history --files {csv} --output {out}", "", "TailNum"),
+        ("infer-schema --files {csv} --output {out}", "", "inferred_type"),
+        ("explore --flights {flights} {lookups} --carriers {carriers} --output {out}", "", "section"),
+        ("build-stages --flights {flights} {lookups} --stages {out}", "training", "PlaneAge"),
+        ("run-all --flights {flights} --new-flights {landing} {lookups} --folder {out}", "predictions", "model"),
+        ("stream-ingest --landing {csv} --folder {out}", "table", "file_name"),
+        ("stream-distinct --landing {landing} --folder {out}", "table", "TailNum"),
+        ("stream-score --landing {landing} --planes {planes} --model {model} --folder {out}", "table", "prediction"),
+        ("stream-errors --landing {landing} --planes {planes} --model {model} --folder {out}", "table/odd", "error"),
+        ("stream-coverage --landing {landing} --planes {planes} --folder {out}", "table/odd", "without_plane"),
+        ("stream-routes --landing {landing} --flights {flights} --folder {out}", "table/odd", "minutes"),
+    ],
+    ids=lambda value: value.partition(" ")[0],
+)
+def test_a_command_writes_its_table(spark, awkward_dir, model_folder, tmp_path_factory, line, result, column):
+    folders = {name: tmp_path_factory.mktemp(f"{line.split()[0]}-{name}") for name in ("csv", "landing", "out")}
+    tables = {name: table_path(awkward_dir, name) for name in ("flights", "planes", "airports", "carriers")}
+    awkward.write_files(folders["csv"], {"regular.csv": awkward.deliveries()["regular.csv"]})
+    shutil.copy(table_path(awkward_dir, "new_flights"), folders["landing"])
+    words = line.replace("{lookups}", "--planes {planes} --airports {airports}").split()
+    assert main([word.format(**folders, **tables, model=model_folder) for word in words]) == 0
+    assert not read_table(spark, str(folders["out"] / result)).select(column).isEmpty()
 
 
 def test_queries_run_by_name(spark, run, awkward_dir, tmp_path, capsys):

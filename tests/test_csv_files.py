@@ -6,6 +6,7 @@ import pytest
 
 from arrivalcast.errors import MissingInputError, SchemaError
 from arrivalcast.jobs import ingest
+from arrivalcast.operators.joins import fits_broadcast
 from arrivalcast.queries import deliveries, deliveries_sql
 from arrivalcast.schema import FLIGHT_COLUMNS, FLIGHT_TYPES, INTEGER_COLUMNS
 from arrivalcast.sources.csv_checks import audit_integers, with_inferred_types
@@ -131,6 +132,8 @@ def test_lookup_files_are_read_by_name(spark, tmp_path):
     awkward.write_files(tmp_path, {"airports.csv": lines})
     path = str(tmp_path / "airports.csv")
     expected = [("A1", "Here, There", "S1", None, -80.5), ("A2", None, None, 2.0, 1.0)]
-    assert_same_rows(read_airports(spark, path), expected)
+    airports = read_airports(spark, path)
+    assert_same_rows(airports, expected)
+    assert fits_broadcast(airports)
     with pytest.raises(SchemaError, match="tailnum, manufacturer, year"):
         read_planes(spark, path)

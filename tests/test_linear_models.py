@@ -28,9 +28,11 @@ def named_weights(model: DenseLinear):
     return [*zip(model.names, model.weights.tolist()), ("intercept", float(model.intercept))]
 
 
-def test_ridge_coefficients(spark, any_dir):
-    expected = named_weights(DenseLinear(training_rows(any_dir)))
-    assert_same_rows(modelling.ridge_model_job(spark, any_dir), expected, tolerance=1e-7)
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("kind", ["shared", "awkward"])
+def test_ridge_coefficients(spark, data_dirs, kind):
+    expected = named_weights(DenseLinear(training_rows(data_dirs[kind])))
+    assert_same_rows(modelling.ridge_model_job(spark, data_dirs[kind]), expected, tolerance=1e-7)
 
 
 def test_too_many_levels_for_the_direct_solution_give_the_same_model(spark, table_folder, dense_ridge, monkeypatch):
@@ -39,9 +41,11 @@ def test_too_many_levels_for_the_direct_solution_give_the_same_model(spark, tabl
     assert_same_rows(coefficients(spark, model), named_weights(dense_ridge), tolerance=1e-6)
 
 
-def test_the_elastic_net_reaches_the_minimum(spark, any_dir):
-    dense = DenseLinear(training_rows(any_dir))
-    fitted = dict(modelling.elastic_net_fit(spark, any_dir).collect())
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("kind", ["shared", "awkward"])
+def test_the_elastic_net_reaches_the_minimum(spark, data_dirs, kind):
+    dense = DenseLinear(training_rows(data_dirs[kind]))
+    fitted = dict(modelling.elastic_net_fit(spark, data_dirs[kind]).collect())
     assert set(fitted) == {*dense.names, "intercept"}
     weights = np.array([fitted[name] for name in dense.names])
     minimum = dense.elastic_net_objective(*dense.elastic_net(0.1, 0.5), 0.1, 0.5)
@@ -49,8 +53,10 @@ def test_the_elastic_net_reaches_the_minimum(spark, any_dir):
     assert (weights == 0).any()
 
 
-def test_each_fold_is_predicted_from_the_others_alone(spark, any_dir):
-    rows = training_rows(any_dir)
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("kind", ["shared", "awkward"])
+def test_each_fold_is_predicted_from_the_others_alone(spark, data_dirs, kind):
+    rows = training_rows(data_dirs[kind])
     folds = [rows["Month"] % 3 == fold for fold in range(3)]
     errors = {
         penalty: [rmse(DenseLinear(rows[~held], penalty).predict(rows[held]), rows[held][LABEL]) for held in folds]
@@ -62,7 +68,7 @@ def test_each_fold_is_predicted_from_the_others_alone(spark, any_dir):
         for penalty, mean in means.items()
         for fold, held in enumerate(folds)
     ]
-    assert_same_rows(modelling.ridge_penalty_tuning(spark, any_dir), expected, tolerance=1e-7)
+    assert_same_rows(modelling.ridge_penalty_tuning(spark, data_dirs[kind]), expected, tolerance=1e-7)
 
 
 def test_an_empty_fold_has_no_error_and_a_stray_one_is_refused(spark):
@@ -74,6 +80,7 @@ def test_an_empty_fold_has_no_error_and_a_stray_one_is_refused(spark):
         Folds(rows.withColumn("fold", rows.fold + 2), 3, SMALL_INPUTS)
 
 
+@pytest.mark.side_by_side
 def test_the_largest_coefficients_have_names_and_units(spark, awkward_dir, dense_ridge):
     ranked = sorted(named_weights(dense_ridge)[:-1], key=lambda item: (-round(abs(item[1]), 3), item[0]))[:20]
     expected = [

@@ -19,6 +19,7 @@ class Failing:
         raise ValueError("cannot learn")
 
 
+@pytest.mark.side_by_side
 def test_the_best_of_four_candidates_holds_up_on_unseen_flights(spark, larger_data_dir):
     results = {row.candidate: row for row in model_selection_job(spark, larger_data_dir).collect()}
     assert list(results) == ["ridge", "tree_5", "tree_8", "boosted"]

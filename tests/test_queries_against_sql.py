@@ -19,7 +19,7 @@ from arrivalcast.queries import (
     training,
     training_sql,
 )
-from tests import awkward
+from tests.awkward import DEGENERATIONS
 from tests.compare import assert_matches_sql
 
 STATEMENTS = {
@@ -95,8 +95,6 @@ JOINING = (
     scoring.scoring_table_job,
 )
 
-DEGENERATIONS = {"empty": lambda table: table[:0], "one_row": lambda table: table[-1:], "hollow": awkward.hollowed}
-
 # These need the inverse of a covariance, which no degenerate table has.
 NEEDING_VARIETY = (
     training.training_table_job,
@@ -120,38 +118,17 @@ REFUSALS = {
 }
 
 
-@pytest.fixture(scope="module")
-def degenerate_dirs(tmp_path_factory):
-    folders = {name: tmp_path_factory.mktemp(name) for name in DEGENERATIONS}
-    for name, folder in folders.items():
-        awkward.write_tables(folder, DEGENERATIONS[name])
-    return folders
-
-
-@pytest.mark.parametrize("query", STATEMENTS)
-def test_on_the_shared_tables(spark, data_dir, side_by_side, query):
-    side_by_side(lambda query: assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir))
-
-
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("kind", ["shared", "awkward", *DEGENERATIONS])
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_on_awkward_tables(spark, awkward_dir, side_by_side, query):
-    side_by_side(lambda query: assert_matches_sql(query(spark, awkward_dir), STATEMENTS[query], awkward_dir))
+def test_the_same_answer_or_a_clear_refusal(spark, data_dirs, query, kind):
+    if (query, kind) in REFUSALS:
+        with pytest.raises(JobError, match=REFUSALS[query, kind]):
+            query(spark, data_dirs[kind])
+    else:
+        assert_matches_sql(query(spark, data_dirs[kind]), STATEMENTS[query], data_dirs[kind])
 
 
 @pytest.mark.parametrize("query", JOINING)
 def test_with_lookups_too_large_to_broadcast(spark, awkward_dir, without_broadcast, query):
     assert_matches_sql(query(spark, awkward_dir), STATEMENTS[query], awkward_dir)
-
-
-@pytest.mark.parametrize("kind", DEGENERATIONS)
-@pytest.mark.parametrize("query", STATEMENTS)
-def test_degenerate_tables_give_the_answer_or_a_clear_error(spark, degenerate_dirs, side_by_side, query, kind):
-    def check(query, kind):
-        folder = str(degenerate_dirs[kind])
-        if (query, kind) in REFUSALS:
-            with pytest.raises(JobError, match=REFUSALS[query, kind]):
-                query(spark, folder)
-        else:
-            assert_matches_sql(query(spark, folder), STATEMENTS[query], folder)
-
-    side_by_side(check)

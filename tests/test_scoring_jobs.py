@@ -4,7 +4,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from arrivalcast.errors import EmptyStageError, MissingInputError, ModelError, SchemaError
-from arrivalcast.jobs.scoring import prepare_scoring_table, score_deliveries, score_table
+from arrivalcast.jobs.scoring import predict_both, prepare_scoring_table, score_deliveries, score_table
+from arrivalcast.models.data import DELAY_INPUTS
+from arrivalcast.models.store import load_model
 from arrivalcast.queries import scoring
 from arrivalcast.queries.deliveries_sql import TYPED_DELIVERIES
 from arrivalcast.queries.scoring_sql import SCORING_TABLE
@@ -15,11 +17,6 @@ from tests.brute_force import DenseLinear, frame, predicted_rows, r_squared, rms
 from tests.compare import assert_same_rows
 
 
-@pytest.fixture(scope="module")
-def expected(dense_ridge, awkward_dir):
-    return predicted_rows(dense_ridge, scoring_rows(awkward_dir))
-
-
 @pytest.fixture(scope="module")
 def planes(awkward_dir):
     return table_path(awkward_dir, "planes")
@@ -29,13 +26,24 @@ def errors(rows):
     return rmse(rows["prediction"], rows[LABEL]), r_squared(rows["prediction"], rows[LABEL])
 
 
-def test_every_prepared_flight_is_predicted(spark, any_dir, reports):
-    rows = predicted_rows(DenseLinear(training_rows(any_dir)), scoring_rows(any_dir))
-    assert_same_rows(scoring.batch_scoring_job(spark, any_dir), tuples(rows), tolerance=1e-7)
-    assert "RMSE {:.4f}, R-squared {:.4f}".format(*errors(rows)) in reports.text
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("kind", ["shared", "awkward"])
+def test_every_prepared_flight_is_predicted(spark, data_dirs, kind):
+    rows = predicted_rows(DenseLinear(training_rows(data_dirs[kind])), scoring_rows(data_dirs[kind]))
+    assert_same_rows(scoring.batch_scoring_job(spark, data_dirs[kind]), tuples(rows), tolerance=1e-7)
+
+
+def test_errors_are_reported(spark, awkward_dir, planes, table_folder, model_folder, dense_ridge, tmp_path, reports):
+    scored = score_table(spark, [table_path(awkward_dir, "new_flights")], planes, model_folder, str(tmp_path))
+    predict_both(load_model(spark, model_folder), DELAY_INPUTS.usable(read_table(spark, table_folder)), scored)
+    for subject, rows in (("new flights", scoring_rows), ("score", scoring_rows), ("train", training_rows)):
+        error, explained = errors(predicted_rows(dense_ridge, rows(awkward_dir)))
+        assert f"{subject}: RMSE {error:.4f}, R-squared {explained:.4f}" in reports.text
 
 
-def test_errors_by_segment(spark, awkward_dir, expected):
+@pytest.mark.side_by_side
+def test_errors_by_segment(spark, awkward_dir, dense_ridge):
+    expected = predicted_rows(dense_ridge, scoring_rows(awkward_dir))
     wanted = [
         (segment, str(level), len(rows), float((rows["prediction"] - rows[LABEL]).mean()), *errors(rows))
         for segment in (*scoring.SEGMENTS, "all")
@@ -44,7 +52,9 @@ def test_errors_by_segment(spark, awkward_dir, expected):
     assert_same_rows(scoring.scoring_error_by_segment(spark, awkward_dir), wanted, tolerance=1e-7)
 
 
-def test_calibration(spark, awkward_dir, expected):
+@pytest.mark.side_by_side
+def test_calibration(spark, awkward_dir, dense_ridge):
+    expected = predicted_rows(dense_ridge, scoring_rows(awkward_dir))
     wanted = [
         (int(band), len(rows), *rows[["prediction", LABEL]].mean(), errors(rows)[0], float((rows[LABEL] >= 15).mean()))
         for band, rows in expected.groupby((expected["prediction"] // 15 * 15).to_numpy())

@@ -7,6 +7,7 @@ import pytest
 
 from arrivalcast.errors import MissingInputError, StorageError
 from arrivalcast.reporting import NullTally, Tally
+from arrivalcast.sources.inputs import is_parquet
 from arrivalcast.sources.scratch import materialize, shared_folder, temporary_folder
 from arrivalcast.sources.stages import RECEIPT, StageStore
 from arrivalcast.sources.storage import Location
@@ -33,6 +34,14 @@ def test_an_output_path_is_not_read_back_as_a_pattern(spark, tmp_path):
     assert write_table(spark.range(4), str(tmp_path / "run [1]")).count() == 4
 
 
+def test_a_partitioned_table_is_told_from_csv_files(spark, tmp_path):
+    rows = spark.range(2).selectExpr("id", "id AS year")
+    rows.write.partitionBy("year").parquet(str(tmp_path / "table"))
+    rows.write.partitionBy("year").csv(str(tmp_path / "files"))
+    assert is_parquet(spark, [str(tmp_path / "table"), str(tmp_path / "table" / "year=*")])
+    assert not is_parquet(spark, [str(tmp_path / "files")])
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(MissingInputError, match="nowhere"):
         read_table(spark, str(tmp_path / "nowhere"))

@@ -81,6 +81,7 @@ def test_a_singular_covariance_stops_the_build_before_it_touches_the_output(spar
     assert earlier.count() == 3
 
 
+@pytest.mark.side_by_side
 def test_the_study_has_every_section_and_agrees_with_the_single_reports(spark, awkward_dir):
     study = full_exploration_report(spark, awkward_dir)
     cells = {row[:3]: row[3:] for row in study.collect()}

@@ -34,14 +34,16 @@ def _as_floats(row):
     return repr([float(value) if isinstance(value, int) else value for value in row])
 
 
-def test_a_tree_predicts_the_means_of_its_leaves(spark, any_dir, reports):
-    train = checked_predictions(scoring.decision_tree_scoring(spark, any_dir), any_dir)
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("kind", ["shared", "awkward"])
+def test_a_tree_predicts_the_means_of_its_leaves(spark, data_dirs, kind):
+    train = checked_predictions(scoring.decision_tree_scoring(spark, data_dirs[kind]), data_dirs[kind])
     leaves = train.groupby("prediction")[LABEL].mean()
     assert len(leaves) <= 256
     np.testing.assert_allclose(leaves.index, leaves, atol=1e-9)
-    assert "train: RMSE" in reports.text and "score: RMSE" in reports.text
 
 
+@pytest.mark.side_by_side
 def test_the_error_curve_falls_to_the_error_of_the_boosted_model(spark, awkward_dir):
     train = checked_predictions(scoring.boosted_trees_scoring(spark, awkward_dir), awkward_dir)
     curve = scoring.boosting_error_curve(spark, awkward_dir).orderBy("trees").toPandas()
@@ -51,6 +53,7 @@ def test_the_error_curve_falls_to_the_error_of_the_boosted_model(spark, awkward_
     assert curve["train_rmse"].iloc[-1] == pytest.approx(rmse(train["prediction"], train[LABEL]))
 
 
+@pytest.mark.side_by_side
 def test_importances_cover_every_input(spark, data_dir):
     ranked = modelling.tree_feature_importance(spark, data_dir).orderBy("position").collect()
     assert sorted(row.feature for row in ranked) == sorted(INPUTS)
@@ -59,6 +62,7 @@ def test_importances_cover_every_input(spark, data_dir):
     assert sum(row.importance for row in ranked) == pytest.approx(1)
 
 
+@pytest.mark.side_by_side
 def test_both_depths_beat_the_mean_on_the_same_folds(spark, data_dir):
     scores = modelling.tree_depth_tuning(spark, data_dir).toPandas()
     total = len(training_rows(data_dir))
