@@ -33,6 +33,16 @@ def strict_integer(value: str, sql_type: str = "int") -> str:
     return rf"CASE WHEN {value} RLIKE r'\A[+-]?[0-9]+\z' THEN try_cast({value} AS {sql_type}) END"
 
 
+def is_plain(value: str) -> str:
+    """True for text of only ASCII digits, capitals, commas and minus signs, as most lines of flights are."""
+    return rf"{value} RLIKE r'\A[0-9A-Z,-]*\z'"
+
+
+def plain_integer(value: str, sql_type: str = "int") -> str:
+    """As ``strict_integer`` at half the cost, for plain text: it has no padding that a cast would forgive."""
+    return f"CASE WHEN {value} > '' AND {value} < 'A' THEN try_cast({value} AS {sql_type}) END"
+
+
 def padded_integer(value: str) -> str:
     """As ``strict_integer``, but white space may surround the number."""
     return rf"CASE WHEN {value} RLIKE r'\A\s*[+-]?[0-9]+\s*\z' THEN try_cast({value} AS int) END"

@@ -43,7 +43,7 @@ def redundant_predictors(refined: DataFrame, limit: float = 0.9) -> DataFrame:
 
 
 def outlier_verdicts(tagged: DataFrame) -> DataFrame:
-    """How many flights the outlier step keeps, removes or cannot judge, and how late each group was."""
+    """How many flights the outlier step keeps, removes or cannot measure, and how late each group was."""
 
     def statistics(verdict: str) -> dict[str, str]:
         group = f"FILTER (WHERE {_VERDICTS[verdict]})"

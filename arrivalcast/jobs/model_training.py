@@ -62,7 +62,7 @@ def select_model(
     folds = Folds(with_fold(train, FOLDS, seed), FOLDS)
     validations = cross_validate(candidates, folds)
     best = best_candidate(validations)
-    winner = NamedModel(best, fit(candidates[best], train), validations)
+    winner = NamedModel(best, folds.refit(candidates[best]), validations)
     save_model(spark, winner, model_folder)
 
     predictions = winner.predict(test)
@@ -103,8 +103,9 @@ def tune_ridge_penalty(folds: Folds, penalties: Sequence[float] = (0.01, 0.1, 1.
 def tune_tree_depth(rows: DataFrame, model_folder: str, depths: Sequence[int] = (5, 8), seed: int = SEED) -> DataFrame:
     """Compare tree depths over random folds, then refit the best on all rows and save it."""
     learners = {depth: TreeLearner(depth, seed) for depth in depths}
-    best, scores = tune(Folds(with_fold(rows, FOLDS, seed), FOLDS), learners, "max_depth", "int")
-    save_model(rows.sparkSession, NamedModel(f"tree_{best}", fit(learners[best], rows)), model_folder)
+    folds = Folds(with_fold(rows, FOLDS, seed), FOLDS)
+    best, scores = tune(folds, learners, "max_depth", "int")
+    save_model(rows.sparkSession, NamedModel(f"tree_{best}", folds.refit(learners[best])), model_folder)
     return scores
 
 

@@ -126,7 +126,8 @@ def score_deliveries(
     """Predict delivered CSV files, all in one job, and give each file's performance or failure.
 
     A file's ``status`` is ``bad_schema`` if it lacks columns, ``no_rows`` if nothing in it can be
-    scored, else ``ok``. Failures are logged as errors. With ``output``, the predictions are saved.
+    scored, else ``ok``. Failures are logged as errors. With ``output``, the predictions are saved,
+    provided that there are any.
     """
     planes, model = read_planes(spark, planes_path), load_model(spark, model_folder)
     keep = ["file_path"]
@@ -136,7 +137,8 @@ def score_deliveries(
         if output is not None:
             # The report and the output both need the rows, which should not be parsed twice.
             predictions = write_table(predictions, f"{folder}/predictions")
-            write_table(accepted(predictions), output)
+            if not accepted(predictions).isEmpty():
+                write_table(accepted(predictions), output)
         report = materialize(_delivery_report(files, predictions))
         log.info("some predictions:\n%s", as_text(accepted(predictions).select(*SHOWN_COLUMNS)))
     for path, status in report.where("status != 'ok'").select("file_path", "status").toLocalIterator():

@@ -74,11 +74,21 @@ class Folds:
         """The fold's error under a model that was learned from the other folds alone."""
         if not self.can_validate(fold):
             return None
-        if isinstance(learner, LinearLearner) and learner.has_closed_form and (design := self._design()):
+        if design := self._design_for(learner):
             return learner.solve(_without(design, fold), self.inputs).rmse_on(design[fold], self.inputs.label)
         model = learner.fit(self._others[fold])
         return evaluate(model.predict(self.rows.where(f"fold = {fold}")), self.inputs.label).rmse
 
+    def refit(self, learner: Learner) -> Model:
+        """The model of all folds together."""
+        if design := self._design_for(learner):
+            return learner.solve(_without(design, fold=None), self.inputs)
+        return fit(learner, self.rows, self.inputs)
+
+    def _design_for(self, learner: Learner) -> Mapping[Hashable, Moments] | None:
+        """The sums of each fold, if the learner needs no more than those."""
+        return self._design() if isinstance(learner, LinearLearner) and learner.has_closed_form else None
+
 
 @dataclass(frozen=True)
 class Validation:
@@ -127,5 +137,5 @@ def best_candidate(validations: Mapping[Hashable, Validation]) -> Hashable:
     return min(errors, key=errors.get)
 
 
-def _without(parts: Mapping[Hashable, Moments], fold: int) -> Moments:
+def _without(parts: Mapping[Hashable, Moments], fold: int | None) -> Moments:
     return reduce(add, (parts[other] for other in sorted(parts) if other != fold))

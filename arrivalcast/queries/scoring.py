@@ -92,7 +92,7 @@ def boosted_trees_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boosting_error_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The boosted model's error after each tree, to judge whether the last trees are worth their cost."""
+    """The boosted model's error after each tree, to see whether the last trees are worth their cost."""
     new = scoring_rows(*_inputs(spark, data_dir))
     with temporary_training_table(spark, data_dir) as table:
         return boosting_curve(CANDIDATES["boosted"], table, new)

@@ -49,7 +49,7 @@ def outlier_tagged_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many flights the outlier step keeps, removes or cannot judge, and how late they were."""
+    """How many flights the outlier step keeps, removes or cannot measure, and how late they were."""
     return exploration.outlier_verdicts(_tagged(spark, data_dir, OUTLIER_MEASURES))
 
 

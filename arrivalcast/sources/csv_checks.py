@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrivalcast.functions.sql import named, text
-from arrivalcast.functions.text import is_decimal, strict_integer
+from arrivalcast.functions.text import is_decimal, plain_integer, strict_integer
 from arrivalcast.sources.csv_files import NULL_MARKERS, CsvFiles
 
+_KINDS = ("int", "bigint", "decimal", "padded", "text")
 _NARROWEST_TYPE = """
     CASE WHEN value_count = 0 OR padded_count + text_count > 0 THEN 'string'
          WHEN decimal_count > 0 THEN 'double'
@@ -25,19 +26,10 @@ def column_profile(files: CsvFiles) -> DataFrame:
     The kinds are ``int``, ``bigint``, ``decimal``, ``padded`` (an int between spaces) and ``text``.
     ``repeated`` marks a column whose name stands earlier in the header too.
     """
-    kinds = {
-        "int": f"{strict_integer('value')} IS NOT NULL",
-        "bigint": f"{strict_integer('value', 'bigint')} IS NOT NULL",
-        "decimal": is_decimal("value"),
-        "padded": f"{strict_integer('trim(value)')} IS NOT NULL",
-        "text": "value IS NOT NULL",
-    }
-    cases = " ".join(f"WHEN {test} THEN {number}" for number, test in enumerate(kinds.values()))
-    kind = f"CASE WHEN value IN ({', '.join(map(text, NULL_MARKERS))}) THEN NULL {cases} END"
-    counters = {f"{name}_count": f"count_if(kind = {number})" for number, name in enumerate(kinds)}
+    counters = {f"{name}_count": f"count_if(kind = {number})" for number, name in enumerate(_KINDS)}
     counts = (
-        files.records.selectExpr("file_no", "posexplode_outer(fields) AS (place, value)")
-        .selectExpr("file_no", "place", f"{kind} AS kind")
+        files.records.selectExpr("file_no", "plain", "posexplode_outer(fields) AS (place, value)")
+        .selectExpr("file_no", "place", f"{_kind_number('value')} AS kind")
         .groupBy("file_no", "place")
         .agg(*named({"field_count": "count(*)", **counters}))
     )
@@ -110,3 +102,18 @@ def check_schema(files: CsvFiles, declared: Mapping[str, str]) -> DataFrame:
         .selectExpr("*", "every(status NOT IN ('missing', 'mismatch')) OVER (PARTITION BY file_no) AS file_passes")
         .drop("file_no")
     )
+
+
+def _kind_number(value: str) -> str:
+    """A value's place in ``_KINDS``, or null if it stands for null. The first two tests are cheap and settle most."""
+    tests = [
+        (f"plain AND {plain_integer(value)} IS NOT NULL", "int"),
+        (f"{value} >= 'A'", "text"),
+        (f"{strict_integer(value)} IS NOT NULL", "int"),
+        (f"{strict_integer(value, 'bigint')} IS NOT NULL", "bigint"),
+        (is_decimal(value), "decimal"),
+        (f"{strict_integer(f'trim({value})')} IS NOT NULL", "padded"),
+        (f"{value} IS NOT NULL", "text"),
+    ]
+    cases = " ".join(f"WHEN {test} THEN {_KINDS.index(kind)}" for test, kind in tests)
+    return f"CASE WHEN {value} IN ({', '.join(map(text, NULL_MARKERS))}) THEN NULL {cases} END"

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from arrivalcast.errors import MissingInputError
 from arrivalcast.functions.sql import ddl, in_small_methods, named, quoted, text, text_array, with_columns
-from arrivalcast.functions.text import converted, null_if_any, sanitized
+from arrivalcast.functions.text import converted, is_plain, null_if_any, plain_integer, sanitized
 from arrivalcast.operators.joins import join_lookup
+from arrivalcast.operators.validation import INTEGER_TYPES
 from arrivalcast.reporting import Tally
 from arrivalcast.sources.scratch import scratch_folder
 from arrivalcast.sources.storage import Location
@@ -74,7 +75,8 @@ class CsvFiles:
     """Any number of CSV files whose headers may differ, handled in one job rather than one each.
 
     ``headers`` has one row per file: ``file_no``, ``file_path``, ``file_name`` and the ``header`` as
-    an array of names. ``records`` has one row per record: ``file_no`` and the ``fields`` as text.
+    an array of names. ``records`` has one row per record: ``file_no``, the ``fields`` as text, and
+    whether all of them are ``plain``, which one test per record tells and saves testing each field.
     """
 
     headers: DataFrame
@@ -94,7 +96,7 @@ class CsvFiles:
         records = fields.select(F.input_file_name().alias("source"), F.array(*fields.columns[:-1]).alias("fields"))
         numbered = join_lookup(records, headers.select("source", "file_no"), "source", "inner")
         names = f"{_FILE_PATH} AS file_path", f"substring_index({_FILE_PATH}, '/', -1) AS file_name"
-        return cls(headers.selectExpr("file_no", *names, "header"), numbered.select("file_no", "fields"))
+        return cls(headers.selectExpr("file_no", *names, "header"), _records(numbered, "concat_ws(',', fields)"))
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> "CsvFiles":
@@ -107,7 +109,7 @@ class CsvFiles:
         numbered = join_lookup(lines, headers.select("source", "file_no", "header_line_no"), "source", "inner")
         records = _with_fields(numbered.where("line_no > header_line_no AND trim(line) != ''"), width)
         names = "source AS file_path", "source AS file_name"
-        return cls(headers.selectExpr("file_no", *names, "header"), records.select("file_no", "fields"))
+        return cls(headers.selectExpr("file_no", *names, "header"), _records(records, "line"))
 
     def with_missing(self, names: Sequence[str]) -> DataFrame:
         """The headers, with the array of those ``names`` that each lacks in ``missing``."""
@@ -137,13 +139,18 @@ class CsvFiles:
         )
 
 
+def _records(rows: DataFrame, line: str) -> DataFrame:
+    return rows.selectExpr("file_no", "fields", f"{is_plain(line)} AS plain")
+
+
 def _value(place: str, sql_type: str = "string", tidy: bool = False) -> str:
     """The field at a place of a record, in the given type. No marker for null can pass for a number."""
     field = f"get(fields, {place})"
-    if sql_type != "string":
-        return converted(f"trim({field})" if tidy else field, sql_type)
-    value = null_if_any(field, NULL_MARKERS)
-    return sanitized(value) if tidy else value
+    if sql_type == "string":
+        value = null_if_any(field, NULL_MARKERS)
+        return sanitized(value) if tidy else value
+    number = converted(f"trim({field})" if tidy else field, sql_type)
+    return f"if(plain, {plain_integer(field, sql_type)}, {number})" if sql_type in INTEGER_TYPES else number
 
 
 def _leading_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Row-level and aggregate expressions."""
 
 import datetime
+import itertools
 import math
 
 import pytest
@@ -8,7 +9,16 @@ import pytest
 from arrivalcast.functions import aggregates, schedule
 from arrivalcast.functions.distributions import chi_square_quantile
 from arrivalcast.functions.sql import double, quoted, text
-from arrivalcast.functions.text import is_decimal, normalized_key, padded_integer, sanitized, strict_integer, tidy_name
+from arrivalcast.functions.text import (
+    is_decimal,
+    is_plain,
+    normalized_key,
+    padded_integer,
+    plain_integer,
+    sanitized,
+    strict_integer,
+    tidy_name,
+)
 from arrivalcast.sources.tables import small_table
 
 
@@ -23,6 +33,13 @@ def test_strict_integers_are_a_sign_and_ascii_digits(spark):
     assert_maps(spark, strict_integer("v"), "string", valid | invalid)
 
 
+def test_the_shortcut_for_plain_text_is_just_as_strict(spark):
+    pieces = ["", "0", "7", "2147483647", "-", "+", ",", ".", "A", "E", "L", " ", "\t", "\n", "\x7f", "١"]
+    values = small_table(spark, zip(map("".join, itertools.product(pieces, repeat=3))), "v string")
+    plain = values.where(is_plain("v")).selectExpr(plain_integer("v"), strict_integer("v")).collect()
+    assert len(plain) == 9**3 and all(quick == strict for quick, strict in plain)
+
+
 def test_padded_integers_allow_white_space_and_nothing_else(spark):
     cases = {" 1994 ": 1994, "0000": 0, "199?": None, "None": None, "19 94": None, "1994.0": None}
     assert_maps(spark, padded_integer("v"), "string", cases)

@@ -108,4 +108,7 @@ def test_an_empty_stage_fails_and_leaves_earlier_output(spark, planes, model_fol
         prepare_scoring_table(load_table(spark, str(tmp_path), "flights"), read_table(spark, planes))
     with pytest.raises(EmptyStageError, match=reason):
         score_table(spark, [str(tmp_path / "flights.parquet")], planes, model_folder, str(tmp_path / "out"))
+    awkward.write_files(tmp_path, {"flights.csv": [awkward.HEADER, awkward.csv_line(awkward.flight(**changes))]})
+    report = score_deliveries(spark, [str(tmp_path / "flights.csv")], planes, model_folder, str(tmp_path / "out"))
+    assert report.first().status == "no_rows"
     assert earlier.count() == 3
