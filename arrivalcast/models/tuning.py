@@ -6,6 +6,7 @@ closed form share one aggregate for all folds and penalties together.
 
 import logging
 import math
+import threading
 from collections.abc import Hashable, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -27,6 +28,12 @@ from arrivalcast.session import concurrently
 
 log = logging.getLogger(__name__)
 
+# With thousands of levels a direct solution takes most of a gigabyte, so only one runs at a time.
+_SOLVING = threading.Lock()
+
+# From this many rows per core on, a fit keeps the cluster busy by itself.
+_BUSY_CORE_ROWS = 100_000
+
 
 class Learner(Protocol):
     def fit(self, data: TrainingSet) -> Model:
@@ -75,7 +82,8 @@ class Folds:
         if not self.can_validate(fold):
             return None
         if design := self._design_for(learner):
-            return learner.solve(_without(design, fold), self.inputs).rmse_on(design[fold], self.inputs.label)
+            with _SOLVING:
+                return learner.solve(_without(design, fold), self.inputs).rmse_on(design[fold], self.inputs.label)
         model = learner.fit(self._others[fold])
         return evaluate(model.predict(self.rows.where(f"fold = {fold}")), self.inputs.label).rmse
 
@@ -104,13 +112,17 @@ class Validation:
 
 
 def cross_validate(
-    candidates: Mapping[Hashable, Learner], folds: Folds, parallelism: int = 6
+    candidates: Mapping[Hashable, Learner], folds: Folds, parallelism: int | None = None
 ) -> dict[Hashable, Validation]:
     """Validate every candidate on every fold. One that fails is reported, and the others go on.
 
-    At most ``parallelism`` fits hold their rows in the cluster's memory at a time. Later candidates
-    are taken to be the costlier ones and start first, so that the cheap ones fill the gaps.
+    At most ``parallelism`` fits run at a time. Each caches its rows, so the default is six for small
+    tables and two for large ones. Later candidates are taken to be the costlier ones and start
+    first, so that the cheap ones fill the gaps.
     """
+    spark = folds.rows.sparkSession
+    if parallelism is None:
+        parallelism = 6 if folds.total < _BUSY_CORE_ROWS * spark.sparkContext.defaultParallelism else 2
     failures = {}
 
     def trial(name: Hashable, fold: int) -> float | None:
@@ -122,7 +134,7 @@ def cross_validate(
             return None
 
     trials = {(name, fold): partial(trial, name, fold) for name in reversed(candidates) for fold in folds.numbers}
-    errors = dict(zip(trials, concurrently(folds.rows.sparkSession, trials.values(), parallelism)))
+    errors = dict(zip(trials, concurrently(spark, trials.values(), parallelism)))
     return {
         name: Validation(tuple(errors[name, fold] for fold in folds.numbers), failures.get(name)) for name in candidates
     }

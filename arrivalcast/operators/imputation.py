@@ -1,5 +1,6 @@
 """Filling gaps from a group's mean, from constants, or from values learned in training."""
 
+from collections import ChainMap, defaultdict
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -58,16 +59,15 @@ def learn_fill_values(rows: DataFrame, strategies: Mapping[str, str]) -> DataFra
     learners = {"mean": _means, "median": _medians, "mode": _modes}
     if unknown := set(strategies.values()) - set(learners):
         raise ValueError(f"unknown fill strategies: {', '.join(sorted(unknown))}")
-    calls = [
-        partial(learn, rows, columns)
-        for strategy, learn in learners.items()
-        if (columns := [column for column, chosen in strategies.items() if chosen == strategy])
-    ]
-    values = {column: value for learned in concurrently(rows.sparkSession, calls) for column, value in learned.items()}
-    records = [
-        (column, strategy, *((None, values.get(column)) if strategy == "mode" else (values[column], None)))
-        for column, strategy in strategies.items()
-    ]
+    columns_by_strategy = defaultdict(list)
+    for column, strategy in strategies.items():
+        columns_by_strategy[strategy].append(column)
+    calls = [partial(learners[strategy], rows, columns) for strategy, columns in columns_by_strategy.items()]
+    values = ChainMap(*concurrently(rows.sparkSession, calls))
+    records = []
+    for column, strategy in strategies.items():
+        value = values.get(column)
+        records.append((column, strategy, None, value) if strategy == "mode" else (column, strategy, value, None))
     return small_table(rows.sparkSession, records, ddl(_FILL_TABLE_TYPES)).coalesce(1)
 
 
