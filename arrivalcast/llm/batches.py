@@ -107,6 +107,16 @@ def map_texts(
     return map_batches(source, run, result)
 
 
+def filter_texts(rows: DataFrame, text: str, stays: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows, with all their columns unchanged, for whose text ``stays`` is true."""
+
+    def run(batches: Batches) -> Batches:
+        for part in slices(batches):
+            yield part.remove_column(part.num_columns - 1).filter(pa.array(stays(part.columns[-1]), pa.bool_()))
+
+    return map_batches(rows.select("*", whole_text(text)), run, rows.schema)
+
+
 def as_arrow(values, kind: pa.DataType) -> pa.Array:
     """An Arrow array of the given type from an Arrow array, a NumPy array or a list."""
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)

@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrivalcast.llm import sentence_pieces
+from arrivalcast.llm.decontamination import Decontaminator
+from arrivalcast.llm.jaccard_join import JaccardJoin
 from arrivalcast.llm.piece_model import PieceModel
+from arrivalcast.llm.quality import QualityClassifier
 from arrivalcast.llm.secret_scan import PATTERNS, SecretScanner
-from arrivalcast.sources.tables import load_table
+from arrivalcast.sources.tables import load_table, load_tables
 
 
 def production_pieces(tokenizer_dir: str | None = None) -> PieceModel:
@@ -16,6 +19,16 @@ def production_pieces(tokenizer_dir: str | None = None) -> PieceModel:
     return PieceModel.load(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 
+def fold(count: int) -> Column:
+    """The fold of a row, from 0, by the CRC-32 of its ``doc_id`` as text: the same in every engine and run."""
+    return F.crc32(F.col("doc_id").cast("string")) % count
+
+
+def production_classifier(docs: DataFrame, labels: DataFrame) -> QualityClassifier:
+    """The quality classifier, fitted without the labels of the second of three folds, which stay for evaluation."""
+    return QualityClassifier.fit(docs, labels.where(fold(3) != 1))
+
+
 def piece_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its number of tokens, and digests of its ids and of the text that they decode to."""
     encoded = sentence_pieces.encode(load_table(spark, sf_dir, "documents"), production_pieces(), with_decoded=True)
@@ -27,6 +40,18 @@ def piece_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: the probability of good quality, and whether its label was held out of training."""
+    docs, labels = load_tables(spark, sf_dir, "documents", "labels")
+    scored = production_classifier(docs, labels).score(docs)
+    return scored.select("doc_id", (fold(3) == 1).alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: the group that links of 85% Jaccard similarity on four-word shingles put it in."""
+    return JaccardJoin(width=4, threshold=0.85).components(load_table(spark, sf_dir, "documents"))
+
+
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: how many secrets each pattern finds, a digest of their places, and the places of all finds."""
 
@@ -45,3 +70,8 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
         listed(F.col("secrets")).alias("spans"),
         (F.size("secrets") - F.size(of_kinds(*kinds))).cast("long").alias("n_entropy"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One row per document and benchmark item that it copies or paraphrases."""
+    return Decontaminator().leaks(*load_tables(spark, sf_dir, "documents", "benchmark"))

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from arrivalcast.functions.sql import quoted
 from arrivalcast.llm.arrays import let, running_sums
 
+MARKER = "[SECRET]"
+
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 # Sums of c·log2(c) are whole multiples of this, so that a window's value does not drift along a long candidate.
@@ -88,7 +90,7 @@ class SecretScanner:
         """
         return docs.withColumn("secrets", F.explode(F.array(self._spans(F.col(quoted(text)).cast("string")))))
 
-    def redact(self, docs: DataFrame, text: str = "text", marker: str = "[SECRET]") -> DataFrame:
+    def redact(self, docs: DataFrame, text: str = "text", marker: str = MARKER) -> DataFrame:
         """Put one ``marker`` in place of each stretch of text that finds cover. Other texts stay as they are."""
         content = F.col(quoted(text)).cast("string")
 
