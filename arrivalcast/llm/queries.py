@@ -6,13 +6,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrivalcast.llm import sentence_pieces
+from arrivalcast.llm.class_language_model import ClassLanguageModel
 from arrivalcast.llm.decontamination import Decontaminator
 from arrivalcast.llm.jaccard_join import JaccardJoin
+from arrivalcast.llm.license_scan import NONE, UNKNOWN, LicenseScanner
 from arrivalcast.llm.piece_model import PieceModel
 from arrivalcast.llm.quality import QualityClassifier
 from arrivalcast.llm.secret_scan import PATTERNS, SecretScanner
+from arrivalcast.llm.url_filter import ALLOW, BLOCK, Rule, UrlFilter, labelled_by_rules
 from arrivalcast.sources.tables import load_table, load_tables
 
+URL_RULES = (
+    Rule(BLOCK, "net", "/"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
+
 
 def production_pieces(tokenizer_dir: str | None = None) -> PieceModel:
     """The vocabulary that the corpus is encoded with, from the given folder or that in TOKENIZER_DIR."""
@@ -47,6 +57,28 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.select("doc_id", (fold(3) == 1).alias("held_out"), "score", "predicted")
 
 
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per page: allow or block, by the rules, or else by trees that have learned from all URLs which the rules decide."""
+    pages = load_table(spark, sf_dir, "pages")
+    return UrlFilter.fit(labelled_by_rules(pages, URL_RULES)).judge(pages, URL_RULES)
+
+
+def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: its most probable confirmed licence, else unknown if it has some notice, else none."""
+    docs = load_table(spark, sf_dir, "documents")
+    confirmed = F.filter("notices", lambda notice: notice.confirmed)
+    best = F.array_max(F.transform("notices", lambda one: F.struct(one.confirmed, one.probability, one.alias("best")))).best
+    return LicenseScanner.fit(docs).scan(docs).select(
+        "doc_id",
+        F.when(best.confirmed, best.family).when(best.isNotNull(), UNKNOWN).otherwise(NONE).alias("license"),
+        best.paragraph.alias("paragraph"),
+        best.probability.alias("probability"),
+        best.similarity.alias("template_similarity"),
+        F.size("notices").alias("n_notices"),
+        F.array_join(F.sort_array(F.array_distinct(confirmed["family"])), ",").alias("confirmed_families"),
+    )
+
+
 def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: the group that links of 85% Jaccard similarity on four-word shingles put it in."""
     return JaccardJoin(width=4, threshold=0.85).components(load_table(spark, sf_dir, "documents"))
@@ -72,6 +104,22 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: its log probability under a class bigram and a unigram model, both fitted on nine folds of ten."""
+    docs = load_table(spark, sf_dir, "documents")
+    model = ClassLanguageModel.fit(docs.where(fold(10) != 0))
+    return model.score(docs).select(
+        "doc_id",
+        (fold(10) == 0).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per document and benchmark item that it copies or paraphrases."""
     return Decontaminator().leaks(*load_tables(spark, sf_dir, "documents", "benchmark"))
