@@ -88,7 +88,8 @@ def similar_sets(
         wanted = (labels[indexed] != labels[probe]) & (indexed > probe if among_themselves else True)
         if not wanted.any():
             continue
-        own, candidates = codes[offsets[probe] : offsets[probe + 1]], tree.search(points[probe], threshold, wanted)
+        candidates = indexed[tree.search(points[probe], threshold, wanted)]
+        own = codes[offsets[probe] : offsets[probe + 1]]
         in_probe[own], count = True, 4
         while len(candidates):
             tried, candidates, count = candidates[:count], candidates[count:], count * 4
