@@ -10,11 +10,13 @@ the notices' vocabulary: n-grams that occur in no notice, or that hold only func
 """
 
 import json
+import random
 import re
 import zlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import product
+from textwrap import wrap
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
@@ -31,6 +33,7 @@ NONE, UNKNOWN = "none", "unknown"
 
 FUNCTION_WORDS = frozenset("a and are at by in is it of or that the this to was with".split())
 
+_NAMES_A_LICENSE = re.compile("[Ll]icen|[A-Z]{2}")
 _VARIANTS = 8
 _FEWEST_COMPARED_GRAMS = 12
 _TEMPERATURES = (0.5, 0.7, 1.0, 1.4, 2.0, 3.0)
@@ -138,8 +141,12 @@ class LicenseScanner:
             notices.append((UNKNOWN, phrasing.format(name), number % 3 == 0))
         for label, family in self.families.items():
             notices += [(label, phrasing.format(name), None) for name, phrasing in product(family.names, PHRASINGS)]
-            notices += [(label, sentence, None) for sentence in family.sentences] * (len(PHRASINGS) // 2)
-        return notices
+            lines = [line for sentence in family.sentences for line in wrap(sentence) if line.count(" ") >= 7]
+            notices += [(label, text, None) for text in (*family.sentences, *lines)] * (len(PHRASINGS) // 2)
+        # Scattered words of notices are no notice, whether or not the corpus happens to use them.
+        words = [word for _, notice, _ in notices for word in notice.split() if not _NAMES_A_LICENSE.search(word)]
+        draw = random.Random(0)
+        return notices + [(NONE, " and the ".join(draw.sample(words, 1 + n % 3)), None) for n in range(len(notices) // 2)]
 
     def _prose(self, docs: DataFrame, text: str, count: int) -> DataFrame:
         """Numbered paragraphs of ordinary text, one from each of the texts with the lowest hashes."""
