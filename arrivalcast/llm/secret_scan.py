@@ -64,7 +64,7 @@ CHARACTER_CLASSES = (
 ALLOW_LIST = (
     r"[0-9_/+-]+",  # numbers and dates
     r"(?:[A-Z]?[a-z]{2,}+)++[0-9]{0,4}",  # words and camel case
-    r"[_/+-]*+(?:(?:[A-Z]++|(?:[A-Z]?[a-z]{2,}+)++|[a-z])?+[0-9]{0,8}+(?:[_/+-]++|\z))++",  # paths and snake case
+    r"[_/+-]*+(?:(?:(?:[A-Z]?[a-z]{2,}+)++|[A-Z]++|[a-z])?+[0-9]{0,8}+(?:[_/+-]++|\z))++",  # paths and snake case
     r"\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}",  # UUIDs
     r"sha(?:1|256|384|512)-.*",  # integrity digests
     r"(?i).*(?:example|placeholder|changeme|dummy|abcdefgh|01234567).*",  # stand-ins and alphabets
