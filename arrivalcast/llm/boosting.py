@@ -79,7 +79,8 @@ class BoostedTrees:
             placed = slopes.withColumn("node", F.expr(tree.sql(str))).where(F.col("node").isin(open_nodes))
             spread = placed.select("node", F.posexplode("bins"), "gradient", "curvature")
             histograms = defaultdict(lambda: defaultdict(list))
-            for node, feature, *sums in sorted(spread.groupBy("node", "pos", "col").sum("gradient", "curvature").collect()):
+            summed = spread.groupBy("node", "pos", "col").sum("gradient", "curvature")
+            for node, feature, *sums in sorted(summed.collect()):
                 histograms[node][feature].append(sums)
             split = [node for node, by_feature in histograms.items() if _split(tree, node, by_feature, growth)]
             if not (open_nodes := [2 * node + side for node in split for side in (0, 1)]):

@@ -85,7 +85,8 @@ class ChatTemplate:
             F.coalesce(F.col(quoted(text)).cast("string"), F.lit("")).alias("text"),
         )
         rows = rows.withColumn("run", F.struct("conv_id", F.floor(F.col("turn") / _RUN_LENGTH).alias("number")))
-        runs = rows.groupBy("run").agg(F.count("*").alias("turns"), F.max(F.struct("turn", "role"))["role"].alias("last"))
+        last_role = F.max(F.struct("turn", "role"))["role"]
+        runs = rows.groupBy("run").agg(F.count("*").alias("turns"), last_role.alias("last"))
         in_conversation = Window.partitionBy("run.conv_id").orderBy(F.asc_nulls_last("run.number"))
         entries = runs.select(
             "run",

@@ -113,9 +113,11 @@ class ClassLanguageModel:
     def word_classes(self) -> DataFrame:
         """The vocabulary with each word's ``word_class``."""
         lexicon, classes = self.lexicon, self.classes
-        return map_texts(
-            self.vocabulary, "word", ["word", "count"], "word_class int", lambda words: [classes[lexicon.value.look_up(words)[1]]]
-        )
+
+        def compute(words: pa.Array) -> list:
+            return [classes[lexicon.value.look_up(words)[1]]]
+
+        return map_texts(self.vocabulary, "word", ["word", "count"], "word_class int", compute)
 
     def score(self, docs: DataFrame, text: str = "text", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
         """One row per input row: the ``keep`` columns, ``n_tokens``, ``n_known`` (those seen in training), ``score``
@@ -151,9 +153,11 @@ class ClassLanguageModel:
         kept = {f"kept_{number}": name for number, name in enumerate(keep) if name.lower() not in columns}
         texts = docs.select(*map(quoted, kept.values()), quoted(text)).toDF(*kept, "text")
         schema = "n_tokens bigint, known bigint, lift double, steps double, rare array<string>"
-        partial = saved(map_texts(texts, "text", kept, schema, compute).withColumn("row", F.monotonically_increasing_id()))
+        partial = map_texts(texts, "text", kept, schema, compute)
+        partial = saved(partial.withColumn("row", F.monotonically_increasing_id()))
         rare = partial.select("row", F.explode("rare").alias("word")).join(self.vocabulary, "word").groupBy("row")
-        rare = rare.agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") / smoothing + 1)).alias("rare_lift"))
+        lift = F.log10(F.col("count") / smoothing + 1)
+        rare = rare.agg(F.count("*").alias("rare_known"), F.sum(lift).alias("rare_lift"))
         return partial.join(rare, "row", "left").select(*kept, *columns.values()).toDF(*kept.values(), *columns)
 
 

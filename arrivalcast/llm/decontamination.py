@@ -84,7 +84,8 @@ class Decontaminator:
 
     def _indexes(self, docs: DataFrame, benchmark: DataFrame) -> Iterator[Broadcast]:
         answer = whole_text("answer") if "answer" in benchmark.columns else F.lit("")
-        items = benchmark.select(F.col("item_id").cast("long"), whole_text("text").alias("text"), answer.alias("answer"))
+        items = benchmark.select(F.col("item_id").cast("long"), whole_text("text"), answer)
+        items = items.toDF("item_id", "text", "answer")
         texts = docs.select(whole_text(self.text).alias("text"))
         with workspace(docs.sparkSession) as save:
             items = save(items.where(F.length("text") >= self.min_words).distinct())
@@ -102,7 +103,7 @@ class Decontaminator:
                 if words.lengths.max(initial=0) >= self.min_words:
                     # The sample weighs no more than the items, so that the space has room for each of them.
                     weight = min(table["text"].nbytes / sample_characters, 1.0)
-                    fitted = share.select(F.lit(1.0).alias("weight"), "text").union(sample.select(F.lit(weight), "text"))
+                    fitted = share.selectExpr("1D AS weight", "text").union(sample.select(F.lit(weight), "text"))
                     terms = np.unique(terms_of(words.hashes()))
                     space = LatentSpace.fit(fitted, terms, weights, self.rank, self.stride)
                     yield docs.sparkSession.sparkContext.broadcast(_ItemIndex(self, space, table))
@@ -186,7 +187,7 @@ class _ItemIndex:
 
 
 def common_subsequence_length(first: Sequence, second: Sequence) -> int:
-    """The length of the longest common subsequence, with a row of the table in one integer (Crochemore et al., 2001)."""
+    """The length of the longest common subsequence. A row of the table is one integer (Crochemore et al., 2001)."""
     places = {}
     for place, word in enumerate(first):
         places[word] = places.get(word, 0) | 1 << place

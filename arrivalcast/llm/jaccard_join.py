@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from arrivalcast.functions.sql import quoted
+from arrivalcast.functions.sql import named, quoted
 from arrivalcast.llm.batches import map_groups, map_texts
 from arrivalcast.llm.components import connected_components
 from arrivalcast.llm.count_tree import reaches, similar_sets
@@ -145,7 +145,7 @@ class JaccardJoin:
         """The class of each document, and the ids of the representatives that are not proved to have no partner."""
         with workspace(texts.sparkSession) as save_briefly:
             profiles = save_briefly(self._shingled(texts, _SCREEN_MARGIN * (1 - self.threshold)))
-            documents = profiles.groupBy("id").agg(F.expr("max(struct(size, digest)) AS set"), F.count("*").alias("rows"))
+            documents = profiles.groupBy("id").agg(*named({"set": "max(struct(size, digest))", "rows": "count(*)"}))
             documents = save_briefly(documents.select("id", "set.*", "rows"))
             classes = documents.where("size > 0").groupBy("size", "digest")
             classes = save_briefly(classes.agg(F.min("id").alias("class_id"), F.min_by("rows", "id").alias("rows")))
@@ -167,7 +167,7 @@ class JaccardJoin:
         size. Shingles with the same holders are interchangeable here and are treated as one ``circle``.
         """
         postings = sets.select("id", "size", F.explode("shingles").alias("shingle"))
-        circles = postings.groupBy("shingle").agg(F.expr("count(*) AS holders"), F.expr("bit_xor(xxhash64(id)) AS circle"))
+        circles = postings.groupBy("shingle").agg(*named({"holders": "count(*)", "circle": "bit_xor(xxhash64(id))"}))
         shared = postings.join(save(circles.where("holders > 1")), "shingle")
         to_end = F.sum("count").over(Window.partitionBy("id").orderBy(F.desc("holders"), F.desc("circle")))
         ranked = shared.groupBy("id", "size", "holders", "circle").count().withColumn("to_end", to_end)
@@ -185,7 +185,7 @@ class JaccardJoin:
             sets = shingle_sets(batch, width)
             parts = [shingles[shingles <= highest] for shingles in sets]
             shown = to_lists(np.concatenate(parts).view(np.int64), offsets_of([len(part) for part in parts]))
-            return [[len(shingles) for shingles in sets], [xxhash.xxh3_128_digest(shingles) for shingles in sets], shown]
+            return [list(map(len, sets)), list(map(xxhash.xxh3_128_digest, sets)), shown]
 
         return map_texts(texts, "text", ["id"], "size bigint, digest binary, shingles array<bigint>", compute)
 
@@ -193,7 +193,7 @@ class JaccardJoin:
         return F.ceil(F.sum(F.when(counted, F.col("weight")).otherwise(0)) / self.block_shingles)
 
     def _all_tiles(self, members: DataFrame, save: Save) -> DataFrame:
-        """Deal a cluster's strays and its other sets into blocks; each block of strays meets itself and all later ones."""
+        """Deal a cluster's strays, then its other sets, into blocks. Those of strays meet every block."""
         counts = members.groupBy("cluster").agg(
             self._block_count(F.col("stray")).alias("strays"), self._block_count(~F.col("stray")).alias("others")
         )
@@ -201,9 +201,8 @@ class JaccardJoin:
         met = "explode(sequence(0, strays - 1 + CASE WHEN stray THEN others ELSE 0 END))"
         dealt = members.join(save(counts.where("strays > 0")), "cluster")
         dealt = dealt.selectExpr("cluster", "id", "label", f"{block} AS block", f"{met} AS met")
-        return dealt.selectExpr(
-            "cluster", "least(block, met) AS row", "greatest(block, met) AS column", "id", "label", "block <= met AS probes"
-        )
+        tile = "cluster", "least(block, met) AS row", "greatest(block, met) AS column"
+        return dealt.selectExpr(*tile, "id", "label", "block <= met AS probes")
 
     def _links(self, tiles: DataFrame, sets: DataFrame, spanning: bool) -> DataFrame:
         """The links within each tile: all of them, or only enough to connect what they connect."""
@@ -211,11 +210,13 @@ class JaccardJoin:
 
         def link(tile: pa.Table) -> pa.Table:
             tile = tile.sort_by("id")
-            ids, probes, (shingles, offsets) = tile["id"].to_numpy(), tile["probes"].to_numpy(), from_lists(tile["shingles"])
+            ids, probes = tile["id"].to_numpy(), tile["probes"].to_numpy()
+            shingles, offsets = from_lists(tile["shingles"])
             found = [np.empty((3, 0), np.int64)]
             if tile["row"][0] == tile["column"][0] or 0 < probes.sum() < len(probes):
                 groups = tile["label"].to_numpy() if spanning else None
-                found += [np.broadcast_arrays(*hit) for hit in similar_sets(shingles, offsets, probes, threshold, groups)]
+                hits = similar_sets(shingles, offsets, probes, threshold, groups)
+                found += [np.broadcast_arrays(*hit) for hit in hits]
             (one, other, overlaps), sizes = np.concatenate(found, axis=1), np.diff(offsets)
             left, right = np.sort([ids[one], ids[other]], axis=0)
             similarity = overlaps / (sizes[one] + sizes[other] - overlaps)

@@ -15,6 +15,7 @@ import re
 import zlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import product
 from textwrap import wrap
 
@@ -71,7 +72,8 @@ class LicenseScanner:
             regression = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=60)
             fitted = regression.fit(vectorizer.transform(examples.where("NOT held_out")))
             weights = dict(zip(vocabulary, fitted.coefficientMatrix.toArray().T.tolist()))
-            return cls(families, weights, fitted.interceptVector.toArray().tolist())._calibrated(examples.where("held_out"))
+            scanner = cls(families, weights, fitted.interceptVector.toArray().tolist())
+            return scanner._calibrated(examples.where("held_out"))
 
     @property
     def labels(self) -> list[str]:
@@ -90,7 +92,7 @@ class LicenseScanner:
         )
         # A paragraph without any weighted word has the intercepts for its logits, and these say "none".
         weighted = F.filter(paragraphs, lambda one: F.exists(one.words, lambda word: word.isin(cues)))
-        judged = F.transform(weighted, lambda one: let(_grams(one.words), lambda grams: self._judged(one.number, grams)))
+        judged = F.transform(weighted, lambda one: let(_grams(one.words), partial(self._judged, one.number)))
         return docs.withColumn("notices", F.explode(F.array(F.filter(judged, lambda notice: notice.family != NONE))))
 
     def _judged(self, number: Column, grams: Column) -> Column:
@@ -146,18 +148,20 @@ class LicenseScanner:
         # Scattered words of notices are no notice, whether or not the corpus happens to use them.
         words = [word for _, notice, _ in notices for word in notice.split() if not _NAMES_A_LICENSE.search(word)]
         draw = random.Random(0)
-        return notices + [(NONE, " and the ".join(draw.sample(words, 1 + n % 3)), None) for n in range(len(notices) // 2)]
+        scattered = (" and the ".join(draw.sample(words, 1 + number % 3)) for number in range(len(notices) // 2))
+        return notices + [(NONE, text, None) for text in scattered]
 
     def _prose(self, docs: DataFrame, text: str, count: int) -> DataFrame:
         """Numbered paragraphs of ordinary text, one from each of the texts with the lowest hashes."""
         paragraphs = docs.select(self._paragraphs(text).alias("all"), F.xxhash64(quoted(text)).alias("hash"))
         one_each = paragraphs.selectExpr("hash", "all[int(pmod(hash, size(all)))] AS paragraph")
-        words = top_rows(one_each, [F.col("hash")], count).select("position", lower_words(F.col("paragraph")).alias("prose"))
-        nearest = let(
-            _grams(F.col("prose")),
-            lambda grams: F.array_max(F.transform(F.lit(list(self.families)), lambda name: self._similarity(grams, name))),
-        )
-        return words.where(nearest < self.min_similarity)
+        chosen = top_rows(one_each, [F.col("hash")], count)
+        words = chosen.select("position", lower_words(F.col("paragraph")).alias("prose"))
+
+        def nearest(grams: Column) -> Column:
+            return F.array_max(F.transform(F.lit(list(self.families)), lambda name: self._similarity(grams, name)))
+
+        return words.where(let(_grams(F.col("prose")), nearest) < self.min_similarity)
 
     def _examples(self, notices: Sequence[tuple], prose: DataFrame) -> DataFrame:
         records = [(number, self.labels.index(label), *rest) for number, (label, *rest) in enumerate(notices)]

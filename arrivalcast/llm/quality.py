@@ -154,7 +154,8 @@ class QualityClassifier:
 
     def _scorer(self, docs: DataFrame):
         embeddings, output, bias = self._layers(self.parameters)
-        logits, bias, settings = docs.sparkSession.sparkContext.broadcast(embeddings @ output), bias.copy(), self.settings
+        logits = docs.sparkSession.sparkContext.broadcast(embeddings @ output)
+        bias, settings = bias.copy(), self.settings
         return lambda texts: _softmax(_Features.of(texts, settings).averages(logits.value) + bias)[:, 1]
 
     @classmethod

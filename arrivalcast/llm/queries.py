@@ -58,7 +58,7 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per page: allow or block, by the rules, or else by trees that have learned from all URLs which the rules decide."""
+    """Per page: allow or block, by the rules, or else by trees that learned from all URLs which the rules decide."""
     pages = load_table(spark, sf_dir, "pages")
     return UrlFilter.fit(labelled_by_rules(pages, URL_RULES)).judge(pages, URL_RULES)
 
@@ -67,7 +67,8 @@ def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its most probable confirmed licence, else unknown if it has some notice, else none."""
     docs = load_table(spark, sf_dir, "documents")
     confirmed = F.filter("notices", lambda notice: notice.confirmed)
-    best = F.array_max(F.transform("notices", lambda one: F.struct(one.confirmed, one.probability, one.alias("best")))).best
+    ranked = F.transform("notices", lambda notice: F.struct(notice.confirmed, notice.probability, notice.alias("it")))
+    best = F.array_max(ranked).it
     return LicenseScanner.fit(docs).scan(docs).select(
         "doc_id",
         F.when(best.confirmed, best.family).when(best.isNotNull(), UNKNOWN).otherwise(NONE).alias("license"),

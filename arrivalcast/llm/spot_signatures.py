@@ -105,7 +105,8 @@ class SpotSigs:
             for side in ("left", "right"):
                 pairs = pairs.join(distinct.select("id", "fingerprint").toDF(f"{side}_id", side), f"{side}_id")
             pairs = pairs.select("left_id", "right_id", likeness(F.col("left"), F.col("right")).alias("likeness"))
-            return Matches(saved(members.toDF(key, "class_id")), saved(pairs.where(F.col("likeness") >= self.threshold)))
+            pairs = pairs.where(F.col("likeness") >= self.threshold)
+            return Matches(saved(members.toDF(key, "class_id")), saved(pairs))
 
     def _signatures(self, words: Column) -> Column:
         places = F.transform(words, lambda _, at: at)

@@ -138,7 +138,8 @@ class UrlFilter:
 
 def _parsed(rows: DataFrame, url: str, keep: Sequence[str]) -> DataFrame:
     address = F.coalesce(F.col(quoted(url)).cast("string"), F.lit(""))
-    return rows.select(F.struct(*map(quoted, keep)), address, *url_parts(address)).toDF("kept", "url", "host", "path", "query")
+    parsed = rows.select(F.struct(*map(quoted, keep)), address, *url_parts(address))
+    return parsed.toDF("kept", "url", "host", "path", "query")
 
 
 def _suffix(labels: int) -> Column:
@@ -147,7 +148,8 @@ def _suffix(labels: int) -> Column:
 
 def _with_bins(parsed: DataFrame, suffixes: DataFrame) -> DataFrame:
     def outside_fold(counts: str) -> Column:
-        return F.coalesce(sum(F.col(counts)[fold] for fold in range(_FOLDS)) - F.nvl(F.get(counts, "fold"), F.lit(0)), F.lit(0))
+        total = sum(F.col(counts)[fold] for fold in range(_FOLDS))
+        return F.zeroifnull(total) - F.zeroifnull(F.get(counts, "fold"))
 
     features = list(lexical_features(*map(F.col, ("url", "host", "path", "query"))).values())
     for labels in _SUFFIX_LABELS:

@@ -47,9 +47,8 @@ def test_the_machine_accepts_only_declared_orders(spark):
 
 
 def test_the_state_carries_over_the_runs_of_a_huge_conversation(spark):
-    rows = spark.range(9000).selectExpr(
-        "1 AS conv_id", "7 * id - 5000 AS turn", "if(id % 2 = 0 OR id = 8191, 'user', 'assistant') AS role", "id AS text"
-    )
+    role = "if(id % 2 = 0 OR id = 8191, 'user', 'assistant') AS role"
+    rows = spark.range(9000).selectExpr("1 AS conv_id", "7 * id - 5000 AS turn", role, "id AS text")
     formatted = TEMPLATE.format(rows)
     assert formatted.where("position != segments[1].text").isEmpty()
     assert_same_rows(formatted.where("NOT accepted").select("position"), [(8191,), (8192,)])
@@ -62,7 +61,9 @@ def test_ties_nulls_and_repeats_have_one_order(spark):
     assert TEMPLATE.validate(TEMPLATE.format(turns(spark, []))).isEmpty()
 
 
-@pytest.mark.parametrize("change", [{"footer": "\n"}, {"header": "{}"}, {"roles": [Role("a", "A", ["b"])]}, {"escape": "#"}])
+@pytest.mark.parametrize(
+    "change", [{"footer": "\n"}, {"header": "{}"}, {"roles": [Role("a", "A", ["b"])]}, {"escape": "#"}]
+)
 def test_a_template_that_could_not_be_read_back_is_refused(change):
     with pytest.raises(ValueError):
         replace(TEMPLATE, **change)

@@ -42,9 +42,11 @@ def test_counts_and_unigram_scores_of_the_corpus(spark, text_dirs, kind):
 def test_exchange_finds_the_kinds_of_word_and_so_prefers_grammar(spark):
     model = ClassLanguageModel.fit(documents(spark, map(sentences, range(100))), settings=SMALL)
     classes = {row.word: row.word_class for row in model.word_classes().collect()}
-    assert sorted(sorted(word for word in classes if classes[word] == n) for n in range(1, 5)) == sorted(map(sorted, KINDS))
+    members = [sorted(word for word in classes if classes[word] == number) for number in range(1, 5)]
+    assert sorted(members) == sorted(map(sorted, KINDS))
     fresh = sentences(1000)
-    grammatical, backwards = model.score(documents(spark, [fresh, " ".join(fresh.split()[::-1])])).sort("doc_id").collect()
+    both_ways = documents(spark, [fresh, " ".join(fresh.split()[::-1])])
+    grammatical, backwards = model.score(both_ways).sort("doc_id").collect()
     assert grammatical.unigram_score == pytest.approx(backwards.unigram_score)
     assert grammatical.perplexity < 4 and backwards.perplexity > 1000
 

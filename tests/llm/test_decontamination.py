@@ -72,7 +72,8 @@ def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     question = " ".join(f"term{number}" for number in range(40))
     items = small_table(spark, [(7, question, "forty-two parsecs")], "item_id bigint, text string, answer string")
     loose = edited(question, 0, 15)
-    docs = documents(spark, [amid_prose(1, f"{loose} Forty-two parsecs!"), amid_prose(2, loose), *map(prose, range(30))])
+    texts = [amid_prose(1, f"{loose} Forty-two parsecs!"), amid_prose(2, loose), *map(prose, range(30))]
+    docs = documents(spark, texts)
     found = Decontaminator().leaks(docs, items).select("doc_id", "item_id", "kind", "lcs_share", "answer_share")
     assert_same_rows(found, [(0, 7, "paraphrase", 25 / 40, 1.0)])
 

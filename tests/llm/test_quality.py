@@ -38,7 +38,8 @@ def test_held_out_documents_are_classified_well(spark, larger_data_dir):
     assert all(row.held_out == (zlib.crc32(str(key).encode()) % 3 == 1) for key, row in scores.items())
     held_out = [row for row in stored(larger_data_dir, "labels") if scores[row["doc_id"]].held_out]
     for label, least in ((0, 0.9), (1, 0.98)):
-        assert np.mean([scores[row["doc_id"]].predicted == label for row in held_out if row["quality"] == label]) > least
+        predicted = [scores[row["doc_id"]].predicted for row in held_out if row["quality"] == label]
+        assert predicted.count(label) > least * len(predicted)
 
 
 @pytest.mark.side_by_side

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from arrivalcast.llm.queries import secret_spans
 from arrivalcast.llm.secret_scan import ALLOW_LIST, CHARACTER_CLASSES, MARKER, SecretScanner, peak_entropy
 from tests.compare import assert_same_rows
-from tests.llm.corpus import ODD_TEXTS, documents, keyed, prose, stored, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, keyed, stored, with_clashing_columns
 
 SHAPES = {
     "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
@@ -72,11 +72,13 @@ def littered(seed: int) -> str:
 def test_spans_in_code_points_and_their_redaction(spark):
     texts = [*map(littered, range(300)), *ODD_TEXTS, "secret=token = abcdefgh"]
     docs = with_clashing_columns(documents(spark, texts), "secrets")
-    assert {row.doc_id: row.secrets for row in SecretScanner().scan(docs).collect()} == dict(enumerate(map(spans, texts)))
+    found = {row.doc_id: row.secrets for row in SecretScanner().scan(docs).collect()}
+    assert found == dict(enumerate(map(spans, texts)))
 
     def redacted(text):
         covered = {at for _, start, end in spans(text) for at in range(start, end)}
-        return text and "".join(c if at not in covered else MARKER * (at - 1 not in covered) for at, c in enumerate(text))
+        parts = (MARKER * (at - 1 not in covered) if at in covered else one for at, one in enumerate(text or ""))
+        return text and "".join(parts)
 
     cleaned = SecretScanner().redact(docs)
     assert cleaned.columns == docs.columns

@@ -50,7 +50,8 @@ def test_menus_case_and_punctuation_leave_a_fingerprint_alone(spark):
 
 
 def test_likeness_is_jaccard_and_skips_hopeless_lengths(spark):
-    rows = spark.sql("VALUES (array(1, 2, 3), array(2, 3, 4)), (array(), array()), (array(1), array(1, 2, 3)) AS t(a, b)")
+    pairs = "(array(1, 2, 3), array(2, 3, 4)), (array(), array()), (array(1), array(1, 2, 3))"
+    rows = spark.sql(f"VALUES {pairs} AS pairs(a, b)")
     a, b = F.col("a"), F.col("b")
     found = rows.select(likeness(a, b), likeness(a, b, 0.5), SpotSigs(threshold=0.5).alike(a, b))
     assert_same_rows(found, [(0.5, 0.5, True), (1.0, 1.0, True), (1 / 3, None, False)])

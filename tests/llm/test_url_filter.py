@@ -59,7 +59,8 @@ def test_the_lexical_features_of_an_address(spark):
 
 
 def test_one_stump_takes_the_newton_step_of_the_best_split(spark):
-    rows = spark.range(40).select(binned([F.col("id") % 2, F.col("id") % 4]).alias("bins"), F.expr("id % 4 > 1 AS label"))
+    bins = binned([F.col("id") % 2, F.col("id") % 4])
+    rows = spark.range(40).select(bins.alias("bins"), F.expr("id % 4 > 1 AS label"))
     model = BoostedTrees.fit(rows, Growth(rounds=1, depth=1, learning_rate=1.0))
     step = 20 * 0.5 / (20 * 0.25 + 1)
     expected = [(False, 1 / (1 + math.exp(step))), (True, 1 / (1 + math.exp(-step)))]
