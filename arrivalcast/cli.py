@@ -3,16 +3,14 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from arrivalcast.errors import JobError, ModelError, StorageError
-from arrivalcast.jobs import end_to_end, exploration, ingest, model_training, scoring, training_table
-from arrivalcast.models import explain
-from arrivalcast.models.linear import LinearModel
-from arrivalcast.models.store import load_model
-from arrivalcast.models.trees import TreeModel
+from arrivalcast.errors import JobError, StorageError
+from arrivalcast.jobs import end_to_end, exploration, ingest, model_training, model_upkeep, scoring, training_table
+from arrivalcast.models import explain, store
 from arrivalcast.operators.imputation import learn_fill_values, load_fill_values
 from arrivalcast.plans.scoring import FILL_STRATEGIES
 from arrivalcast.queries.catalog import QUERIES
@@ -25,7 +23,7 @@ from arrivalcast.sources.csv_files import CsvFiles
 from arrivalcast.sources.scratch import scratch_folder
 from arrivalcast.sources.stages import StageStore
 from arrivalcast.sources.storage import Location
-from arrivalcast.sources.tables import read_table, write_table
+from arrivalcast.sources.tables import read_table, table_path, write_table
 from arrivalcast.streaming.deliveries import DeliveredFlights
 from arrivalcast.streaming.distinct import DistinctFlights
 from arrivalcast.streaming.monitors import DailyError, PlaneCoverage, RouteMeans
@@ -39,13 +37,29 @@ PRINTED_ROWS = 100
 OPTIONS = {
     "files": {"nargs": "+", "help": "CSV files, plain or compressed, or folders of them"},
     "flights": {"nargs": "+", "help": "flight records: CSV files or Parquet tables"},
-    "new-flights": {"nargs": "+", "help": "the flights to predict, as Parquet tables"},
+    "new-flights": {"nargs": "+", "help": "the new flights: CSV files or Parquet tables"},
     "planes": {"help": "the aircraft register, as CSV or Parquet"},
     "airports": {"help": "the airports, as CSV or Parquet"},
     "carriers": {"help": "the carriers, as CSV or Parquet"},
     "table": {"help": "a training table made by build-table"},
     "model": {"help": "the model's folder"},
     "output": {"help": "the folder of the Parquet table to write; earlier output there is replaced"},
+    "report": {"help": "the folder of the Parquet table to write with every delivered file's performance or failure"},
+    "export": {"help": "the folder to write the MLlib pipeline to; an earlier export there is replaced"},
+    "parts-as-one": {"action": "store_true", "help": "take a folder of part files for one delivery"},
+    "penalties": {"nargs": "*", "type": float, "help": "the penalties of the linear candidates"},
+    "l1-shares": {"nargs": "*", "type": float, "help": "the shares of L1 in each penalty, from 0 (ridge) to 1 (lasso)"},
+    "depths": {"nargs": "*", "type": int, "help": "the tree depths of the boosted candidates"},
+    "rounds": {"nargs": "*", "type": int, "help": "the numbers of trees of the boosted candidates"},
+    "folds": {"type": int, "default": model_training.FOLDS, "help": "the number of cross-validation folds"},
+    "fold-by": {"help": "an integer column, such as Month, whose remainder is the fold; folds are random without it"},
+    "held-out-months": {
+        "nargs": "+",
+        "type": int,
+        "default": model_upkeep.HELD_OUT_MONTHS,
+        "help": "the months of the new flights on which the models are compared",
+    },
+    "year": {"type": int, "help": "the year to replay"},
     "stages": {"help": "the folder that holds the saved stages"},
     "candidate": {"choices": list(model_training.CANDIDATES), "help": "the kind of model"},
     "sample": {"type": float, "help": "work on this fraction of the rows, such as 0.2"},
@@ -57,18 +71,19 @@ OPTIONS = {
     "every": {"help": "keep running and look for input this often, such as '5 minutes'"},
 }
 
-# The options that name what a command reads.
-INPUT_OPTIONS = ("files", "flights", "new_flights", "planes", "airports", "carriers", "table", "fill_values", "data")
+# The options that name what a command reads, unless it declares that it writes there, and what every command writes.
+INPUT_OPTIONS = "files flights new_flights planes airports carriers table model fill_values data landing".split()
+OUTPUT_OPTIONS = ("output", "report", "export", "stages", "folder")
 
 Command = Callable[[SparkSession, Namespace], StreamingQuery | None]
-COMMANDS: dict[Command, tuple[Sequence[str], Sequence[str]]] = {}
+COMMANDS: dict[Command, tuple[Sequence[str], Sequence[str], Sequence[str]]] = {}
 
 
-def command(*required: str, optional: Sequence[str] = ()) -> Callable[[Command], Command]:
+def command(*required: str, optional: Sequence[str] = (), writes: Sequence[str] = ()) -> Callable[[Command], Command]:
     """Offer a function as the command of the same name, with these ``OPTIONS``."""
 
     def register(run: Command) -> Command:
-        COMMANDS[run] = required, optional
+        COMMANDS[run] = required, optional, writes
         return run
 
     return register
@@ -139,45 +154,94 @@ def learn_fill(spark: SparkSession, args: Namespace) -> None:
     _present(learn_fill_values(read_table(spark, args.table), FILL_STRATEGIES), args.output)
 
 
-@command("table", "model", "candidate")
+@command("table", "model", "candidate", writes=["model"])
 def train(spark: SparkSession, args: Namespace) -> None:
     """Fit one kind of model on the whole training table and save it."""
     model_training.train_model(spark, args.table, args.model, args.candidate)
 
 
-@command("table", "model", optional=["sample", "output"])
+@command("table", "model", optional=["folds", "sample", "output"], writes=["model"])
 def select_model(spark: SparkSession, args: Namespace) -> None:
     """Cross-validate all kinds of model, test the best on held-out flights and save it."""
-    _present(model_training.select_model(spark, args.table, args.model, sample_fraction=args.sample), args.output)
+    options = {"fold_count": args.folds, "sample_fraction": args.sample}
+    _present(model_training.select_model(spark, args.table, args.model, **options), args.output)
+
+
+@command(
+    "table",
+    "model",
+    optional=["penalties", "l1-shares", "depths", "rounds", "folds", "fold-by", "sample", "output"],
+    writes=["model"],
+)
+def search_grid(spark: SparkSession, args: Namespace) -> None:
+    """Cross-validate every combination of the given parameters, then refit the best and save it."""
+    given = {name: getattr(args, name) for name in ("penalties", "l1_shares", "depths", "rounds")}
+    grid = model_training.Grid(**{name: values for name, values in given.items() if values is not None})
+    options = {"fold_count": args.folds, "fold_by": args.fold_by, "sample_fraction": args.sample}
+    scores = model_training.search_grid(spark, args.table, args.model, grid, **options)
+    _present(scores, args.output)
+    if scores.where("chosen").isEmpty():
+        raise JobError("no candidate could be validated")
+
+
+@command(
+    "flights",
+    "new-flights",
+    "planes",
+    "airports",
+    "table",
+    "model",
+    optional=["held-out-months", "output"],
+    writes=["table", "model"],
+)
+def retrain(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild TABLE with the new flights, and replace MODEL if a refit predicts their held-out months better."""
+    lookups = inputs.read_planes(spark, args.planes), inputs.read_airports(spark, args.airports)
+    with ingest.stored_flights(spark, args.flights) as past, ingest.stored_flights(spark, args.new_flights) as new:
+        _present(model_upkeep.retrain(past, new, *lookups, args.table, args.model, args.held_out_months), args.output)
+
+
+@command("flights", "planes", "airports", "year", optional=["output"])
+def backtest(spark: SparkSession, args: Namespace) -> None:
+    """Measure the error in each quarter of a year, with a model built from earlier flights only."""
+    lookups = inputs.read_planes(spark, args.planes), inputs.read_airports(spark, args.airports)
+    with ingest.stored_flights(spark, args.flights) as flights:
+        _present(model_upkeep.backtest(flights, *lookups, args.year), args.output)
 
 
 @command("model", optional=["output"])
 def explain_model(spark: SparkSession, args: Namespace) -> None:
     """Show a linear model's largest coefficients, or a tree model's most important columns."""
-    model = load_model(spark, args.model).model
-    explainers = {LinearModel: explain.largest_coefficients, TreeModel: explain.feature_importance}
-    if type(model) not in explainers:
-        raise ModelError("only models saved by this library can be explained")
-    _present(explainers[type(model)](spark, model).selectExpr("position", "* EXCEPT (position)"), args.output)
+    strongest = explain.strongest_inputs(spark, store.load_model(spark, args.model).model)
+    _present(strongest.selectExpr("position", "* EXCEPT (position)"), args.output)
+
+
+@command("model", "export")
+def export_model(spark: SparkSession, args: Namespace) -> None:
+    """Write a saved model as an MLlib pipeline that Spark loads without this library."""
+    store.export_model(spark, store.load_model(spark, args.model).model, args.export)
 
 
-@command("flights", "planes", "model", optional=["output", "fill-values"])
+@command("flights", "planes", "model", optional=["output", "report", "fill-values", "parts-as-one"])
 def score(spark: SparkSession, args: Namespace) -> None:
-    """Predict new flights and report the model's performance; fails if a delivery is refused or empty."""
+    """Predict new flights and report the model's performance; fails if a delivery is damaged, refused or empty."""
     learned = load_fill_values(spark, args.fill_values) if args.fill_values else None
+    paths = args.flights, args.planes, args.model
     if inputs.is_parquet(spark, args.flights):
-        scoring.score_table(spark, args.flights, args.planes, args.model, args.output or scratch_folder(spark), learned)
+        scoring.score_table(spark, *paths, args.output or scratch_folder(spark), learned)
         return
-    report = scoring.score_deliveries(spark, args.flights, args.planes, args.model, args.output, learned)
-    _present(report.drop("file_path"), None)
+    report = scoring.score_deliveries(spark, *paths, args.output, learned, parts_as_one=args.parts_as_one).report
+    _present(report, args.report)
     if failed := report.where("status != 'ok'").count():
         raise JobError(f"{failed} of the deliveries could not be scored")
 
 
-@command("flights", "new-flights", "planes", "airports", "folder")
+@command("flights", "new-flights", "planes", "airports", "folder", optional=["parts-as-one"])
 def run_all(spark: SparkSession, args: Namespace) -> None:
     """Build the training table, choose and save a model, and predict the new flights with it."""
-    end_to_end.train_then_score(spark, args.flights, args.new_flights, args.planes, args.airports, args.folder)
+    paths = args.flights, args.new_flights, args.planes, args.airports, args.folder
+    if end_to_end.train_then_score(spark, *paths, parts_as_one=args.parts_as_one).isEmpty():
+        raise JobError("none of the deliveries could be scored")
 
 
 @command()
@@ -193,10 +257,10 @@ def query(spark: SparkSession, args: Namespace) -> None:
     _present(QUERIES[args.name](spark, args.data), args.output)
 
 
-@command("landing", "folder", optional=["every"])
+@command("landing", "folder", optional=["every", "parts-as-one"])
 def stream_ingest(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Load CSV deliveries into one typed table as they land."""
-    return DeliveredFlights(_target(spark, args)).start(args.landing)
+    return DeliveredFlights(_target(spark, args), parts_as_one=args.parts_as_one).start(args.landing)
 
 
 @command("landing", "folder", optional=["every"])
@@ -237,9 +301,9 @@ def build_parser() -> ArgumentParser:
     """The parser for all commands; it leaves the chosen one in ``run``."""
     parser = ArgumentParser("arrivalcast", description="Prepare flights, train delay models and score new flights.")
     choices = parser.add_subparsers(required=True, metavar="command")
-    for run, (required, optional) in COMMANDS.items():
+    for run, (required, optional, writes) in COMMANDS.items():
         choice = choices.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
-        choice.set_defaults(run=run)
+        choice.set_defaults(run=run, writes=(*OUTPUT_OPTIONS, *writes))
         for option in (*required, *optional):
             choice.add_argument(f"--{option}", required=option in required, **OPTIONS[option])
     return parser
@@ -250,9 +314,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     log_to_stderr()
     try:
-        _protect_inputs(args)
         spark = SparkSession.getActiveSession() or start_session()
-        fit_shuffles_to(spark, sum(Location(spark, path).byte_count() for path in _paths(args, *INPUT_OPTIONS)))
+        read = _paths(args, *(option for option in INPUT_OPTIONS if option not in args.writes))
+        _protect_inputs(spark, read, _paths(args, *args.writes))
+        fit_shuffles_to(spark, sum(Location(spark, path).byte_count() for path in read))
         stream = args.run(spark, args)
     except JobError as error:
         log.error("%s", error)
@@ -262,20 +327,26 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _paths(args: Namespace, *options: str) -> set[str]:
-    """All paths given to these options."""
+def _paths(args: Namespace, *options: str) -> list[str]:
+    """All paths given to these options. A data folder stands for the tables in it."""
     paths = []
     for option in options:
-        given = getattr(args, option, None) or []
-        paths += [given] if isinstance(given, str) else given
-    return {path.rstrip("/") or path for path in paths}
-
-
-def _protect_inputs(args: Namespace) -> None:
-    """An input that Spark wrote looks like earlier output, so a slip of the keys would replace it."""
-    read, model = _paths(args, *INPUT_OPTIONS), _paths(args, "model")
-    if clashes := (read & model) | ((read | model) & _paths(args, "output")):
-        raise StorageError(f"{', '.join(clashes)} is named for both reading and writing")
+        if given := getattr(args, option, None):
+            paths += [table_path(given, "*")] if option == "data" else [given] if isinstance(given, str) else given
+    return paths
+
+
+def _protect_inputs(spark: SparkSession, read: Sequence[str], written: Sequence[str]) -> None:
+    """Refuse an output that is, holds or lies within an input or another output, however the two are spelled.
+
+    An input that Spark wrote looks like earlier output, so a slip of the keys would replace it.
+    """
+    places = {path: Location(spark, path).canonical_paths() for path in (*read, *written)}
+    for number, target in enumerate(written):
+        for other in (*read, *written[:number]):
+            if any(a.startswith(b) or b.startswith(a) for a, b in product(places[target], places[other])):
+                use = "both reading and writing" if other in read else "two outputs"
+                raise StorageError(f"{target} and {other} name the same place for {use}")
 
 
 def _target(spark: SparkSession, args: Namespace) -> StreamTarget:

@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from arrivalcast.jobs.model_training import select_model
-from arrivalcast.jobs.scoring import score_table
+from arrivalcast.jobs.scoring import score_deliveries, score_table
 from arrivalcast.jobs.training_table import build_from_files
 from arrivalcast.plans.scoring import validated
-from arrivalcast.sources.tables import read_table
+from arrivalcast.sources.csv_files import require_files
+from arrivalcast.sources.inputs import is_parquet
+from arrivalcast.sources.tables import read_table, write_table
 
 
 def train_then_score(
@@ -18,14 +20,23 @@ def train_then_score(
     planes_path: str,
     airports_path: str,
     folder: str,
+    *,
+    parts_as_one: bool = False,
 ) -> DataFrame:
     """Write ``table``, ``model`` and ``predictions`` below ``folder``, and return the predictions.
 
-    The steps share nothing but these paths, so each can later be repeated by itself. The new
-    flights, a Parquet table, are validated first: a wrong schema should not show only after training.
+    The steps share nothing but these paths, so each can later be repeated by itself. The new flights are a
+    Parquet table or CSV deliveries, plain or compressed. They are looked for, and a table's schema is checked,
+    before training begins. Deliveries also get a ``report``; those that fail are in it and affect no others.
     """
     table, model, predictions = (f"{folder}/{name}" for name in ("table", "model", "predictions"))
-    validated(read_table(spark, *new_flight_paths))
+    require_files(spark, new_flight_paths)
+    if is_table := is_parquet(spark, new_flight_paths):
+        validated(read_table(spark, *new_flight_paths))
     build_from_files(spark, flight_paths, planes_path, airports_path, table)
     select_model(spark, table, model)
-    return score_table(spark, new_flight_paths, planes_path, model, predictions)
+    if is_table:
+        return score_table(spark, new_flight_paths, planes_path, model, predictions)
+    scored = score_deliveries(spark, new_flight_paths, planes_path, model, predictions, parts_as_one=parts_as_one)
+    write_table(scored.report, f"{folder}/report")
+    return scored.predictions

@@ -10,7 +10,7 @@ from arrivalcast.functions.sql import named
 from arrivalcast.reporting import Tally
 from arrivalcast.schema import FLIGHT_COLUMNS, FLIGHT_TYPES
 from arrivalcast.sources.csv_checks import check_schema
-from arrivalcast.sources.csv_files import CsvFiles, naming_unreadable_files, read_by_position
+from arrivalcast.sources.csv_files import CsvFiles, read_by_position
 from arrivalcast.sources.inputs import is_parquet
 from arrivalcast.sources.scratch import materialize, temporary_folder
 from arrivalcast.sources.tables import read_table, write_table
@@ -20,8 +20,8 @@ log = logging.getLogger(__name__)
 
 def load_history(spark: SparkSession, paths: Sequence[str], output: str) -> DataFrame:
     """Store yearly CSV files, plain or compressed, as one typed Parquet table at ``output``."""
-    tally = Tally(read_by_position(spark, paths, FLIGHT_TYPES), {"rows": "count(*)"})
-    with naming_unreadable_files():
+    with temporary_folder(spark) as folder:
+        tally = Tally(read_by_position(spark, paths, FLIGHT_TYPES, folder), {"rows": "count(*)"})
         flights = write_table(tally.rows, output)
     log.info("loaded %s flights as %s", f"{tally.result()['rows']:,}", flights.schema.simpleString())
     return flights
@@ -39,9 +39,10 @@ def stored_flights(spark: SparkSession, paths: Sequence[str]) -> Iterator[DataFr
 
 def read_deliveries(files: CsvFiles, keep: Sequence[str] = ("file_name",)) -> DataFrame:
     """The typed records of the files that have all flight columns. The other files are reported."""
-    refused = files.with_missing(FLIGHT_COLUMNS).where("size(missing) > 0").select("file_path", "missing")
-    for path, missing in refused.toLocalIterator():
-        log.warning("refused %s, which lacks the columns %s", path, ", ".join(missing))
+    reason = "if(readable, concat('lacks the columns ', array_join(missing, ', ')), 'is unreadable')"
+    refused = files.with_missing(FLIGHT_COLUMNS).where("size(missing) > 0").selectExpr("file_path", reason)
+    for path, why in refused.toLocalIterator():
+        log.warning("refused %s, which %s", path, why)
     return files.having(FLIGHT_COLUMNS).typed(FLIGHT_TYPES, keep)
 
 

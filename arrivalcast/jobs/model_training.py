@@ -1,7 +1,10 @@
 """Fitting, tuning, choosing and saving models of arrival delay."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager, nullcontext
+from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,11 +14,12 @@ from arrivalcast.models.linear import LinearLearner
 from arrivalcast.models.store import NamedModel, save_model
 from arrivalcast.models.trees import BoostedLearner, TreeLearner
 from arrivalcast.models.tuning import Folds, Learner, best_candidate, cross_validate, fit
-from arrivalcast.operators.sampling import SEED, sample, with_fold, with_split
+from arrivalcast.operators.sampling import SEED, sample, with_copy_numbers, with_fold, with_split
 from arrivalcast.reporting import as_text
 from arrivalcast.schema import LABEL
 from arrivalcast.session import concurrently
-from arrivalcast.sources.tables import read_table, small_table
+from arrivalcast.sources.scratch import temporary_folder
+from arrivalcast.sources.tables import read_table, small_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -47,6 +51,7 @@ def select_model(
     model_folder: str,
     *,
     candidates: Mapping[str, Learner] = CANDIDATES,
+    fold_count: int = FOLDS,
     sample_fraction: float | None = None,
     seed: int = SEED,
 ) -> DataFrame:
@@ -55,20 +60,18 @@ def select_model(
     Returns one row per candidate. The held-out rows influence neither fit nor choice. With
     ``sample_fraction``, all this happens on a repeatable sample, for cheaper experiments.
     """
-    rows = DELAY_INPUTS.usable(read_table(spark, table_path))
-    if sample_fraction is not None:
-        rows = sample(rows, sample_fraction, seed)
-    train, test = (with_split(rows, SPLIT, seed).where(f"split = '{part}'").drop("split") for part in SPLIT)
-    folds = Folds(with_fold(train, FOLDS, seed), FOLDS)
-    validations = cross_validate(candidates, folds)
-    best = best_candidate(validations)
-    winner = NamedModel(best, folds.refit(candidates[best]), validations)
-    save_model(spark, winner, model_folder)
-
-    predictions = winner.predict(test)
-    held_out = evaluate(predictions)
-    log.info("saved the winner, %s, to %s; on held-out flights: %s", best, model_folder, held_out)
-    log.info("some held-out predictions:\n%s", as_text(predictions.select(*SHOWN_COLUMNS)))
+    with _numbered(DELAY_INPUTS.usable(read_table(spark, table_path)), sample_fraction, seed) as rows:
+        train, test = (with_split(rows, SPLIT, seed).where(f"split = '{part}'").drop("split") for part in SPLIT)
+        folds = Folds(with_fold(train, fold_count, seed), fold_count)
+        validations = cross_validate(candidates, folds)
+        best = best_candidate(validations)
+        winner = NamedModel(best, folds.refit(candidates[best]), validations)
+        save_model(spark, winner, model_folder)
+
+        predictions = winner.predict(test)
+        held_out = evaluate(predictions)
+        log.info("saved the winner, %s, to %s; on held-out flights: %s", best, model_folder, held_out)
+        log.info("some held-out predictions:\n%s", as_text(predictions.select(*SHOWN_COLUMNS)))
     sizes = (folds.total + held_out.row_count, folds.total, held_out.row_count)
     tested = dict.fromkeys(candidates, (None, None)) | {best: (held_out.rmse, held_out.r2)}
     records = [(name, result.mean_rmse, name == best, *tested[name], *sizes) for name, result in validations.items()]
@@ -80,11 +83,78 @@ def select_model(
     )
 
 
-def tune(folds: Folds, learners: Mapping[float, Learner], parameter: str, sql_type: str) -> tuple[float, DataFrame]:
-    """Cross-validate one learner per value of a parameter: the best value, and a row per value and fold."""
+@contextmanager
+def _numbered(rows: DataFrame, sample_fraction: float | None = None, seed: int = SEED) -> Iterator[DataFrame]:
+    """The rows, or a sample, with copies told apart: different flights can agree in all training columns."""
+    numbered = with_copy_numbers(rows)
+    with temporary_folder(rows.sparkSession) as folder:
+        yield write_table(numbered if sample_fraction is None else sample(numbered, sample_fraction, seed), folder)
+
+
+@dataclass(frozen=True)
+class Grid:
+    """Linear candidates combine each penalty with each L1 share, boosted ones each depth with each number of rounds."""
+
+    penalties: Sequence[float] = (0.01, 0.1, 1.0)
+    l1_shares: Sequence[float] = (0.0, 0.5, 1.0)
+    depths: Sequence[int] = (3, 5)
+    rounds: Sequence[int] = (10, 20)
+
+    def candidates(self) -> Iterator[tuple[Learner, tuple]]:
+        """Each learner with its family, penalty, L1 share, depth and rounds."""
+        for penalty, share in product(self.penalties, self.l1_shares):
+            yield LinearLearner(penalty, share), ("linear", penalty, share, None, None)
+        for depth, rounds in product(self.depths, self.rounds):
+            yield BoostedLearner(rounds, depth), ("boosted", None, None, depth, rounds)
+
+
+def search_grid(
+    spark: SparkSession,
+    table_path: str,
+    model_folder: str,
+    grid: Grid = Grid(),
+    *,
+    fold_count: int = FOLDS,
+    fold_by: str | None = None,
+    sample_fraction: float | None = None,
+) -> DataFrame:
+    """Cross-validate every candidate of a grid, refit the best on all rows and save it with all scores.
+
+    Folds are random, or the integer expression ``fold_by`` modulo ``fold_count``. Returns one row per candidate,
+    numbered from 1. If none can be validated, none is chosen and an older model stays.
+    """
+    table = DELAY_INPUTS.usable(read_table(spark, table_path))
+    learners, parameters = {}, {}
+    for number, candidate in enumerate(grid.candidates(), 1):
+        learners[str(number)], parameters[str(number)] = candidate
+    with nullcontext(table) if fold_by and sample_fraction is None else _numbered(table, sample_fraction) as rows:
+        assigned = f"pmod({fold_by}, {fold_count}) AS fold"
+        folds = Folds(rows.selectExpr("*", assigned) if fold_by else with_fold(rows, fold_count), fold_count)
+        validations = cross_validate(learners, folds)
+        if best := _best_if_any(validations):
+            winner = NamedModel(f"{parameters[best][0]}_{best}", folds.refit(learners[best]), validations)
+            save_model(spark, winner, model_folder)
+            log.info("saved candidate %s, %s, to %s", best, learners[best], model_folder)
+    records = [(int(n), *parameters[n], folds.total, validations[n].mean_rmse, n == best) for n in learners]
+    schema = """candidate int, family string, penalty double, l1_share double, max_depth int, rounds int,
+                total_rows bigint, cv_rmse double, chosen boolean"""
+    return small_table(spark, records, schema)
+
+
+def _best_if_any(validations: Mapping):
+    if all(result.mean_rmse is None for result in validations.values()):
+        log.warning("no candidate could be validated, so none is chosen")
+        return None
+    return best_candidate(validations)
+
+
+def tune(
+    folds: Folds, learners: Mapping[float, Learner], parameter: str, sql_type: str
+) -> tuple[float | None, DataFrame]:
+    """Cross-validate one learner per value of a parameter: the best value if any, and a row per value and fold."""
     validations = cross_validate(learners, folds)
-    best = best_candidate(validations)
-    log.info("chose %s = %s, with a mean RMSE of %.4f", parameter, best, validations[best].mean_rmse)
+    if (best := _best_if_any(validations)) is not None:
+        log.info("chose %s = %s, with a mean RMSE of %.4f", parameter, best, validations[best].mean_rmse)
     records = [
         (value, fold, folds.total, folds.size(fold), rmse, folds.baseline_rmse(fold), result.mean_rmse, value == best)
         for value, result in validations.items()
@@ -103,9 +173,11 @@ def tune_ridge_penalty(folds: Folds, penalties: Sequence[float] = (0.01, 0.1, 1.
 def tune_tree_depth(rows: DataFrame, model_folder: str, depths: Sequence[int] = (5, 8), seed: int = SEED) -> DataFrame:
     """Compare tree depths over random folds, then refit the best on all rows and save it."""
     learners = {depth: TreeLearner(depth, seed) for depth in depths}
-    folds = Folds(with_fold(rows, FOLDS, seed), FOLDS)
-    best, scores = tune(folds, learners, "max_depth", "int")
-    save_model(rows.sparkSession, NamedModel(f"tree_{best}", folds.refit(learners[best])), model_folder)
+    with _numbered(DELAY_INPUTS.usable(rows)) as numbered:
+        folds = Folds(with_fold(numbered, FOLDS, seed), FOLDS)
+        best, scores = tune(folds, learners, "max_depth", "int")
+        if best is not None:
+            save_model(rows.sparkSession, NamedModel(f"tree_{best}", folds.refit(learners[best])), model_folder)
     return scores
 
 
@@ -116,6 +188,7 @@ def boosting_curve(learner: BoostedLearner, table: DataFrame, new_rows: DataFram
     train_errors, score_errors, score_rows = concurrently(
         spark, [lambda: model.rmse_by_tree_count(data.rows), lambda: model.rmse_by_tree_count(new_rows), new_rows.count]
     )
-    curve = [(trees, data.count, score_rows, *pair) for trees, pair in enumerate(zip(train_errors, score_errors), 1)]
+    sizes = model.encoding.row_count, score_rows
+    curve = [(trees, *sizes, *pair) for trees, pair in enumerate(zip(train_errors, score_errors), 1)]
     schema = "trees int, train_rows bigint, score_rows bigint, train_rmse double, score_rmse double"
     return small_table(spark, curve, schema)

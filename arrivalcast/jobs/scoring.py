@@ -2,7 +2,9 @@
 
 import logging
 from collections.abc import Sequence
+from typing import NamedTuple
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,9 @@ from arrivalcast.functions.sql import double, named, text
 from arrivalcast.jobs.ingest import read_deliveries
 from arrivalcast.jobs.model_training import SHOWN_COLUMNS
 from arrivalcast.models.data import PREDICTION, Model
-from arrivalcast.models.evaluation import Performance, performance_measures
-from arrivalcast.models.store import load_model
+from arrivalcast.models.evaluation import Performance, evaluate, performance_measures
+from arrivalcast.models.mllib import MllibPipeline
+from arrivalcast.models.store import export_model, load_model
 from arrivalcast.operators.imputation import FillValues
 from arrivalcast.operators.joins import join_lookups
 from arrivalcast.operators.profiling import null_profile
@@ -33,7 +36,7 @@ from arrivalcast.schema import FLIGHT_COLUMNS, LABEL, PREDICTORS
 from arrivalcast.sources.csv_files import CsvFiles
 from arrivalcast.sources.inputs import read_planes
 from arrivalcast.sources.scratch import materialize, temporary_folder
-from arrivalcast.sources.tables import read_table, write_table
+from arrivalcast.sources.tables import read_table, small_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -83,9 +86,10 @@ def count_filled(flights: DataFrame, planes: DataFrame) -> DataFrame:
 
 def prepare_scoring_table(flights: DataFrame, planes: DataFrame) -> DataFrame:
     """Validate and prepare flights for the model, report the lookup's coverage, and fail if none is left."""
-    flagged = flagged_inputs(flights, planes)
-    _report_lookup(**flagged.agg(*named(_LOOKUP_COUNTS)).first().asDict())
-    return accepted(flagged)
+    coverage = Tally(flagged_inputs(flights, planes), _LOOKUP_COUNTS)
+    prepared = materialize(accepted(coverage.rows))
+    _report_lookup(**coverage.result())
+    return prepared
 
 
 def score_table(
@@ -115,6 +119,13 @@ def score_table(
     return predictions
 
 
+class Deliveries(NamedTuple):
+    """One row of ``report`` per delivered file, and the ``predictions`` of all that could be scored."""
+
+    report: DataFrame
+    predictions: DataFrame
+
+
 def score_deliveries(
     spark: SparkSession,
     paths: Sequence[str],
@@ -122,52 +133,61 @@ def score_deliveries(
     model_folder: str,
     output: str | None = None,
     learned: FillValues | None = None,
-) -> DataFrame:
+    *,
+    parts_as_one: bool = False,
+) -> Deliveries:
     """Predict delivered CSV files, all in one job, and give each file's performance or failure.
 
-    A file's ``status`` is ``bad_schema`` if it lacks columns, ``no_rows`` if nothing in it can be
-    scored, else ``ok``. Failures are logged as errors. With ``output``, the predictions are saved,
-    provided that there are any.
+    A file's ``status`` is ``unreadable`` if it is damaged, ``bad_schema`` if it lacks columns, ``no_rows``
+    if nothing in it can be scored, else ``ok``. No file affects another, and failures are logged as errors.
+    With ``output``, the predictions are saved there, provided that there are any. With ``parts_as_one``,
+    a folder of part files is one delivery.
     """
     planes, model = read_planes(spark, planes_path), load_model(spark, model_folder)
-    keep = ["file_path"]
+    keep = ["file_path", "file_name"]
     with temporary_folder(spark) as folder:
-        files = CsvFiles.read(spark, paths, f"{folder}/headers")
-        predictions = model.predict(flagged_inputs(read_deliveries(files, keep), planes, keep=keep, learned=learned))
-        if output is not None:
-            # The report and the output both need the rows, which should not be parsed twice.
-            predictions = write_table(predictions, f"{folder}/predictions")
-            if not accepted(predictions).isEmpty():
-                write_table(accepted(predictions), output)
-        report = materialize(_delivery_report(files, predictions))
-        log.info("some predictions:\n%s", as_text(accepted(predictions).select(*SHOWN_COLUMNS)))
+        files = CsvFiles.read(spark, paths, folder, parts_as_one=parts_as_one, skip_unreadable=True)
+        inputs = flagged_inputs(read_deliveries(files, keep), planes, keep=keep, learned=learned)
+        # The report and the output both need the rows, which should not be parsed twice.
+        flagged = materialize(model.predict(inputs.withColumn("model", F.lit(model.name))))
+        report = materialize(_delivery_report(files, flagged))
+    predictions = accepted(flagged)
+    performance = evaluate(predictions)
+    if output is not None and performance.row_count:
+        predictions = write_table(predictions, output)
+    log.info("%s model (%s) on the delivered flights: %s", model.name, model.form, performance)
+    log.info("some predictions:\n%s", as_text(predictions.select(*SHOWN_COLUMNS)))
     for path, status in report.where("status != 'ok'").select("file_path", "status").toLocalIterator():
         log.error("delivery %s failed: %s", path, status)
-    return report
+    return Deliveries(report, predictions)
 
 
 def _delivery_report(files: CsvFiles, predictions: DataFrame) -> DataFrame:
     quality = performance_measures(PREDICTION, f"if(scorable, {LABEL}, NULL)")
     results = predictions.groupBy("file_path").agg(*named(_LOOKUP_COUNTS | quality))
-    headers = files.with_missing(FLIGHT_COLUMNS)
-    deliveries = headers.groupBy("file_path", "file_name").agg(F.expr("every(size(missing) = 0) AS complete"))
+    refusal = "max(CASE WHEN NOT readable THEN 'unreadable' WHEN size(missing) > 0 THEN 'bad_schema' END) AS refusal"
+    deliveries = files.with_missing(FLIGHT_COLUMNS).groupBy("file_path", "file_name").agg(F.expr(refusal))
     return deliveries.join(results, "file_path", "left").selectExpr(
         "file_path",
         "file_name",
-        "CASE WHEN NOT complete THEN 'bad_schema' WHEN scored_rows > 0 THEN 'ok' ELSE 'no_rows' END AS status",
-        *(f"if(complete, coalesce({count}, 0), NULL) AS {count}" for count in _LOOKUP_COUNTS),
-        *(f"if(complete, {metric}, NULL) AS {metric}" for metric in ("rmse", "r2")),
+        "coalesce(refusal, if(scored_rows > 0, 'ok', 'no_rows')) AS status",
+        *(f"if(refusal IS NULL, coalesce({count}, 0), NULL) AS {count}" for count in _LOOKUP_COUNTS),
+        *(f"if(refusal IS NULL, {metric}, NULL) AS {metric}" for metric in ("rmse", "r2")),
     )
 
 
+def both_datasets(training_rows: DataFrame, scoring_rows: DataFrame) -> DataFrame:
+    """The training rows and the new ones as one table, told apart by ``dataset``."""
+    seen = model_table(training_rows).selectExpr("'train' AS dataset", "*")
+    return seen.union(model_table(scoring_rows).selectExpr("'score' AS dataset", "*"))
+
+
 def predict_both(model: Model, training_rows: DataFrame, scoring_rows: DataFrame) -> DataFrame:
     """Predict the training rows and the new ones, told apart by ``dataset``, and report on each.
 
     A model that does much better on the first than on the second has learned noise.
     """
-    seen = model_table(training_rows).selectExpr("'train' AS dataset", "*")
-    new = model_table(scoring_rows).selectExpr("'score' AS dataset", "*")
-    predictions = model.predict(seen.union(new))
+    predictions = materialize(model.predict(both_datasets(training_rows, scoring_rows)))
     for dataset, *performance in predictions.groupBy("dataset").agg(*named(performance_measures())).collect():
         log.info("%s: %s", dataset, Performance(*performance))
     return predictions
@@ -176,14 +196,36 @@ def predict_both(model: Model, training_rows: DataFrame, scoring_rows: DataFrame
 def compare_with_saved(model: Model, model_folder: str, rows: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """Load a folder and count the rows that it predicts differently from ``model``, which it should equal."""
     saved = load_model(rows.sparkSession, model_folder)
-    both = saved.predict(model.predict(rows).withColumnRenamed(PREDICTION, "expected"))
     summary = {
         "form": text(saved.form),
         "scored_rows": "count(*)",
-        "changed_rows": f"count_if((abs({PREDICTION} - expected) <= {double(tolerance)}) IS NOT TRUE)",
+        "changed_rows": _changed_rows(tolerance),
         "rmse": rmse(PREDICTION, LABEL),
     }
-    return both.agg(*named(summary))
+    return _side_by_side(model, saved, rows).agg(*named(summary))
+
+
+def export_and_compare(model: Model, folder: str, datasets: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Export a model, load it as plain Spark does, and compare the two on each of ``both_datasets``."""
+    spark = datasets.sparkSession
+    export_model(spark, model, folder)
+    summary = {
+        "row_count": f"count_if(abs({PREDICTION}) < double('inf'))",
+        "changed_rows": _changed_rows(tolerance),
+        "rmse": rmse(PREDICTION, LABEL),
+    }
+    compared = _side_by_side(model, MllibPipeline(PipelineModel.load(folder)), datasets)
+    figures = {name: values for name, *values in compared.groupBy("dataset").agg(*named(summary)).collect()}
+    records = [(name, *figures.get(name, (0, 0, None))) for name in ("train", "score")]
+    return small_table(spark, records, "dataset string, row_count bigint, changed_rows bigint, rmse double")
+
+
+def _side_by_side(model: Model, loaded: Model, rows: DataFrame) -> DataFrame:
+    return loaded.predict(model.predict(rows).withColumnRenamed(PREDICTION, "expected"))
+
+
+def _changed_rows(tolerance: float) -> str:
+    return f"count_if((abs({PREDICTION} - expected) <= {double(tolerance)}) IS NOT TRUE)"
 
 
 def _report_lookup(joined_rows: int, without_plane: int, scored_rows: int) -> None:

@@ -23,9 +23,10 @@ from arrivalcast.plans.flights import IS_COMPLETED
 from arrivalcast.reporting import NullTally, Tally, count_and_share
 from arrivalcast.schema import ENRICHED_COLUMNS, LABEL, MODEL_TABLE_COLUMNS, OUTLIER_MEASURES, ROUTE
 from arrivalcast.session import concurrently
-from arrivalcast.sources.inputs import read_airports, read_flights, read_planes
+from arrivalcast.sources.inputs import read_airports, read_planes
 from arrivalcast.sources.scratch import temporary_folder
 from arrivalcast.sources.stages import StageStore
+from arrivalcast.sources.storage import Location
 from arrivalcast.sources.tables import small_table, write_table
 
 log = logging.getLogger(__name__)
@@ -138,12 +139,13 @@ def build_in_stages(
     """Build the training table through saved stages, going on from the last one that is finished.
 
     The build advances as the reports are consumed. An input is opened only if a stage needs it.
-    Stages that were made from other input paths are built anew.
+    A stage is built anew if its inputs have other paths, or other files than they had then.
     """
     spark = store.spark
 
     def completed(output: str) -> DataFrame:
-        return save_completed(read_flights(spark, flight_paths), output)
+        with stored_flights(spark, flight_paths) as flights:
+            return save_completed(flights, output)
 
     def enriched(output: str) -> DataFrame:
         planes, airports = read_planes(spark, planes_path), read_airports(spark, airports_path)
@@ -158,13 +160,17 @@ def build_in_stages(
         log.info("%s the %s stage: %s rows", action, stage, f"{figures[0]:,}")
         return StageReport(stage, action, *figures)
 
-    inputs = [*sorted(flight_paths), planes_path, airports_path]
-    finished = [store.is_finished(stage, inputs=inputs) for stage in STAGES]
+    listed = {path: Location(spark, path).listing_digest() for path in (*flight_paths, planes_path, airports_path)}
+    inputs = [{path: listed[path] for path in flight_paths}, listed, listed]
+    if store.is_finished(STAGES[0], inputs[0]):
+        # Flights that are gone are known by the stage that was made from them.
+        listed |= store.receipt(STAGES[0])["inputs"]
+    finished = list(map(store.is_finished, STAGES, inputs))
     for step, (stage, build) in enumerate(zip(STAGES, (completed, enriched, final))):
         if finished[step]:
             yield report(stage, "reused")
         elif not any(finished[step:]):
-            store.finish(stage, build(store.path(stage)), inputs=inputs)
+            store.finish(stage, build(store.path(stage)), inputs=inputs[step])
             yield report(stage, "built")
 
 

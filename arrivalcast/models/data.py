@@ -29,6 +29,11 @@ class Inputs:
         """The rows that have the label and every numeric input. Categories may be null."""
         return rows.where(is_complete(rows, (*self.numeric, self.label)))
 
+    def without(self, column: str) -> "Inputs":
+        """The same inputs, less one."""
+        numeric, categorical = (tuple(c for c in kind if c != column) for kind in (self.numeric, self.categorical))
+        return Inputs(numeric, categorical, self.label)
+
 
 DELAY_INPUTS = Inputs(NUMERIC_INPUTS, CATEGORICAL_INPUTS, LABEL)
 
@@ -55,13 +60,9 @@ class TrainingSet:
     def __init__(self, rows: DataFrame, inputs: Inputs = DELAY_INPUTS):
         self.rows = inputs.usable(rows)
         self.inputs = inputs
-        self._count = once(self.rows.count)
-        self._encoding = once(lambda: Encoding.learn(self.rows, inputs.numeric, inputs.categorical))
-
-    @property
-    def count(self) -> int:
-        return self._count()
+        self._encoding = once(lambda: Encoding.by_effect(self.rows, inputs.numeric, inputs.categorical, inputs.label))
 
     @property
     def encoding(self) -> Encoding:
+        """The inputs as trees read them."""
         return self._encoding()

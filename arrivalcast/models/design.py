@@ -1,10 +1,12 @@
 """Everything that least squares needs to know of a table, gathered by aggregation.
 
-No feature vector is built. The products of a level's 0/1 column with the numbers are sums over its
-rows, and its products with other levels are joint counts.
+No feature vector is built. The products of a level's 0/1 column with the numbers are sums over its rows, and its
+products with other levels are joint counts. Only the pairs of levels that occur are kept, so these sums grow with
+the variety of the rows and not with their number.
 """
 
 from collections.abc import Hashable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -13,50 +15,70 @@ from pyspark.sql import DataFrame
 
 from arrivalcast.functions.sql import double, named, quoted, records
 from arrivalcast.models.data import Inputs
-from arrivalcast.models.encoding import Level
 from arrivalcast.operators.moments import Moments, find_anchor, grouped_moments
 from arrivalcast.session import concurrently
 
-# Beyond this many levels, or sums over pairs of levels, the matrices are too large to collect and solve.
-MAX_LEVELS = 4096
-MAX_SUMS = 2_000_000
 
+@dataclass(frozen=True, eq=False)
+class Design:
+    """The sums of v v' over some rows, for v = (1, numbers, label, a 0/1 entry per level), held sparsely.
 
-def design_moments(rows: DataFrame, inputs: Inputs, part: str | None = None) -> dict[Hashable, Moments] | None:
-    """Moments of the numeric inputs, the label and a 0/1 column per level, keyed as in ``grouped_moments``.
-
-    None if there are too many levels; an iterative solver must then do without.
+    ``levels`` lists ``feature`` and ``level`` in code point order. A row of ``totals`` sums the first part of v over
+    one level's rows. ``pairs`` has two rows of places in ``levels``, and ``joint`` counts the rows of each pair.
     """
+
+    numeric: Moments
+    levels: pd.DataFrame
+    totals: np.ndarray
+    pairs: np.ndarray
+    joint: np.ndarray
+
+    def __add__(self, other: "Design") -> "Design":
+        """The sums of two parts of the same aggregate together."""
+        sums = {name: getattr(self, name) + getattr(other, name) for name in ("numeric", "totals", "joint")}
+        return replace(self, **sums)
+
+    @property
+    def count(self) -> int:
+        return self.numeric.count
+
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        """The product of the matrix of sums with a vector."""
+        dense, sparse = np.split(vector, [len(self.numeric.sums)])
+        by_level = self.totals @ dense + self.totals[:, 0] * sparse
+        for own, other in (self.pairs, self.pairs[::-1]):
+            by_level += np.bincount(own, self.joint * sparse[other], len(sparse))
+        return np.concatenate([self.numeric.sums @ dense + sparse @ self.totals, by_level])
+
+
+def designs(rows: DataFrame, inputs: Inputs, part: str | None = None) -> dict[Hashable, Design]:
+    """The sums of the usable rows, keyed as in ``grouped_moments``. All parts list the same levels and pairs."""
     numeric = (*inputs.numeric, inputs.label)
-    if not inputs.categorical:
-        return grouped_moments(rows, numeric, part)
     anchor = find_anchor(rows, numeric)
-    sums = _level_sums(inputs.usable(rows), inputs.categorical, dict(zip(numeric, anchor)), part or "0")
-    parts, cells = concurrently(
-        rows.sparkSession,
-        [lambda: grouped_moments(rows, numeric, part, anchor), lambda: sums.limit(MAX_SUMS + 1).toArrow().to_pandas()],
-    )
-    firsts, seconds = (pd.MultiIndex.from_frame(cells[[side, f"{side}_value"]]) for side in "ab")
-    known = firsts.unique().sort_values()
-    if len(cells) > MAX_SUMS or len(known) > MAX_LEVELS:
-        return None
-    cells = cells.assign(i=known.get_indexer(firsts), j=known.get_indexer(seconds))
-    levels = [Level(inputs.categorical[number], value) for number, value in known]
-    return {
-        key: _with_levels(moments, levels, cells if part is None else cells[cells["part"] == key])
-        for key, moments in parts.items()
-    }
 
+    def level_sums() -> pd.DataFrame:
+        if not inputs.categorical:
+            return pd.DataFrame(columns=["part", "a", "a_value", "b", "b_value", "row_count", "totals"])
+        sums = _level_sums(inputs.usable(rows), inputs.categorical, dict(zip(numeric, anchor)), part or "0")
+        return sums.toArrow().to_pandas()
+
+    parts, cells = concurrently(rows.sparkSession, [lambda: grouped_moments(rows, numeric, part, anchor), level_sums])
+    sides = [pd.MultiIndex.from_frame(cells[[side, f"{side}_value"]]) for side in "ab"]
+    known = sides[0].unique().sort_values()
+    levels = pd.DataFrame([(inputs.categorical[at], value) for at, value in known], columns=["feature", "level"])
+    first, second = (known.get_indexer(side) for side in sides)
+    codes, pair = np.unique(first * len(known) + second, return_inverse=True)
+    pairs = np.array(np.divmod(codes, max(len(known), 1)))
+
+    def design(key: Hashable, moments: Moments) -> Design:
+        own = np.ones(len(cells), bool) if part is None else (cells["part"] == key).to_numpy(bool)
+        single, mixed = own & (first == second), own & (first != second)
+        totals, joint = np.zeros((len(known), len(moments.sums))), np.zeros(len(codes))
+        totals[first[single]] = np.reshape(cells["totals"][single].tolist(), (-1, len(moments.sums)))
+        joint[pair[mixed]] = cells["row_count"][mixed]
+        return Design(moments, levels, totals, pairs, joint)
 
-def _with_levels(numeric: Moments, levels: Sequence[Level], cells: pd.DataFrame) -> Moments:
-    """Widen the moments by a 0/1 column per level. In ``cells``, ``i`` and ``j`` are places in ``levels``."""
-    joint = np.zeros((len(levels), len(levels)))
-    joint[cells["i"], cells["j"]] = joint[cells["j"], cells["i"]] = cells["row_count"]
-    totals = np.zeros((len(levels), len(numeric.sums)))
-    for cell in cells[cells["i"] == cells["j"]].itertuples():
-        totals[cell.i] = cell.totals
-    sums = np.block([[numeric.sums, totals.T], [totals, joint]])
-    return Moments((*numeric.columns, *levels), np.pad(numeric.anchor, (0, len(levels))), sums)
+    return {key: design(key, moments) for key, moments in parts.items()}
 
 
 def _level_sums(rows: DataFrame, categorical: Sequence[str], anchor: Mapping[str, float], part: str) -> DataFrame:
@@ -68,9 +90,10 @@ def _level_sums(rows: DataFrame, categorical: Sequence[str], anchor: Mapping[str
         f"_sum_{i}": f"sum({quoted(column)} - {double(origin)})" for i, (column, origin) in enumerate(anchor.items())
     }
     combined = rows.selectExpr("*", f"{part} AS _part").groupBy("_part", *map(quoted, categorical)).agg(*named(sums))
+    values = [f"string({quoted(column)})" for column in categorical]
     pairs = records(
         {"a": str(a), "a_value": first, "b": str(b), "b_value": second}
-        for (a, first), (b, second) in combinations_with_replacement(enumerate(map(quoted, categorical)), 2)
+        for (a, first), (b, second) in combinations_with_replacement(enumerate(values), 2)
     )
     totals = f"array({', '.join(f'sum({name})' for name in sums)})"
     return (

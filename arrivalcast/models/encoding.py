@@ -1,27 +1,26 @@
-"""How a row becomes a feature vector: standardised numbers, then one position per category level."""
+"""How a model reads a row: numbers in standard deviations, and each category through a table of its levels."""
 
-from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from arrivalcast.errors import ModelError
-from arrivalcast.functions.sql import double, quoted, with_columns
-from arrivalcast.operators.categories import level_counts
+from arrivalcast.functions.sql import double, named, quoted, text, with_columns
+from arrivalcast.operators.categories import level_indexes, with_one_hot_positions
+from arrivalcast.operators.joins import Lookup, join_lookups
 from arrivalcast.operators.moments import Moments, complete_moments
+from arrivalcast.operators.reshape import aggregate_levels
 from arrivalcast.session import concurrently
+from arrivalcast.sources.scratch import materialize
+from arrivalcast.sources.tables import small_table, write_table
 
-# Every task holds all levels of a model. More than this many are identifiers, not categories.
-MAX_LEVELS = 1_000_000
+LEVELS = "feature string, level string, level_index int, value double"
 
-FEATURES = "features"
+# A level's effect counts as if so many rows without any effect were added to its own.
+_DOUBTING_ROWS = 50
 
 
 class Scale(NamedTuple):
@@ -30,126 +29,69 @@ class Scale(NamedTuple):
     mean: float
     deviation: float
 
+    def of(self, column: str) -> str:
+        """The column in training deviations from the training mean; 0 if it was constant."""
+        return f"({quoted(column)} - {double(self.mean)}) / {double(self.deviation)}" if self.deviation else "0D"
 
-class Level(NamedTuple):
-    """One value of a categorical input."""
 
-    column: str
-    value: str
-
-    def __str__(self) -> str:
-        return f"{self.column}={self.value}"
-
-
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Encoding:
-    """What training has learned about the inputs. A null or unseen level sets no position."""
+    """What has been learned about the inputs from ``row_count`` rows.
+
+    ``levels`` gives every level of every category a ``value``, and ``fallbacks`` has each category's value for null
+    and unseen levels. ``sizes`` counts the levels. They stay a table and are joined, so there may be any number.
+    """
 
+    row_count: int
     scales: Mapping[str, Scale]
-    levels: Mapping[str, Sequence[str]]
+    sizes: Mapping[str, int]
+    fallbacks: Mapping[str, float]
+    levels: DataFrame
 
     @classmethod
-    def learn(cls, rows: DataFrame, numeric: Sequence[str] = (), categorical: Sequence[str] = ()) -> "Encoding":
-        """Learn scales and levels, reading each column once."""
-        moments, counts = concurrently(
-            rows.sparkSession,
-            [
-                lambda: complete_moments(rows, numeric) if numeric else None,
-                lambda: _count_levels(rows, categorical) if categorical else {},
-            ],
-        )
-        return cls(scales_of(moments, numeric) if numeric else {}, levels_by_frequency(counts, categorical))
-
-    @property
-    def inputs(self) -> list[str | Level]:
-        """What stands at each vector position: the name of a numeric column, or a level."""
-        return [*self.scales, *(Level(column, value) for column, values in self.levels.items() for value in values)]
-
-    @property
-    def names(self) -> list[str]:
-        """A readable name for each vector position."""
-        return list(map(str, self.inputs))
-
-    @property
-    def width(self) -> int:
-        return len(self.scales) + sum(map(len, self.levels.values()))
-
-    @property
-    def block_starts(self) -> dict[str, int]:
-        """The position of each category's first level."""
-        return dict(zip(self.levels, accumulate(map(len, self.levels.values()), initial=len(self.scales))))
-
-    def standardized(self, column: str) -> str:
-        """The input in training deviations from the training mean; 0 if it was constant."""
-        mean, deviation = self.scales[column]
-        return f"({quoted(column)} - {double(mean)}) / {double(deviation)}" if deviation else "0D"
-
-    def with_level_indexes(self, rows: DataFrame) -> DataFrame:
-        """Add ``index_column`` for each category. Null and unseen values get the number of levels."""
-        for column, values in self.levels.items():
-            rows = StringIndexerModel.from_labels(list(values), column, index_column(column), "keep").transform(rows)
-        return rows
-
-    def with_positions(self, rows: DataFrame) -> DataFrame:
-        """Add the vector's ``width`` and ``ones``, the ascending positions that the row's levels set.
+    def by_effect(cls, rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], label: str) -> "Encoding":
+        """Value each level, and null, by how far its rows' mean label lies from that of all rows.
 
-        The names of all positions travel along as metadata of ``ones``.
+        The best split of a set of levels under squared error is a threshold in this order. Rare levels are drawn
+        towards zero, so that a tree does not learn their noise.
         """
-        positions = [
-            f"nullif(int({quoted(index_column(column))}), {len(self.levels[column])}) + {start}"
-            for column, start in self.block_starts.items()
-        ]
-        ones = F.expr(f"array_compact(array({', '.join(positions)}))").alias("ones", metadata={"names": self.names})
-        indexed = self.with_level_indexes(rows).select("*", F.lit(self.width).alias("width"), ones)
-        return indexed.drop(*map(index_column, self.levels))
-
-    def with_one_hot_vector(self, rows: DataFrame) -> DataFrame:
-        """Add ``features``: the full sparse vector, as linear learners take it."""
-        numbers = {f"_{column}_scaled": self.standardized(column) for column in self.scales}
-        prepared = with_columns(self.with_level_indexes(rows), numbers)
-        blocks = {}
-        for column, size in self._index_counts.items():
-            index = index_column(column)
-            # MLlib would name the positions after the levels, and fail on an empty one.
-            prepared = prepared.withMetadata(index, {"ml_attr": {"type": "nominal", "num_vals": size}})
-            blocks[index] = f"_{column}_block"
-        if blocks:
-            # The last index means "unseen"; dropping it leaves such values without a position.
-            encoder = OneHotEncoder(inputCols=list(blocks), outputCols=list(blocks.values()), dropLast=True)
-            prepared = encoder.fit(prepared).transform(prepared)
-        assembler = VectorAssembler(inputCols=[*numbers, *blocks.values()], outputCol=FEATURES)
-        return assembler.transform(prepared).select(*map(quoted, rows.columns), FEATURES)
-
-    def with_indexed_vector(self, rows: DataFrame) -> DataFrame:
-        """Add ``features`` with one entry per input column, as trees take it.
-
-        Trees split on sets of levels directly. They store every entry of every row, so a one-hot
-        vector would multiply their memory and time by the number of levels.
-
-        A missing number gets its mean, and a null or unseen level goes with the most frequent one.
-        With an index of its own, it would be sent to the side with the higher label at every split.
-        """
-        entries = [f"coalesce({self.standardized(column)}, 0D)" for column in self.scales]
-        entries += [f"{quoted(index_column(column))} % {len(self.levels[column])}" for column in self._index_counts]
-        sizes = enumerate(self._index_counts.values(), len(self.scales))
-        layout = {"num_attrs": len(entries), "attrs": {"nominal": [{"idx": i, "num_vals": size} for i, size in sizes]}}
-        vector = array_to_vector(F.expr(f"array({', '.join(entries)})")).alias(FEATURES, metadata={"ml_attr": layout})
-        return self.with_level_indexes(rows).select(*map(quoted, rows.columns), vector)
+        spark = rows.sparkSession
+
+        def level_sums() -> DataFrame:
+            sums = {"row_count": "count(*)", "total": f"sum(double({quoted(label)}))"}
+            return materialize(aggregate_levels(rows, categorical, sums))
+
+        steps = [lambda: complete_moments(rows, [*numeric, label]), *[level_sums] * bool(categorical)]
+        moments, *summed = concurrently(spark, steps)
+        sizes, fallbacks = dict.fromkeys(categorical, 0), dict.fromkeys(categorical, 0.0)
+        if not summed:
+            return cls(moments.count, scales_of(moments, numeric), sizes, fallbacks, small_table(spark, [], LEVELS))
+        effect = f"(total - row_count * {double(moments.mean[-1])}) / (row_count + {_DOUBTING_ROWS})"
+        levels = summed[0].selectExpr("feature", "level", "int(NULL) AS level_index", f"{effect} AS value")
+        summary = named({"size": "count(level)", "fallback": "sum(if(level IS NULL, value, 0))"})
+        for feature, size, fallback in levels.groupBy("feature").agg(*summary).collect():
+            sizes[feature], fallbacks[feature] = size, fallback
+        return cls(moments.count, scales_of(moments, numeric), sizes, fallbacks, levels.where("level IS NOT NULL"))
 
-    @property
-    def indexed_columns(self) -> list[str]:
-        """The input column behind each entry of the indexed vector."""
-        return [*self.scales, *self._index_counts]
-
-    @property
-    def _index_counts(self) -> dict[str, int]:
-        """For each category that has levels, how many indexes it uses: one per level and one for the rest."""
-        return {column: len(values) + 1 for column, values in self.levels.items() if values}
+    def standardized(self, column: str) -> str:
+        """A numeric input as models see it."""
+        return self.scales[column].of(column)
+
+    def with_level_values(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The rows joined to their levels, and an expression over them for the value of each category."""
+        keys = {feature: f"_level_{number}" for number, feature in enumerate(self.sizes)}
+        lookups = [
+            Lookup(self.levels.where(f"feature = {text(feature)}").select("level", "value").toDF(key, f"{key}_is"), key)
+            for feature, key in keys.items()
+        ]
+        keyed = with_columns(rows, {key: f"string({quoted(feature)})" for feature, key in keys.items()})
+        values = [f"coalesce({key}_is, {double(self.fallbacks[feature])})" for feature, key in keys.items()]
+        return join_lookups(keyed, lookups), values
 
 
-def index_column(column: str) -> str:
-    """The temporary column that holds a category's level index."""
-    return f"_{column}_index"
+def learn_scales(rows: DataFrame, numeric: Sequence[str]) -> dict[str, Scale]:
+    """The scales of the columns, over the rows that have them all."""
+    return scales_of(complete_moments(rows, numeric), numeric)
 
 
 def scales_of(moments: Moments, numeric: Iterable[str]) -> dict[str, Scale]:
@@ -159,17 +101,29 @@ def scales_of(moments: Moments, numeric: Iterable[str]) -> dict[str, Scale]:
     return {column: Scale(*scales[column]) for column in numeric}
 
 
-def levels_by_frequency(counts: Mapping[Level, float], categorical: Iterable[str]) -> dict[str, list[str]]:
-    """Each category's levels that occur, by falling count and then by code point."""
-    ordered = defaultdict(list)
-    for level in sorted(counts, key=lambda level: (-counts[level], level.value)):
-        if counts[level]:
-            ordered[level.column].append(level.value)
-    return {column: ordered[column] for column in categorical}
-
-
-def _count_levels(rows: DataFrame, categorical: Sequence[str]) -> dict[Level, int]:
-    counts = level_counts(rows, categorical).where("level IS NOT NULL").take(MAX_LEVELS + 1)
-    if len(counts) > MAX_LEVELS:
-        raise ModelError(f"{', '.join(categorical)} have more than {MAX_LEVELS:,} levels and cannot be encoded")
-    return {Level(column, value): count for column, value, count in counts}
+def level_positions(levels: DataFrame, sizes: Mapping[str, int], start: int) -> DataFrame:
+    """Add each level's ``name`` and its ``position`` in a vector whose blocks of levels begin at ``start``."""
+    firsts = accumulate(sizes.values(), initial=start)
+    starts = (f"WHEN {text(feature)} THEN {first}" for feature, first in zip(sizes, firsts))
+    position = f"level_index + CASE feature {' '.join(starts)} END" if sizes else "level_index"
+    return levels.selectExpr("*", f"{position} AS position", "concat(feature, '=', level) AS name")
+
+
+def with_feature_vectors(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], names: str) -> DataFrame:
+    """Add the standardised numbers as ``x0`` onwards, the positions of the row's levels as ``ones``, and ``width``.
+
+    A table with the ``name`` of every ``position`` is written to the path ``names``, which the metadata of ``ones``
+    records.
+    """
+    spark = rows.sparkSession
+    scales, indexes = concurrently(
+        spark, [lambda: learn_scales(rows, numeric), lambda: materialize(level_indexes(rows, categorical))]
+    )
+    counted = dict(indexes.where("level IS NULL").select("feature", "level_index").collect())
+    sizes = {feature: counted[feature] for feature in categorical}
+    levels = level_positions(indexes.where("level IS NOT NULL"), sizes, len(numeric))
+    numbers = small_table(spark, enumerate(numeric), "position int, name string")
+    write_table(numbers.union(levels.select(numbers.columns)), names)
+    scaled = rows.selectExpr("*", *(f"{scales[column].of(column)} AS x{i}" for i, column in enumerate(numeric)))
+    encoded = with_one_hot_positions(scaled, indexes, {column: quoted(column) for column in categorical}, len(numeric))
+    return encoded.select(*scaled.columns, "ones", "width").withMetadata("ones", {"names": names})

@@ -1,39 +1,48 @@
-"""What a fitted model has learned, as tables with readable names."""
+"""What a fitted model has learned, as tables with readable names. Saved MLlib pipelines are explained too."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrivalcast.models.linear import LinearModel
+from arrivalcast.models.mllib import MllibPipeline
 from arrivalcast.models.trees import TreeModel
 from arrivalcast.operators.ranking import top_rows
 from arrivalcast.sources.tables import small_table
 
+_PER_UNIT = "if(std IS NULL, coefficient, coalesce(try_divide(coefficient, std), 0))"
 
-def coefficients(spark: SparkSession, model: LinearModel, *, per_unit: bool = False) -> DataFrame:
+
+def coefficients(spark: SparkSession, model: LinearModel | MllibPipeline, *, per_unit: bool = False) -> DataFrame:
     """The ``coefficient`` of every ``feature`` and of the ``intercept``.
 
     With ``per_unit`` they apply to the inputs as they come, not to the standardised ones.
     """
-    weights, intercept = model.weights, model.intercept
-    if per_unit:
-        weights = model.unit_weights
-        intercept -= sum(weight * scale.mean for weight, scale in zip(weights, model.encoding.scales.values()))
-    records = [*zip(model.encoding.names, weights, strict=True), ("intercept", intercept)]
-    return small_table(spark, records, "feature string, coefficient double")
+    terms = model.terms(spark)
+    if not per_unit:
+        return terms.select("feature", "coefficient")
+    at_the_means = terms.agg(F.expr(f"coalesce(sum(mean * {_PER_UNIT}), 0)")).scalar()
+    weight = F.expr(_PER_UNIT) - F.when(F.col("position").isNull(), at_the_means).otherwise(0)
+    return terms.select("feature", weight.alias("coefficient"))
 
 
-def largest_coefficients(spark: SparkSession, model: LinearModel, count: int = 20) -> DataFrame:
+def largest_coefficients(spark: SparkSession, model: LinearModel | MllibPipeline, count: int = 20) -> DataFrame:
     """The weights of largest size, with their value ``per_unit`` of the input.
 
     Sizes are compared to three decimals, so that rounding noise cannot change the order.
     """
-    records = zip(model.encoding.names, model.weights, model.unit_weights, strict=True)
-    weights = small_table(spark, records, "feature string, coefficient double, per_unit double")
+    inputs = model.terms(spark).where("position IS NOT NULL")
+    weights = inputs.selectExpr("feature", "coefficient", f"{_PER_UNIT} AS per_unit")
     return top_rows(weights, [F.expr("round(abs(coefficient), 3)").desc(), F.col("feature")], count)
 
 
-def feature_importance(spark: SparkSession, model: TreeModel) -> DataFrame:
+def feature_importance(spark: SparkSession, model: TreeModel | MllibPipeline) -> DataFrame:
     """Every input column with its ``importance`` and its ``position`` by importance, ties by name."""
     ranked = sorted(model.importances.items(), key=lambda item: (-item[1], item[0]))
     records = [(feature, share, position) for position, (feature, share) in enumerate(ranked, 1)]
     return small_table(spark, records, "feature string, importance double, position int")
+
+
+def strongest_inputs(spark: SparkSession, model: LinearModel | TreeModel | MllibPipeline) -> DataFrame:
+    """The largest coefficients of a linear model, or the importances of any other."""
+    linear = model.is_linear if isinstance(model, MllibPipeline) else isinstance(model, LinearModel)
+    return largest_coefficients(spark, model) if linear else feature_importance(spark, model)

@@ -1,116 +1,141 @@
-"""Linear regression: least squares, ridge and elastic net."""
+"""Linear regression: least squares, ridge and elastic net, all solved from aggregated sums by one method."""
 
-import json
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from arrivalcast.errors import ModelError
-from arrivalcast.functions.sql import double, quoted, text
+from arrivalcast.functions.sql import double, quoted
 from arrivalcast.models.data import PREDICTION, Inputs, TrainingSet
-from arrivalcast.models.design import MAX_LEVELS, design_moments
-from arrivalcast.models.encoding import FEATURES, Encoding, Level, index_column, levels_by_frequency, scales_of
-from arrivalcast.operators.moments import Moments
+from arrivalcast.models.design import Design, designs
+from arrivalcast.models.encoding import LEVELS, Encoding, level_positions, scales_of
+from arrivalcast.sources.tables import small_table
+
+TERMS = "feature string, position int, mean double, std double, coefficient double"
+INTERCEPT = "intercept"
 
 
 @dataclass(frozen=True, eq=False)
 class LinearModel:
-    """An intercept and one weight per position of the encoding's vector."""
+    """An intercept and a weight per standardised number. The weight of a level is its value in the encoding."""
 
     encoding: Encoding
     weights: np.ndarray
     intercept: float
 
     def __post_init__(self):
-        if len(self.weights) != self.encoding.width:
-            raise ModelError(f"the model has {len(self.weights)} weights for {self.encoding.width} named inputs")
+        if len(self.weights) != len(self.encoding.scales):
+            raise ModelError(f"the model has {len(self.weights)} weights for {len(self.encoding.scales)} named inputs")
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``prediction``. It is column arithmetic, with one array lookup per category."""
+        """Add ``prediction``. It is column arithmetic, with one lookup per category."""
+        encoding = self.encoding
+        joined, effects = encoding.with_level_values(rows)
+        slopes = [f"{double(w)} * ({encoding.standardized(c)})" for c, w in zip(encoding.scales, self.weights)]
+        total = " + ".join([double(self.intercept), *slopes, *effects])
+        return joined.selectExpr(*map(quoted, rows.columns), f"{total} AS {PREDICTION}")
+
+    def terms(self, spark: SparkSession) -> DataFrame:
+        """Every input with its ``position``, its scaling if it is a number, and its weight; and the intercept."""
         encoding = self.encoding
-        terms = [double(self.intercept)]
-        terms += [f"{double(w)} * ({encoding.standardized(c)})" for c, w in zip(encoding.scales, self.weights)]
-        for column, start in encoding.block_starts.items():
-            weights = [*self.weights[start : start + len(encoding.levels[column])].tolist(), 0.0]
-            table = f"from_json({text(json.dumps(weights))}, 'array<double>')"
-            terms.append(f"{table}[int({quoted(index_column(column))})]")
-        indexed = encoding.with_level_indexes(rows)
-        return indexed.selectExpr(*map(quoted, rows.columns), f"{' + '.join(terms)} AS {PREDICTION}")
+        numbers = zip(encoding.scales.items(), self.weights, strict=True)
+        records = [(column, position, *scale, weight) for position, ((column, scale), weight) in enumerate(numbers)]
+        levels = level_positions(encoding.levels, encoding.sizes, len(encoding.scales))
+        own = small_table(spark, [*records, (INTERCEPT, None, None, None, self.intercept)], TERMS)
+        return own.union(levels.selectExpr("name", "position", "NULL", "NULL", "value"))
+
+
+@dataclass(frozen=True, eq=False)
+class Solution:
+    """A fit to a design. ``slopes`` is per original unit of the numbers, the label (0) and the levels."""
+
+    design: Design
+    inputs: Inputs
+    slopes: np.ndarray
 
     @property
-    def unit_weights(self) -> np.ndarray:
-        """The weights per original unit of each input, rather than per standard deviation."""
-        units = np.ones(len(self.weights))
-        units[: len(self.encoding.scales)] = [scale.deviation for scale in self.encoding.scales.values()]
-        return np.divide(self.weights, units, out=np.zeros_like(units), where=units > 0)
+    def input_count(self) -> int:
+        """The number of numeric and 0/1 inputs, constant ones included."""
+        return len(self.inputs.numeric) + int(self._has_weight.sum())
 
-    def rmse_on(self, design: Moments, label: str) -> float:
-        """The error on the rows that ``design`` sums up, without reading them again."""
-        weight = dict(zip(self.encoding.inputs, self.unit_weights)) | {label: -1.0}
-        slopes = np.array([weight.get(column, 0.0) for column in design.columns])
-        origin = np.array([getattr(self.encoding.scales.get(column), "mean", 0.0) for column in design.columns])
-        error = np.concatenate([[self.intercept + slopes @ (design.anchor - origin)], slopes])
-        return float(np.sqrt(max(error @ design.sums @ error, 0.0) / design.count))
+    @property
+    def _has_weight(self) -> np.ndarray:
+        return (self.design.totals[:, 0] > 0) & self.design.levels["feature"].isin(self.inputs.categorical).to_numpy()
+
+    def rmse_on(self, part: Design) -> float | None:
+        """The error on another part of the same aggregate, without reading its rows again."""
+        error = np.concatenate([[0.0], self.slopes])
+        error[len(self.design.numeric.columns)] = -1.0
+        error[0] = -self.design.times(error)[0] / self.design.count
+        return math.sqrt(max(error @ part.times(error), 0.0) / part.count) if part.count else None
+
+    def model(self, spark: SparkSession) -> LinearModel:
+        """The model, with each category's levels numbered by falling count and then by code point."""
+        design, numeric = self.design, self.design.numeric
+        scales, effects = scales_of(numeric, self.inputs.numeric), self.slopes[len(numeric.columns) :]
+        weights = [self.slopes[numeric.columns.index(column)] * scale.deviation for column, scale in scales.items()]
+        levels = design.levels.assign(value=effects, rows=design.totals[:, 0])[self._has_weight]
+        levels = levels.sort_values("rows", ascending=False, kind="stable")
+        records = zip(levels["feature"], levels["level"], levels.groupby("feature").cumcount(), levels["value"])
+        sizes = {column: int((levels["feature"] == column).sum()) for column in self.inputs.categorical}
+        encoding = Encoding(design.count, scales, sizes, dict.fromkeys(sizes, 0.0), small_table(spark, records, LEVELS))
+        intercept = numeric.mean[-1] - effects @ design.totals[:, 0] / design.count
+        return LinearModel(encoding, np.array(weights), float(intercept))
 
 
 @dataclass(frozen=True)
 class LinearLearner:
     """Minimises squared error plus a penalty on standardised weights, as MLlib defines the two.
 
-    ``l1_share`` 0 is ridge regression and 1 the lasso. Constant inputs get the weight 0.
+    ``l1_share`` 0 is ridge regression and 1 the lasso. Constant inputs get the weight 0. At every width the fit
+    ends when no standardised gradient exceeds ``tolerance``, and fails if ``max_steps`` steps do not get there.
     """
 
     penalty: float = 0.1
     l1_share: float = 0.0
-
-    @property
-    def has_closed_form(self) -> bool:
-        return not (self.penalty and self.l1_share)
+    tolerance: float = 1e-12
+    max_steps: int = 500_000
 
     def fit(self, data: TrainingSet) -> LinearModel:
-        """Solve from sums over the rows where that is possible, and with MLlib elsewhere."""
-        design = design_moments(data.rows, data.inputs) if self.has_closed_form else None
-        if design and design[None].count:
-            return self.solve(design[None], data.inputs)
-        if not data.count:
+        return self.solve(designs(data.rows, data.inputs)[None], data.inputs).model(data.rows.sparkSession)
+
+    def solve(self, design: Design, inputs: Inputs) -> Solution:
+        """The fit to the rows that ``design`` sums up. ``inputs`` may leave out some of its columns."""
+        if self.penalty < 0 or not 0 <= self.l1_share <= 1:
+            raise ModelError("the penalty cannot be negative, and the L1 share must lie between 0 and 1")
+        if not design.count:
             raise ModelError("there are no rows to fit a linear model on")
-        return self._optimize(data)
-
-    def solve(self, design: Moments, inputs: Inputs) -> LinearModel:
-        """The ridge or least-squares solution for the rows that ``design`` sums up."""
-        counts = {c: total for c, total in zip(design.columns, design.sums[0, 1:]) if isinstance(c, Level)}
-        encoding = Encoding(scales_of(design, inputs.numeric), levels_by_frequency(counts, inputs.categorical))
-        place = {column: i for i, column in enumerate(design.columns)}
-        label = place[inputs.label]
-        spread = np.sqrt(np.diag(design.scatter) / design.count)
-        varying = [i for i in np.flatnonzero(spread) if i != label]
-
-        slopes = np.zeros(len(place))
-        if varying and spread[label]:
-            correlation = design.correlation
-            system = correlation[np.ix_(varying, varying)] + np.eye(len(varying)) * self.penalty / spread[label]
-            target = correlation[varying, label]
-            # Without a penalty, dependent inputs leave many solutions; the shortest one is taken.
-            solution = np.linalg.solve(system, target) if self.penalty else np.linalg.lstsq(system, target, 1e-11)[0]
-            slopes[varying] = solution * spread[label] / spread[varying]
-
-        units = {column: scale.deviation for column, scale in encoding.scales.items()}
-        weights = np.array([slopes[place[column]] * units.get(column, 1.0) for column in encoding.inputs])
-        level_effect = sum(slopes[place[level]] * count for level, count in counts.items()) / design.count
-        return LinearModel(encoding, weights, float(design.mean[label] - level_effect))
-
-    def _optimize(self, data: TrainingSet) -> LinearModel:
-        # Up to this width MLlib iterates on sums from a single pass, so iterations cost next to nothing.
-        iterations = 2000 if data.encoding.width <= MAX_LEVELS else 300
-        estimator = LinearRegression(
-            featuresCol=FEATURES,
-            labelCol=data.inputs.label,
-            regParam=self.penalty,
-            elasticNetParam=self.l1_share,
-            maxIter=iterations,
-            tol=1e-10,
-        )
-        fitted = estimator.fit(data.encoding.with_one_hot_vector(data.rows))
-        return LinearModel(data.encoding, fitted.coefficients.toArray(), fitted.intercept)
+        numeric, shares = design.numeric, design.totals[:, 0] / design.count
+        label = numeric.columns.index(inputs.label)
+        mean = np.concatenate([numeric.mean - numeric.anchor, shares])
+        spread = np.sqrt(np.concatenate([np.diag(numeric.scatter) / design.count, shares * (1 - shares)]))
+        names = np.concatenate([numeric.columns, design.levels["feature"].to_numpy(str)])
+        used = np.isin(names, inputs.numeric + inputs.categorical) & (spread > 0)
+        if not spread[label] or not used.any():
+            return Solution(design, inputs, np.zeros(len(spread)))
+        units = np.divide(1, spread, out=np.zeros(len(spread)), where=used)
+
+        def covariances(slopes: np.ndarray) -> np.ndarray:
+            return design.times(np.concatenate([[-mean @ slopes], slopes]))[1:] * units / design.count
+
+        target = covariances((np.arange(len(spread)) == label) / spread[label])
+        ridge, lasso = (self.penalty * share / spread[label] for share in (1 - self.l1_share, self.l1_share))
+        # No eigenvalue of the inputs' correlations exceeds one per number and two per category.
+        steepest = len(inputs.numeric) + 2 * len(inputs.categorical) + ridge
+        sizes = self._minimize(lambda at: covariances(at * units) + ridge * at - target, len(units), lasso, steepest)
+        return Solution(design, inputs, sizes * units * spread[label])
+
+    def _minimize(self, gradient: Callable, width: int, lasso: float, steepest: float) -> np.ndarray:
+        """Accelerated proximal gradient descent, restarted whenever momentum leads uphill (O'Donoghue and Candès)."""
+        sizes, ahead, momentum = np.zeros(width), np.zeros(width), 0
+        for _ in range(self.max_steps):
+            moved = ahead - gradient(ahead) / steepest
+            moved -= np.clip(moved, -lasso / steepest, lasso / steepest)
+            if np.abs(moved - ahead).max() * steepest <= self.tolerance:
+                return moved
+            momentum = momentum + 1 if (moved - ahead) @ (moved - sizes) > 0 else 0
+            sizes, ahead = moved, moved + (moved - sizes) * (momentum / (momentum + 3))
+        raise ModelError(f"the linear fit has not converged after {self.max_steps:,} steps")

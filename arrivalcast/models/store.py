@@ -1,10 +1,12 @@
 """Saving a model with everything it needs to predict, and loading it by its folder alone.
 
-A model folder is a Parquet table with one row per vector position (its scale or level, and a linear
-model's weight), MLlib's own files for trees, and a manifest. The manifest is written last.
+A model folder has two slots, each for a Parquet table of levels and MLlib's own files for trees, and one numbered
+manifest per model ever saved. The highest number names the model in service. A new model goes into the other slot,
+and its manifest appears last and at once, so a save that fails at any moment leaves the older model in service.
 """
 
 import json
+import uuid
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
 
@@ -16,28 +18,36 @@ from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionMode
 from pyspark.sql import DataFrame, SparkSession
 
 from arrivalcast.errors import JobError, ModelError, headline
-from arrivalcast.functions.sql import quoted
-from arrivalcast.models.data import PREDICTION, Model
-from arrivalcast.models.encoding import Encoding, Level, Scale
+from arrivalcast.models.data import Model
+from arrivalcast.models.encoding import LEVELS, Encoding, Scale
 from arrivalcast.models.linear import LinearModel
+from arrivalcast.models.mllib import MllibPipeline, to_pipeline
 from arrivalcast.models.trees import TreeModel
 from arrivalcast.models.tuning import Validation
+from arrivalcast.reporting import Tally
+from arrivalcast.sources.scratch import materialize
 from arrivalcast.sources.storage import Location
-from arrivalcast.sources.tables import SIDE_FILE_PREFIX, read_written, small_table, write_table
+from arrivalcast.sources.tables import SIDE_FILE_PREFIX, read_written, require_replaceable, write_table
 
-_MANIFEST = f"{SIDE_FILE_PREFIX}model.json"
+_SLOTS = ("even", "odd")
+_MANIFEST = "model-{}.json"
+_DRAFT = "draft-{}"
 _TREES = f"{SIDE_FILE_PREFIX}trees"
-_POSITIONS = "position int, column string, level string, mean double, deviation double, weight double"
+_MLLIB_ENTRIES = ("metadata", "stages")
 _REGRESSORS = {cls.__name__: cls for cls in (DecisionTreeRegressionModel, GBTRegressionModel)}
 
 
 @dataclass(frozen=True)
 class NamedModel:
-    """A model under its name and, if it won a cross-validation, the results of all candidates."""
+    """A model under its name and, if it won a cross-validation, the results of all candidates.
+
+    The ``version`` of a loaded model counts the saves to its folder, and is 0 for all others.
+    """
 
     name: str
     model: Model
     validations: Mapping[str, Validation] = field(default_factory=dict)
+    version: int = 0
 
     @property
     def form(self) -> str:
@@ -48,51 +58,44 @@ class NamedModel:
         return self.model.predict(rows)
 
 
-@dataclass(frozen=True)
-class MllibPipeline:
-    """A fitted MLlib pipeline that was trained elsewhere and does its own encoding."""
-
-    pipeline: PipelineModel
-
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``prediction``."""
-        return self.pipeline.transform(rows).select(*map(quoted, rows.columns), PREDICTION)
-
-
 def save_model(spark: SparkSession, named: NamedModel, folder: str) -> None:
-    """Save a linear or tree model, completely replacing one that this function saved there before."""
-    model, encoding = named.model, named.model.encoding
-    linear = isinstance(model, LinearModel)
-    weights = model.weights if linear else [None] * encoding.width
-    positions = [
-        (i, *item, None, None, weight) if isinstance(item, Level) else (i, item, None, *encoding.scales[item], weight)
-        for i, (item, weight) in enumerate(zip(encoding.inputs, weights))
-    ]
-    write_table(small_table(spark, positions, _POSITIONS).coalesce(1), folder)
+    """Save a linear or tree model. Once it is complete it replaces the folder's model, of which nothing is reused."""
+    root, model, encoding = Location(spark, folder), named.model, named.model.encoding
+    require_replaceable(root, [*_SLOTS, _MANIFEST.format("*"), _DRAFT.format("*")])
+    number = _number_in_service(root) + 1
+    slot = root / _SLOTS[number % 2]
+    write_table(encoding.levels, slot.path)
     manifest = {
         "name": named.name,
-        "width": encoding.width,
-        "categories": list(encoding.levels),
+        **{part: getattr(encoding, part) for part in ("row_count", "scales", "sizes", "fallbacks")},
         "validations": {name: asdict(validation) for name, validation in named.validations.items()},
     }
-    root = Location(spark, folder)
-    if linear:
-        manifest["intercept"] = model.intercept
+    if isinstance(model, LinearModel):
+        manifest |= {"weights": model.weights.tolist(), "intercept": model.intercept}
     else:
         manifest["regressor"] = type(model.regressor).__name__
-        model.regressor.save((root / _TREES).path)
-    (root / _MANIFEST).write_text(json.dumps(manifest, indent=2))
+        model.regressor.save((slot / _TREES).path)
+    draft = root / _DRAFT.format(uuid.uuid4().hex)
+    draft.write_text(json.dumps(manifest, indent=2))
+    draft.publish_as(root / _MANIFEST.format(number))
+
+
+def export_model(spark: SparkSession, model: Model, folder: str) -> None:
+    """Write a folder that ``PipelineModel.load`` reads without this library, in place of an older export."""
+    require_replaceable(Location(spark, folder), _MLLIB_ENTRIES)
+    pipeline = model.pipeline if isinstance(model, MllibPipeline) else to_pipeline(spark, model)
+    pipeline.write().overwrite().save(folder)
 
 
 def load_model(spark: SparkSession, folder: str) -> NamedModel:
     """Load whatever model the folder holds, be it one of ``save_model`` or a saved MLlib pipeline.
 
-    Of a saved MLlib cross-validation, the best model is taken.
+    Of a saved MLlib cross-validation, the best model is taken. A loaded model no longer depends on its folder.
     """
     root = Location(spark, folder)
     if not root.exists():
         raise ModelError(f"there is no model at {folder}")
-    if (root / _MANIFEST).exists():
+    if root.entry_count(_MANIFEST.format("*")):
         load = _load_own
     elif (root / "metadata").exists():
         load = _load_mllib
@@ -100,28 +103,33 @@ def load_model(spark: SparkSession, folder: str) -> NamedModel:
         raise ModelError(f"{folder} is not a model folder, or the model was not saved to the end")
     try:
         return load(root)
-    except (JobError, LookupError, TypeError, ValueError, PySparkException, Py4JJavaError) as error:
+    except (JobError, AttributeError, LookupError, TypeError, ValueError, PySparkException, Py4JJavaError) as error:
         raise ModelError(f"the model at {folder} is damaged: {headline(error)}") from error
 
 
+def _number_in_service(root: Location) -> int:
+    prefix, suffix = _MANIFEST.split("{}")
+    names = root.entry_names(_MANIFEST.format("[0-9]*"))
+    return max((int(name.removeprefix(prefix).removesuffix(suffix)) for name in names), default=0)
+
+
 def _load_own(root: Location) -> NamedModel:
-    manifest = json.loads((root / _MANIFEST).read_text())
-    positions = sorted(read_written(root.spark, root.path, _POSITIONS).take(manifest["width"] + 1))
-    if [row.position for row in positions] != list(range(manifest["width"])):
-        raise ModelError(f"{len(positions)} inputs were found instead of {manifest['width']}")
-    scales = {row.column: Scale(row.mean, row.deviation) for row in positions if row.level is None}
-    levels = {column: [] for column in manifest["categories"]}
-    for row in positions[len(scales) :]:
-        levels[row.column].append(row.level)
-    encoding = Encoding(scales, levels)
+    number = _number_in_service(root)
+    manifest, slot = json.loads((root / _MANIFEST.format(number)).read_text()), root / _SLOTS[number % 2]
+    tally = Tally(read_written(root.spark, slot.path, LEVELS), {"levels": "count(level)", "values": "count(value)"})
+    levels, expected = materialize(tally.rows), sum(manifest["sizes"].values())
+    if set((found := tally.result()).values()) != {expected}:
+        raise ModelError(f"{found['levels']} levels with {found['values']} values were found instead of {expected}")
+    scales = {column: Scale(*scale) for column, scale in manifest["scales"].items()}
+    encoding = Encoding(manifest["row_count"], scales, manifest["sizes"], manifest["fallbacks"], levels)
     if "regressor" in manifest:
-        model = TreeModel(encoding, _REGRESSORS[manifest["regressor"]].load((root / _TREES).path))
+        model = TreeModel(encoding, _REGRESSORS[manifest["regressor"]].load((slot / _TREES).path))
     else:
-        model = LinearModel(encoding, np.array([row.weight for row in positions]), manifest["intercept"])
+        model = LinearModel(encoding, np.array(manifest["weights"]), manifest["intercept"])
     validations = {
         name: Validation(tuple(saved["fold_rmse"]), saved["failure"]) for name, saved in manifest["validations"].items()
     }
-    return NamedModel(manifest["name"], model, validations)
+    return NamedModel(manifest["name"], model, validations, number)
 
 
 def _load_mllib(root: Location) -> NamedModel:

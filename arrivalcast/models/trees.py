@@ -3,19 +3,21 @@
 import math
 from dataclasses import dataclass
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor, GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from arrivalcast.errors import ModelError
+from arrivalcast.functions.sql import quoted
 from arrivalcast.models.data import PREDICTION, TrainingSet
-from arrivalcast.models.encoding import FEATURES, Encoding
+from arrivalcast.models.encoding import Encoding
 from arrivalcast.operators.sampling import SEED
 
-# Thresholds tried per numeric input. Delays have a long tail, which fewer would lump together.
-BINS = 128
+FEATURES = "features"
 
-# A tree costs one job per level of depth, in which a task with fewer rows than this is mostly overhead.
-_FEWEST_TASK_ROWS = 32_000
+# Thresholds tried per input. Delays have a long tail, which fewer would lump together.
+BINS = 128
 
 
 @dataclass(frozen=True, eq=False)
@@ -27,18 +29,17 @@ class TreeModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``."""
-        return self.regressor.transform(self.encoding.with_indexed_vector(rows)).drop(FEATURES)
+        return self.regressor.transform(_with_vector(self.encoding, rows)).drop(FEATURES)
 
     @property
     def importances(self) -> dict[str, float]:
         """Each input column's share of the squared error that the splits remove."""
-        unused = dict.fromkeys([*self.encoding.scales, *self.encoding.levels], 0.0)
         shares = self.regressor.featureImportances.toArray().tolist()
-        return unused | dict(zip(self.encoding.indexed_columns, shares, strict=True))
+        return dict(zip([*self.encoding.scales, *self.encoding.sizes], shares, strict=True))
 
     def rmse_by_tree_count(self, rows: DataFrame) -> list[float]:
         """The error of a boosted model cut to its first tree, its first two, and so on, from one pass."""
-        vectors = self.encoding.with_indexed_vector(rows)
+        vectors = _with_vector(self.encoding, rows)
         return [math.sqrt(squared) for squared in self.regressor.evaluateEachIteration(vectors, "squared")]
 
 
@@ -48,9 +49,10 @@ class TreeLearner:
 
     max_depth: int = 8
     seed: int = SEED
+    bins: int = BINS
 
     def fit(self, data: TrainingSet) -> TreeModel:
-        return _grow(DecisionTreeRegressor(maxDepth=self.max_depth, seed=self.seed), data)
+        return _grow(DecisionTreeRegressor(maxDepth=self.max_depth, maxBins=self.bins, seed=self.seed), data)
 
 
 @dataclass(frozen=True)
@@ -61,20 +63,29 @@ class BoostedLearner:
     max_depth: int = 5
     step_size: float = 0.1
     seed: int = SEED
+    bins: int = BINS
 
     def fit(self, data: TrainingSet) -> TreeModel:
         estimator = GBTRegressor(maxIter=self.trees, maxDepth=self.max_depth, stepSize=self.step_size, seed=self.seed)
         # MLlib saves the running predictions to spark.checkpoint.dir, so a lost executor costs few trees.
-        return _grow(estimator.setCheckpointInterval(5), data)
+        return _grow(estimator.setMaxBins(self.bins).setCheckpointInterval(5), data)
+
+
+def numeric_entries(encoding: Encoding) -> list[str]:
+    """The numbers as trees read them. A missing one gets its mean."""
+    return [f"coalesce({encoding.standardized(column)}, 0D)" for column in encoding.scales]
+
+
+def _with_vector(encoding: Encoding, rows: DataFrame) -> DataFrame:
+    """One entry per input column. Trees store every entry of every row, which rules out one entry per level."""
+    joined, effects = encoding.with_level_values(rows)
+    vector = array_to_vector(F.expr(f"array({', '.join([*numeric_entries(encoding), *effects])})"))
+    layout = {"ml_attr": {"num_attrs": len(encoding.scales) + len(effects)}}
+    return joined.select(*map(quoted, rows.columns), vector.alias(FEATURES, metadata=layout))
 
 
 def _grow(estimator: DecisionTreeRegressor | GBTRegressor, data: TrainingSet) -> TreeModel:
-    # A category needs a bin for each level and one for unseen values, and a row for each bin.
-    needed = max((len(values) + 1 for values in data.encoding.levels.values()), default=1)
-    if data.count < needed:
-        raise ModelError(f"{data.count} rows are too few to grow a tree on")
-    estimator.setParams(
-        featuresCol=FEATURES, labelCol=data.inputs.label, predictionCol=PREDICTION, maxBins=max(BINS, needed)
-    )
-    vectors = data.encoding.with_indexed_vector(data.rows).coalesce(math.ceil(data.count / _FEWEST_TASK_ROWS))
-    return TreeModel(data.encoding, estimator.fit(vectors))
+    if not data.encoding.row_count:
+        raise ModelError("0 rows are too few to grow a tree on")
+    estimator.setParams(featuresCol=FEATURES, labelCol=data.inputs.label, predictionCol=PREDICTION)
+    return TreeModel(data.encoding, estimator.fit(_with_vector(data.encoding, data.rows)))

@@ -1,14 +1,13 @@
 """Choosing among learners by cross-validation.
 
-Scaling and levels are learned within each fold. Learners share that work, and linear learners with a
-closed form share one aggregate for all folds and penalties together.
+Scaling and levels are learned within each fold, and learners share that work. Linear learners share one
+aggregate for all folds and penalties, and boosted ones that differ only in their rounds share one fit.
 """
 
 import logging
 import math
-import threading
-from collections.abc import Hashable, Mapping
-from dataclasses import dataclass
+from collections.abc import Hashable, Iterable, Mapping
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from operator import add
 from statistics import fmean
@@ -20,17 +19,15 @@ from pyspark.sql import DataFrame
 
 from arrivalcast.errors import ModelError, headline
 from arrivalcast.models.data import DELAY_INPUTS, Inputs, Model, TrainingSet, once
-from arrivalcast.models.design import design_moments
+from arrivalcast.models.design import Design, designs
 from arrivalcast.models.evaluation import evaluate
 from arrivalcast.models.linear import LinearLearner
+from arrivalcast.models.trees import BoostedLearner
 from arrivalcast.operators.moments import Moments, grouped_moments
 from arrivalcast.session import concurrently
 
 log = logging.getLogger(__name__)
 
-# With thousands of levels a direct solution takes most of a gigabyte, so only one runs at a time.
-_SOLVING = threading.Lock()
-
 # From this many rows per core on, a fit keeps the cluster busy by itself.
 _BUSY_CORE_ROWS = 100_000
 
@@ -55,7 +52,7 @@ class Folds:
         self._labels = grouped_moments(self.rows, [inputs.label], "fold")
         if strays := self._labels.keys() - set(self.numbers):
             raise ModelError(f"folds must be numbered from 0 to {count - 1}, but there are rows in {strays}")
-        self._design = once(lambda: design_moments(self.rows, inputs, "fold"))
+        self._designs = once(lambda: designs(self.rows, inputs, "fold"))
         self._others = [TrainingSet(self.rows.where(f"fold != {fold}"), inputs) for fold in self.numbers]
 
     def size(self, fold: int) -> int:
@@ -81,22 +78,23 @@ class Folds:
         """The fold's error under a model that was learned from the other folds alone."""
         if not self.can_validate(fold):
             return None
-        if design := self._design_for(learner):
-            with _SOLVING:
-                return learner.solve(_without(design, fold), self.inputs).rmse_on(design[fold], self.inputs.label)
+        if isinstance(learner, LinearLearner):
+            return learner.solve(_without(self._designs(), fold), self.inputs).rmse_on(self._designs()[fold])
         model = learner.fit(self._others[fold])
         return evaluate(model.predict(self.rows.where(f"fold = {fold}")), self.inputs.label).rmse
 
+    def rmse_by_tree_count(self, learner: BoostedLearner, fold: int) -> list[float | None]:
+        """As ``rmse``, for the model cut to its first tree, its first two, and so on."""
+        if not self.can_validate(fold):
+            return [None] * learner.trees
+        return learner.fit(self._others[fold]).rmse_by_tree_count(self.rows.where(f"fold = {fold}"))
+
     def refit(self, learner: Learner) -> Model:
         """The model of all folds together."""
-        if design := self._design_for(learner):
-            return learner.solve(_without(design, fold=None), self.inputs)
+        if isinstance(learner, LinearLearner):
+            return learner.solve(_without(self._designs(), fold=None), self.inputs).model(self.rows.sparkSession)
         return fit(learner, self.rows, self.inputs)
 
-    def _design_for(self, learner: Learner) -> Mapping[Hashable, Moments] | None:
-        """The sums of each fold, if the learner needs no more than those."""
-        return self._design() if isinstance(learner, LinearLearner) and learner.has_closed_form else None
-
 
 @dataclass(frozen=True)
 class Validation:
@@ -123,11 +121,18 @@ def cross_validate(
     spark = folds.rows.sparkSession
     if parallelism is None:
         parallelism = 6 if folds.total < _BUSY_CORE_ROWS * spark.sparkContext.defaultParallelism else 2
-    failures = {}
+    failures, longest = {}, _longest_runs(candidates.values())
+    curves = {
+        (learner, fold): once(partial(folds.rmse_by_tree_count, learner, fold))
+        for learner in longest.values()
+        for fold in folds.numbers
+    }
 
     def trial(name: Hashable, fold: int) -> float | None:
         try:
-            return folds.rmse(candidates[name], fold)
+            if isinstance(learner := candidates[name], BoostedLearner) and learner.trees > 0:
+                return curves[longest[learner], fold]()[learner.trees - 1]
+            return folds.rmse(learner, fold)
         except (ModelError, ValueError, PySparkException, Py4JJavaError) as error:
             log.warning("candidate %s failed on fold %d: %s", name, fold, error)
             failures[name] = headline(error)
@@ -149,5 +154,12 @@ def best_candidate(validations: Mapping[Hashable, Validation]) -> Hashable:
     return min(errors, key=errors.get)
 
 
-def _without(parts: Mapping[Hashable, Moments], fold: int | None) -> Moments:
+def _longest_runs(learners: Iterable[Learner]) -> dict[BoostedLearner, BoostedLearner]:
+    """For each boosted learner, the one with the most trees among those that are otherwise the same."""
+    boosted = sorted((one for one in learners if isinstance(one, BoostedLearner)), key=lambda one: one.trees)
+    longest = {replace(learner, trees=0): learner for learner in boosted}
+    return {learner: longest[replace(learner, trees=0)] for learner in boosted}
+
+
+def _without[Sums: (Moments, Design)](parts: Mapping[Hashable, Sums], fold: int | None) -> Sums:
     return reduce(add, (parts[other] for other in sorted(parts) if other != fold))

@@ -31,7 +31,7 @@ def level_indexes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     counts = level_counts(rows, columns)
     # Equally frequent levels are spread over tasks by their first letters and then ordered in full.
-    block = "struct(level IS NULL, -row_count, left(level, 3))"
+    block = "struct(level IS NULL, -row_count, left(level, 2))"
     indexed = with_running_total(counts, "feature", block, "level", "1").where("level IS NOT NULL")
     extra = {"preceding": "count(level)", "row_count": "sum(row_count) FILTER (WHERE level IS NULL)"}
     unseen = with_every_feature(counts.groupBy("feature").agg(*named(extra)), columns, zero=list(extra))
@@ -39,16 +39,17 @@ def level_indexes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return both.selectExpr("feature", "level", "int(preceding) AS level_index", "row_count")
 
 
-def with_one_hot_positions(rows: DataFrame, indexes: DataFrame, values: Mapping[str, str]) -> DataFrame:
+def with_one_hot_positions(rows: DataFrame, indexes: DataFrame, values: Mapping[str, str], start: int = 0) -> DataFrame:
     """Add a sparse 0/1 vector over the levels in ``indexes``, as its ``width`` and the positions of its ``ones``.
 
     ``values`` maps each feature, in vector order, to the expression that gives a row's level. A null
     or unseen level sets no position. The levels are joined as a table, so there may be any number.
+    Their positions begin at ``start``, which leaves room for other entries.
     """
     indexes = materialize(indexes)
     sizes = dict(indexes.where("level IS NULL").select("feature", "level_index").collect())
     keys = {feature: f"_level_{number}" for number, feature in enumerate(values)}
-    lookups, width = [], 0
+    lookups, width = [], start
     for feature, key in keys.items():
         levels = indexes.where(f"feature = {text(feature)}")
         lookups.append(Lookup(levels.selectExpr(f"level AS {key}", f"level_index + {width} AS {key}_at"), key))
@@ -60,7 +61,7 @@ def with_one_hot_positions(rows: DataFrame, indexes: DataFrame, values: Mapping[
 
 def unseen_levels(training: DataFrame, scoring: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The levels of ``scoring`` that ``training`` never held, with their count and share of its rows."""
-    counts = level_counts(scoring, columns)
+    counts = materialize(level_counts(scoring, columns))
     total = counts.agg(F.sum("row_count") / len(columns)).scalar()
     unseen = counts.join(level_counts(training, columns), ["feature", "level"], "anti")
     return unseen.withColumn("share", F.col("row_count") / total)

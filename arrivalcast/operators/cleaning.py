@@ -1,11 +1,11 @@
 """Whole-table cleaning of text columns, each in a single projection."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from arrivalcast.functions.sql import in_small_methods, quoted, with_columns
-from arrivalcast.functions.text import converted, sanitized
+from arrivalcast.functions.sql import quoted, with_columns
+from arrivalcast.functions.text import sanitized
 
 
 def trim_columns(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -18,9 +18,3 @@ def sanitize(rows: DataFrame, columns: Iterable[str] | None = None) -> DataFrame
     if columns is None:
         columns = [column for column, sql_type in rows.dtypes if sql_type == "string"]
     return with_columns(rows, {column: sanitized(quoted(column)) for column in columns})
-
-
-def recast(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Give text columns their types. A value that does not fit becomes null and raises no error."""
-    typed = {column: converted(quoted(column), kind) for column, kind in types.items() if kind != "string"}
-    return with_columns(rows, in_small_methods(typed))

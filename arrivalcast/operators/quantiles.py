@@ -1,7 +1,7 @@
-"""Exact order statistics of 32-bit integer columns.
+"""Order statistics of numeric columns, in which NaN counts as null.
 
-They come from counts per value. Delays, distances and ages repeat so often that counting them is
-cheaper than sketching them, and the result does not depend on how the rows are partitioned.
+The exact ones come from counts per value. Delays, distances and ages repeat so often that counting
+them is cheaper than sketching them, and the result does not depend on how the rows are partitioned.
 """
 
 from bisect import bisect_left
@@ -17,16 +17,24 @@ from arrivalcast.operators.reshape import aggregate_values, with_every_feature
 
 PERCENTS = (1, 25, 50, 75, 95, 99)
 
-# Values that share their upper half form a block: at most 65,536 blocks of at most 65,536 values.
+# Integers that share their upper half form a block: at most 65,536 blocks of at most 65,536 values.
 _BLOCK_BITS = 16
 
+# Numbers of any size are ranked in blocks of the same logarithm, this many to a factor of e.
+_BLOCKS_PER_MAGNITUDE = 256
 
-def lower_median(rows: DataFrame, column: str, weight: str = "1") -> int | None:
+_INTEGER_TYPES = {"tinyint", "smallint", "int"}
+
+
+def lower_median(rows: DataFrame, column: str, weight: str = "1") -> int | float | None:
     """The smallest value with at least half of the non-null values at or below it, or None.
 
-    Values near zero are counted one by one and the others by block, which bounds the counts that
+    Integers near zero are counted one by one and the others by block, which bounds the counts that
     are collected. A second pass is needed only if the median lies in one of those distant blocks.
     """
+    if _value_type(rows, [column]) != "int":
+        counts = _ranked(_value_counts(rows, [column], weight))
+        return counts.where("2 * (preceding + copies) >= total").agg(F.min("value")).first()[0]
     values = rows.selectExpr(f"int({quoted(column)}) AS value", f"{weight} AS weight").where("value IS NOT NULL")
     size = 1 << _BLOCK_BITS
     near_zero = f"value BETWEEN {-size} AND {size - 1}"
@@ -60,6 +68,27 @@ def percentile_summary(rows: DataFrame, columns: Sequence[str], percents: Sequen
     return with_every_feature(summary, columns, zero=["value_count"])
 
 
+def percentiles_by_group(
+    rows: DataFrame, column: str, group: str, percents: Sequence[int] = PERCENTS, accuracy: int = 10_000
+) -> DataFrame:
+    """Per value of ``group``, and once with ``overall`` set for all rows, the statistics of ``percentile_summary``.
+
+    The percentiles come from mergeable sketches, which suits values that seldom repeat. Each is a value that occurs,
+    at most one in ``accuracy`` of the group's rows away from its exact rank.
+    """
+    values = rows.selectExpr(quoted(group), f"{_value(column, _value_type(rows, [column]))} AS _value")
+    statistics = {
+        "overall": f"grouping({quoted(group)}) = 1",
+        "value_count": "count(_value)",
+        "min_value": "min(_value)",
+        "max_value": "max(_value)",
+        "_at": f"percentile_approx(_value, array({', '.join(f'{p / 100}D' for p in percents)}), {accuracy})",
+    }
+    summary = values.rollup(quoted(group)).agg(*named(statistics))
+    picked = (f"_at[{number}] AS p{p}" for number, p in enumerate(percents))
+    return summary.selectExpr(quoted(group), "overall", "value_count", "min_value", *picked, "max_value")
+
+
 def box_statistics(rows: DataFrame, columns: Sequence[str], reach: float = 1.5) -> DataFrame:
     """Per column: interpolated quartiles, whiskers and the number of values beyond each fence.
 
@@ -80,13 +109,27 @@ def box_statistics(rows: DataFrame, columns: Sequence[str], reach: float = 1.5)
     return with_every_feature(boxes, columns, zero=["low_outliers", "high_outliers"])
 
 
-def _value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    counts = aggregate_values(rows, {c: f"int({quoted(c)})" for c in columns}, {"copies": "count(*)"}, "value")
+def _value_type(rows: DataFrame, columns: Sequence[str]) -> str:
+    """The narrowest of int, bigint and double that holds the values of all the columns."""
+    types = {sql_type for _, sql_type in rows.select(*map(quoted, columns)).dtypes}
+    return "int" if types <= _INTEGER_TYPES else "bigint" if types <= {*_INTEGER_TYPES, "bigint"} else "double"
+
+
+def _value(column: str, sql_type: str) -> str:
+    value = f"{sql_type}({quoted(column)})"
+    return f"nanvl({value}, NULL)" if sql_type == "double" else value
+
+
+def _value_counts(rows: DataFrame, columns: Sequence[str], weight: str = "1") -> DataFrame:
+    sql_type = _value_type(rows, columns)
+    counts = aggregate_values(rows, {c: _value(c, sql_type) for c in columns}, {"copies": f"sum({weight})"}, "value")
     return counts.where("value IS NOT NULL")
 
 
 def _ranked(counts: DataFrame) -> DataFrame:
-    return with_running_total(counts, "feature", f"shiftright(value, {_BLOCK_BITS})", "value", "copies")
+    # The logarithm of a double lies within 750 of zero.
+    block = f"coalesce(rint(sign(value) * (750 + ln(abs(double(value)))) * {_BLOCKS_PER_MAGNITUDE}), 0D)"
+    return with_running_total(counts, "feature", block, "value", "copies")
 
 
 def _interpolated(share: float) -> str:

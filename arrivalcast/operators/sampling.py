@@ -1,7 +1,8 @@
 """Repeatable samples, splits and folds.
 
 A row's lot is a hash of its own values, so it needs no shuffle and survives retried tasks, other
-file layouts and other cluster sizes. Identical rows share their lot and never land on both sides.
+file layouts and other cluster sizes. Identical rows share their lot and never land on both sides,
+unless ``with_copy_numbers`` has told them apart.
 """
 
 import math
@@ -11,9 +12,25 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 
 from arrivalcast.functions.sql import double, quoted, text
+from arrivalcast.operators.joins import merge_copies
 
 SEED = 42
 
+_COPIES_PER_RUN = 2**16
+
+
+def with_copy_numbers(rows: DataFrame) -> DataFrame:
+    """Add ``copy``, which numbers identical rows from 0, so that each of them draws a lot of its own.
+
+    That is right where such rows are different events which merely agree in the columns at hand. Copies are merged
+    before the shuffle and unfolded after it, those of a very frequent row in runs that are dealt out anew.
+    """
+    merged, size = merge_copies(rows, "_copies"), _COPIES_PER_RUN
+    later = merged.where(f"_copies > {size}").selectExpr("*", f"explode(sequence({size}L, _copies - 1, {size}L))")
+    runs = merged.selectExpr("*", "0L AS _first").union(later.repartition(*map(quoted, later.columns)))
+    numbers = f"explode(sequence(_first, least(_first + {size}, _copies) - 1)) AS copy"
+    return runs.selectExpr(*map(quoted, rows.columns), numbers)
+
 
 def sample(rows: DataFrame, fraction: float, seed: int = SEED, by: Sequence[str] | None = None) -> DataFrame:
     """Keep each row with probability ``fraction``. Rows equal in ``by`` (default: all columns) stay together."""

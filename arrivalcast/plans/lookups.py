@@ -13,6 +13,7 @@ from arrivalcast.functions.sql import all_present, with_columns
 from arrivalcast.functions.text import normalized_key, padded_integer, tidy_name
 from arrivalcast.operators.cleaning import sanitize
 from arrivalcast.operators.joins import Lookup, join_lookups, merge_copies, with_known_size
+from arrivalcast.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -131,10 +132,18 @@ def with_plane_age(flights: DataFrame) -> DataFrame:
     return flights.selectExpr("*", f"{years_since('BuildYear', 'Year')} AS PlaneAge").drop("BuildYear")
 
 
-def with_tolerant_plane_lookup(flights: DataFrame, planes: DataFrame) -> DataFrame:
+def prepared_register(planes: DataFrame) -> Lookup:
+    """The tolerant lookup, written once, for a job that joins it to many batches."""
+    table, key = tolerant_plane_lookup(planes)
+    return Lookup(materialize(table), key)
+
+
+def with_tolerant_plane_lookup(flights: DataFrame, planes: DataFrame | Lookup) -> DataFrame:
     """Normalise ``TailNum`` and add ``matched``, a tidy ``PlaneManufacturer`` and ``PlaneAge``.
 
-    A flight gives one row per matching aircraft, or one without aircraft data.
+    A flight gives one row per matching aircraft, or one without aircraft data. ``planes`` is the
+    register as it comes, or a ``prepared_register``.
     """
-    joined = join_lookups(with_normalized_tail(flights), [tolerant_plane_lookup(planes)])
+    lookup = planes if isinstance(planes, Lookup) else tolerant_plane_lookup(planes)
+    joined = join_lookups(with_normalized_tail(flights), [lookup])
     return with_plane_age(joined.selectExpr("*", "PlaneManufacturer IS NOT NULL AS matched"))

@@ -11,6 +11,7 @@ from arrivalcast.functions.sql import text, with_columns
 from arrivalcast.functions.text import PLACEHOLDER, null_if_any
 from arrivalcast.operators.cleaning import trim_columns
 from arrivalcast.operators.imputation import FillValues, fill_constants
+from arrivalcast.operators.joins import Lookup
 from arrivalcast.operators.validation import conform
 from arrivalcast.plans.flights import known_at_takeoff, with_schedule_features
 from arrivalcast.plans.lookups import with_tolerant_plane_lookup
@@ -52,7 +53,7 @@ def records_to_score(flights: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return known.selectExpr(*keep, "Year", "TailNum", *(name for name in MODEL_TABLE_COLUMNS if name in known.columns))
 
 
-def with_aircraft(records: DataFrame, planes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def with_aircraft(records: DataFrame, planes: DataFrame | Lookup, keep: Sequence[str] = ()) -> DataFrame:
     """Look the aircraft up and give the ``keep`` columns, three flags, all predictors and the label.
 
     The flags say whether the aircraft was ``matched``, whether its age is ``possible``, and whether

@@ -2,18 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arrivalcast.jobs import model_training
+from arrivalcast.jobs import model_training, model_upkeep
 from arrivalcast.jobs.model_training import CANDIDATES, FOLDS
 from arrivalcast.models import explain
-from arrivalcast.models.data import Inputs, TrainingSet
+from arrivalcast.models.data import DELAY_INPUTS, Inputs
+from arrivalcast.models.encoding import with_feature_vectors
 from arrivalcast.models.linear import LinearLearner
 from arrivalcast.models.store import load_model
 from arrivalcast.models.tuning import Folds, fit
 from arrivalcast.plans.flights import completed, with_schedule_features
+from arrivalcast.plans.scoring import scoring_rows
 from arrivalcast.queries.training import temporary_training_table, training_table_job
-from arrivalcast.schema import LABEL, NUMERIC_INPUTS, RECORD_INPUTS
+from arrivalcast.schema import LABEL, RECORD_INPUTS
 from arrivalcast.sources.scratch import scratch_folder, temporary_folder
-from arrivalcast.sources.tables import load_table
+from arrivalcast.sources.tables import load_table, load_tables
 
 
 def save_ridge_model(spark: SparkSession, data_dir: str) -> str:
@@ -37,11 +39,39 @@ def model_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:
         return model_training.select_model(spark, table, scratch_folder(spark))
 
 
+def grid_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grids of linear and boosted models compared over folds of whole months; the best is refitted and saved."""
+    with temporary_folder(spark) as table:
+        training_table_job(spark, data_dir, table)
+        return model_training.search_grid(spark, table, scratch_folder(spark), fold_by="Month")
+
+
+def yearly_retrain_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved ridge model against one that has also seen the new year's first nine months, on its last three."""
+    tables = load_tables(spark, data_dir, "flights", "new_flights", "planes", "airports")
+    model_folder = scratch_folder(spark)
+    with temporary_folder(spark) as table:
+        training_table_job(spark, data_dir, table)
+        model_training.train_model(spark, table, model_folder)
+        return model_upkeep.retrain(*tables, table, model_folder)
+
+
+def quarterly_backtest_job(spark: SparkSession, data_dir: str, year: int = 2007) -> DataFrame:
+    """The error in each quarter of a year, had table and model been rebuilt just before it."""
+    return model_upkeep.backtest(*load_tables(spark, data_dir, "flights", "planes", "airports"), year)
+
+
+def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much worse the ridge model predicts the new flights without each of its columns."""
+    new = scoring_rows(*load_tables(spark, data_dir, "new_flights", "planes"))
+    with temporary_training_table(spark, data_dir) as table:
+        return model_upkeep.ablate(table, new)
+
+
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training row with its feature vector: the scaled numbers, then the positions of its levels."""
-    data = TrainingSet(training_table_job(spark, data_dir))
-    scaled = (f"{data.encoding.standardized(column)} AS x{i}" for i, column in enumerate(NUMERIC_INPUTS))
-    return data.encoding.with_positions(data.rows).selectExpr(*data.rows.columns, *scaled, "ones", "width")
+    rows = DELAY_INPUTS.usable(training_table_job(spark, data_dir))
+    return with_feature_vectors(rows, DELAY_INPUTS.numeric, DELAY_INPUTS.categorical, scratch_folder(spark))
 
 
 def least_squares_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

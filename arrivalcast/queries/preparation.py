@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from arrivalcast.jobs.model_training import FOLDS, SPLIT
-from arrivalcast.models.encoding import Encoding
+from arrivalcast.models.encoding import learn_scales
 from arrivalcast.operators import sampling
 from arrivalcast.operators.categories import level_indexes, with_one_hot_positions
 from arrivalcast.operators.cleaning import trim_columns
@@ -64,8 +64,8 @@ def schedule_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize_numerics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric inputs of the new flights, scaled by the means and deviations of the training years."""
     past, new = (with_schedule_features(completed(t)) for t in load_tables(spark, data_dir, "flights", "new_flights"))
-    encoding = Encoding.learn(past, numeric=RECORD_INPUTS)
-    scaled = (f"{encoding.standardized(column)} AS z_{column}" for column in RECORD_INPUTS)
+    scales = learn_scales(past, RECORD_INPUTS)
+    scaled = (f"{scale.of(column)} AS z_{column}" for column, scale in scales.items())
     return new.where(is_complete(new, RECORD_INPUTS)).selectExpr(*FLIGHT_IDENTITY, *scaled)
 
 

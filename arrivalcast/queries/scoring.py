@@ -1,25 +1,30 @@
 """Preparing and predicting the new flights, and judging the predictions."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrivalcast.functions.sql import all_present
 from arrivalcast.jobs import scoring
 from arrivalcast.jobs.model_training import CANDIDATES, boosting_curve
-from arrivalcast.models.data import TrainingSet
+from arrivalcast.models.data import PREDICTION, TrainingSet
 from arrivalcast.models.evaluation import calibration, compare_predictors, error_by_segment
 from arrivalcast.models.store import load_model
 from arrivalcast.operators.categories import unseen_levels
 from arrivalcast.operators.imputation import learn_fill_values, load_fill_values
+from arrivalcast.operators.quantiles import percentiles_by_group
 from arrivalcast.plans.flights import completed
 from arrivalcast.plans.scoring import FILL_STRATEGIES, scoring_rows, validated
 from arrivalcast.queries.modelling import save_ridge_model
 from arrivalcast.queries.training import temporary_training_table, training_table_job
 from arrivalcast.schema import CATEGORICAL_INPUTS, LABEL
+from arrivalcast.session import concurrently
 from arrivalcast.sources.scratch import scratch_folder, temporary_folder
 from arrivalcast.sources.tables import load_table, load_tables, table_path, write_table
 
 SEGMENTS = ("UniqueCarrier", "Origin", "Month", "DepHour")
+EXPORTED = ("ridge", "tree_8", "boosted")
 
 
 def scoring_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +59,27 @@ def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration(_ridge_predictions(spark, data_dir))
 
 
+def prediction_error_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extremes and percentiles of the ridge model's signed errors per carrier, and under a null one for all."""
+    errors = _ridge_predictions(spark, data_dir).selectExpr("UniqueCarrier", f"{PREDICTION} - {LABEL} AS error")
+    names = {"value_count": "row_count", "min_value": "min_error", "max_value": "max_error"}
+    return percentiles_by_group(errors, "error", "UniqueCarrier").drop("overall").withColumnsRenamed(names)
+
+
+def model_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A model of each family exported for plain Spark, with proof that the loaded export predicts the same."""
+    new = scoring_rows(*_inputs(spark, data_dir))
+
+    def exported(data: TrainingSet, name: str) -> DataFrame:
+        model, datasets = CANDIDATES[name].fit(data), scoring.both_datasets(data.rows, new)
+        compared = scoring.export_and_compare(model, scratch_folder(spark), datasets)
+        return compared.select(F.lit(name).alias("model"), "*")
+
+    with temporary_training_table(spark, data_dir) as table:
+        export = partial(exported, TrainingSet(table))
+        return reduce(DataFrame.union, concurrently(spark, [partial(export, name) for name in EXPORTED]))
+
+
 def unseen_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The carriers, airports and manufacturers to be scored that the training table never held."""
     rows = scoring_rows(*_inputs(spark, data_dir))

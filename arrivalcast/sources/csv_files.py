@@ -2,12 +2,14 @@
 
 Fields are separated by commas and may stand in double quotes, with inner quotes doubled. No field
 spans lines, so a large file is read by many tasks. ``NA``, empty and absent fields are null, surplus
-fields are ignored, and blank lines are no records.
+fields are ignored however many they are, and lines of nothing but spaces are no records.
+
+Files are unpacked once into a table of lines. From there on, files and given tables of lines go
+through the same parser.
 """
 
 import re
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -15,42 +17,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrivalcast.errors import MissingInputError
-from arrivalcast.functions.sql import ddl, in_small_methods, named, quoted, text, text_array, with_columns
+from arrivalcast.functions.sql import in_small_methods, named, text_array
 from arrivalcast.functions.text import converted, is_plain, null_if_any, plain_integer, sanitized
 from arrivalcast.operators.joins import join_lookup
 from arrivalcast.operators.validation import INTEGER_TYPES
-from arrivalcast.reporting import Tally
 from arrivalcast.sources.scratch import scratch_folder
 from arrivalcast.sources.storage import Location
 from arrivalcast.sources.tables import small_table, write_table
 
 NULL_MARKERS = ("NA", "")
 
-_READ_OPTIONS = {"header": True, "escape": '"', "nullValue": "NA", "emptyValue": "NA", "recursiveFileLookup": True}
-_ONE_BYTE_ENCODING = "ISO-8859-1"
-
-# The readable path behind the URI in ``source``. A part file stands for the folder that holds it.
-_FILE_PATH = r"url_decode(replace(regexp_replace(source, r'/part-\d{5}[^/]*$', ''), '+', '%2B'))"
+# The fields of ``line``. Only a line with quotes needs more than a split; a field with broken quoting stays as it is.
+_FIELDS = """if(
+    contains(line, '"'),
+    transform(
+        regexp_extract_all(concat(line, ','), '("(?:[^"]++|"")*+"|[^,]*+),', 1),
+        field -> if(field LIKE '"%"', replace(substr(field, 2, length(field) - 2), '""', '"'), field)),
+    split(line, ','))"""
 
-# The number of fields in ``line``, where commas between quotes do not count.
-_FIELD_COUNT = """coalesce(array_size(split(regexp_replace(line, '"[^"]*"', ''), ',')), 0)"""
+# Only the lines of a file's first split are numbered, which is enough to tell its header from its records.
+_LINE_NO = f"if(_metadata.file_block_start = 0, monotonically_increasing_id(), {2**63 - 1}L)"
 
 
-def read_by_position(spark: SparkSession, paths: Sequence[str], types: Mapping[str, str]) -> DataFrame:
-    """Read UTF-8 files that hold the declared columns in order as one table, in a single scan.
-
-    An invalid number becomes null without affecting the other fields of its record. Spark's parser
-    would take the digits of any script for a number, so it is shown single bytes, among which only
-    ASCII has digits. The text columns are put together again afterwards.
-    """
-    require_files(spark, paths)
-    rows = spark.read.options(**_READ_OPTIONS, encoding=_ONE_BYTE_ENCODING).schema(ddl(types)).csv(list(paths))
-    decoded = {
-        column: f"make_valid_utf8(string(encode({quoted(column)}, {text(_ONE_BYTE_ENCODING)})))"
-        for column, sql_type in types.items()
-        if sql_type == "string"
-    }
-    return with_columns(rows, decoded)
+def read_by_position(
+    spark: SparkSession, paths: Sequence[str], types: Mapping[str, str], folder: str | None = None
+) -> DataFrame:
+    """Read UTF-8 files that hold the declared columns in order as one table, whatever their headers say."""
+    values = {name: _value(str(place), sql_type) for place, (name, sql_type) in enumerate(types.items())}
+    return CsvFiles.read(spark, paths, folder).records.select(*named(in_small_methods(values)))
 
 
 def require_files(spark: SparkSession, paths: Sequence[str]) -> None:
@@ -59,57 +53,65 @@ def require_files(spark: SparkSession, paths: Sequence[str]) -> None:
         raise MissingInputError(f"input not found: {', '.join(missing)}")
 
 
-@contextmanager
-def naming_unreadable_files() -> Iterator[None]:
-    """Turn a task's failure to read a file into an error that names the file."""
-    try:
-        yield
-    except Py4JJavaError as error:
-        if failure := re.search(r"\[FAILED_READ_FILE[^]]*] (.*?) SQLSTATE", str(error.java_exception)):
-            raise MissingInputError(f"unreadable input: {failure.group(1).strip()}") from error
-        raise
-
-
 @dataclass(frozen=True)
 class CsvFiles:
     """Any number of CSV files whose headers may differ, handled in one job rather than one each.
 
-    ``headers`` has one row per file: ``file_no``, ``file_path``, ``file_name`` and the ``header`` as
-    an array of names. ``records`` has one row per record: ``file_no``, the ``fields`` as text, and
-    whether all of them are ``plain``, which one test per record tells and saves testing each field.
+    ``headers`` has one row per file: ``file_no``, ``file_path``, ``file_name``, whether it was ``readable``,
+    and the ``header`` as an array of names. ``records`` has one row per record: ``file_no``, the ``fields`` as
+    text, and whether all of them are ``plain``, which one test per record tells and saves testing each field.
     """
 
     headers: DataFrame
     records: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, paths: Sequence[str], folder: str | None = None) -> "CsvFiles":
-        """The files at or below the given paths. Their headers are kept in ``folder``, or in scratch space.
-
-        A CSV that Spark or Hadoop wrote as a folder of part files goes by the folder's name.
+    def read(
+        cls,
+        spark: SparkSession,
+        paths: Sequence[str],
+        folder: str | None = None,
+        *,
+        parts_as_one: bool = False,
+        skip_unreadable: bool = False,
+    ) -> "CsvFiles":
+        """The files at or below the given paths. Their lines are kept in ``folder``, or in scratch space.
+
+        With ``parts_as_one``, the part files that Spark or Hadoop wrote into a folder go by that folder's name.
+        A file that cannot be read to its end raises an error that names it. With ``skip_unreadable`` it is listed
+        as not readable instead and gives no records, at the price of starting the pass again.
         """
         require_files(spark, paths)
-        with naming_unreadable_files():
-            headers, width = _find_headers(_leading_lines(spark, paths), folder or scratch_folder(spark))
-        # Leaving the last column unread makes the parser pick fields and accept lines of any length.
-        fields = spark.read.options(**_READ_OPTIONS).schema(_text_schema(width + 1)).csv(list(paths))
-        records = fields.select(F.input_file_name().alias("source"), F.array(*fields.columns[:-1]).alias("fields"))
-        numbered = join_lookup(records, headers.select("source", "file_no"), "source", "inner")
-        names = f"{_FILE_PATH} AS file_path", f"substring_index({_FILE_PATH}, '/', -1) AS file_name"
-        return cls(headers.selectExpr("file_no", *names, "header"), _records(numbered, "concat_ws(',', fields)"))
+        folder = folder or scratch_folder(spark)
+        lines, unreadable = _unpack(spark, paths, folder, skip_unreadable)
+
+        def path_of(source: str) -> str:
+            delivery = rf"regexp_replace({source}, r'/part-\d{{5}}[^/]*$', '')" if parts_as_one else source
+            return f"url_decode(replace({delivery}, '+', '%2B'))"
+
+        path = path_of("source")
+        readable = f"NOT exists({text_array(unreadable)}, bad -> {path_of('bad')} = {path})" if unreadable else "true"
+        return cls._parse(lines, f"{folder}/headers", path, f"substring_index({path}, '/', -1)", readable)
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> "CsvFiles":
         """The files held in a table of ``file_name``, ``line_no`` and ``line``; the lowest line is the header."""
-        lines = lines.selectExpr("file_name AS source", "line_no", "line")
-        # Line numbers alone tell where headers can be, which spares reading and sorting the other lines.
+        renamed = lines.selectExpr("file_name AS source", "line_no", "line")
+        return cls._parse(renamed, scratch_folder(lines.sparkSession), "source", "source", "true")
+
+    @classmethod
+    def _parse(cls, lines: DataFrame, folder: str, path: str, name: str, readable: str) -> "CsvFiles":
+        # Line numbers alone tell where headers can be, which spares reading and sorting most other lines.
         last_header = lines.groupBy("source").agg(F.min("line_no").alias("first")).agg(F.max("first")).scalar()
-        leading = lines.where(F.col("line_no") <= last_header)
-        headers, width = _find_headers(leading, scratch_folder(lines.sparkSession))
-        numbered = join_lookup(lines, headers.select("source", "file_no", "header_line_no"), "source", "inner")
-        records = _with_fields(numbered.where("line_no > header_line_no AND trim(line) != ''"), width)
-        names = "source AS file_path", "source AS file_name"
-        return cls(headers.selectExpr("file_no", *names, "header"), _records(records, "line"))
+        leading = lines.where(F.col("line_no").isNull() | (F.col("line_no") <= last_header)).groupBy("source")
+        first = leading.agg(*named({"header_line_no": "min(line_no)", "line": "min_by(line, line_no)"}))
+        first = write_table(first.withColumn("file_no", F.monotonically_increasing_id()), folder)
+        header = f"coalesce({_FIELDS}, array())"
+        described = {"file_path": path, "file_name": name, "readable": readable, "header": header}
+        starts = first.where(readable).select("source", "file_no", "header_line_no")
+        records = join_lookup(lines, starts, "source", "inner").where("line_no > header_line_no AND trim(line) != ''")
+        parsed = named({"fields": _FIELDS, "plain": is_plain("line")})
+        return cls(first.select("file_no", *named(described)), records.select("file_no", *parsed))
 
     def with_missing(self, names: Sequence[str]) -> DataFrame:
         """The headers, with the array of those ``names`` that each lacks in ``missing``."""
@@ -139,10 +141,6 @@ class CsvFiles:
         )
 
 
-def _records(rows: DataFrame, line: str) -> DataFrame:
-    return rows.selectExpr("file_no", "fields", f"{is_plain(line)} AS plain")
-
-
 def _value(place: str, sql_type: str = "string", tidy: bool = False) -> str:
     """The field at a place of a record, in the given type. No marker for null can pass for a number."""
     field = f"get(fields, {place})"
@@ -153,40 +151,31 @@ def _value(place: str, sql_type: str = "string", tidy: bool = False) -> str:
     return f"if(plain, {plain_integer(field, sql_type)}, {number})" if sql_type in INTEGER_TYPES else number
 
 
-def _leading_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The numbered lines of each file's first split, and a row without a line so that empty files show up."""
-    files = spark.read.text(list(paths), recursiveFileLookup=True)
-    lines = files.selectExpr(
-        "input_file_name() AS source",
-        "monotonically_increasing_id() AS line_no",
-        "value AS line",
-        "input_file_block_start() AS start",
-    )
-    listed = small_table(spark, zip(files.inputFiles()), "source string")
-    return lines.where("start = 0").unionByName(listed, allowMissingColumns=True)
-
-
-def _find_headers(lines: DataFrame, folder: str) -> tuple[DataFrame, int]:
-    """Number and save the first line of every ``source``; also give the most fields that any of them has."""
-    first = lines.groupBy("source").agg(*named({"header_line_no": "min(line_no)", "line": "min_by(line, line_no)"}))
-    numbered = first.selectExpr("*", f"{_FIELD_COUNT} AS width", "monotonically_increasing_id() AS file_no")
-    tally = Tally(numbered, {"width": "max(width)"})
-    saved = write_table(tally.rows, folder)
-    widest = tally.result()["width"] or 1
-    header = "coalesce(transform(slice(fields, 1, width), field -> coalesce(field, '')), array()) AS header"
-    return _with_fields(saved, widest).selectExpr("source", "file_no", "header_line_no", header), widest
-
-
-def _with_fields(lines: DataFrame, width: int) -> DataFrame:
-    """Add the ``fields`` of ``line``. Only lines with quotes need the CSV parser."""
-    parsed = f"""from_csv(line, {text(_text_schema(width))}, map('escape', '"'))"""
-    unquoted = f"array({', '.join(f'_parsed._{position}' for position in range(width))})"
-    return (
-        lines.selectExpr("*", f"""if(contains(line, '"'), {parsed}, NULL) AS _parsed""")
-        .selectExpr("*", f"if(_parsed IS NULL, split(line, ','), {unquoted}) AS fields")
-        .drop("_parsed")
-    )
-
-
-def _text_schema(width: int) -> str:
-    return ", ".join(f"_{position} string" for position in range(width))
+def _unpack(
+    spark: SparkSession, paths: Sequence[str], folder: str, skip_unreadable: bool
+) -> tuple[DataFrame, list[str]]:
+    """Save the lines of all files by ``source``, with a row for each file so that empty ones show up.
+
+    Also gives the sources that could not be read. Spark's own skipping would keep the first part of such a file.
+    """
+    files = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=False).text(list(paths))
+    listed = small_table(spark, ([_short_uri(uri)] for uri in files.inputFiles()), "source string")
+    columns = named({"source": "_metadata.file_path", "line_no": _LINE_NO, "line": "make_valid_utf8(value)"})
+    unreadable = []
+    while True:
+        lines = files.where(~F.col("_metadata.file_path").isin(unreadable)).select(*columns)
+        try:
+            saved = write_table(lines, f"{folder}/lines-{len(unreadable)}")
+            return saved.unionByName(listed, allowMissingColumns=True), unreadable
+        except Py4JJavaError as error:
+            failure = re.search(r"\[FAILED_READ_FILE[^]]*] [^:]*? (\w+:\S+)\. ", str(error.java_exception))
+            if not failure or (source := _short_uri(failure[1])) in unreadable:
+                raise
+            if not skip_unreadable:
+                raise MissingInputError(f"unreadable input: {source}") from error
+            unreadable.append(source)
+
+
+def _short_uri(uri: str) -> str:
+    """Spark spells a URI without an authority with one slash or with three."""
+    return uri.replace(":///", ":/", 1)

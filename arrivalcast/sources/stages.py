@@ -1,6 +1,7 @@
 """Saved stages of a long job that can be told from half-written ones."""
 
 import json
+from collections.abc import Mapping
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -49,10 +50,18 @@ class StageStore:
             return None
         return receipt if receipt["files"] == self._file_count(stage) else None
 
-    def is_finished(self, stage: str, **notes: Any) -> bool:
-        """Whether the stage was saved to the end, and with these notes."""
+    def is_finished(self, stage: str, inputs: Mapping[str, str | None] | None = None) -> bool:
+        """Whether the stage was saved to the end and, if they are given, with these ``inputs`` as its note.
+
+        ``inputs`` maps paths to digests of their content. None stands for an input that is gone, and agrees with any.
+        """
         receipt = self.receipt(stage)
-        return receipt is not None and all(receipt.get(name) == note for name, note in notes.items())
+        if receipt is None or inputs is None:
+            return receipt is not None
+        noted = receipt.get("inputs")
+        if not isinstance(noted, dict) or noted.keys() != inputs.keys():
+            return False
+        return all(digest in (None, noted[path]) for path, digest in inputs.items())
 
     def read(self, stage: str) -> DataFrame:
         """The rows of a finished stage."""

@@ -1,11 +1,14 @@
 """Small file operations on any file system that Spark can reach."""
 
+import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from arrivalcast.errors import StorageError
+
 
 def literal_pattern(path: str) -> str:
     """A glob pattern that matches exactly this path."""
@@ -39,6 +42,29 @@ class Location:
         """How many entries of this folder have a name that matches the glob pattern."""
         return (Location(self.spark, literal_pattern(self.path)) / pattern).match_count()
 
+    def entry_names(self, pattern: str = "*") -> list[str]:
+        """The names that ``entry_count`` counts."""
+        system, path = (Location(self.spark, literal_pattern(self.path)) / pattern).resolve()
+        return [match.getPath().getName() for match in system.globStatus(path) or ()]
+
+    def canonical_paths(self) -> set[str]:
+        """The path and all that it matches as a glob pattern, each in the one spelling that ends with a slash."""
+        system, path = self.resolve()
+        found = set()
+        for each in [path, *(match.getPath() for match in system.globStatus(path) or ())]:
+            uri = system.makeQualified(each).toUri()
+            inner = os.path.realpath(uri.getPath()) if uri.getScheme() == "file" else uri.getPath()
+            found.add(f"{uri.getScheme()}://{uri.getHost() or uri.getAuthority() or ''}{inner.rstrip('/')}/")
+        return found
+
+    def listing_digest(self) -> str | None:
+        """A digest of the names, sizes and dates of the files that a reader would find; None if nothing matches."""
+        if not self.match_count():
+            return None
+        files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        count, digest = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
+        return f"{count}:{digest}"
+
     def byte_count(self) -> int:
         """The size of everything at or below the path, read as a glob pattern."""
         system, path = self.resolve()
@@ -72,6 +98,12 @@ class Location:
         finally:
             stream.close()
 
+    def publish_as(self, target: "Location") -> None:
+        """Give a finished file its name, which must be new, so that readers see all of it or nothing."""
+        system, path = self.resolve()
+        if target.exists() or not system.rename(path, target.resolve()[1]):
+            raise StorageError(f"{target.path} could not be made; is another job writing there?")
+
     def resolve(self):
         """Hadoop's file system and path objects for this location."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

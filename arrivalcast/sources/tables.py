@@ -49,7 +49,7 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     output path cannot cost anyone their data.
     """
     spark = rows.sparkSession
-    _require_replaceable(Location(spark, path))
+    require_replaceable(Location(spark, path), _EARLIER_OUTPUT)
     rows.write.mode("overwrite").parquet(path)
     return read_written(spark, path, rows.schema)
 
@@ -59,9 +59,10 @@ def read_written(spark: SparkSession, path: str, schema: StructType | str) -> Da
     return spark.read.schema(schema).parquet(literal_pattern(path))
 
 
-def _require_replaceable(target: Location) -> None:
+def require_replaceable(target: Location, patterns: Sequence[str]) -> None:
+    """Refuse a target that is a file, or a folder with any entry that matches none of the glob patterns."""
     entries = target.entry_count()
-    if target.is_file() or (entries and entries > target.entry_count("{" + ",".join(_EARLIER_OUTPUT) + "}")):
+    if target.is_file() or (entries and entries > target.entry_count("{" + ",".join(patterns) + "}")):
         raise StorageError(f"{target.path} holds something other than earlier output; choose another path")
 
 

@@ -15,15 +15,16 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content bi
 
 
 class DeliveredFlights:
-    """The typed records of every delivered file that has all flight columns; others are reported.
+    """The typed records of every delivered file that is readable and has all flight columns; others are reported.
 
     The stream carries only the names of new files. Their contents are read as in a batch job, so
     each file has its own header and a large one is split among tasks. A batch writes its own
-    partition of the table, which a replay replaces.
+    partition of the table, which a replay replaces. For ``parts_as_one`` see ``CsvFiles.read``.
     """
 
-    def __init__(self, target: StreamTarget):
+    def __init__(self, target: StreamTarget, *, parts_as_one: bool = False):
         self._target = target
+        self._parts_as_one = parts_as_one
 
     def start(self, landing: str, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
         """Start loading the files that land at or below a folder."""
@@ -34,9 +35,9 @@ class DeliveredFlights:
         """Load the files of one batch, whose number the trigger bounds."""
         spark = self._target.spark
         if paths := [literal_pattern(row.path) for row in arrivals.collect()]:
-            with temporary_folder(spark) as headers:
-                records = read_deliveries(CsvFiles.read(spark, paths, headers))
-                write_table(records, f"{self._target.table}/batch={batch}")
+            with temporary_folder(spark) as folder:
+                files = CsvFiles.read(spark, paths, folder, parts_as_one=self._parts_as_one, skip_unreadable=True)
+                write_table(read_deliveries(files), f"{self._target.table}/batch={batch}")
 
     def read(self) -> DataFrame:
         """All records loaded so far, each with its ``file_name``."""

@@ -1,58 +1,77 @@
 """Passing each arriving flight record on once, however late its copies come."""
 
+from collections.abc import Mapping
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from arrivalcast.operators.joins import join_lookup
 from arrivalcast.operators.validation import conform
 from arrivalcast.schema import FLIGHT_COLUMNS, STORED_FLIGHT_TYPES
 from arrivalcast.sources.scratch import temporary_folder
-from arrivalcast.sources.tables import write_table
+from arrivalcast.sources.storage import literal_pattern
+from arrivalcast.sources.tables import small_table, write_table
 from arrivalcast.streaming.runner import StreamTarget
+from arrivalcast.streaming.totals import RunningTotals
 
-# The flight's month as yyyymm, or 0 if it has none: fewer than 120,000 values.
-_PERIOD = "if(Year BETWEEN 1 AND 9999 AND Month BETWEEN 1 AND 12, Year * 100 + Month, 0)"
-_DIGEST = f"xxhash64({', '.join(FLIGHT_COLUMNS)})"
-_STORED_TYPES = {**STORED_FLIGHT_TYPES, "digest": "bigint", "period": "int", "batch": "bigint"}
+# The flight's date as yyyymmdd, or 0 if it has no likely one: fewer than 75,000 values.
+_DAY = """if(Year BETWEEN 1900 AND 2099 AND Month BETWEEN 1 AND 12 AND DayofMonth BETWEEN 1 AND 31,
+             Year * 10000 + Month * 100 + DayofMonth, 0)"""
+_DIGEST = f"unhex(sha2(to_json(struct({', '.join(FLIGHT_COLUMNS)})), 256))"
+_INDEX = "day int, digest binary"
 
 
 class DistinctFlights:
-    """A table of first occurrences, which is itself the memory of what has been seen.
+    """A table of first occurrences, and beside it an index of their SHA-256 digests by flight day.
+
+    No watermark could ever let a state store forget a record, so executors would have to hold all
+    history. A copy has the day of its original, so a batch opens only the index folders of the days
+    it touches, and writes each of them anew in compact form. Its cost follows the size of those days,
+    not the number of earlier batches.
 
-    No watermark could ever let a state store forget a record, so executors would have to hold the
-    whole table. Instead it is partitioned by flight month, and a batch meets only the months it
-    touches, since a copy has the month of its original. A hash then picks the few stored records
-    that are worth shuffling; whether they are equal is decided on all columns.
+    Every day has two folders, which take turns. The number of batches that have touched it says which
+    is current and is raised last, so a batch that is replayed starts from the same index.
     """
 
     def __init__(self, target: StreamTarget):
         self._target = target
+        self._index = f"{target.folder}/index"
+        self._touches = RunningTotals(replace(target, folder=f"{target.folder}/days"), ["day"], {"touches": "count(*)"})
 
     def start(self, flights: DataFrame) -> StreamingQuery:
         """Start passing on the first occurrences in a stream of flights."""
         records = conform(flights, STORED_FLIGHT_TYPES, "the stream of flights")
+        self._touches.begin(small_table(self._target.spark, [], "day int"))
         return self._target.start(records.writeStream.foreachBatch(self.add))
 
     def add(self, records: DataFrame, batch: int) -> None:
         """Append the records that no earlier batch held. A replay replaces what the batch wrote before."""
-        candidates = records.selectExpr("*", f"{_DIGEST} AS digest", f"{_PERIOD} AS period", f"{batch}L AS batch")
-        with temporary_folder(self._target.spark) as folder:
-            if batch:
-                candidates = candidates.unionByName(self._possible_originals(candidates, batch, folder))
-            # Grouping, unlike an anti join, merges the copies of a record before they are shuffled.
-            first = candidates.groupBy(*FLIGHT_COLUMNS, "digest", "period").agg(F.min("batch").alias("batch"))
-            writer = first.where(f"batch = {batch}").write.partitionBy("period", "batch")
-            writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self._target.table)
+        spark = self._target.spark
+        if self._touches.holds(batch):
+            return
+        with temporary_folder(spark) as folder:
+            arrived = write_table(records.distinct().selectExpr("*", f"{_DAY} AS day", f"{_DIGEST} AS digest"), folder)
+            touched = arrived.select("day").distinct().join(self._touches.read(), "day", "left")
+            touches = dict(touched.fillna(0).collect())
+            seen = self._seen(touches)
+            fresh = write_table(arrived.join(seen, "digest", "anti"), f"{self._target.table}/batch={batch}")
+        turns = [(day, _turn(day, count + 1)) for day, count in touches.items()]
+        days = small_table(spark, turns, "day int, turn string")
+        index = seen.union(fresh.select(seen.columns)).join(F.broadcast(days), "day").hint("rebalance", "turn")
+        writer = index.write.partitionBy("turn").option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self._index)
+        self._touches.add(days, batch)
 
     def read(self) -> DataFrame:
         """Every distinct record that has arrived so far."""
         return self._target.read(STORED_FLIGHT_TYPES)
 
-    def _possible_originals(self, arrived: DataFrame, batch: int, folder: str) -> DataFrame:
-        """The records of earlier batches that share month and hash with one that has arrived."""
-        digests = write_table(arrived.select("period", "digest").distinct(), f"{folder}/arrived")
-        periods = [row.period for row in digests.select("period").distinct().collect()]
-        earlier = self._target.read(_STORED_TYPES).where(F.col("period").isin(periods)).where(f"batch < {batch}")
-        shared = write_table(earlier.select("digest").join(digests, "digest", "semi"), f"{folder}/shared")
-        return join_lookup(earlier, shared, "digest", "semi")
+    def _seen(self, touches: Mapping[int, int]) -> DataFrame:
+        """The digests of earlier batches on these days. No other folder is listed or opened."""
+        paths = [literal_pattern(f"{self._index}/turn={_turn(day, count)}") for day, count in touches.items() if count]
+        return self._target.spark.read.schema(_INDEX).parquet(*paths)
+
+
+def _turn(day: int, touches: int) -> str:
+    return f"{day}-{touches % 2}"

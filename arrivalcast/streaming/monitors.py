@@ -10,7 +10,7 @@ from arrivalcast.models.data import PREDICTION
 from arrivalcast.models.store import load_model
 from arrivalcast.operators.joins import join_lookup, with_known_size
 from arrivalcast.plans.flights import completed
-from arrivalcast.plans.lookups import PLANES
+from arrivalcast.plans.lookups import PLANES, prepared_register
 from arrivalcast.plans.scoring import accepted, records_to_score, validated, with_aircraft, with_defaults
 from arrivalcast.schema import FLIGHT_DATE, LABEL, ROUTE
 from arrivalcast.streaming.runner import StreamTarget
@@ -29,11 +29,11 @@ class DailyError:
 
     def start(self, flights: DataFrame, planes: DataFrame, model_folder: str) -> StreamingQuery:
         """Start judging the model saved in a folder on a stream of flights."""
-        model = load_model(flights.sparkSession, model_folder)
+        model, register = load_model(flights.sparkSession, model_folder), prepared_register(planes)
         dated = validated(flights).selectExpr("*", f"{calendar_date(*FLIGHT_DATE)} AS flight_date")
 
         def predict(records: DataFrame) -> DataFrame:
-            return model.predict(accepted(with_defaults(with_aircraft(records, planes, self._KEYS))))
+            return model.predict(accepted(with_defaults(with_aircraft(records, register, self._KEYS))))
 
         return self._totals.follow(records_to_score(dated, self._KEYS), predict)
 

@@ -5,8 +5,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from arrivalcast.models.data import PREDICTION
 from arrivalcast.models.store import load_model
-from arrivalcast.plans.scoring import accepted, flagged_inputs
+from arrivalcast.plans.lookups import prepared_register
+from arrivalcast.plans.scoring import accepted, records_to_score, with_aircraft, with_defaults
 from arrivalcast.schema import CATEGORICAL_INPUTS, MODEL_TABLE_COLUMNS
+from arrivalcast.sources.tables import write_table
 from arrivalcast.streaming.runner import StreamTarget
 
 _INPUT_TYPES = {column: "string" if column in CATEGORICAL_INPUTS else "int" for column in MODEL_TABLE_COLUMNS}
@@ -15,7 +17,9 @@ _INPUT_TYPES = {column: "string" if column in CATEGORICAL_INPUTS else "int" for
 class Predictions:
     """A table of predictions, also for flights whose true delay is not known yet.
 
-    The job keeps no state. Spark's file sink logs each batch's files, so readers see a row once.
+    The job keeps no state. The aircraft register is prepared once and joined batch by batch, so that a
+    register too large to broadcast still has its hot tail numbers salted. A batch writes its own
+    partition of the table, which a replay replaces.
     """
 
     def __init__(self, target: StreamTarget):
@@ -23,9 +27,13 @@ class Predictions:
 
     def start(self, flights: DataFrame, planes: DataFrame, model_folder: str) -> StreamingQuery:
         """Start predicting a stream of flights with the model saved in a folder."""
-        rows = accepted(flagged_inputs(flights, planes), labelled_only=False)
-        predictions = load_model(self._target.spark, model_folder).predict(rows)
-        return self._target.start(predictions.writeStream.format("parquet").option("path", self._target.table))
+        model, register = load_model(self._target.spark, model_folder), prepared_register(planes)
+
+        def add(records: DataFrame, batch: int) -> None:
+            rows = accepted(with_defaults(with_aircraft(records, register)), labelled_only=False)
+            write_table(model.predict(rows), f"{self._target.table}/batch={batch}")
+
+        return self._target.start(records_to_score(flights).writeStream.foreachBatch(add))
 
     def read(self) -> DataFrame:
         """The inputs and the prediction of every flight so far."""

@@ -50,18 +50,24 @@ class RunningTotals:
         On the very first start, the table is saved with the totals of ``history``, or empty.
         """
         if self.version is None:
-            if history is None:
-                history = small_table(self._target.spark, [], stream.schema)
-            self._store.save(_copy(0), self._summed(prepare(history)), version=0)
+            self.begin(prepare(small_table(self._target.spark, [], stream.schema) if history is None else history))
         return self._target.start(stream.writeStream.foreachBatch(lambda rows, batch: self.add(prepare(rows), batch)))
 
+    def begin(self, rows: DataFrame) -> None:
+        """Save the table with the totals of these rows, unless it exists."""
+        if self.version is None:
+            self._store.save(_copy(0), self._summed(rows), version=0)
+
+    def holds(self, batch: int) -> bool:
+        """Whether this batch was the last one added. If not, it must be the next."""
+        if (version := self.version) not in (batch, batch + 1):
+            raise StorageError(f"{self._target.table} holds {version} batches, but the checkpoint is at {batch}")
+        return version > batch
+
     def add(self, rows: DataFrame, batch: int) -> None:
         """Add the rows of batch number ``batch``; nothing happens if it was the last one added."""
-        version = self.version
-        if version == batch + 1:
+        if self.holds(batch):
             return
-        if version != batch:
-            raise StorageError(f"{self._target.table} holds {version} batches, but the checkpoint is at {batch}")
         both = self._summed(rows).unionByName(self._store.read(_copy(batch)))
         totals = both.groupBy(*self._keys).agg(*named({name: f"sum({quoted(name)})" for name in self._sums}))
         self._store.save(_copy(batch + 1), totals, version=batch + 1)

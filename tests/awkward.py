@@ -1,5 +1,6 @@
 """Small tables full of odd rows. All values, the garbled ones too, are made up for the tests."""
 
+import bz2
 import random
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from pathlib import Path
@@ -202,3 +203,10 @@ def write_tables(folder: Path, change: Callable[[pa.Table], pa.Table] = lambda t
     }
     for name, table in tables.items():
         pq.write_table(change(table), folder / f"{name}.parquet")
+
+
+def write_truncated_file(path: Path) -> None:
+    """A compressed delivery, made up for the tests, that breaks off after many good records."""
+    lines = [HEADER, *(csv_line(flight(FlightNum=number)) for number in range(4000))]
+    whole = bz2.compress("\n".join(lines).encode(), compresslevel=1)
+    path.write_bytes(whole[: len(whole) * 2 // 3])

@@ -51,10 +51,11 @@ def r_squared(predictions, labels) -> float | None:
 class DenseLinear:
     """Penalised least squares on the full design matrix."""
 
-    def __init__(self, rows: pd.DataFrame, penalty: float = 0.1):
-        self.mean, self.deviation = rows[list(NUMERIC_INPUTS)].mean(), rows[list(NUMERIC_INPUTS)].std()
-        self.levels = [(column, level) for column in CATEGORICAL_INPUTS for level in Counter(rows[column].dropna())]
-        self.names = [*NUMERIC_INPUTS, *(f"{column}={level}" for column, level in self.levels)]
+    def __init__(self, rows: pd.DataFrame, penalty: float = 0.1, left_out: str | None = None):
+        numeric, categorical = ([c for c in kind if c != left_out] for kind in (NUMERIC_INPUTS, CATEGORICAL_INPUTS))
+        self.mean, self.deviation = rows[numeric].mean(), rows[numeric].std()
+        self.levels = [(column, level) for column in categorical for level in Counter(rows[column].dropna())]
+        self.names = [*numeric, *(f"{column}={level}" for column, level in self.levels)]
         self.x, self.y = self.design(rows), rows[LABEL].to_numpy(float)
         shrinkage = np.diag(np.sqrt(len(self.y) * penalty / self.y.std()) * self.x.std(axis=0))
         stacked = np.vstack([self.x - self.x.mean(axis=0), shrinkage])
@@ -62,7 +63,7 @@ class DenseLinear:
         self.intercept = self.y.mean() - self.x.mean(axis=0) @ self.weights
 
     def design(self, rows: pd.DataFrame) -> np.ndarray:
-        scaled = ((rows[list(NUMERIC_INPUTS)] - self.mean) / self.deviation).to_numpy(float)
+        scaled = ((rows[self.mean.index] - self.mean) / self.deviation).to_numpy(float)
         return np.column_stack([scaled, *((rows[column] == level).to_numpy(float) for column, level in self.levels)])
 
     def predict(self, rows: pd.DataFrame) -> np.ndarray:

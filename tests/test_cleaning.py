@@ -3,7 +3,8 @@
 import pytest
 
 from arrivalcast.errors import SchemaError, VerificationError
-from arrivalcast.operators.cleaning import recast, sanitize
+from arrivalcast.functions.text import converted
+from arrivalcast.operators.cleaning import sanitize
 from arrivalcast.operators.imputation import fill_constants, fill_from_group_mean, learn_fill_values, load_fill_values
 from arrivalcast.operators.validation import conform, drop_verified, require_columns
 from arrivalcast.sources.tables import small_table, write_table
@@ -33,7 +34,7 @@ def test_dropping_ignores_absent_names_but_notices_a_namesake(spark):
 def test_sanitizing_then_recasting_rescues_padded_numbers(spark):
     dirty = [(" a ", " 12 ", "1.5"), (" None", "12.0", "x"), ("", "None", None)]
     rows = small_table(spark, dirty, "s string, n string, d string")
-    typed = recast(sanitize(rows), {"s": "string", "n": "int", "d": "double"})
+    typed = sanitize(rows).selectExpr("s", converted("n", "int"), converted("d", "double"))
     assert_same_rows(typed, [("a", 12, 1.5), (None, None, None), ("", None, None)])
 
 

@@ -1,5 +1,6 @@
 """The command line, from raw paths to predictions, with its exit statuses."""
 
+import bz2
 import shutil
 
 import pytest
@@ -8,9 +9,9 @@ from arrivalcast.cli import main
 from arrivalcast.queries.catalog import QUERIES
 from arrivalcast.queries.profiles_sql import MOMENTS
 from arrivalcast.queries.scoring_sql import FILLED_WITH_LEARNED_VALUES
-from arrivalcast.sources.tables import read_table, table_path
+from arrivalcast.sources.tables import read_table, table_path, write_table
 from tests import awkward
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows
 
 
 @pytest.fixture
@@ -39,7 +40,10 @@ def test_from_raw_flights_to_predictions(spark, run, paths, awkward_dir, tmp_pat
     assert run("learn-fill", table=table, output=fills) == 0
     assert run("train", table=table, model=model, candidate="tree_5") == 0
     assert run("explain-model", model=model) == 0
-    assert "importance" in capsys.readouterr().out
+    explained = capsys.readouterr().out
+    assert run("export-model", model=model, export=tmp_path / "export") == 0
+    assert run("explain-model", model=tmp_path / "export") == 0
+    assert "importance" in explained == capsys.readouterr().out
 
     flights = table_path(awkward_dir, "new_flights")
     assert run("score", flights=flights, planes=paths["planes"], model=model, fill_values=fills, output=output) == 0
@@ -70,6 +74,8 @@ def test_a_file_that_fails_its_check_can_be_audited_and_rescued(spark, run, deli
         ("explore --flights {flights} {lookups} --carriers {carriers} --output {out}", "", "section"),
         ("build-stages --flights {flights} {lookups} --stages {out}", "training", "PlaneAge"),
         ("run-all --flights {flights} --new-flights {landing} {lookups} --folder {out}", "predictions", "model"),
+        ("search-grid --table {table} --model {out}/m --depths --folds 2 --output {out}/s", "s", "l1_share"),
+        ("backtest --flights {flights} {lookups} --year 2007 --output {out}", "", "bias"),
         ("stream-ingest --landing {csv} --folder {out}", "table", "file_name"),
         ("stream-distinct --landing {landing} --folder {out}", "table", "TailNum"),
         ("stream-score --landing {landing} --planes {planes} --model {model} --folder {out}", "table", "prediction"),
@@ -79,13 +85,13 @@ def test_a_file_that_fails_its_check_can_be_audited_and_rescued(spark, run, deli
     ],
     ids=lambda value: value.partition(" ")[0],
 )
-def test_a_command_writes_its_table(spark, awkward_dir, model_folder, tmp_path_factory, line, result, column):
+def test_a_command_writes_its_table(awkward_dir, table_folder, model_folder, tmp_path_factory, line, result, column):
     folders = {name: tmp_path_factory.mktemp(f"{line.split()[0]}-{name}") for name in ("csv", "landing", "out")}
     tables = {name: table_path(awkward_dir, name) for name in ("flights", "planes", "airports", "carriers")}
     awkward.write_files(folders["csv"], {"regular.csv": awkward.deliveries()["regular.csv"]})
     shutil.copy(table_path(awkward_dir, "new_flights"), folders["landing"])
     words = line.replace("{lookups}", "--planes {planes} --airports {airports}").split()
-    assert main([word.format(**folders, **tables, model=model_folder) for word in words]) == 0
+    assert main([word.format(**folders, **tables, table=table_folder, model=model_folder) for word in words]) == 0
     assert not read_table(spark, str(folders["out"] / result)).select(column).isEmpty()
 
 
@@ -101,3 +107,28 @@ def test_an_input_is_never_replaced_by_output(spark, run, table_folder, model_fo
     assert run("train", table=table_folder, model=table_folder, candidate="ridge") == 1
     assert run("explain-model", model=model_folder, output=model_folder) == 1
     assert reports.text.count("both reading and writing") == 3
+
+
+@pytest.mark.parametrize("spelling", ["file:{}/raw/fl", "{}/x/../raw/./fl/", "{}/raw", "{}/raw/fl/in", "{}/link/fl"])
+def test_an_input_is_recognised_in_any_spelling(spark, run, paths, tmp_path, reports, spelling):
+    raw = write_table(read_table(spark, paths["flights"]), str(tmp_path / "raw" / "fl"))
+    (tmp_path / "link").symlink_to(tmp_path / "raw")
+    assert run("build-table", **paths | {"flights": tmp_path / "raw" / "f?"}, output=spelling.format(tmp_path)) == 1
+    assert "both reading and writing" in reports.text and not raw.isEmpty()
+
+
+def test_the_report_of_many_deliveries_is_saved_whole(spark, run, paths, model_folder, delivered, tmp_path):
+    files = {f"{number}.csv": [awkward.HEADER, awkward.csv_line(awkward.flight())] for number in range(150)}
+    awkward.write_files(delivered, files)
+    assert run("score", flights=delivered, planes=paths["planes"], model=model_folder, report=tmp_path / "report") == 1
+    assert read_table(spark, str(tmp_path / "report")).count() == 150 + len(awkward.deliveries())
+
+
+def test_the_whole_flow_takes_compressed_deliveries(spark, run, paths, delivered, tmp_path):
+    (delivered / "packed.csv.bz2").write_bytes(bz2.compress((delivered / "regular.csv").read_bytes()))
+    assert run("run-all", **paths, new_flights=delivered, folder=tmp_path / "work") == 0
+    predictions = read_table(spark, str(tmp_path / "work" / "predictions")).drop("file_path")
+    names = "packed.csv.bz2", "regular.csv"
+    packed, plain = (predictions.where(f"file_name = '{name}'").drop("file_name") for name in names)
+    assert not packed.isEmpty()
+    assert_same_rows(packed, plain)

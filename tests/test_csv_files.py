@@ -112,9 +112,34 @@ def test_an_empty_file_lacks_every_column(spark, tmp_path):
     assert (file.file_name, file.missing) == ("empty.csv", list(FLIGHT_COLUMNS))
 
 
-def test_a_folder_of_part_files_goes_by_its_name(spark, tmp_path):
+def test_a_folder_of_part_files_goes_by_its_name_only_on_request(spark, tmp_path):
     spark.range(10, numPartitions=3).write.csv(str(tmp_path / "export.csv"), header=True)
-    assert_same_rows(CsvFiles.read(spark, [str(tmp_path)]).typed({"id": "int"}), [("export.csv", n) for n in range(10)])
+    as_one = CsvFiles.read(spark, [str(tmp_path)], parts_as_one=True)
+    assert_same_rows(as_one.typed({"id": "int"}), [("export.csv", n) for n in range(10)])
+    assert CsvFiles.read(spark, [str(tmp_path)]).headers.select("file_name").distinct().count() == 3
+
+
+def test_all_readers_agree_on_tabs_and_on_thousands_of_surplus_fields(spark, tmp_path):
+    files = {"odd.csv": ["a,b", "\t", "  ", "x,y" + ",z" * 21_000, '"p,q",r' + ',"z"' * 21_000]}
+    awkward.write_files(tmp_path, files)
+    lines = spark.createDataFrame(awkward.arrow_table(awkward.line_rows(files), awkward.LINE_TYPES))
+    types, expected = {"a": "string", "b": "string"}, [("\t", None), ("x", "y"), ("p,q", "r")]
+    assert_same_rows(CsvFiles.from_lines(lines).typed(types, keep=()), expected)
+    assert_same_rows(CsvFiles.read(spark, [str(tmp_path)]).typed(types, keep=()), expected)
+    assert_same_rows(read_by_position(spark, [str(tmp_path)], types), expected)
+
+
+def test_a_wide_header_does_not_widen_other_files(spark, tmp_path):
+    awkward.write_files(tmp_path, {"wide.csv": [",".join(map(str, range(21_000)))], "narrow.csv": ["a,b", '1,"2"']})
+    assert_same_rows(CsvFiles.read(spark, [str(tmp_path)]).records.select("fields"), [(["1", "2"],)])
+
+
+def test_every_cell_stands_under_its_own_header(spark, tmp_path):
+    files = {"a.csv": ['"key",name', 'K1,"x, ""y"""', "K2", "K2", "NA, z ,surplus"], "b.csv": ["code", "007"]}
+    awkward.write_files(tmp_path, files)
+    records = [("K1", 'x, "y"'), ("K2", None), ("K2", None), (None, " z ")]
+    cells = [("a.csv", record[0], *cell) for record in records for cell in zip(("key", "name"), record)]
+    assert_same_rows(CsvFiles.read(spark, [str(tmp_path)]).cells(), [*cells, ("b.csv", "007", "code", "007")])
 
 
 def test_missing_and_unreadable_files_are_named(spark, tmp_path):

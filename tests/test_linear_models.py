@@ -1,15 +1,15 @@
 """Linear models against dense solutions that use neither Spark nor sums of products."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
 from arrivalcast.errors import ModelError
 from arrivalcast.jobs.model_training import tune_ridge_penalty
-from arrivalcast.models import design
 from arrivalcast.models.data import Inputs
-from arrivalcast.models.encoding import Encoding
 from arrivalcast.models.explain import coefficients
-from arrivalcast.models.linear import LinearLearner, LinearModel
+from arrivalcast.models.linear import LinearLearner
 from arrivalcast.models.tuning import Folds, fit
 from arrivalcast.queries import modelling
 from arrivalcast.schema import LABEL
@@ -35,10 +35,32 @@ def test_ridge_coefficients(spark, data_dirs, kind):
     assert_same_rows(modelling.ridge_model_job(spark, data_dirs[kind]), expected, tolerance=1e-7)
 
 
-def test_too_many_levels_for_the_direct_solution_give_the_same_model(spark, table_folder, dense_ridge, monkeypatch):
-    monkeypatch.setattr(design, "MAX_LEVELS", 3)
-    model = fit(LinearLearner(), read_table(spark, table_folder))
-    assert_same_rows(coefficients(spark, model), named_weights(dense_ridge), tolerance=1e-6)
+@pytest.mark.parametrize("l1_share", [0.0, 0.5])
+def test_a_model_with_thousands_of_levels_stands_at_its_minimum(spark, without_broadcast, l1_share):
+    columns = "id % 13 AS x", "string(id % 6000) AS kind", "string(pmod(hash(id), 50)) AS other"
+    rows = spark.range(30_000).selectExpr(*columns, "double(id % 13 + id % 6000 % 17 + pmod(hash(-id), 9)) AS y")
+    model = fit(LinearLearner(0.05, l1_share), rows, Inputs(("x",), ("kind", "other"), "y"))
+    weights = dict(coefficients(spark, model).collect())
+    assert len(weights) == 6052
+
+    scored = model.predict(rows).toPandas()
+    errors = (scored["prediction"] - scored["y"]).groupby(scored["kind"])
+    spread = np.sqrt(errors.size() / len(scored) * (1 - errors.size() / len(scored)))
+    sizes = spread * [weights[f"kind={level}"] for level in spread.index]
+    slope = errors.sum() / len(scored) / spread + 0.05 * (1 - l1_share) * sizes / scored["y"].std(ddof=0)
+    assert errors.sum().sum() == pytest.approx(0, abs=1e-6)
+    np.testing.assert_allclose(slope[sizes != 0], -0.05 * l1_share * np.sign(sizes[sizes != 0]), atol=1e-9)
+    assert (slope[sizes == 0].abs() <= 0.05 * l1_share + 1e-9).all()
+
+
+def test_a_fit_that_does_not_converge_is_refused(spark, table_folder):
+    with pytest.raises(ModelError, match="not converged after 5 steps"):
+        fit(LinearLearner(max_steps=5), read_table(spark, table_folder))
+
+
+def test_a_table_within_one_fold_gives_every_row_and_no_choice(spark):
+    scores = tune_ridge_penalty(Folds(small_rows(spark).selectExpr("*", "1 AS fold"), 3, SMALL_INPUTS)).collect()
+    assert len(scores) == 9 and {(row.rmse, row.mean_rmse, row.chosen) for row in scores} == {(None, None, False)}
 
 
 @pytest.mark.side_by_side
@@ -107,4 +129,4 @@ def test_a_model_needs_rows_and_a_name_for_every_weight(spark):
     with pytest.raises(ModelError, match="no rows"):
         fit(LinearLearner(), small_rows(spark, label="NULL"), SMALL_INPUTS)
     with pytest.raises(ModelError, match="3 weights for 2 named inputs"):
-        LinearModel(Encoding({}, {"kind": ["a", "b"]}), np.zeros(3), 0.0)
+        replace(fit(LinearLearner(), small_rows(spark), SMALL_INPUTS), weights=np.zeros(3))

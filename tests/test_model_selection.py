@@ -5,12 +5,14 @@ import math
 import pytest
 
 from arrivalcast.errors import ModelError
-from arrivalcast.jobs.model_training import CANDIDATES, SPLIT, select_model
+from arrivalcast.jobs.model_training import CANDIDATES, SPLIT, Grid, search_grid, select_model, tune_tree_depth
 from arrivalcast.models.store import load_model
-from arrivalcast.operators.sampling import with_split
-from arrivalcast.queries.modelling import model_selection_job
+from arrivalcast.models.trees import BoostedLearner
+from arrivalcast.models.tuning import Folds, cross_validate
+from arrivalcast.operators.sampling import with_copy_numbers, with_split
+from arrivalcast.queries.modelling import grid_search_job, model_selection_job
 from arrivalcast.schema import LABEL, NUMERIC_INPUTS
-from arrivalcast.sources.tables import read_table
+from arrivalcast.sources.tables import read_table, write_table
 from tests.brute_force import DenseLinear, r_squared, rmse, training_rows
 
 
@@ -39,7 +41,8 @@ def test_the_winner_is_refitted_without_the_test_rows_and_saved(spark, table_fol
     assert (broken.cv_rmse, broken.chosen, first.chosen, twin.chosen) == (None, False, True, False)
     assert "candidate broken failed" in reports.text and "held-out predictions" in reports.text
 
-    rows = with_split(read_table(spark, table_folder), SPLIT).toPandas().dropna(subset=list(NUMERIC_INPUTS))
+    rows = with_split(with_copy_numbers(read_table(spark, table_folder)), SPLIT).toPandas()
+    rows = rows.dropna(subset=list(NUMERIC_INPUTS))
     train, test = (rows[rows["split"] == part] for part in SPLIT)
     expected = DenseLinear(train).predict(test)
     assert first.test_rmse == pytest.approx(rmse(expected, test[LABEL]))
@@ -60,3 +63,50 @@ def test_without_any_fitted_candidate_nothing_is_saved(spark, table_folder, tmp_
     with pytest.raises(ModelError, match="no candidate.*cannot learn"):
         select_model(spark, table_folder, str(tmp_path), candidates={"broken": Failing()})
     assert not any(tmp_path.iterdir())
+
+
+def test_flights_that_agree_in_all_training_columns_are_dealt_one_by_one(spark, table_folder, tmp_path):
+    few = write_table(read_table(spark, table_folder).dropna().limit(12), str(tmp_path / "few"))
+    repeated, outcomes = few.selectExpr("*", "explode(sequence(1, 1000)) AS day").drop("day"), set()
+    for files in (1, 7):
+        table = write_table(repeated.repartition(files), str(tmp_path / "table"))
+        ridge = {"ridge": CANDIDATES["ridge"]}
+        (result,) = select_model(spark, str(tmp_path / "table"), str(tmp_path / "model"), candidates=ridge).collect()
+        assert abs(result.test_rows - 2400) < 5 * math.sqrt(0.16 * 12_000)
+        outcomes.add(result.test_rows)
+    assert len(outcomes) == 1
+    for fold in tune_tree_depth(table, str(tmp_path / "model"), depths=[1]).collect():
+        assert abs(fold.validation_rows - 4000) < 5 * math.sqrt(12_000 * 2 / 9)
+
+
+@pytest.mark.side_by_side
+def test_a_grid_is_searched_in_every_combination(spark, awkward_dir):
+    scores, rows = grid_search_job(spark, awkward_dir).orderBy("candidate").collect(), training_rows(awkward_dir)
+    linear = [("linear", penalty, share, None, None) for penalty in (0.01, 0.1, 1.0) for share in (0.0, 0.5, 1.0)]
+    boosted = [("boosted", None, None, depth, rounds) for depth in (3, 5) for rounds in (10, 20)]
+    assert [row[:7] for row in scores] == [(n, *given, len(rows)) for n, given in enumerate(linear + boosted, 1)]
+    assert [row for row in scores if row.chosen] == [min(scores, key=lambda row: row.cv_rmse)]
+
+    for candidate in (scores[3], scores[7], scores[8]):
+        errors = []
+        for held in (rows["Month"] % 3 == fold for fold in range(3)):
+            dense = DenseLinear(rows[~held], candidate.penalty)
+            if candidate.l1_share:
+                dense.weights, dense.intercept = dense.elastic_net(candidate.penalty, candidate.l1_share)
+            errors.append(rmse(dense.predict(rows[held]), rows[held][LABEL]))
+        assert candidate.cv_rmse == pytest.approx(sum(errors) / 3, rel=1e-4)
+
+
+def test_fewer_rounds_are_scored_from_the_longest_fit_as_if_fitted_alone(spark, table_folder):
+    folds = Folds(read_table(spark, table_folder).selectExpr("*", "pmod(Month, 2) AS fold"), 2)
+    shared = cross_validate({rounds: BoostedLearner(rounds, 2) for rounds in (2, 3)}, folds)
+    assert shared[2].fold_rmse[0] == pytest.approx(folds.rmse(BoostedLearner(2, 2), 0))
+
+
+def test_a_sampled_search_reports_a_failing_candidate_and_saves_all_scores(spark, table_folder, tmp_path, reports):
+    grid = Grid(penalties=[0.1], l1_shares=[2.0, 0.5], depths=[])
+    broken, fine = search_grid(spark, table_folder, str(tmp_path), grid, fold_count=4, sample_fraction=0.5).collect()
+    assert (broken.cv_rmse, fine.chosen) == (None, True) and "candidate 1 failed" in reports.text
+    saved = load_model(spark, str(tmp_path))
+    assert (saved.name, len(saved.validations["2"].fold_rmse)) == ("linear_2", 4)
+    assert saved.model.encoding.row_count == fine.total_rows

@@ -1,24 +1,32 @@
 """A saved model comes back by its folder alone and predicts exactly as before."""
 
 import shutil
+from pathlib import Path
 
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.tuning import CrossValidator
 
-from arrivalcast.errors import ModelError
+from arrivalcast.errors import ModelError, StorageError
 from arrivalcast.jobs.scoring import compare_with_saved
+from arrivalcast.models.data import Inputs
+from arrivalcast.models.explain import strongest_inputs
 from arrivalcast.models.linear import LinearLearner
-from arrivalcast.models.store import NamedModel, load_model, save_model
+from arrivalcast.models.mllib import MllibPipeline
+from arrivalcast.models.store import NamedModel, export_model, load_model, save_model
 from arrivalcast.models.trees import BoostedLearner, TreeLearner
 from arrivalcast.models.tuning import Validation, fit
 from arrivalcast.plans.scoring import scoring_rows
+from arrivalcast.queries.scoring import EXPORTED, model_export_job
 from arrivalcast.schema import LABEL
 from arrivalcast.sources.scratch import materialize
+from arrivalcast.sources.storage import Location
 from arrivalcast.sources.tables import load_tables, read_table
+from tests import brute_force
+from tests.brute_force import rmse, training_rows
 from tests.compare import assert_same_rows
 
 
@@ -34,7 +42,65 @@ def test_every_family_replaces_the_one_before_and_predicts_unchanged(spark, tabl
         save_model(spark, NamedModel("any", model, validations), str(tmp_path))
         (result,) = compare_with_saved(model, str(tmp_path), new_rows, tolerance=0).collect()
         assert result[:3] == ("tuned" if validations else "plain", new_rows.count(), 0)
-    assert not any(entry.is_dir() for entry in tmp_path.iterdir())
+    assert not any(entry.is_dir() for entry in (tmp_path / "odd").iterdir())
+
+
+def test_a_save_that_fails_leaves_the_older_model_in_service(spark, model_folder, new_rows, tmp_path, monkeypatch):
+    folder = str(shutil.copytree(model_folder, tmp_path / "model"))
+    older = load_model(spark, folder).model
+
+    def fail_half_way(location, content):
+        Path(location.path).write_text(content[:10])
+        raise OSError("the disk is full")
+
+    monkeypatch.setattr(Location, "write_text", fail_half_way)
+    for _ in range(2):
+        with pytest.raises(OSError):
+            save_model(spark, NamedModel("newer", fit(LinearLearner(penalty=50), new_rows)), folder)
+    assert compare_with_saved(older, folder, new_rows, tolerance=0).first().changed_rows == 0
+
+
+def test_a_model_is_not_saved_or_exported_over_a_table(spark, model_folder, table_folder):
+    named = load_model(spark, model_folder)
+    with pytest.raises(StorageError):
+        save_model(spark, named, table_folder)
+    with pytest.raises(StorageError):
+        export_model(spark, named.model, table_folder)
+
+
+@pytest.mark.side_by_side
+def test_plain_spark_predicts_the_same_from_every_export(spark, awkward_dir, dense_ridge):
+    results = {(row.model, row.dataset): row for row in model_export_job(spark, awkward_dir).collect()}
+    assert len(results) == 6
+    for dataset, rows in (("train", training_rows(awkward_dir)), ("score", brute_force.scoring_rows(awkward_dir))):
+        assert all(results[model, dataset][2:4] == (len(rows), 0) for model in EXPORTED)
+        assert results["ridge", dataset].rmse == pytest.approx(rmse(dense_ridge.predict(rows), rows[LABEL]))
+
+
+def test_an_export_replaces_the_last_and_is_explained_like_its_model(spark, table_folder, tmp_path):
+    for learner in (TreeLearner(3), LinearLearner()):
+        model = fit(learner, read_table(spark, table_folder))
+        export_model(spark, model, str(tmp_path))
+        exported = load_model(spark, str(tmp_path)).model
+        assert_same_rows(strongest_inputs(spark, exported), strongest_inputs(spark, model))
+    assert_same_rows(exported.terms(spark), model.terms(spark))
+    assert not list(tmp_path.glob("stages/*Tree*"))
+
+
+def test_a_pipeline_that_mllib_fitted_is_explained_from_its_stages(spark):
+    rows = spark.range(60).selectExpr("id AS x", "array('a b', 'É', 'É')[id % 3] AS kind", "id + id % 3 + id % 7 AS y")
+    preprocessing = [
+        VectorAssembler(inputCols=["x"], outputCol="numbers"),
+        StandardScaler(inputCol="numbers", outputCol="scaled", withMean=True),
+        StringIndexer(inputCol="kind", outputCol="index", handleInvalid="keep"),
+        OneHotEncoder(inputCol="index", outputCol="block"),
+        VectorAssembler(inputCols=["scaled", "block"], outputCol="features"),
+    ]
+    fitted = Pipeline(stages=[Pipeline(stages=preprocessing), LinearRegression(labelCol="y", regParam=0.1)]).fit(rows)
+    own = fit(LinearLearner(), rows, Inputs(("x",), ("kind",), "y"))
+    assert_same_rows(MllibPipeline(fitted).terms(spark), own.terms(spark), tolerance=1e-7)
+    with pytest.raises(ModelError, match="3 weights for 1 named inputs"):
+        MllibPipeline(PipelineModel(fitted.stages[1:])).terms(spark)
 
 
 def test_another_model_in_the_folder_is_noticed(spark, table_folder, model_folder, new_rows):
@@ -70,7 +136,7 @@ def test_a_damaged_model_is_explained(spark, model_folder, tmp_path, pattern):
     shutil.copytree(model_folder, tmp_path / "incomplete", ignore=shutil.ignore_patterns(pattern))
     shutil.copytree(model_folder, tmp_path / "garbled")
     # The garbled content is made up for the test.
-    next((tmp_path / "garbled").glob(pattern)).write_text("garbled")
+    next((tmp_path / "garbled").rglob(pattern)).write_text("garbled")
     with pytest.raises(ModelError, match="damaged|not saved to the end"):
         load_model(spark, str(tmp_path / "incomplete"))
     with pytest.raises(ModelError, match="damaged"):

@@ -3,8 +3,9 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
-from arrivalcast.operators.sampling import sample, with_fold, with_split
+from arrivalcast.operators.sampling import sample, with_copy_numbers, with_fold, with_split
 from arrivalcast.queries.preparation import fold_assignment, train_test_split, training_sample
 from arrivalcast.schema import FLIGHT_COLUMNS
 from arrivalcast.sources.tables import load_table
@@ -58,3 +59,9 @@ def test_impossible_parameters_are_refused(flights):
     for draw in (lambda: sample(flights, 20), lambda: with_fold(flights, 1), lambda: with_split(flights, too_little)):
         with pytest.raises(ValueError):
             draw()
+
+
+def test_copies_are_numbered_however_many_they_are(spark):
+    rows = spark.range(140_002).selectExpr("if(id < 140000, NULL, 'rare') AS kind")
+    numbers = with_copy_numbers(rows).groupBy("kind").agg(F.count("*"), F.count_distinct("copy"), F.max("copy"))
+    assert_same_rows(numbers, [(None, 140_000, 140_000, 139_999), ("rare", 2, 2, 1)])

@@ -1,5 +1,6 @@
 """Scoring tables and delivered files with a saved model."""
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -66,7 +67,7 @@ def test_each_delivery_is_judged_by_itself(spark, awkward_dir, planes, model_fol
     landing, output = tmp_path / "landing", str(tmp_path / "predictions")
     landing.mkdir()
     awkward.write_files(landing, awkward.deliveries())
-    results = score_deliveries(spark, [str(landing)], planes, model_folder, output)
+    results = score_deliveries(spark, [str(landing)], planes, model_folder, output).report
     report = {row.file_name: row for row in results.collect()}
 
     assert report.keys() == awkward.deliveries().keys()
@@ -82,6 +83,30 @@ def test_each_delivery_is_judged_by_itself(spark, awkward_dir, planes, model_fol
     assert sum(record.levelname == "ERROR" for record in reports.records) == 3
 
 
+def test_neither_a_name_nor_damage_ties_one_delivery_to_another(spark, planes, model_folder, tmp_path):
+    files = awkward.deliveries()
+    dated = {"part-20080101.csv": files["regular.csv"], "part-20080201.csv": files["lacking.csv"]}
+    awkward.write_files(tmp_path, dated)
+    for name in ("cut.csv.bz2", "cut +1 é%. too.csv.bz2"):
+        awkward.write_truncated_file(tmp_path / name)
+    report, predictions = score_deliveries(spark, [str(tmp_path)], planes, model_folder)
+    statuses = [("part-20080101.csv", "ok"), ("part-20080201.csv", "bad_schema")]
+    statuses += [("cut.csv.bz2", "unreadable"), ("cut +1 é%. too.csv.bz2", "unreadable")]
+    assert_same_rows(report.select("file_name", "status"), statuses)
+    assert_same_rows(predictions.select("file_name").distinct(), [("part-20080101.csv",)])
+
+
+@pytest.mark.side_by_side
+def test_percentiles_of_the_errors(spark, awkward_dir, dense_ridge):
+    rows = predicted_rows(dense_ridge, scoring_rows(awkward_dir))
+    signed, percents = rows["prediction"] - rows[LABEL], [0, 1, 25, 50, 75, 95, 99, 100]
+    wanted = [
+        (carrier, len(own), *np.percentile(own, percents, method="inverted_cdf").tolist())
+        for carrier, own in [(None, signed), *signed.groupby(rows["UniqueCarrier"])]
+    ]
+    assert_same_rows(scoring.prediction_error_percentiles(spark, awkward_dir), wanted, tolerance=1e-7)
+
+
 def test_the_schema_is_checked_before_anything_else(spark, tmp_path):
     types = {name: kind for name, kind in STORED_FLIGHT_TYPES.items() if name != "Dest"} | {"Month": "string"}
     pq.write_table(awkward.arrow_table([], types), tmp_path / "flights.parquet")
@@ -109,6 +134,6 @@ def test_an_empty_stage_fails_and_leaves_earlier_output(spark, planes, model_fol
     with pytest.raises(EmptyStageError, match=reason):
         score_table(spark, [str(tmp_path / "flights.parquet")], planes, model_folder, str(tmp_path / "out"))
     awkward.write_files(tmp_path, {"flights.csv": [awkward.HEADER, awkward.csv_line(awkward.flight(**changes))]})
-    report = score_deliveries(spark, [str(tmp_path / "flights.csv")], planes, model_folder, str(tmp_path / "out"))
+    report, _ = score_deliveries(spark, [str(tmp_path / "flights.csv")], planes, model_folder, str(tmp_path / "out"))
     assert report.first().status == "no_rows"
     assert earlier.count() == 3

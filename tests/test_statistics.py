@@ -156,3 +156,18 @@ def test_cardinalities_are_close_and_null_counts_exact(spark, larger_data_dir):
 def test_repeats_do_not_change_a_cardinality(spark):
     once = spark.range(5000)
     assert_same_rows(cardinality_profile(once.union(once).repartition(3), ["id"]), cardinality_profile(once, ["id"]))
+
+
+@pytest.mark.parametrize(
+    "sql_type, values",
+    [
+        ("double", [0.2, 0.9, 0.5]),
+        ("double", [-math.inf, -1e-300, 0.0, 5e-324, 2.5]),
+        ("bigint", [2**62 + 1, 2**62, -3]),
+    ],
+)
+def test_order_statistics_of_numbers_that_are_no_small_integers(spark, sql_type, values):
+    rows, ordered = small_table(spark, zip([*values, None]), f"x {sql_type}"), sorted(values)
+    assert lower_median(rows, "x") == statistics.median_low(values)
+    summary = percentile_summary(rows, ["x"], [50]).first()
+    assert summary[1:] == (len(values), ordered[0], statistics.median_low(values), ordered[-1])

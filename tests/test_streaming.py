@@ -76,13 +76,43 @@ def completed(records):
 
 
 def test_each_record_is_passed_on_once(target, arrivals, replay):
-    # These two differ, but have the same hash, which skips nulls.
+    # These two differ only in where their nulls stand.
     arrivals += [awkward.flight(CarrierDelay=9), awkward.flight(WeatherDelay=9)]
     job = DistinctFlights(target)
     replay(arrivals, job.start)
     assert_same_rows(job.read(), {tuple(record.values()) for record in arrivals})
 
 
+def test_a_batch_opens_only_the_days_it_touches_and_leaves_them_compact(spark, target, landing):
+    job, index = DistinctFlights(target), Path(target.folder, "index")
+
+    def deliver(batches):
+        for name, records in batches.items():
+            pq.write_table(awkward.arrow_table(records), landing / f"{name}.parquet")
+        job.start(read_flight_stream(spark, str(landing), files_per_batch=1)).awaitTermination()
+
+    deliver({"first": [awkward.flight(DayofMonth=1)]})
+    # The garbled content is made up for the test: any batch that opened the first day would fail.
+    (untouched,) = index.rglob("*.parquet")
+    untouched.write_text("garbled")
+    deliver({n: [awkward.flight(FlightNum=n), awkward.flight(FlightNum=n + 1)] for n in range(6)})
+    assert job.read().count() == 1 + 7
+    assert len(list(index.rglob("*.parquet"))) == 1 + 2
+
+
+def test_a_hot_tail_number_is_spread_over_tasks(spark, target, landing, planes, model_folder, configure):
+    # The model's levels fit within this limit, and a register of this size does not.
+    configure("spark.sql.autoBroadcastJoinThreshold", "64k")
+    configure("spark.sql.adaptive.enabled", False)
+    others = spark.range(50_000).selectExpr("md5(string(id)) AS tailnum", "'1990' AS year", "'m' AS manufacturer")
+    for number in range(8):
+        pq.write_table(awkward.arrow_table([awkward.flight(TailNum="0")] * 50), landing / f"{number}.parquet")
+    register = planes.select(others.columns).union(others)
+    Predictions(target).start(read_flight_stream(spark, str(landing)), register, model_folder).awaitTermination()
+    by_task = [pq.read_metadata(file).num_rows for file in Path(target.table).rglob("*.parquet")]
+    assert sum(by_task) == 400 and max(by_task) <= 200
+
+
 def test_flights_are_predicted_with_or_without_their_delay(
     target, awkward_dir, arrivals, planes, model_folder, dense_ridge, replay
 ):
@@ -147,12 +177,14 @@ def test_route_means_equal_one_computation_over_everything(spark, target, awkwar
 def test_each_delivered_file_is_loaded_once(target, awkward_dir, landing, reports):
     job, files = DeliveredFlights(target), list(awkward.deliveries().items())
     awkward.write_files(landing, dict(files[:5]))
+    awkward.write_truncated_file(landing / "cut.csv.bz2")
     job.start(str(landing), files_per_batch=3).awaitTermination()
     forget_last_commit(target)
     awkward.write_files(landing, dict(files[5:]))
     job.start(str(landing)).awaitTermination()
     assert_matches_sql(job.read(), TYPED_DELIVERIES, awkward_dir)
     assert "lacking.csv, which lacks the columns Origin, Dest, TaxiOut" in reports.text
+    assert "cut.csv.bz2, which is unreadable" in reports.text
 
 
 def test_a_running_job_takes_a_file_that_is_dated_long_ago(spark, tmp_path, landing, planes, without_broadcast):

@@ -69,10 +69,25 @@ def test_a_stopped_build_goes_on_without_the_flights(spark, awkward_dir, lookups
 def test_stages_of_other_inputs_are_not_reused(spark, awkward_dir, lookups, tmp_path):
     store = StageStore(spark, str(tmp_path))
     for stage in STAGES:
-        store.save(stage, spark.range(1), inputs=["other flights", *lookups])
+        store.save(stage, spark.range(1), inputs=dict.fromkeys(["other flights", *lookups]))
     assert actions(build_in_stages(store, [table_path(awkward_dir, "flights")], *lookups)) == ["built"] * 3
 
 
+def test_a_file_added_to_an_input_rebuilds_the_stages_that_read_it(spark, awkward_dir, lookups, tmp_path):
+    store = StageStore(spark, str(tmp_path / "stages"))
+
+    def build_after_adding(name, *tables):
+        for table in tables:
+            (tmp_path / table).mkdir(exist_ok=True)
+            shutil.copy(table_path(awkward_dir, table), tmp_path / table / name)
+        return list(build_in_stages(store, [str(tmp_path / "flights")], str(tmp_path / "planes"), lookups[1]))
+
+    first = build_after_adding("1.parquet", "flights", "planes")
+    second = build_after_adding("2.parquet", "flights")
+    assert actions(second) == ["built"] * 3 and second[0].row_count == 2 * first[0].row_count
+    assert actions(build_after_adding("2.parquet", "planes")) == ["reused", "built", "built"]
+
+
 def test_a_singular_covariance_stops_the_build_before_it_touches_the_output(spark, awkward_dir, tmp_path):
     flights, planes, airports = load_tables(spark, awkward_dir, "flights", "planes", "airports")
     earlier = write_table(spark.range(3), str(tmp_path))

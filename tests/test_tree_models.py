@@ -81,13 +81,26 @@ def test_one_split_separates_any_set_of_levels(spark):
     assert_same_rows(model.predict(rows).select("y", "prediction").distinct(), [(0, 0.0), (1, 1.0)])
 
 
-def test_an_unknown_level_is_predicted_like_the_most_frequent_one(spark):
+def test_an_unknown_level_is_predicted_like_an_ordinary_one(spark):
     rows = spark.range(90).selectExpr("1 AS flat", "if(id < 10, 'rare', 'usual') AS kind", "if(id < 10, 60, 2) AS y")
     model = fit(TreeLearner(), rows, Inputs(("flat",), ("kind",), "y"))
     unknown = spark.range(2).selectExpr("1 AS flat", "if(id = 0, 'new', NULL) AS kind")
     assert_same_rows(model.predict(unknown), [(1, "new", 2.0), (1, None, 2.0)])
 
 
+def test_null_can_be_told_from_the_most_frequent_level(spark):
+    rows = spark.range(80).selectExpr("1 AS flat", "if(id < 20, NULL, 'usual') AS kind", "if(id < 20, 60, 2) AS y")
+    model = fit(TreeLearner(), rows, Inputs(("flat",), ("kind",), "y"))
+    asked = spark.range(3).selectExpr("1 AS flat", "array('usual', 'new', NULL)[id] AS kind")
+    assert_same_rows(model.predict(asked), [(1, "usual", 2.0), (1, "new", 60.0), (1, None, 60.0)])
+
+
+def test_the_bins_do_not_follow_the_number_of_levels(spark):
+    rows = spark.range(500).selectExpr("id % 7 AS x", "string(id) AS kind", "id % 7 AS y")
+    model = fit(TreeLearner(), rows, Inputs(("x",), ("kind",), "y"))
+    assert model.regressor.getMaxBins() == TreeLearner().bins < model.encoding.sizes["kind"]
+
+
 def test_a_tree_needs_rows(spark):
     with pytest.raises(ModelError, match="too few"):
         fit(TreeLearner(), spark.range(0).selectExpr("id", "id AS y"), Inputs(("id",), (), "y"))
