@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from arrivalcast.functions.sql import quoted
 from arrivalcast.llm.batches import filter_texts, map_texts, whole_text
 from arrivalcast.llm.latent_space import LatentSpace, Passages, inverse_document_frequencies, plain_words, terms_of
-from arrivalcast.llm.tables import by_ids, saved, workspace
+from arrivalcast.llm.tables import hash_sample, saved, workspace
 
 _LEAK = (
     "item_id bigint, kind string, cosine double, lcs_share double, answer_share double, "
@@ -92,9 +92,7 @@ class Decontaminator:
             if not (blocks := math.ceil(_characters(items, "text", "answer") / self.block_characters)):
                 return
             weights = inverse_document_frequencies(texts)
-            hashed = texts.withColumn("hash", F.xxhash64("text"))
-            chosen = save(hashed.select("hash").distinct().orderBy("hash").limit(self.sample_texts))
-            sample = save(by_ids(hashed, "hash", chosen).select("text").distinct())
+            sample = save(hash_sample(texts, F.col("text"), self.sample_texts))
             sample_characters = max(_characters(sample, "text"), 1)
             for block in range(blocks):
                 share = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)

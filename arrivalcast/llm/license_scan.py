@@ -27,8 +27,7 @@ from pyspark.sql import functions as F
 from arrivalcast.functions.sql import quoted
 from arrivalcast.llm.arrays import let, lower_words
 from arrivalcast.llm.license_notices import FAMILIES, LOOKALIKES, OTHER_LICENSES, PHRASINGS, Family
-from arrivalcast.llm.tables import literal_table, workspace
-from arrivalcast.operators.ranking import top_rows
+from arrivalcast.llm.tables import hash_sample, literal_table, workspace
 
 NONE, UNKNOWN = "none", "unknown"
 
@@ -155,7 +154,7 @@ class LicenseScanner:
         """Numbered paragraphs of ordinary text, one from each of the texts with the lowest hashes."""
         paragraphs = docs.select(self._paragraphs(text).alias("all"), F.xxhash64(quoted(text)).alias("hash"))
         one_each = paragraphs.selectExpr("hash", "all[int(pmod(hash, size(all)))] AS paragraph")
-        chosen = top_rows(one_each, [F.col("hash")], count)
+        chosen = hash_sample(one_each, F.col("hash"), count)
         words = chosen.select("position", lower_words(F.col("paragraph")).alias("prose"))
 
         def nearest(grams: Column) -> Column:

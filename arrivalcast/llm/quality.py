@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from arrivalcast.functions.sql import quoted
 from arrivalcast.llm.batches import Batches, filter_texts, map_texts, slices, sum_over_tasks, whole_text
 from arrivalcast.llm.ragged import Words, offsets_of, ranges, row_sums, scrambled, string_hashes
-from arrivalcast.llm.tables import workspace
-from arrivalcast.operators.ranking import top_rows
+from arrivalcast.llm.tables import hash_sample, workspace
 
 _LABELS = 2
 
@@ -125,10 +124,10 @@ class QualityClassifier:
         texts = docs.select(F.col(quoted(key)).alias("key"), whole_text(text).alias("text"))
         marks = labels.select(F.col(quoted(key)).alias("key"), F.col(quoted(label)).cast("int").alias("label"))
         marks = marks.where("label IN (0, 1)").groupBy("key").agg(F.min("label").alias("label"))
-        known = marks.join(texts.select("key").distinct(), "key")
-        chosen = top_rows(known, [F.xxhash64("key", F.lit(settings.seed)), F.col("key")], settings.max_examples)
         model = cls._untrained(settings)
         with workspace(docs.sparkSession) as save:
+            known = save(marks.join(texts.select("key").distinct(), "key"))
+            chosen = hash_sample(known, F.col("key"), settings.max_examples)
             examples = texts.join(F.broadcast(chosen), "key").groupBy("position", "label")
             examples = save(examples.agg(F.max("text").alias("text")))
             if tasks := math.ceil(examples.count() / settings.examples_per_task):

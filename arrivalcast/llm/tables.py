@@ -1,15 +1,17 @@
-"""Written intermediate tables, small literal tables and size-checked selections by id."""
+"""Written intermediate tables, small literal tables, bounded samples and size-checked selections by id."""
 
 import json
+import threading
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from arrivalcast.functions.sql import quoted
+from arrivalcast.operators.ranking import top_rows
 from arrivalcast.sources.scratch import scratch_folder, temporary_folder
 from arrivalcast.sources.tables import read_written
 
@@ -19,6 +21,7 @@ Save = Callable[[DataFrame], DataFrame]
 BROADCAST_IDS = 1_000_000
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_CHANGING_SETTING = threading.Lock()
 
 
 def saved(rows: DataFrame, path: str | None = None) -> DataFrame:
@@ -28,12 +31,15 @@ def saved(rows: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = path or f"{scratch_folder(spark)}/table"
-    before = spark.conf.get(_DROP_SHUFFLE_FILES)
-    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    with _CHANGING_SETTING:
+        was_off = spark.conf.get(_DROP_SHUFFLE_FILES) != "true"
+        spark.conf.set(_DROP_SHUFFLE_FILES, "true")
     try:
         rows.write.parquet(path)
     finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+        if was_off:
+            with _CHANGING_SETTING:
+                spark.conf.set(_DROP_SHUFFLE_FILES, "false")
     return read_written(spark, path, rows.schema)
 
 
@@ -52,6 +58,15 @@ def literal_table(spark: SparkSession, records: Iterable[Sequence], schema: str)
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(content), ArrayType(struct))))
 
 
+def hash_sample(rows: DataFrame, by: Column, size: int) -> DataFrame:
+    """At most ``size`` distinct rows, those for which ``by`` hashes lowest, numbered from 1 in ``position``.
+
+    A filter lets about twice that many through first, so what meets in one task does not grow with the tasks.
+    """
+    lot = F.shiftrightunsigned(F.xxhash64(by), 11) / 2.0**53
+    return top_rows(rows.where(lot * rows.count() < 2 * size).distinct(), [lot, by], size)
+
+
 def by_ids(rows: DataFrame, key: str, ids: DataFrame, how: str = "semi") -> DataFrame:
     """The rows whose ``key`` is (semi) or is not (anti) in the one integer column of ``ids``.
 

@@ -46,3 +46,9 @@ def test_ids_are_broadcast_only_while_they_are_few(spark, without_broadcast, mon
     rest = tables.by_ids(spark.range(5), "id", spark.range(3), "anti")
     assert_same_rows(rest, [(3,), (4,)])
     assert join in rest._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_sample_is_the_lowest_hashes_of_the_distinct_rows_in_any_layout(spark):
+    rows = spark.range(9000).select(F.least("id", F.lit(6000)).alias("id"))
+    lowest = rows.distinct().orderBy(F.shiftrightunsigned(F.xxhash64("id"), 11)).limit(300)
+    assert_same_rows(tables.hash_sample(rows.repartition(5), F.col("id"), 300).drop("position"), lowest)
