@@ -6,14 +6,15 @@
 4. A candidate is checked on the words themselves: by the longest common subsequence with the whole item, and,
    where that falls short of a copy, by whether the item's answer stands there as well.
 
-The benchmark is searched in blocks of bounded size, each broadcast with a space of its own, so the corpus is
-read once per block and never shuffled.
+The benchmark is cut into blocks of bounded size, each with a space of its own. A bounded number of blocks is
+broadcast for one pass over the corpus, which is never shuffled.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +45,7 @@ class Decontaminator:
 
     Texts are searched whole, and every row by itself: repeated rows get the same result, and only the text column
     is read. The space is fitted on the benchmark and at most ``sample_texts`` distinct texts, chosen by hash.
-    ``block_characters`` bounds the share of the benchmark that is in memory at a time.
+    A space serves about ``block_characters`` of the benchmark, and a task holds ``blocks_per_pass`` spaces.
     """
 
     text: str = "text"
@@ -57,6 +58,7 @@ class Decontaminator:
     min_words: int = 8
     sample_texts: int = 500
     block_characters: int = 250_000
+    blocks_per_pass: int = 8
 
     def leaks(self, docs: DataFrame, benchmark: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
         """One row per input row and leaked item: the ``keep`` columns, ``item_id``, ``kind`` (copy or paraphrase),
@@ -65,24 +67,28 @@ class Decontaminator:
         fields = {field.split()[0] for field in _LEAK.split(", ")} | {"leaks"}
         keep = [name for name in keep if name.lower() not in fields]
 
-        def searched(index: Broadcast) -> DataFrame:
+        def searched(indexes: Broadcast) -> DataFrame:
             schema = f"leaks array<struct<{_LEAK}>>"
-            return map_texts(docs, self.text, keep, schema, lambda texts: [index.value.search(texts)])
+            return map_texts(docs, self.text, keep, schema, lambda texts: [_search(indexes.value, texts)])
 
         nothing = docs.limit(0).select(*map(quoted, keep), F.lit(None).cast(f"array<struct<{_LEAK}>>").alias("leaks"))
-        found = reduce(DataFrame.union, map(searched, self._indexes(docs, benchmark)), nothing)
+        found = reduce(DataFrame.union, map(searched, self._passes(docs, benchmark)), nothing)
         return found.select(*map(quoted, keep), F.inline("leaks"))
 
     def clean(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """The rows that leak no item, with all their columns."""
 
-        def without(rows: DataFrame, index: Broadcast) -> DataFrame:
+        def without(rows: DataFrame, indexes: Broadcast) -> DataFrame:
             rows = rows if rows is docs else saved(rows)
-            return filter_texts(rows, self.text, lambda texts: [not found for found in index.value.search(texts)])
+            return filter_texts(rows, self.text, lambda texts: [not found for found in _search(indexes.value, texts)])
 
-        return reduce(without, self._indexes(docs, benchmark), docs)
+        return reduce(without, self._passes(docs, benchmark), docs)
 
-    def _indexes(self, docs: DataFrame, benchmark: DataFrame) -> Iterator[Broadcast]:
+    def _passes(self, docs: DataFrame, benchmark: DataFrame) -> Iterator[Broadcast]:
+        together = batched(self._indexes(docs, benchmark), self.blocks_per_pass)
+        return map(docs.sparkSession.sparkContext.broadcast, together)
+
+    def _indexes(self, docs: DataFrame, benchmark: DataFrame) -> Iterator["_ItemIndex"]:
         answer = whole_text("answer") if "answer" in benchmark.columns else F.lit("")
         items = benchmark.select(F.col("item_id").cast("long"), whole_text("text"), answer)
         items = items.toDF("item_id", "text", "answer")
@@ -104,7 +110,7 @@ class Decontaminator:
                     fitted = share.selectExpr("1D AS weight", "text").union(sample.select(F.lit(weight), "text"))
                     terms = np.unique(terms_of(words.hashes()))
                     space = LatentSpace.fit(fitted, terms, weights, self.rank, self.stride)
-                    yield docs.sparkSession.sparkContext.broadcast(_ItemIndex(self, space, table))
+                    yield _ItemIndex(self, space, table)
 
 
 class _ItemIndex:
@@ -128,16 +134,14 @@ class _ItemIndex:
         filled = np.minimum((words.lengths[self.owners] - self.starts) / (2 * space.stride), 1)
         self.floors = (settings.min_cosine * np.sqrt(filled)).astype(np.float32)
 
-    def search(self, texts: pa.Array) -> list[list[dict]]:
-        """The leaks of each text, the best stretch for each item."""
-        words = plain_words(texts)
-        hashes, best = words.hashes(), [{} for _ in range(len(texts))]
-        candidates = self._candidates(hashes, words.offsets)
+    def search(self, hashes: np.ndarray, offsets: np.ndarray) -> dict[tuple[int, int], dict]:
+        """The best leak by text and item, for texts given as the hashes of their words."""
+        best, candidates = {}, self._candidates(hashes, offsets)
         for (text, item, start), cosine in sorted(candidates.items(), key=lambda entry: (-entry[1], entry[0])):
-            leak = self._verified(hashes[words.offsets[text] : words.offsets[text + 1]], item, start, cosine)
-            if leak and leak["lcs_share"] > best[text].get(item, {}).get("lcs_share", 0):
-                best[text][item] = leak
-        return [list(leaks.values()) for leaks in best]
+            leak = self._verified(hashes[offsets[text] : offsets[text + 1]], item, start, cosine)
+            if leak and leak["lcs_share"] > best.get((text, item), {}).get("lcs_share", 0):
+                best[text, item] = leak
+        return best
 
     def _candidates(self, hashes: np.ndarray, offsets: np.ndarray) -> dict[tuple[int, int, int], float]:
         """The highest cosine by text, item and the word at which the item would start.
@@ -184,6 +188,16 @@ class _ItemIndex:
         }
 
 
+def _search(indexes: Sequence[_ItemIndex], texts: pa.Array) -> list[list[dict]]:
+    """The leaks of each text."""
+    words, found = plain_words(texts), [[] for _ in range(len(texts))]
+    hashes = words.hashes()
+    for index in indexes:
+        for (text, _), leak in index.search(hashes, words.offsets).items():
+            found[text].append(leak)
+    return found
+
+
 def common_subsequence_length(first: Sequence, second: Sequence) -> int:
     """The length of the longest common subsequence. A row of the table is one integer (Crochemore et al., 2001)."""
     places = {}

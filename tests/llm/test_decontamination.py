@@ -1,7 +1,6 @@
 """Latent retrieval against planted leaks and exhaustive search. All items and documents are made up for the tests."""
 
 import random
-from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -83,7 +82,7 @@ def test_cleaning_judges_every_row_by_its_whole_text(spark):
     leaking, clean = f"{prose(1, 300_000)} {ITEMS[5]}", [(2, prose(2)), (2, prose(2)), (None, None)]
     docs = with_clashing_columns(keyed(spark, [(1, leaking), (None, ITEMS[6]), (2, ITEMS[7]), *clean]), "leaks")
     items = benchmark(spark, [*ITEMS[:20], None, "... --- ..."])
-    kept = replace(Decontaminator(), block_characters=2000).clean(docs, items.union(items))
+    kept = Decontaminator(block_characters=2000, blocks_per_pass=1).clean(docs, items.union(items))
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id", "text"), clean)
     assert Decontaminator().clean(docs, benchmark(spark, [])).count() == 6
