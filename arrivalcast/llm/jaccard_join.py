@@ -7,7 +7,8 @@ cross, and each cluster gets its own trees:
 2. A set with too many shingles that occur nowhere else can have no partner. Counting one hash range of all
    shingles proves that for most documents at a fraction of the cost of counting them all.
 3. Two similar sets share one of their rarest shingles. The sets that are chained by such shingles are a cluster.
-   Passages that many documents share are not rare, and so chain nothing.
+   Passages that many documents share are not rare, and so chain nothing. Where chance chains a great many sets,
+   their cluster is taken apart again into the small, overlapping circles that share one shingle.
 4. A cluster is cut into blocks of bounded size. An R-tree per tile of blocks proposes pairs, which are verified on
    the sets themselves; see ``count_tree``.
 
@@ -128,18 +129,32 @@ class JaccardJoin:
         return Fraction(self.threshold).limit_denominator(10**6)
 
     def _clustered(self, docs: DataFrame, save: Save) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """The class of each document, the sets that may have a partner, and the cluster of each that still may."""
+        """The class of each document, the sets that may have a partner, and the clusters of those that still may."""
         texts = docs.select(F.col(quoted(self.key)).cast("long").alias("id"), F.col(quoted(self.text)).alias("text"))
         texts = texts.where("id IS NOT NULL")
         members, suspects = self._screened(texts, save)
         sets = self._shingled(by_ids(texts, "id", suspects), 1.0).groupBy("id")
         sets = sets.agg(F.max(F.struct("size", "digest", "shingles")).alias("set"))
         sets = save(sets.select("id", "set.size", "set.shingles"))
+        return members, sets, self._clusters(self._circles(sets, save), save)
 
-        chained = connected_components(self._chains(sets, save), save).toDF("id", "cluster")
-        weighed = save(chained.join(sets.select("id", (F.col("size") + _SET_OVERHEAD).alias("weight")), "id"))
-        blocks = save(weighed.groupBy("cluster").agg(self._block_count(F.lit(True)).alias("blocks")))
-        return members, sets, weighed.join(blocks, "cluster")
+    def _clusters(self, circles: DataFrame, save: Save) -> DataFrame:
+        """Each set's ``weight``, with its ``cluster`` and that cluster's number of ``blocks``.
+
+        Comparing within a chain of circles sends every set once, and comparing circle by circle may spare most
+        pairs. Each chain gets whichever is less work; no link is lost either way.
+        """
+        chained = connected_components(circles.select("id", "hub"), save).toDF("id", "cluster")
+        costs = {"weight": "max(weight)", "apart": f"sum(double(weight) * greatest(volume, {self.block_shingles}))"}
+        weighed = save(chained.join(circles.groupBy("id").agg(*named(costs)), "id"))
+        loose = F.expr("sum(apart) < pow(sum(weight), 2) AS loose")
+        chains = save(weighed.groupBy("cluster").agg(self._block_count(F.lit(True)).alias("blocks"), loose))
+        members = weighed.join(chains, "cluster")
+        whole = members.where("NOT loose").select("id", "weight", "cluster", "blocks")
+        if chains.where("loose").isEmpty():
+            return whole
+        apart = circles.join(members.where("loose"), "id", "semi")
+        return save(whole.union(apart.selectExpr("id", "weight", "circle", f"ceil(volume / {self.block_shingles})")))
 
     def _screened(self, texts: DataFrame, save: Save) -> tuple[DataFrame, DataFrame]:
         """The class of each document, and the ids of the representatives that are not proved to have no partner."""
@@ -159,8 +174,8 @@ class JaccardJoin:
             suspects = counted.where(reaches(shareable, F.col("size"), shareable, self._share))
             return save(members), save(suspects.select("class_id"))
 
-    def _chains(self, sets: DataFrame, save: Save) -> DataFrame:
-        """Edges that connect every two sets which may be similar, without listing the pairs.
+    def _circles(self, sets: DataFrame, save: Save) -> DataFrame:
+        """Groups of sets, with their smallest id as ``hub``, such that every two similar sets are together in one.
 
         Order all shingles from rare to common. The first shingle that two similar sets share has, in each, at
         least their overlap from itself to the end. In the smaller set that is enough for a partner of its own
@@ -173,9 +188,10 @@ class JaccardJoin:
         ranked = shared.groupBy("id", "size", "holders", "circle").count().withColumn("to_end", to_end)
         size, to_end = F.col("size"), F.col("to_end")
         rare = ranked.where(reaches(to_end, size, to_end, self._share))
-        rare = save(rare.select("id", "circle", reaches(to_end, size, size, self._share).alias("as_smaller")))
-        hubs = rare.groupBy("circle").agg(F.min("id").alias("hub"), F.bool_or("as_smaller").alias("usable"))
-        return rare.join(save(hubs.where("usable")), "circle").select("id", "hub")
+        as_smaller = reaches(to_end, size, size, self._share).alias("as_smaller")
+        rare = save(rare.select("id", "circle", (size + _SET_OVERHEAD).alias("weight"), as_smaller))
+        summary = {"hub": "min(id)", "volume": "sum(weight)", "usable": "count(*) > 1 AND bool_or(as_smaller)"}
+        return rare.join(save(rare.groupBy("circle").agg(*named(summary)).where("usable")), "circle")
 
     def _shingled(self, texts: DataFrame, hash_range: float) -> DataFrame:
         """Each row's set: its size, its digest, and its shingles that lie in the given share of all hashes."""

@@ -82,6 +82,25 @@ def test_all_links_between_classes_and_their_number_per_document(spark):
     assert_same_rows(found.counts(), counts)
 
 
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("shape", ["chain", "crowd"])
+def test_a_long_chain_and_a_crowd_of_near_copies_cost_linear_work(spark, shape):
+    vocabulary, tile_sizes = [f"w{number}" for number in range(7000)], []
+    texts = {
+        "chain": [" ".join(vocabulary[5 * number : 5 * number + 60]) for number in range(1200)],
+        "crowd": [" ".join([*vocabulary[:59], word]) for word in vocabulary[100:1300]],
+    }
+
+    class Watched(JaccardJoin):
+        def _links(self, tiles, sets, spanning):
+            tile_sizes.extend(row["count"] for row in tiles.groupBy("cluster", "row", "column").count().collect())
+            return super()._links(tiles, sets, spanning)
+
+    found = Watched(block_shingles=4000).components(documents(spark, texts[shape]))
+    assert_same_rows(found.groupBy("component_id").count(), [(0, 1200)])
+    assert max(tile_sizes) < 60 and sum(tile_sizes) <= 3 * 1200
+
+
 @pytest.mark.side_by_side
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     texts = [" ".join(f"{name}{n}" for n in range(size)) for name, size in (("a", 20), ("a", 17), ("b", 19), ("b", 16))]
