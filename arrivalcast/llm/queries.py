@@ -13,7 +13,7 @@ from arrivalcast.llm.license_scan import NONE, UNKNOWN, LicenseScanner
 from arrivalcast.llm.piece_model import PieceModel
 from arrivalcast.llm.quality import QualityClassifier
 from arrivalcast.llm.secret_scan import PATTERNS, SecretScanner
-from arrivalcast.llm.url_filter import ALLOW, BLOCK, Rule, UrlFilter, labelled_by_rules
+from arrivalcast.llm.url_filter import ALLOW, BLOCK, Rule, UrlFilter, weak_labels
 from arrivalcast.sources.tables import load_table, load_tables
 
 URL_RULES = (
@@ -58,9 +58,9 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per page: allow or block, by the rules, or else by trees that learned from all URLs which the rules decide."""
+    """Per page: allow or block, by the rules, or else by trees that learned from the weak labels of all URLs."""
     pages = load_table(spark, sf_dir, "pages")
-    return UrlFilter.fit(labelled_by_rules(pages, URL_RULES)).judge(pages, URL_RULES)
+    return UrlFilter.fit(weak_labels(pages, URL_RULES)).judge(pages, URL_RULES)
 
 
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:

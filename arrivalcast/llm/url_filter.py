@@ -5,7 +5,7 @@ broadcasts them while they are small, and otherwise splits the partition of a ho
 """
 
 import string
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,6 +18,12 @@ from arrivalcast.llm.tables import saved
 
 ALLOW, BLOCK = "allow", "block"
 
+# Words by which gambling, adult, counterfeit, spam and advertising hosts commonly name themselves.
+ABUSE_WORDS = (
+    "bet bets betting casino jackpot poker slots adult escort porn xxx "
+    "pills replica viagra warez clickbait phishing spam ads adserver"
+).split()
+
 _PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 _SUFFIX_LABELS = (1, 2)
 _FOLDS = 5
@@ -49,11 +55,19 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return F.coalesce(*choices, F.lit(None).cast("struct<name: string, verdict: string>"))
 
 
-def labelled_by_rules(pages: DataFrame, rules: Sequence[Rule], url: str = "url") -> DataFrame:
-    """The URLs that a rule fits, with ``blocked`` as it decides: labels for those who have no others."""
+def weak_labels(
+    pages: DataFrame, rules: Sequence[Rule], words: Sequence[str] = ABUSE_WORDS, url: str = "url"
+) -> DataFrame:
+    """Every ``url`` with a label ``blocked``, for those who have no labels made by hand.
+
+    A host with one of the words in its name is blocked. Otherwise a rule decides, and without one a URL is presumed
+    fine. Trees that learn from this go on to block what is written like the blocked URLs.
+    """
     address = F.col(quoted(url)).cast("string")
-    verdict = fitting_rule(*url_parts(address)[:2], rules)["verdict"]
-    return pages.select(address.alias("url"), (verdict == BLOCK).alias("blocked")).where("blocked IS NOT NULL")
+    host, path, _ = url_parts(address)
+    abusive = F.arrays_overlap(F.split(host, "[^a-z]+"), F.lit(list(words)).cast("array<string>"))
+    by_rule = fitting_rule(host, path, rules)["verdict"].eqNullSafe(BLOCK)
+    return pages.select(address.alias("url"), (abusive | by_rule).alias("blocked"))
 
 
 def lexical_features(url: Column, host: Column, path: Column, query: Column) -> dict[str, Column]:
@@ -91,10 +105,10 @@ def character_entropy(text: Column) -> Column:
 
 @dataclass(frozen=True)
 class UrlFilter:
-    """Boosted trees, and for each host suffix how many labelled URLs it has and how many of them are blocked."""
+    """Boosted trees, and by length of host suffix a table of how many labelled and blocked URLs each suffix has."""
 
     trees: BoostedTrees
-    suffixes: DataFrame
+    suffixes: Mapping[int, DataFrame]
 
     @classmethod
     def fit(cls, labelled: DataFrame, growth: Growth = Growth()) -> "UrlFilter":
@@ -106,12 +120,11 @@ class UrlFilter:
         known = _parsed(labelled.where("blocked IS NOT NULL"), "url", ["blocked"])
         known = known.select("*", "kept.blocked", F.pmod(F.xxhash64("url"), F.lit(_FOLDS)).cast("int").alias("fold"))
         in_folds = [F.col("fold") == fold for fold in range(_FOLDS)]
-        spread = known.select("blocked", "fold", F.explode(F.array(*map(_suffix, _SUFFIX_LABELS))).alias("suffix"))
-        suffixes = spread.groupBy("suffix").agg(
+        counts = (
             F.array(*map(F.count_if, in_folds)).alias("urls"),
             F.array(*(F.count_if(in_fold & F.col("blocked")) for in_fold in in_folds)).alias("blocks"),
         )
-        suffixes = saved(suffixes)
+        suffixes = {labels: saved(known.groupBy(_suffix(labels)).agg(*counts)) for labels in _SUFFIX_LABELS}
         examples = _with_bins(known, suffixes).select("bins", F.col("blocked").alias("label"))
         return cls(BoostedTrees.fit(examples, growth), suffixes)
 
@@ -143,21 +156,21 @@ def _parsed(rows: DataFrame, url: str, keep: Sequence[str]) -> DataFrame:
 
 
 def _suffix(labels: int) -> Column:
-    return F.concat(F.lit(f"{labels}:"), F.substring_index("host", ".", -labels))
+    return F.substring_index("host", ".", -labels).alias("suffix")
 
 
-def _with_bins(parsed: DataFrame, suffixes: DataFrame) -> DataFrame:
+def _with_bins(parsed: DataFrame, suffixes: Mapping[int, DataFrame]) -> DataFrame:
     def outside_fold(counts: str) -> Column:
         total = sum(F.col(counts)[fold] for fold in range(_FOLDS))
         return F.zeroifnull(total) - F.zeroifnull(F.get(counts, "fold"))
 
     features = list(lexical_features(*map(F.col, ("url", "host", "path", "query"))).values())
-    for labels in _SUFFIX_LABELS:
+    for labels, table in suffixes.items():
         statistics = {
             f"urls_{labels}": outside_fold("urls"),
             f"block_rate_{labels}": (outside_fold("blocks") + 1) / (outside_fold("urls") + 2),
         }
-        parsed = parsed.withColumn("suffix", _suffix(labels)).join(suffixes, "suffix", "left")
-        parsed = parsed.withColumns(statistics).drop(*suffixes.columns)
+        parsed = parsed.select("*", _suffix(labels)).join(table, "suffix", "left")
+        parsed = parsed.withColumns(statistics).drop(*table.columns)
         features += map(F.col, statistics)
     return parsed.withColumn("bins", binned(features))

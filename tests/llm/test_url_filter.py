@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from arrivalcast.llm.boosting import BoostedTrees, Growth, binned
 from arrivalcast.llm.queries import URL_RULES, url_verdicts
 from arrivalcast.llm.queries_sql import URL_RULE_MATCHES
-from arrivalcast.llm.url_filter import UrlFilter, lexical_features, url_parts
+from arrivalcast.llm.url_filter import UrlFilter, lexical_features, url_parts, weak_labels
 from arrivalcast.sources.tables import small_table
 from tests.compare import assert_same_rows
 from tests.llm.corpus import sql_rows, with_clashing_columns, words
@@ -37,6 +37,12 @@ def test_the_longest_rule_decides_and_the_trees_judge_the_rest(spark, text_dirs,
     assert all(row.verdict == verdicts.get(row.rule, "block" if row.block_score > 0.5 else "allow") for row in rows)
 
 
+def test_weak_labels_come_from_host_words_and_then_from_rules(spark):
+    labels = [("http://casino7.example.org/fr/", True), ("http://alphabet.example.com/casino", False), (None, False)]
+    labels += [("http://a.net/", True), ("http://example.net/en/", False)]
+    assert_same_rows(weak_labels(small_table(spark, labels, "url string, other boolean"), URL_RULES), labels)
+
+
 @pytest.mark.side_by_side
 def test_held_out_urls_are_judged_well_without_python(spark):
     url_filter = UrlFilter.fit(labelled_urls(spark, range(600)), Growth(rounds=3))
