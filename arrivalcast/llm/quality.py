@@ -22,6 +22,9 @@ from arrivalcast.llm.tables import hash_sample, workspace
 
 _LABELS = 2
 
+# Whatever the word, one bucket stands for it being followed by itself, and one for it ending the text.
+_REPEAT, _END = 0, 1
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -71,27 +74,26 @@ class _Features:
 
         hashes = whole[words.codes]
         following = np.roll(hashes, -1)
-        following[words.offsets[1:][words.lengths > 0] - 1] = 0
-        # All words that repeat themselves share one pair, so that a stammer is known whatever the word.
-        pairs = np.where(hashes == following, 0, scrambled(scrambled(hashes) + following) % settings.buckets)
+        pairs = np.where(hashes == following, _REPEAT, scrambled(scrambled(hashes) + following) % settings.buckets)
+        pairs[words.offsets[1:][words.lengths > 0] - 1] = _END
         used = table >= 0
         return cls(words, table[used], offsets_of(used.sum(axis=1))[starts], pairs.astype(np.int32))
 
     def averages(self, table: np.ndarray) -> np.ndarray:
-        """For each text, the mean of the table's rows over all its features."""
-        codes, offsets = self.words.codes, self.words.offsets
-        per_spelling = row_sums(table.take(self.subwords, axis=0), self.offsets)
-        sums = row_sums(per_spelling.take(codes, axis=0) + table.take(self.pairs, axis=0), offsets)
-        return sums / np.maximum(row_sums(np.diff(self.offsets)[codes] + 1, offsets), 1)[:, None]
+        """For each text, the mean of the table's rows over its pairs and words; a word is the mean of its subwords."""
+        per_spelling = row_sums(table.take(self.subwords, axis=0), self.offsets) / np.diff(self.offsets)[:, None]
+        vectors = per_spelling.take(self.words.codes, axis=0) + table.take(self.pairs, axis=0)
+        return row_sums(vectors, self.words.offsets) / np.maximum(2 * self.words.lengths, 1)[:, None]
 
     def bags(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each text, its distinct buckets and the share of its features in each."""
+        """For each text, its distinct buckets and the share that each has in its average."""
         lengths = np.diff(self.offsets)
         for start, end in zip(self.words.offsets, self.words.offsets[1:]):
             codes = self.words.codes[start:end]
             found = np.concatenate([self.subwords[ranges(self.offsets[codes], lengths[codes])], self.pairs[start:end]])
-            buckets, counts = np.unique(found, return_counts=True)
-            yield buckets, (counts / max(len(found), 1)).astype(np.float32)
+            weights = np.concatenate([np.repeat(1 / lengths[codes], lengths[codes]), np.ones(len(codes))])
+            buckets, places = np.unique(found, return_inverse=True)
+            yield buckets, (np.bincount(places, weights) / max(2 * len(codes), 1)).astype(np.float32)
 
 
 @dataclass(frozen=True)
