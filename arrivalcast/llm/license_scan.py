@@ -195,7 +195,11 @@ class LicenseScanner:
 
 def _grams(words: Column) -> Column:
     """The distinct words and pairs of neighbours."""
-    return F.array_union(words, F.transform(words, lambda word, at: F.concat_ws(" ", word, F.get(words, at + 1))))
+
+    def with_pairs(each: Column) -> Column:
+        return F.array_union(each, F.transform(each, lambda word, at: F.concat_ws(" ", word, F.get(each, at + 1))))
+
+    return let(words, with_pairs)
 
 
 def _plain_grams(text: str) -> list[str]:
