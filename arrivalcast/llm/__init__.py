@@ -1,4 +1,8 @@
 """Operators that turn a raw text corpus into training data for language models.
 
 Nothing else in the library imports this subpackage, so it can be left out of an installation.
+
+Unless an operator says otherwise, it reads every text whole, takes a null text for an empty one, treats repeated
+rows alike, and turns an empty table into an empty table. Columns that it is not told about are ignored, and one
+that has the name of a result column is replaced by it.
 """

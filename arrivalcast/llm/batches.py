@@ -94,8 +94,8 @@ def map_texts(
     A computed column takes the place of a kept one with the same name.
     """
     computed = StructType.fromDDL(schema)
-    taken = {name.lower() for name in computed.names}
-    source = rows.select(*(quoted(name) for name in keep if name.lower() not in taken), whole_text(text))
+    keep = [name for name in keep if name.lower() not in map(str.lower, computed.names)]
+    source = _numbered(rows.select(*map(quoted, keep), whole_text(text)))
     result = StructType([*source.schema.fields[:-1], *computed.fields])
     names, types = result.names, to_arrow_schema(computed).types
 
@@ -104,7 +104,7 @@ def map_texts(
             values = (as_arrow(column, kind) for column, kind in zip(compute(part.columns[-1]), types, strict=True))
             yield pa.RecordBatch.from_arrays([*part.columns[:-1], *values], names)
 
-    return map_batches(source, run, result)
+    return map_batches(source, run, result).toDF(*keep, *computed.names)
 
 
 def filter_texts(rows: DataFrame, text: str, stays: Callable[[pa.Array], np.ndarray]) -> DataFrame:
@@ -114,7 +114,13 @@ def filter_texts(rows: DataFrame, text: str, stays: Callable[[pa.Array], np.ndar
         for part in slices(batches):
             yield part.remove_column(part.num_columns - 1).filter(pa.array(stays(part.columns[-1]), pa.bool_()))
 
-    return map_batches(rows.select("*", whole_text(text)), run, rows.schema)
+    source = _numbered(rows.select("*", whole_text(text)))
+    return map_batches(source, run, StructType(source.schema.fields[:-1])).toDF(*rows.columns)
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Columns cross to Python under plain names, since their own may repeat or hold dots."""
+    return rows.toDF(*(f"column_{number}" for number in range(len(rows.columns))))
 
 
 def as_arrow(values, kind: pa.DataType) -> pa.Array:

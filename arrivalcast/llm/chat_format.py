@@ -76,7 +76,8 @@ class ChatTemplate:
         The segments are the header, text and footer, each a ``text`` with its ``loss`` flag. Turns are ordered by
         number, nulls last, and then by role and text. Rejected and repeated turns are formatted like all others, so
         the caller decides what to drop. A null text or role is empty, an undeclared role is rejected and never
-        trained, and the rows without a key are one conversation. Other columns are ignored.
+        trained, and the rows without a key are one conversation. Other columns are ignored, long texts are kept
+        whole, and an empty table gives an empty one.
         """
         rows = turns.select(
             F.col(quoted(key)).alias("conv_id"),

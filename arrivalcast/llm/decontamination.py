@@ -42,6 +42,7 @@ class Decontaminator:
     The benchmark has the columns ``item_id`` and ``text``, and may have ``answer``. Without an answer, the closing
     third of an item stands for it. Case and punctuation are ignored. Fewer than ``min_words`` words in common are
     a coincidence, so null, empty and shorter items and texts match nothing. Repeated items count once.
+    An empty table on either side gives no leak.
 
     Texts are searched whole, and every row by itself: repeated rows get the same result, and only the text column
     is read. The space is fitted on the benchmark and at most ``sample_texts`` distinct texts, chosen by hash.
@@ -101,7 +102,7 @@ class Decontaminator:
             sample = save(hash_sample(texts, F.col("text"), self.sample_texts))
             sample_characters = max(_characters(sample, "text"), 1)
             for block in range(blocks):
-                share = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
+                share = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == block)
                 table = share.toArrow().sort_by([(name, "ascending") for name in share.columns])
                 words = plain_words(table["text"].combine_chunks())
                 if words.lengths.max(initial=0) >= self.min_words:

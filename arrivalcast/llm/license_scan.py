@@ -91,10 +91,11 @@ class LicenseScanner:
         )
         # A paragraph without any weighted word has the intercepts for its logits, and these say "none".
         weighted = F.filter(paragraphs, lambda one: F.exists(one.words, lambda word: word.isin(cues)))
-        judged = F.transform(weighted, lambda one: let(_grams(one.words), partial(self._judged, one.number)))
-        return docs.withColumn("notices", F.explode(F.array(F.filter(judged, lambda notice: notice.family != NONE))))
+        classified = F.transform(weighted, lambda one: let(_grams(one.words), partial(self._classified, one.number)))
+        notices = F.filter(classified, lambda notice: notice.family != NONE)
+        return docs.withColumn("notices", F.explode(F.array(notices)))
 
-    def _judged(self, number: Column, grams: Column) -> Column:
+    def _classified(self, number: Column, grams: Column) -> Column:
         def from_logits(logits: Column) -> Column:
             family = F.lit(self.labels)[F.array_position(logits, F.array_max(logits)).cast("int") - 1]
             return let(

@@ -60,7 +60,7 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per page: allow or block, by the rules, or else by trees that learned from the weak labels of all URLs."""
     pages = load_table(spark, sf_dir, "pages")
-    return UrlFilter.fit(weak_labels(pages, URL_RULES)).judge(pages, URL_RULES)
+    return UrlFilter.fit(weak_labels(pages, URL_RULES)).decide(pages, URL_RULES)
 
 
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -46,7 +46,8 @@ def encode(
 
     ``with_ends`` puts the begin and end ids around each text. A null text is empty and has no other ids; a long
     one is encoded whole. ``with_decoded`` adds ``packed_ids``, the ids as little-endian unsigned 32-bit integers,
-    and ``decoded``, the text that they give back. New columns replace kept ones of the same name.
+    and ``decoded``, the text that they give back. New columns replace kept ones of the same name. Repeated rows
+    stay repeated, and an empty table gives an empty one.
 
     In every Arrow batch, the first text and each ``check_every``-th after it also go through the sentencepiece
     library, and a difference fails the job. 1 checks all texts and 0 none; the result is the same.

@@ -1,6 +1,6 @@
 """Allowing and blocking URLs: by rule where one fits, and otherwise by boosted trees on how the URL is written.
 
-Training and judging use DataFrame functions alone. Suffix statistics are pre-aggregated and written, so Spark
+Training and deciding use DataFrame functions alone. Suffix statistics are pre-aggregated and written, so Spark
 broadcasts them while they are small, and otherwise splits the partition of a host that holds many pages.
 """
 
@@ -128,12 +128,12 @@ class UrlFilter:
         examples = _with_bins(known, suffixes).select("bins", F.col("blocked").alias("label"))
         return cls(BoostedTrees.fit(examples, growth), suffixes)
 
-    def judge(
+    def decide(
         self, pages: DataFrame, rules: Sequence[Rule] = (), *, url: str = "url", keep: Sequence[str] = ("page_id",)
     ) -> DataFrame:
         """One row per input row: the ``keep`` columns, ``host``, ``path``, ``rule``, ``verdict`` and ``block_score``.
 
-        The verdict is that of the rule, or without one, block for a score above one half. A null URL is judged as
+        The verdict is that of the rule, or without one, block for a score above one half. A null URL is scored as
         an empty one, and a long one as a whole. New columns replace kept ones of the same name.
         """
         rule, score = fitting_rule(F.col("host"), F.col("path"), rules), self.trees.probability()

@@ -59,7 +59,7 @@ def keyed(spark, rows: Iterable[Sequence]):
 
 def with_clashing_columns(docs, *names: str):
     """Extra columns under the names that operators use themselves."""
-    usual = "id key label size count score position word row hash kept".split()
+    usual = "id key label size count score position word row hash kept meta.lang".split()
     return docs.selectExpr("*", *(f"'extra' AS `{name}`" for name in dict.fromkeys([*usual, *names])))
 
 

@@ -78,7 +78,7 @@ def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
 
 
 @pytest.mark.side_by_side
-def test_cleaning_judges_every_row_by_its_whole_text(spark):
+def test_cleaning_takes_every_row_by_its_whole_text(spark):
     leaking, clean = f"{prose(1, 300_000)} {ITEMS[5]}", [(2, prose(2)), (2, prose(2)), (None, None)]
     docs = with_clashing_columns(keyed(spark, [(1, leaking), (None, ITEMS[6]), (2, ITEMS[7]), *clean]), "leaks")
     items = benchmark(spark, [*ITEMS[:20], None, "... --- ..."])

@@ -1,6 +1,6 @@
 """SpotSigs against signatures made and compared in plain Python."""
 
-from itertools import combinations
+from itertools import combinations, islice
 
 import pytest
 import regex
@@ -13,13 +13,13 @@ from tests.llm.corpus import ODD_TEXTS, documents, edited, keyed, prose, with_cl
 
 def signatures(text: str | None, length: int = 2, distance: int = 1) -> frozenset:
     words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
-    spots = {
-        (anchor, *[word for word in words[at:] if word not in COMMON_WORDS][distance - 1 :: distance][:length])
-        for at, anchor in enumerate(words[:-1], 1)
-        if anchor in COMMON_WORDS and words[at] not in COMMON_WORDS
-    }
-    anywhere = ((*words[:at][-1:], *words[at:][distance - 1 :: distance][:length]) for at in range(len(words)))
-    return frozenset(spots or anywhere)
+
+    def chain(start: int, skipped=()) -> tuple:
+        rest = (words[at] for at in range(start, len(words)) if words[at] not in skipped)
+        return *words[max(start - 1, 0) : start], *islice(rest, distance - 1, distance * length, distance)
+
+    anchored = [at for at in range(1, len(words)) if words[at - 1] in COMMON_WORDS and words[at] not in COMMON_WORDS]
+    return frozenset([chain(at, COMMON_WORDS) for at in anchored] or map(chain, range(len(words))))
 
 
 def corpus() -> list[str | None]:

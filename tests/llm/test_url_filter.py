@@ -30,7 +30,7 @@ def labelled_urls(spark, seeds: range):
 
 @pytest.mark.side_by_side
 @pytest.mark.parametrize("kind", ["odd", "empty"])
-def test_the_longest_rule_decides_and_the_trees_judge_the_rest(spark, text_dirs, kind):
+def test_the_longest_rule_decides_and_the_trees_take_the_rest(spark, text_dirs, kind):
     rows = url_verdicts(spark, text_dirs[kind]).collect()
     assert_same_rows([row[:4] for row in rows], sql_rows(URL_RULE_MATCHES, text_dirs[kind], "pages"))
     verdicts = {rule.host + rule.path: rule.verdict for rule in URL_RULES}
@@ -44,14 +44,14 @@ def test_weak_labels_come_from_host_words_and_then_from_rules(spark):
 
 
 @pytest.mark.side_by_side
-def test_held_out_urls_are_judged_well_without_python(spark):
+def test_held_out_urls_are_decided_well_without_python(spark):
     url_filter = UrlFilter.fit(labelled_urls(spark, range(600)), Growth(rounds=3))
     pages = with_clashing_columns(labelled_urls(spark, range(1000, 1400)), "host", "bins", "fold", "suffix")
-    judged = url_filter.judge(pages.union(pages), keep=pages.columns)
-    rows = judged.collect()
+    decided = url_filter.decide(pages.union(pages), keep=pages.columns)
+    rows = decided.collect()
     assert len(rows) == 800 and sum((row.verdict == "block") == row.blocked for row in rows) >= 792
-    assert {row.bins for row in rows} == {"extra"} and judged.columns.count("host") == 1
-    assert "Python" not in judged._jdf.queryExecution().executedPlan().toString()
+    assert {row.bins for row in rows} == {"extra"} and decided.columns.count("host") == 1
+    assert "Python" not in decided._jdf.queryExecution().executedPlan().toString()
 
 
 def test_the_lexical_features_of_an_address(spark):
