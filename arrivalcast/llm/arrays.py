@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -27,3 +27,11 @@ def running_sums(values: Column) -> Column:
 def lower_words(text: Column) -> Column:
     """The runs of letters and digits of a text, in lower case. A null text has none."""
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+
+
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add or replace a column that is computed once per row.
+
+    Spark would copy a plain projection into every later filter on it. It cannot do that with a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arrivalcast.functions.sql import quoted
-from arrivalcast.llm.arrays import let, lower_words
+from arrivalcast.llm.arrays import let, lower_words, with_costly_column
 from arrivalcast.llm.license_notices import FAMILIES, LOOKALIKES, OTHER_LICENSES, PHRASINGS, Family
 from arrivalcast.llm.tables import hash_sample, literal_table, workspace
 
@@ -93,7 +93,7 @@ class LicenseScanner:
         weighted = F.filter(paragraphs, lambda one: F.exists(one.words, lambda word: word.isin(cues)))
         classified = F.transform(weighted, lambda one: let(_grams(one.words), partial(self._classified, one.number)))
         notices = F.filter(classified, lambda notice: notice.family != NONE)
-        return docs.withColumn("notices", F.explode(F.array(notices)))
+        return with_costly_column(docs, "notices", notices)
 
     def _classified(self, number: Column, grams: Column) -> Column:
         def from_logits(logits: Column) -> Column:
@@ -182,7 +182,7 @@ class LicenseScanner:
     def _calibrated(self, held_out: DataFrame) -> "LicenseScanner":
         """Fold in the temperature, and the shift of the unknown label's logit, with the least log loss."""
         unknown = self.labels.index(UNKNOWN)
-        tried = held_out.select("label", F.explode(F.array(self._logits(F.col("grams")))).alias("raw"))
+        tried = with_costly_column(held_out, "raw", self._logits(F.col("grams")))
         for name, values in (("temperature", _TEMPERATURES), ("shift", _UNKNOWN_SHIFTS)):
             tried = tried.withColumn(name, F.explode(F.lit(list(values))))
         logits = F.expr(f"transform(raw, (logit, at) -> logit / temperature + if(at = {unknown}, shift, 0))")

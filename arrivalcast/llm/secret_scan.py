@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arrivalcast.functions.sql import quoted
-from arrivalcast.llm.arrays import let, running_sums
+from arrivalcast.llm.arrays import let, running_sums, with_costly_column
 
 MARKER = "[SECRET]"
 
@@ -88,7 +88,7 @@ class SecretScanner:
 
         Finds are ordered by start, then by kind as configured. Those of different kinds may overlap.
         """
-        return docs.withColumn("secrets", F.explode(F.array(self._spans(F.col(quoted(text)).cast("string")))))
+        return with_costly_column(docs, "secrets", self._spans(F.col(quoted(text)).cast("string")))
 
     def redact(self, docs: DataFrame, text: str = "text", marker: str = MARKER) -> DataFrame:
         """Put one ``marker`` in place of each stretch of text that finds cover. Other texts stay as they are."""
@@ -97,7 +97,7 @@ class SecretScanner:
         def cleaned(spans: Column) -> Column:
             return F.when(F.size(spans) > 0, _without(content, spans, marker)).otherwise(content)
 
-        return docs.withColumn(text, F.explode(F.array(let(self._spans(content), cleaned))))
+        return with_costly_column(docs, text, let(self._spans(content), cleaned))
 
     def _spans(self, text: Column) -> Column:
         text = F.coalesce(text, F.lit(""))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrivalcast.functions.sql import quoted
-from arrivalcast.llm.arrays import let, lower_words
+from arrivalcast.llm.arrays import let, lower_words, with_costly_column
 from arrivalcast.llm.tables import Save, saved, workspace
 
 # Articles, forms of "to be", conjunctions and the commonest prepositions of English, French, German and Spanish.
@@ -75,7 +75,7 @@ class SpotSigs:
     def fingerprint(self, docs: DataFrame, text: str = "text", output: str = "fingerprint") -> DataFrame:
         """Add or replace ``output``, the sorted 64-bit hashes of a row's signatures. Every row stays as it is."""
         words = lower_words(F.col(quoted(text)).cast("string"))
-        return docs.withColumn(output, F.explode(F.array(let(words, self._signatures))))
+        return with_costly_column(docs, output, let(words, self._signatures))
 
     def length_partition(self, fingerprint: Column) -> Column:
         """Partitions widen by the threshold's factor, so that matches lie in the same or in neighbouring ones."""
