@@ -61,29 +61,33 @@ def join_lookups(rows: DataFrame, lookups: Sequence[Lookup], how: str = "left")
     rows do not move. A larger one is joined by shuffle, with each hot key spread over several
     tasks. The keys of a stream cannot be counted ahead; adaptive execution splits those.
     """
+    small = [fits_broadcast(table) for table, _ in lookups]
+    shuffled = list(dict.fromkeys(key for (_, key), fits in zip(lookups, small) if not fits))
+    hot = hot_keys(rows, shuffled) if shuffled and not rows.isStreaming else {}
     joined = rows
-    for table, key in lookups:
-        if fits_broadcast(table):
+    for (table, key), fits in zip(lookups, small):
+        if fits:
             joined = joined.join(F.broadcast(table), key, how)
-        elif rows.isStreaming or (hot := hot_keys(rows, key)) is None:
-            joined = joined.join(table, key, how)
+        elif key in hot:
+            joined = _salted_join(joined, table, key, how, hot[key])
         else:
-            joined = _salted_join(joined, table, key, how, hot)
+            joined = joined.join(table, key, how)
     return joined
 
 
-def hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
-    """The keys with more rows than one shuffle partition's share and how many shares each fills.
+def hot_keys(rows: DataFrame, columns: Sequence[str]) -> dict[str, DataFrame]:
+    """For each column that has any: its keys with more rows than one shuffle partition's share, and how many shares.
 
-    There are fewer such keys than shuffle partitions, whatever the data. None if there is none.
+    One pass counts all columns. Each has fewer such keys than there are shuffle partitions, whatever the data.
     """
-    spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.groupBy(F.col(quoted(key)).alias("_hot_key")).count()
-    share = counts.agg(F.sum("count") / partitions).scalar()
-    slices = counts.select("_hot_key", F.ceil(F.col("count") / share).cast("int").alias("_slices"))
-    hot = slices.where("_slices > 1").toArrow()
-    return spark.createDataFrame(hot) if hot.num_rows else None
+    spark, names = rows.sparkSession, [f"_key_{number}" for number in range(len(columns))]
+    shares = int(spark.conf.get("spark.sql.shuffle.partitions")) * len(columns)
+    grouped = rows.select(*map(quoted, columns)).toDF(*names).groupingSets([[name] for name in names], *names)
+    counts = grouped.agg(F.count("*").alias("count"), *((F.grouping(name) == 0).alias(f"by{name}") for name in names))
+    share = counts.agg(F.sum("count") / shares).scalar()
+    hot = counts.withColumn("_slices", F.ceil(F.col("count") / share).cast("int")).where("_slices > 1").toArrow()
+    found = {column: hot.filter(hot[f"by{name}"]).select([name, "_slices"]) for column, name in zip(columns, names)}
+    return {column: spark.createDataFrame(own).toDF("_hot_key", "_slices") for column, own in found.items() if len(own)}
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, hot: DataFrame) -> DataFrame:

@@ -29,9 +29,11 @@ def test_same_rows_as_a_plain_join(configure, skewed, lookup, how, threshold):
 
 
 def test_hot_keys_are_those_beyond_one_partition(spark, skewed):
-    assert_same_rows(hot_keys(skewed, "k"), [("hot", 3), (None, 3)])
-    assert hot_keys(spark.range(100), "id") is None
-    assert hot_keys(spark.range(0), "id") is None
+    hot = hot_keys(skewed.selectExpr("*", "least(id, 4500) AS n"), ["k", "id", "n"])
+    assert hot.keys() == {"k", "n"}
+    assert_same_rows(hot["k"], [("hot", 3), (None, 3)])
+    assert_same_rows(hot["n"], [(4500, 4)])
+    assert hot_keys(spark.range(100), ["id"]) == hot_keys(spark.range(0), ["id"]) == {}
 
 
 def test_a_hot_key_is_joined_by_several_tasks(configure, without_broadcast, skewed, lookup):
