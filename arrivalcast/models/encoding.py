@@ -58,16 +58,15 @@ class Encoding:
         spark = rows.sparkSession
 
         def level_sums() -> DataFrame:
+            if not categorical:
+                return small_table(spark, [], "feature string, level string, row_count bigint, total double")
             sums = {"row_count": "count(*)", "total": f"sum(double({quoted(label)}))"}
             return materialize(aggregate_levels(rows, categorical, sums))
 
-        steps = [lambda: complete_moments(rows, [*numeric, label]), *[level_sums] * bool(categorical)]
-        moments, *summed = concurrently(spark, steps)
-        sizes, fallbacks = dict.fromkeys(categorical, 0), dict.fromkeys(categorical, 0.0)
-        if not summed:
-            return cls(moments.count, scales_of(moments, numeric), sizes, fallbacks, small_table(spark, [], LEVELS))
+        moments, summed = concurrently(spark, [lambda: complete_moments(rows, [*numeric, label]), level_sums])
         effect = f"(total - row_count * {double(moments.mean[-1])}) / (row_count + {_DOUBTING_ROWS})"
-        levels = summed[0].selectExpr("feature", "level", "int(NULL) AS level_index", f"{effect} AS value")
+        levels = summed.selectExpr("feature", "level", "int(NULL) AS level_index", f"{effect} AS value")
+        sizes, fallbacks = dict.fromkeys(categorical, 0), dict.fromkeys(categorical, 0.0)
         summary = named({"size": "count(level)", "fallback": "sum(if(level IS NULL, value, 0))"})
         for feature, size, fallback in levels.groupBy("feature").agg(*summary).collect():
             sizes[feature], fallbacks[feature] = size, fallback

@@ -39,11 +39,11 @@ def test_from_raw_flights_to_predictions(spark, run, paths, awkward_dir, tmp_pat
     assert run("build-table", **paths, output=table) == 0
     assert run("learn-fill", table=table, output=fills) == 0
     assert run("train", table=table, model=model, candidate="tree_5") == 0
-    assert run("explain-model", model=model) == 0
-    explained = capsys.readouterr().out
+    assert run("explain-model", model=model, output=tmp_path / "own") == 0
+    assert "importance" in capsys.readouterr().out
     assert run("export-model", model=model, export=tmp_path / "export") == 0
-    assert run("explain-model", model=tmp_path / "export") == 0
-    assert "importance" in explained == capsys.readouterr().out
+    assert run("explain-model", model=tmp_path / "export", output=tmp_path / "exported") == 0
+    assert_same_rows(*(read_table(spark, str(tmp_path / name)) for name in ("exported", "own")))
 
     flights = table_path(awkward_dir, "new_flights")
     assert run("score", flights=flights, planes=paths["planes"], model=model, fill_values=fills, output=output) == 0
@@ -85,7 +85,9 @@ def test_a_file_that_fails_its_check_can_be_audited_and_rescued(spark, run, deli
     ],
     ids=lambda value: value.partition(" ")[0],
 )
-def test_a_command_writes_its_table(awkward_dir, table_folder, model_folder, tmp_path_factory, line, result, column):
+def test_a_command_writes_its_table(
+    spark, awkward_dir, table_folder, model_folder, tmp_path_factory, line, result, column
+):
     folders = {name: tmp_path_factory.mktemp(f"{line.split()[0]}-{name}") for name in ("csv", "landing", "out")}
     tables = {name: table_path(awkward_dir, name) for name in ("flights", "planes", "airports", "carriers")}
     awkward.write_files(folders["csv"], {"regular.csv": awkward.deliveries()["regular.csv"]})
