@@ -8,6 +8,7 @@ a secret if some window reaches the threshold of its class and no pattern of the
 Everything happens within a row, so nothing is shuffled and no text is hotter than another.
 """
 
+import codecs
 import math
 import re
 import string
@@ -40,7 +41,7 @@ class Pattern:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """An alphabet, and the entropy in bits per character from which a window of it looks random."""
+    """An ASCII alphabet, and the entropy in bits per character from which a window of it looks random."""
 
     kind: str
     alphabet: str
@@ -117,20 +118,26 @@ class SecretScanner:
         allowed = "|".join(rf"\A(?:{expression})\z" for expression in self.allow_list) or "(?!)"
 
         def of_class(kind: CharacterClass) -> Column:
-            candidates = _matches(run.value, _run_of(kind.alphabet, kind.window))
-            secrets = F.filter(
-                candidates, lambda one: ~one.value.rlike(allowed) & (peak_entropy(one.value, kind) >= kind.threshold)
-            )
+            def is_secret(one: Column) -> Column:
+                return ~one.value.rlike(allowed) & (peak_entropy(one.value, kind, kind.threshold) >= kind.threshold)
+
+            secrets = F.filter(_matches(run.value, _run_of(kind.alphabet, kind.window)), is_secret)
             return F.transform(secrets, lambda one: _span(kind.kind, run.start + one.start, one.value))
 
         return F.concat(*map(of_class, self.classes))
 
 
-def peak_entropy(candidate: Column, kind: CharacterClass) -> Column:
-    """The highest Shannon entropy of any window of a string that has the class's alphabet and fills a window."""
+def peak_entropy(candidate: Column, kind: CharacterClass, enough: float = math.inf) -> Column:
+    """The highest Shannon entropy of any window of a string that has the class's alphabet and fills a window.
+
+    Once a window has ``enough``, the counts are no longer kept up and its entropy is the result.
+    """
     weights = [round(count * math.log2(count or 1) / _PRECISION) for count in range(kind.window + 1)]
     rise = F.lit([after - before for before, after in zip(weights, weights[1:])]).cast("array<bigint>")
 
+    def entropy(weight: Column) -> Column:
+        return math.log2(kind.window) - weight * (_PRECISION / kind.window)
+
     def window(counts: Column, weight: Column, least: Column) -> Column:
         return F.struct(counts.alias("counts"), weight.alias("weight"), least.alias("least"))
 
@@ -143,13 +150,19 @@ def peak_entropy(candidate: Column, kind: CharacterClass) -> Column:
             )
             lost = F.coalesce(rise[state.counts[leaves] - 1], F.lit(0))
             weight = state.weight - lost + rise[state.counts[enters] - enters.eqNullSafe(leaves).cast("int")]
-            return window(counts, weight, F.when(at >= kind.window - 1, F.least(state.least, weight)))
+            moved = window(counts, weight, F.when(at >= kind.window - 1, F.least(state.least, weight)))
+            return F.when(entropy(state.least) >= enough, state).otherwise(moved)
 
         empty = window(F.array_repeat(F.lit(0), len(kind.alphabet)), F.lit(0).cast("long"), F.lit(None).cast("long"))
         return F.aggregate(F.sequence(F.lit(0), F.size(symbols) - 1), empty, slide).least
 
-    symbols = F.transform(F.split(candidate, ""), lambda character: F.position(character, F.lit(kind.alphabet)) - 1)
-    return math.log2(kind.window) - let(symbols, over) * (_PRECISION / kind.window)
+    def symbols(content: Column) -> Column:
+        def symbol(at: Column) -> Column:
+            return F.position(F.substr(content, at, F.lit(1)).cast("string"), F.lit(kind.alphabet)) - 1
+
+        return F.transform(F.sequence(F.lit(1), F.length(content)), symbol)
+
+    return entropy(let(let(candidate.cast("binary"), symbols), over))
 
 
 def _run_of(alphabet: str, min_length: int) -> str:
@@ -192,9 +205,12 @@ def _without(text: Column, spans: Column, marker: str) -> Column:
     )
     kept = F.filter(gaps, lambda gap, at: (gap.start < gap.end) | (at == 0) | (at == F.size(spans)))
 
-    def joined(characters: Column) -> Column:
-        parts = F.transform(kept, lambda gap: F.array_join(F.slice(characters, gap.start + 1, gap.end - gap.start), ""))
-        return F.array_join(parts, marker)
+    def joined(encoded: Column) -> Column:
+        def part(gap: Column) -> Column:
+            cut = F.substr(encoded, 4 * gap.start + 1, 4 * (gap.end - gap.start))
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), cut), "UTF-32")
+
+        return F.array_join(F.transform(kept, part), marker)
 
-    # A substring would walk the text from its beginning for every gap.
-    return let(F.split(text, ""), joined)
+    # With four bytes to a character, a gap is found without walking the text from its beginning.
+    return let(F.encode(F.make_valid_utf8(text), "UTF-32"), joined)

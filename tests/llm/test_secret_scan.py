@@ -63,7 +63,7 @@ def littered(seed: int) -> str:
         lambda: base64.b64encode(draw.randbytes(draw.randint(12, 40))).decode(),
         lambda: "AKIA" + base64.b32encode(draw.randbytes(15)).decode()[: draw.randint(14, 24)],
         lambda: draw.choice(["Token", "API_KEY", "apikey", "passwd'", "ſecret", "toKen", "password"]),
-        lambda: draw.choice(["=", " : ", '="', "=x", "\t=", "😀", "é\n", " ", " ", *HARMLESS[:3]]),
+        lambda: draw.choice(["=", " : ", '="', "=x", "\t=", "😀", "é\n", "\ufeff", " ", *HARMLESS[:3]]),
     ]
     return "".join(part() for part in draw.choices(parts, [1, 1, 1, 3, 7], k=30))
 
