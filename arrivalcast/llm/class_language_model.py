@@ -178,13 +178,24 @@ def _token_counts(batches: Batches) -> Batches:
 
 
 def _most_frequent(vocabulary: DataFrame, settings: Settings) -> _Lexicon:
-    ordered = vocabulary.orderBy(F.col("word") != END, F.desc("count"), "word")
-    head = ordered.limit(1 + max(settings.broadcast_words, settings.clustered_words)).toArrow()
+    """Words are chosen by a least count, so that no task sees more of them than are wanted.
+
+    That count comes from how many words have each count, of which n tokens can make only √(2n) different ones.
+    """
+    histogram = vocabulary.where(F.col("word") != END).groupBy("count").agg(F.count("*")).toArrow()
+    counts, words = (column.to_numpy() for column in histogram.sort_by([("count", "descending")]).columns)
+
+    def least_count(wanted: int) -> int:
+        return int(counts[np.cumsum(words) > wanted].max(initial=0)) + 1
+
+    of_unit = max(least_count(settings.clustered_words), settings.min_count)
+    is_end, frequent = F.col("word") == END, F.col("count") >= min(of_unit, least_count(settings.broadcast_words))
+    head = vocabulary.where(is_end | frequent).select("word", "count", is_end.alias("end")).toArrow()
+    head = head.sort_by([("end", "descending"), ("count", "descending"), ("word", "ascending")])
     if not head.num_rows:
         head = pa.table({"word": [END], "count": [0]})
-    counts = head["count"].to_numpy()
-    own_units = 1 + np.count_nonzero(counts[1 : 1 + settings.clustered_words] >= settings.min_count)
-    return _Lexicon(settings, head["word"].combine_chunks().cast(pa.string()), counts, int(own_units))
+    own_units = 1 + int(np.count_nonzero(head["count"].to_numpy()[1:] >= of_unit))
+    return _Lexicon(settings, head["word"].combine_chunks().cast(pa.string()), head["count"].to_numpy(), own_units)
 
 
 def _log_steps(transitions: np.ndarray, words: np.ndarray, smoothing: float) -> np.ndarray:
