@@ -26,16 +26,25 @@ Batches = Iterator[pa.RecordBatch]
 # Work arrays are some thirty times as large as their text, so a task takes this much text at a time.
 SLICE_BYTES = 2 * 2**20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CELLS_PER_SLOT = 2**16
 _ARRAYS_PER_SUM = 128
 _SHIPPED_TO = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable in tasks, once per application."""
-    if spark.sparkContext in _SHIPPED_TO:
-        return
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this library importable in tasks, and keep Arrow batches small unless the user has sized them.
 
+    An executor holds each batch several times outside its heap, and at Spark's 64 MB that adds up.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2 * SLICE_BYTES)
+    if spark.sparkContext not in _SHIPPED_TO:
+        _ship_library(spark)
+        _SHIPPED_TO.add(spark.sparkContext)
+
+
+def _ship_library(spark: SparkSession) -> None:
     def pack(folder, prefix: str) -> None:
         for entry in folder.iterdir():
             if entry.is_dir():
@@ -53,7 +62,6 @@ def ship_library(spark: SparkSession) -> None:
     finally:
         stream.close()
     spark.sparkContext.addPyFile(system.makeQualified(path).toString())
-    _SHIPPED_TO.add(spark.sparkContext)
 
 
 def whole_text(column: str) -> Column:
@@ -63,13 +71,19 @@ def whole_text(column: str) -> Column:
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """``mapInArrow`` for functions that use this library."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    prepare_workers(rows.sparkSession)
+
+    def run(batches: Batches) -> Batches:
+        yield from function(batches)
+        # The worker outlives the task, and would otherwise keep its largest allocation.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
 
 
 def map_groups(rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], pa.Table], schema: str):
     """``applyInArrow`` for functions that use this library. The caller bounds the size of a group."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def apply(group: pa.Table) -> pa.Table:
         return function(group)

@@ -171,7 +171,7 @@ def _tokens(texts: pa.Array) -> Words:
 
 
 def _token_counts(batches: Batches) -> Batches:
-    for part in slices(batches, 4 * SLICE_BYTES):
+    for part in slices(batches, 2 * SLICE_BYTES):
         tokens = _tokens(part.columns[0])
         counts = np.bincount(tokens.codes)
         yield pa.record_batch({"word": tokens.vocabulary, "count": counts}).filter(counts > 0)

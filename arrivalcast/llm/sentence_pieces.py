@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from arrivalcast.errors import VerificationError
 from arrivalcast.functions.sql import quoted
-from arrivalcast.llm.batches import SLICE_BYTES, map_texts, ship_library
+from arrivalcast.llm.batches import SLICE_BYTES, map_texts, prepare_workers
 from arrivalcast.llm.piece_model import SPACE_MARK, Kind, PieceModel
 from arrivalcast.llm.ragged import from_lists, from_strings, offsets_of, ranges, to_lists
 
@@ -75,7 +75,7 @@ def decode(rows: DataFrame, model: PieceModel, *, ids: str = "ids", output: str
     Null, empty and control ids give no text, and byte pieces that form no character give U+FFFD each.
     An id outside the vocabulary is read as the unknown piece.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(PieceCodec(model))
 
     @F.arrow_udf("string")
