@@ -106,7 +106,7 @@ class JaccardJoin:
         with workspace(docs.sparkSession) as save:
             members, sets, clusters = self._clustered(docs, save)
             tiles = self._all_tiles(clusters.selectExpr("*", "id AS label", "true AS stray"), save)
-            pairs = self._links(tiles, sets, spanning=False)
+            pairs = self._links(tiles, sets, spanning=False).distinct()
             return Links(saved(members.withColumnRenamed("id", self.key)), saved(pairs))
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:

@@ -101,6 +101,13 @@ def test_a_long_chain_and_a_crowd_of_near_copies_cost_linear_work(spark, shape):
     assert max(tile_sizes) < 60 and sum(tile_sizes) <= 3 * 1200
 
 
+@pytest.mark.side_by_side
+def test_a_pair_that_meets_in_several_circles_is_listed_once(spark):
+    texts = [" ".join(f"w{2 * number + at}" for at in range(60)) for number in range(400)]
+    found = JaccardJoin(block_shingles=2000).links(documents(spark, texts)).pairs
+    assert_same_rows(found.drop("similarity"), every_link({n: shingles(text, 5) for n, text in enumerate(texts)}, 80))
+
+
 @pytest.mark.side_by_side
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     texts = [" ".join(f"{name}{n}" for n in range(size)) for name, size in (("a", 20), ("a", 17), ("b", 19), ("b", 16))]
