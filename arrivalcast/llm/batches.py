@@ -23,10 +23,11 @@ from arrivalcast.sources.storage import Location
 
 Batches = Iterator[pa.RecordBatch]
 
-# Work arrays are some thirty times as large as their text, so a task takes this much text at a time.
-SLICE_BYTES = 2 * 2**20
+# Work arrays are up to eighty times as large as their text, so a task takes this much text at a time.
+SLICE_BYTES = 2**20
+BATCH_BYTES = 4 * SLICE_BYTES
 
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CELLS_PER_SLOT = 2**16
 _ARRAYS_PER_SUM = 128
 _SHIPPED_TO = WeakSet()
@@ -37,8 +38,8 @@ def prepare_workers(spark: SparkSession) -> None:
 
     An executor holds each batch several times outside its heap, and at Spark's 64 MB that adds up.
     """
-    if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, 2 * SLICE_BYTES)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     if spark.sparkContext not in _SHIPPED_TO:
         _ship_library(spark)
         _SHIPPED_TO.add(spark.sparkContext)
@@ -75,8 +76,9 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
 
     def run(batches: Batches) -> Batches:
         yield from function(batches)
-        # The worker outlives the task, and would otherwise keep its largest allocation.
-        pa.default_memory_pool().release_unused()
+        # The worker outlives the task, and would otherwise keep what Arrow and NumPy have freed.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return rows.mapInArrow(run, schema)
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrivalcast.functions.sql import quoted
-from arrivalcast.llm.batches import SLICE_BYTES, Batches, map_batches, map_texts, slices, sum_over_tasks, whole_text
+from arrivalcast.llm.batches import BATCH_BYTES, Batches, map_batches, map_texts, slices, sum_over_tasks, whole_text
 from arrivalcast.llm.ragged import Words, offsets_of, row_sums, string_hashes, to_lists
 from arrivalcast.llm.tables import saved, workspace
 from arrivalcast.llm.word_classes import UNIT_TYPE, cluster
@@ -171,7 +171,7 @@ def _tokens(texts: pa.Array) -> Words:
 
 
 def _token_counts(batches: Batches) -> Batches:
-    for part in slices(batches, 2 * SLICE_BYTES):
+    for part in slices(batches, BATCH_BYTES):
         tokens = _tokens(part.columns[0])
         counts = np.bincount(tokens.codes)
         yield pa.record_batch({"word": tokens.vocabulary, "count": counts}).filter(counts > 0)

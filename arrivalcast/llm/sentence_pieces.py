@@ -25,7 +25,7 @@ from arrivalcast.llm.batches import SLICE_BYTES, map_texts, prepare_workers
 from arrivalcast.llm.piece_model import SPACE_MARK, Kind, PieceModel
 from arrivalcast.llm.ragged import from_lists, from_strings, offsets_of, ranges, to_lists
 
-_REMEMBERED_STRETCHES = 2**18
+_REMEMBERED_STRETCHES = 2**17
 _LONGEST_REMEMBERED = 64
 _EACH_BAD_BYTE = "arrivalcast.each_bad_byte"
 
