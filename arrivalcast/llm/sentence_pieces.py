@@ -8,6 +8,7 @@ Both directions are narrow steps over Arrow batches: nothing is shuffled, and on
 """
 
 import codecs
+import struct
 from collections.abc import Sequence
 from functools import cached_property, lru_cache
 from heapq import heapify, heappop, heappush
@@ -29,6 +30,9 @@ _REMEMBERED_STRETCHES = 2**17
 _LONGEST_REMEMBERED = 64
 _EACH_BAD_BYTE = "arrivalcast.each_bad_byte"
 
+# Appended to a model file, these fields switch off its dummy prefix and its squeezing of spaces.
+_WITHOUT_NORMALIZING = b"\x1a\x04\x18\x00\x20\x00"
+
 codecs.register_error(_EACH_BAD_BYTE, lambda error: ("�", error.start + 1))
 
 
@@ -49,8 +53,9 @@ def encode(
     and ``decoded``, the text that they give back. New columns replace kept ones of the same name. Repeated rows
     stay repeated, and an empty table gives an empty one.
 
-    In every Arrow batch, the first text and each ``check_every``-th after it also go through the sentencepiece
-    library, and a difference fails the job. 1 checks all texts and 0 none; the result is the same.
+    The sentencepiece library confirms the ids of every stretch of every text, and a difference fails the job. To
+    check the cuts between stretches and decoding as well, the first text of each Arrow batch and each
+    ``check_every``-th after it go through the library whole. 1 takes all texts and 0 none; the result is the same.
     """
     shared = docs.sparkSession.sparkContext.broadcast(PieceCodec(model))
 
@@ -115,7 +120,7 @@ class PieceCodec:
         coded = stretches.dictionary_encode()
         remembered, codes = self._remembered, coded.indices.to_numpy()
         merged = [
-            remembered(stretch) if len(stretch) <= _LONGEST_REMEMBERED else self._merged(stretch)
+            remembered(stretch) if len(stretch) <= _LONGEST_REMEMBERED else self._confirmed(stretch)
             for stretch in coded.dictionary.to_numpy(False)
         ]
         counts = np.fromiter(map(len, merged), np.int64) // 4
@@ -149,6 +154,14 @@ class PieceCodec:
         if self.decode(*from_lists(ids)) != [self._library.decode(row) for row in expected]:
             raise VerificationError("the sentencepiece library decodes a text of this batch differently")
 
+    def _confirmed(self, stretch: str) -> bytes:
+        """The agenda's packed ids, if they are the library's. That joins runs of unknown pieces, which we do later."""
+        packed, expected = self._merged(stretch), self._bare_library.encode(stretch)
+        ids = list(struct.unpack(f"<{len(packed) // 4}i", packed))
+        if ids != expected and self._one_unknown_per_run(np.array(ids), np.array([0]))[0].tolist() != expected:
+            raise VerificationError("the sentencepiece library merges a stretch of this batch differently")
+        return packed
+
     def _merged(self, stretch: str) -> bytes:
         """The packed ids of one stretch. A symbol runs from its start to ``ends[start]``; a merged one has end 0."""
         cost_of, size = self._costs.get, len(stretch)
@@ -200,7 +213,7 @@ class PieceCodec:
 
     @cached_property
     def _remembered(self):
-        return lru_cache(_REMEMBERED_STRETCHES)(self._merged)
+        return lru_cache(_REMEMBERED_STRETCHES)(self._confirmed)
 
     @cached_property
     def _separable(self) -> np.ndarray:
@@ -224,6 +237,10 @@ class PieceCodec:
     def _library(self) -> sentencepiece.SentencePieceProcessor:
         return sentencepiece.SentencePieceProcessor(model_proto=self.model.content)
 
+    @cached_property
+    def _bare_library(self) -> sentencepiece.SentencePieceProcessor:
+        return sentencepiece.SentencePieceProcessor(model_proto=self.model.content + _WITHOUT_NORMALIZING)
+
 
 def _packed(number: int) -> bytes:
     return number.to_bytes(4, "little")

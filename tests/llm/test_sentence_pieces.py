@@ -82,7 +82,10 @@ def test_null_and_foreign_ids_are_decoded(spark):
 
 def test_a_difference_from_the_library_is_noticed():
     codec, texts = PieceCodec(replace(MODEL, scores=[-score for score in MODEL.scores])), pa.array([prose(2)])
-    with pytest.raises(VerificationError):
+    with pytest.raises(VerificationError, match="merges a stretch"):
+        codec.encode(texts, True)
+    codec = PieceCodec(replace(MODEL, dummy_prefix=False))
+    with pytest.raises(VerificationError, match="encodes a text"):
         codec.check(texts, to_lists(*codec.encode(texts, True)), True)
 
 
