@@ -1,10 +1,10 @@
-"""Finding benchmark items in a corpus, copied or paraphrased, by latent semantic retrieval.
+"""Finding benchmark items in a corpus, copied, paraphrased or quoted in part, by latent semantic retrieval.
 
 1. One pass over the whole corpus counts document frequencies.
 2. A randomised SVD of TF-IDF passages, those of the benchmark and of a sample of the corpus, gives a latent space.
 3. Every passage of every document is embedded, and a high cosine with a passage of an item makes it a candidate.
 4. A candidate is checked on the words themselves: by the longest common subsequence with the whole item, and,
-   where that falls short of a copy, by whether the item's answer stands there as well.
+   where that falls short of a copy, by whether the item's answer, or a long run of its words, stands there as well.
 
 The benchmark is cut into blocks of bounded size, each with a space of its own. A bounded number of blocks is
 broadcast for one pass over the corpus, which is never shuffled.
@@ -18,6 +18,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +38,8 @@ _PASSAGES_AT_ONCE = 512
 @dataclass(frozen=True)
 class Decontaminator:
     """A document leaks an item if one stretch of it holds ``copy_share`` of the item's words in order (a copy), or
-    ``paraphrase_share`` of them and ``answer_share`` of the answer's words by TF-IDF weight (a paraphrase).
+    ``paraphrase_share`` of them and ``answer_share`` of the answer's words by TF-IDF weight (a paraphrase), or
+    ``excerpt_words`` of them without a gap, however long the item is (an excerpt).
 
     The benchmark has the columns ``item_id`` and ``text``, and may have ``answer``. Without an answer, the closing
     third of an item stands for it. Case and punctuation are ignored. Fewer than ``min_words`` words in common are
@@ -56,14 +58,15 @@ class Decontaminator:
     copy_share: float = 0.75
     paraphrase_share: float = 0.45
     answer_share: float = 0.5
+    excerpt_words: int = 20
     min_words: int = 8
     sample_texts: int = 500
     block_characters: int = 250_000
     blocks_per_pass: int = 8
 
     def leaks(self, docs: DataFrame, benchmark: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-        """One row per input row and leaked item: the ``keep`` columns, ``item_id``, ``kind`` (copy or paraphrase),
-        ``cosine``, ``lcs_share``, ``answer_share``, and the searched stretch as ``start_word`` and ``end_word``.
+        """One row per input row and leaked item: the ``keep`` columns, ``item_id``, ``kind`` (copy, paraphrase or
+        excerpt), ``cosine``, ``lcs_share``, ``answer_share``, and the searched stretch, ``start_word`` to ``end_word``.
         """
         fields = {field.split()[0] for field in _LEAK.split(", ")} | {"leaks"}
         keep = [name for name in keep if name.lower() not in fields]
@@ -169,18 +172,23 @@ class _ItemIndex:
         settings, words, answer = self.settings, self.words[item], self.answers[item]
         margin = 2 * self.space.stride + len(words) // 4
         start, end = max(start - margin, 0), min(start + int(self.extents[item]) + margin, len(text))
-        stretch = text[start:end].tolist()
-        common = common_subsequence_length(words.tolist(), stretch)
-        if common < max(settings.min_words, settings.paraphrase_share * len(words)):
+        stretch = text[start:end]
+        common = common_subsequence_length(words.tolist(), stretch.tolist())
+        if common < max(settings.min_words, min(settings.paraphrase_share * len(words), settings.excerpt_words)):
             return None
         weights = self.space.weights[terms_of(answer)]
-        answered = float(weights[np.isin(answer, text[start:end])].sum() / weights.sum())
-        copied = common >= settings.copy_share * len(words)
-        if not copied and answered < settings.answer_share:
+        answered = float(weights[np.isin(answer, stretch)].sum() / weights.sum())
+        if common >= settings.copy_share * len(words):
+            kind = "copy"
+        elif common >= settings.paraphrase_share * len(words) and answered >= settings.answer_share:
+            kind = "paraphrase"
+        elif common >= settings.excerpt_words and _share_a_run(words, stretch, settings.excerpt_words):
+            kind = "excerpt"
+        else:
             return None
         return {
             "item_id": self.ids[item],
-            "kind": "copy" if copied else "paraphrase",
+            "kind": kind,
             "cosine": min(cosine, 1.0),
             "lcs_share": common / len(words),
             "answer_share": answered,
@@ -210,5 +218,10 @@ def common_subsequence_length(first: Sequence, second: Sequence) -> int:
     return len(first) - row.bit_count()
 
 
+def _share_a_run(first: np.ndarray, second: np.ndarray, length: int) -> bool:
+    runs, others = (map(np.ndarray.tobytes, sliding_window_view(words, length)) for words in (first, second))
+    return not set(runs).isdisjoint(others)
+
+
 def _characters(rows: DataFrame, *columns: str) -> int:
     return rows.agg(F.sum(F.length(F.concat(*columns)))).first()[0] or 0

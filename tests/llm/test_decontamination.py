@@ -77,6 +77,16 @@ def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     assert_same_rows(found, [(0, 7, "paraphrase", 25 / 40, 1.0)])
 
 
+@pytest.mark.side_by_side
+def test_a_long_quotation_counts_however_little_of_its_item_it_is(spark):
+    items = [prose(7000 + number, 100 + number).split() for number in range(100)]
+    excerpts = [amid_prose(n, " ".join(item[n % 70 :][: 20 + n % 20])) for n, item in enumerate(items)]
+    phrases = [amid_prose(n + 100, " ".join([*item[:12], "whereas", *item[14:26]])) for n, item in enumerate(items)]
+    leaks = Decontaminator().leaks(documents(spark, [*excerpts, *phrases]), benchmark(spark, map(" ".join, items)))
+    found = {(row.doc_id, row.item_id, row.kind) for row in leaks.collect()}
+    assert found <= {(n, n, "excerpt") for n in range(100)} and len(found) >= 95
+
+
 @pytest.mark.side_by_side
 def test_cleaning_takes_every_row_by_its_whole_text(spark):
     leaking, clean = f"{prose(1, 300_000)} {ITEMS[5]}", [(2, prose(2)), (2, prose(2)), (None, None)]
