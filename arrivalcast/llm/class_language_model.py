@@ -1,6 +1,6 @@
-"""Scoring texts with a class-based bigram language model (Brown et al., 1992).
+"""Scoring texts with a class-based n-gram language model (Brown et al., 1992).
 
-    P(word | previous word) = P(class | previous class) · P(word | class)
+    P(word | previous words) = P(class | previous classes) · P(word | class)
 
 Every word of the corpus is counted exactly and has its own emission probability, however large the vocabulary.
 Frequent words find their class one by one. Rarer ones, and words never seen, have too few neighbours for that and
@@ -25,20 +25,26 @@ from arrivalcast.functions.sql import quoted
 from arrivalcast.llm.batches import BATCH_BYTES, Batches, map_batches, map_texts, slices, sum_over_tasks, whole_text
 from arrivalcast.llm.ragged import Words, offsets_of, row_sums, string_hashes, to_lists
 from arrivalcast.llm.tables import saved, workspace
-from arrivalcast.llm.word_classes import UNIT_TYPE, cluster
+from arrivalcast.llm.word_classes import UNIT_TYPE, cluster, gram_cells, gram_counts
 
 # The token after the last word of a text. It is white space, and so equal to no word.
 END = " "
 
+# Every task holds a dense table of all runs of classes, at eight bytes each.
+_MOST_GRAMS = 2**23
+
 
 @dataclass(frozen=True)
 class Settings:
-    """Up to ``clustered_words`` words with ``min_count`` occurrences are units of their own; the others share
+    """A word's class is predicted from the ``order - 1`` classes before it.
+
+    Up to ``clustered_words`` words with ``min_count`` occurrences are units of their own; the others share
     ``ending_units`` by their last ``ending_length`` characters. ``smoothing`` is added to every word's count.
     ``broadcast_words`` bounds the counts that are sent to tasks, and has no effect on the scores.
     """
 
     classes: int = 48
+    order: int = 3
     passes: int = 6
     clustered_words: int = 8192
     min_count: int = 20
@@ -50,6 +56,8 @@ class Settings:
     def __post_init__(self):
         if self.classes < 2 or self.clustered_words + self.ending_units >= np.iinfo(UNIT_TYPE).max:
             raise ValueError("a model needs two classes or more, and fewer than 65,535 units")
+        if self.order < 2 or self.classes**self.order > _MOST_GRAMS:
+            raise ValueError(f"the order must be 2 or more, and give at most {_MOST_GRAMS:,} runs of classes")
 
 
 @dataclass(frozen=True)
@@ -74,8 +82,8 @@ class _Lexicon:
 class ClassLanguageModel:
     """Tokens are the words of a whole text, cut at ASCII white space with A to Z in lower case, and then one end.
 
-    ``vocabulary`` has the ``count`` of each ``word``. ``log_steps`` holds, for two classes, the base-10 logarithm
-    of the transition's probability divided by the smoothed size of the second.
+    ``vocabulary`` has the ``count`` of each ``word``. ``log_steps`` holds, for a run of classes, the base-10
+    logarithm of the probability that its last class follows the others, divided by that class's smoothed size.
     """
 
     vocabulary: DataFrame
@@ -105,10 +113,11 @@ class ClassLanguageModel:
 
         with workspace(docs.sparkSession) as save:
             sequences = save(map_texts(texts, "text", [], "units binary", as_units))
-            classes, transitions = cluster(sequences, units, settings.classes, settings.passes)
+            classes = cluster(sequences, units, settings.classes, settings.passes).classes
+            grams = gram_counts(sequences, classes, settings.classes, settings.order)
         words = np.bincount(classes, sum_over_tasks(vocabulary.select("word"), count_words, (units,)), settings.classes)
-        steps = _log_steps(transitions, words, settings.smoothing)
-        return cls(vocabulary, lexicon, classes, steps, int(transitions.sum()), int(words.sum()))
+        steps = _log_steps(grams, words, settings.smoothing)
+        return cls(vocabulary, lexicon, classes, steps, int(grams.sum()), int(words.sum()))
 
     def word_classes(self) -> DataFrame:
         """The vocabulary with each word's ``word_class``."""
@@ -136,7 +145,7 @@ class ClassLanguageModel:
                 tokens.lengths,
                 row_sums((counts > 0)[tokens.codes], tokens.offsets),
                 row_sums(np.log10(counts / smoothing + 1)[tokens.codes], tokens.offsets),
-                row_sums(log_steps[np.roll(sequence, 1), sequence], tokens.offsets),
+                row_sums(log_steps.take(gram_cells(sequence, len(log_steps), log_steps.ndim)), tokens.offsets),
                 to_lists(tokens.vocabulary.take(tokens.codes[rare]), offsets_of(rare)[tokens.offsets]),
             ]
 
@@ -198,9 +207,12 @@ def _most_frequent(vocabulary: DataFrame, settings: Settings) -> _Lexicon:
     return _Lexicon(settings, head["word"].combine_chunks().cast(pa.string()), head["count"].to_numpy(), own_units)
 
 
-def _log_steps(transitions: np.ndarray, words: np.ndarray, smoothing: float) -> np.ndarray:
-    """Transitions lean on the classes' frequencies by the Witten-Bell rule. Each class keeps room for unseen words."""
-    tokens = transitions.sum(axis=0)
-    successors = np.maximum(np.count_nonzero(transitions, axis=1), 1)[:, None]
-    leaning = transitions + successors * (tokens + 1) / (tokens + 1).sum()
-    return np.log10(leaning / leaning.sum(axis=1, keepdims=True) / (tokens + smoothing * (words + 1)))
+def _log_steps(grams: np.ndarray, words: np.ndarray, smoothing: float) -> np.ndarray:
+    """Each history leans on the next shorter one by the Witten-Bell rule. Each class keeps room for unseen words."""
+    tokens = grams.reshape(-1, len(words)).sum(axis=0)
+    transitions = (tokens + 1) / (tokens + 1).sum()
+    for forgotten in reversed(range(grams.ndim - 1)):
+        counts = grams.sum(axis=tuple(range(forgotten)))
+        leaning = counts + np.maximum(np.count_nonzero(counts, axis=-1, keepdims=True), 1) * transitions
+        transitions = leaning / leaning.sum(axis=-1, keepdims=True)
+    return np.log10(transitions / (tokens + smoothing * (words + 1)))

@@ -106,7 +106,7 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document: its log probability under a class bigram and a unigram model, both fitted on nine folds of ten."""
+    """Per document: its log probability under a class n-gram and a unigram model, both fitted on nine folds of ten."""
     docs = load_table(spark, sf_dir, "documents")
     model = ClassLanguageModel.fit(docs.where(fold(10) != 0))
     return model.score(docs).select(
@@ -122,5 +122,5 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """One row per document and benchmark item that it copies or paraphrases."""
+    """One row per document and benchmark item that it copies, paraphrases or quotes at length."""
     return Decontaminator().leaks(*load_tables(spark, sf_dir, "documents", "benchmark"))

@@ -5,6 +5,7 @@ pass Spark counts, over the whole corpus, the classes to the left and right of e
 classes held still, each unit is then taken out of its class and put into the one where the likelihood is highest.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -64,14 +65,41 @@ def exchange(contexts: np.ndarray, assigned: np.ndarray) -> np.ndarray:
     return assigned
 
 
+def gram_counts(sequences: DataFrame, assigned: np.ndarray, classes: int, order: int) -> np.ndarray:
+    """How often each run of ``order`` classes occurs in the corpus, with one axis per place in the run."""
+
+    def count(batches: Batches) -> np.ndarray:
+        counts = np.zeros(classes**order)
+        for units in _units(batches):
+            counts += np.bincount(gram_cells(assigned[units], classes, order), minlength=len(counts))
+        return counts
+
+    return sum_over_tasks(sequences, count, (classes,) * order)
+
+
+def gram_cells(sequence: np.ndarray, classes: int, order: int) -> np.ndarray:
+    """For each class in a sequence of whole texts, the flat place in ``gram_counts`` of the run that it ends.
+
+    A history never reaches into the text before: beyond a boundary there are only boundaries.
+    """
+    cells, earlier = sequence.astype(np.int64), np.roll(sequence, 1)
+    for distance in range(1, order):
+        cells += earlier * classes**distance
+        earlier = np.where(earlier == BOUNDARY, BOUNDARY, np.roll(sequence, distance + 1))
+    return cells
+
+
+def _units(batches: Batches) -> Iterator[np.ndarray]:
+    return (from_strings(part.columns[0])[0].view(UNIT_TYPE).astype(np.int64) for part in slices(batches))
+
+
 def _context_counts(sequences: DataFrame, assigned: np.ndarray, classes: int) -> np.ndarray:
     """Per unit: how often each class precedes it, and then how often each follows it."""
     shape = len(assigned), 2 * classes
 
     def count(batches: Batches) -> np.ndarray:
         counts = np.zeros(shape[0] * shape[1])
-        for part in slices(batches):
-            units = from_strings(part.columns[0])[0].view(UNIT_TYPE).astype(np.int64)
+        for units in _units(batches):
             own, rows = assigned[units], units * shape[1]
             counts += np.bincount(rows + np.roll(own, 1), minlength=len(counts))
             counts += np.bincount(rows + classes + np.roll(own, -1), minlength=len(counts))

@@ -1,11 +1,10 @@
-"""The class bigram model against counting in plain Python and SQL, and by what it learns."""
+"""The class n-gram model against counting in plain Python and SQL, and by what it learns."""
 
 import math
 import random
 import re
 from collections import Counter
 from dataclasses import replace
-from itertools import pairwise
 
 import pytest
 
@@ -52,27 +51,34 @@ def test_exchange_finds_the_kinds_of_word_and_so_prefers_grammar(spark):
 
 
 @pytest.mark.side_by_side
-@pytest.mark.parametrize("broadcast_words", [0, 2**18])
-def test_a_score_is_the_sum_of_transitions_and_emissions(spark, broadcast_words):
+@pytest.mark.parametrize("order, broadcast_words", [(2, 0), (2, 2**18), (3, 2**18), (4, 0)])
+def test_a_score_is_the_sum_of_transitions_and_emissions(spark, order, broadcast_words):
     texts = [*map(prose, range(40)), *ODD_TEXTS, prose(50, 100_000)]
-    settings = replace(SMALL, passes=1, clustered_words=30, broadcast_words=broadcast_words)
+    settings = replace(SMALL, order=order, passes=1, clustered_words=30, broadcast_words=broadcast_words)
     model = ClassLanguageModel.fit(documents(spark, texts), settings=settings)
     class_of = {row.word: row.word_class for row in model.word_classes().collect()}
     counts = Counter(token for text in texts for token in tokens(text))
-    steps = Counter((class_of[a], class_of[b]) for text in texts for a, b in pairwise([END, *tokens(text)]))
     sizes, kinds = Counter(map(class_of.get, counts.elements())), Counter(class_of.values())
-    successors, total = Counter(first for first, _ in steps), counts.total()
 
-    def log_probability(before: str, word: str) -> float:
-        first, second = class_of[before], class_of[word]
-        leaning = successors[first] * (sizes[second] + 1) / (total + settings.classes)
-        transition = (steps[first, second] + leaning) / (sizes[first] + successors[first])
-        return math.log10(transition * (counts[word] + 0.1) / (sizes[second] + 0.1 * (kinds[second] + 1)))
+    def runs(text: str | None) -> list[tuple[int, ...]]:
+        padded = [class_of[token] for token in [END] * (order - 1) + tokens(text)]
+        return list(zip(*(padded[place:] for place in range(order))))
+
+    steps = Counter(run[start:] for text in texts for run in runs(text) for start in range(order - 1))
+    successors, seen = Counter(run[:-1] for run in steps), Counter(run[:-1] for run in steps.elements())
+
+    def transition(run: tuple[int, ...]) -> float:
+        if not (history := run[:-1]):
+            return (sizes[run[0]] + 1) / (sizes.total() + settings.classes)
+        return (steps[run] + successors[history] * transition(run[1:])) / (seen[history] + successors[history])
+
+    def log_probability(run: tuple[int, ...], word: str) -> float:
+        return math.log10(transition(run) * (counts[word] + 0.1) / (sizes[run[-1]] + 0.1 * (kinds[run[-1]] + 1)))
 
     rows = [*enumerate(texts), (0, texts[0]), (None, texts[1])]
     docs = with_clashing_columns(keyed(spark, rows), "rare")
     scored = model.score(docs, keep=docs.columns).select("doc_id", "rare", "n_known", "score")
-    scores = [sum(log_probability(*pair) for pair in pairwise([END, *tokens(text)])) for _, text in rows]
+    scores = [sum(map(log_probability, runs(text), tokens(text))) for _, text in rows]
     assert_same_rows(scored, [(key, "extra", len(tokens(text)), score) for (key, text), score in zip(rows, scores)])
 
 
