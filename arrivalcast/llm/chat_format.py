@@ -14,9 +14,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrivalcast.functions.sql import quoted
+from arrivalcast.llm.tables import saved
 
 # A conversation is worked on in runs of this many turn numbers, so that a huge one is spread over tasks.
 _RUN_LENGTH = 1024
+# Only repeated or missing turn numbers can give a run more rows than this, and it is then cut again.
+_CROWDED_RUN = 4 * _RUN_LENGTH
 _UNDECLARED = "?"
 
 
@@ -85,10 +88,10 @@ class ChatTemplate:
             F.coalesce(F.col(quoted(role)).cast("string"), F.lit("")).alias("role"),
             F.coalesce(F.col(quoted(text)).cast("string"), F.lit("")).alias("text"),
         )
-        rows = rows.withColumn("run", F.struct("conv_id", F.floor(F.col("turn") / _RUN_LENGTH).alias("number")))
+        rows = _in_runs(rows)
         last_role = F.max(F.struct("turn", "role"))["role"]
         runs = rows.groupBy("run").agg(F.count("*").alias("turns"), last_role.alias("last"))
-        in_conversation = Window.partitionBy("run.conv_id").orderBy(F.asc_nulls_last("run.number"))
+        in_conversation = Window.partitionBy("run.conv_id").orderBy(F.asc_nulls_last("run.number"), "run")
         entries = runs.select(
             "run",
             (F.sum("turns").over(in_conversation) - F.col("turns")).alias("earlier"),
@@ -150,3 +153,19 @@ class ChatTemplate:
         trained = name.isin([role.name for role in self.roles if role.trained])
         parts = ((header, F.lit(False)), (text, trained), (F.lit(self.footer), trained & F.lit(self.train_footer)))
         return F.array(*(F.struct(part.alias("text"), loss.alias("loss")) for part, loss in parts))
+
+
+def _in_runs(rows: DataFrame) -> DataFrame:
+    """Add ``run``, which cuts each conversation into consecutive parts and sorts as they do.
+
+    A crowded run is cut by turn and role, and what is still crowded then by ever longer beginnings of the text.
+    """
+    rows = rows.withColumn("run", F.struct("conv_id", F.floor(F.col("turn") / _RUN_LENGTH).alias("number")))
+    beginnings = (F.left("text", F.lit(length)) for length in (2, 8, 64))
+    for depth, finer in enumerate([F.struct("turn", "role"), *beginnings]):
+        crowded = saved(rows.groupBy("run").count().where(F.col("count") > _CROWDED_RUN))
+        if crowded.isEmpty():
+            break
+        cut = F.col("run").withField(f"cut_{depth}", F.when(F.col("count").isNotNull(), finer))
+        rows = rows.join(crowded, "run", "left").withColumn("run", cut).drop("count")
+    return rows

@@ -5,7 +5,7 @@ from dataclasses import replace
 
 import pytest
 
-from arrivalcast.llm.chat_format import ChatTemplate, Role
+from arrivalcast.llm.chat_format import ChatTemplate, Role, _in_runs
 from arrivalcast.sources.tables import small_table
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, with_clashing_columns
@@ -54,6 +54,16 @@ def test_the_state_carries_over_the_runs_of_a_huge_conversation(spark):
     assert_same_rows(formatted.where("NOT accepted").select("position"), [(8191,), (8192,)])
 
 
+def test_a_huge_conversation_of_tied_and_missing_turn_numbers_is_cut_too(spark):
+    turn, role = "nullif(id % 3, 2) AS turn", "if(id % 7 = 0, 'assistant', 'user') AS role"
+    rows = spark.range(21_000).selectExpr("null::bigint AS conv_id", turn, role, "md5(string(id % 9000)) AS text")
+    assert _in_runs(rows).groupBy("run").count().where("count > 1000").isEmpty()
+    ordered = sorted(rows.collect(), key=lambda row: (row.turn is None, row.turn or 0, row.role, row.text))
+    before = ["assistant", *(row.role for row in ordered)]
+    expected = [(position, row.text, row.role != before[position]) for position, row in enumerate(ordered)]
+    assert_same_rows(TEMPLATE.format(rows).selectExpr("position", "segments[1].text", "accepted"), expected)
+
+
 def test_ties_nulls_and_repeats_have_one_order(spark):
     rows = [(None, None, "assistant", "last"), (None, 0, "user", "b"), (None, 0, "user", "a"), (None, 0, "user", "a")]
     found = TEMPLATE.format(turns(spark, rows)).selectExpr("position", "segments[1].text", "accepted")
