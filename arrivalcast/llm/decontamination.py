@@ -39,7 +39,8 @@ _PASSAGES_AT_ONCE = 512
 class Decontaminator:
     """A document leaks an item if one stretch of it holds ``copy_share`` of the item's words in order (a copy), or
     ``paraphrase_share`` of them and ``answer_share`` of the answer's words by TF-IDF weight (a paraphrase), or
-    ``excerpt_words`` of them without a gap, however long the item is (an excerpt).
+    ``excerpt_words`` of them without a gap, however long the item is (an excerpt). The words of a paraphrase must
+    lie within twice the item's length: further apart, common words fall into the order of a short item by chance.
 
     The benchmark has the columns ``item_id`` and ``text``, and may have ``answer``. Without an answer, the closing
     third of an item stands for it. Case and punctuation are ignored. Fewer than ``min_words`` words in common are
@@ -180,7 +181,7 @@ class _ItemIndex:
         answered = float(weights[np.isin(answer, stretch)].sum() / weights.sum())
         if common >= settings.copy_share * len(words):
             kind = "copy"
-        elif common >= settings.paraphrase_share * len(words) and answered >= settings.answer_share:
+        elif answered >= settings.answer_share and self._reworded(words.tolist(), stretch.tolist()):
             kind = "paraphrase"
         elif common >= settings.excerpt_words and _share_a_run(words, stretch, settings.excerpt_words):
             kind = "excerpt"
@@ -196,6 +197,11 @@ class _ItemIndex:
             "end_word": end,
         }
 
+    def _reworded(self, words: list[int], stretch: list[int]) -> bool:
+        needed, width = max(self.settings.min_words, self.settings.paraphrase_share * len(words)), 2 * len(words)
+        starts = range(max(len(stretch) - width, 0) + 1)
+        return any(common_subsequence_length(words, stretch[start : start + width]) >= needed for start in starts)
+
 
 def _search(indexes: Sequence[_ItemIndex], texts: pa.Array) -> list[list[dict]]:
     """The leaks of each text."""

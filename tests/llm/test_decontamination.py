@@ -77,6 +77,14 @@ def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     assert_same_rows(found, [(0, 7, "paraphrase", 25 / 40, 1.0)])
 
 
+@pytest.mark.side_by_side
+def test_words_that_are_scattered_in_the_order_of_a_short_item_are_no_paraphrase(spark):
+    item = [f"term{number}" for number in range(14)]
+    texts = [" the ".join(item[5:]), " the of and to ".join(item[5:]), *map(prose, range(30))]
+    found = Decontaminator().leaks(documents(spark, texts), benchmark(spark, [" ".join(item)]))
+    assert_same_rows(found.select("doc_id", "kind"), [(0, "paraphrase")])
+
+
 @pytest.mark.side_by_side
 def test_a_long_quotation_counts_however_little_of_its_item_it_is(spark):
     items = [prose(7000 + number, 100 + number).split() for number in range(100)]
