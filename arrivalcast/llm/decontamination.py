@@ -3,6 +3,7 @@
 1. One pass over the whole corpus counts document frequencies.
 2. A randomised SVD of TF-IDF passages, those of the benchmark and of a sample of the corpus, gives a latent space.
 3. Every passage of every document is embedded, and a high cosine with a passage of an item makes it a candidate.
+   So does a run of words in common, whatever the cosine: the words of a widespread item weigh next to nothing.
 4. A candidate is checked on the words themselves: by the longest common subsequence with the whole item, and,
    where that falls short of a copy, by whether the item's answer, or a long run of its words, stands there as well.
 
@@ -26,6 +27,8 @@ from pyspark.sql import functions as F
 from arrivalcast.functions.sql import quoted
 from arrivalcast.llm.batches import filter_texts, map_texts, whole_text
 from arrivalcast.llm.latent_space import LatentSpace, Passages, inverse_document_frequencies, plain_words, terms_of
+from arrivalcast.llm.ragged import ranges
+from arrivalcast.llm.runs import RunIndex
 from arrivalcast.llm.tables import hash_sample, saved, workspace
 
 _LEAK = (
@@ -138,6 +141,9 @@ class _ItemIndex:
         # An item that fills only part of a passage cannot reach the cosine of one that fills it.
         filled = np.minimum((words.lengths[self.owners] - self.starts) / (2 * space.stride), 1)
         self.floors = (settings.min_cosine * np.sqrt(filled)).astype(np.float32)
+        places = ranges(words.offsets[:-1], np.maximum(words.lengths - settings.min_words + 1, 0))
+        holders = np.searchsorted(words.offsets[self.owners] + self.starts, places, "right") - 1
+        self.runs = RunIndex(words.hashes(), places, holders, settings.min_words)
 
     def search(self, hashes: np.ndarray, offsets: np.ndarray) -> dict[tuple[int, int], dict]:
         """The best leak by text and item, for texts given as the hashes of their words."""
@@ -149,26 +155,41 @@ class _ItemIndex:
         return best
 
     def _candidates(self, hashes: np.ndarray, offsets: np.ndarray) -> dict[tuple[int, int, int], float]:
-        """The highest cosine by text, item and the word at which the item would start.
-
-        A passage that lies mostly outside the space would point anywhere, so its length counts as the item's at least.
-        """
+        """The highest cosine by text, item and the word at which the item would start."""
         whole, found = Passages.cut(hashes, offsets, self.space.stride), {}
         for first in range(0, len(whole.first), _PASSAGES_AT_ONCE):
             passages = whole.part(first, _PASSAGES_AT_ONCE)
-            vectors = self.space.embed(passages)
-            lengths, least = np.linalg.norm(vectors, axis=1), self.floors * self.lengths
-            long_enough = np.flatnonzero(lengths >= least.min())
-            products = vectors[long_enough] @ self.directions
-            rows, targets = np.divmod(np.flatnonzero(products >= least), len(least))
-            sources = long_enough[rows]
-            cosines = products[rows, targets] / np.maximum(lengths[sources], self.lengths[targets])
+            sources, targets, cosines = self._pairs(passages, self._sharing_a_run(passages, hashes, offsets))
             keys = passages.owners[sources], self.owners[targets], passages.starts[sources] - self.starts[targets]
-            close = cosines >= self.floors[targets]
-            for *key, cosine in zip(*(values[close].tolist() for values in (*keys, cosines))):
+            for *key, cosine in zip(*(values.tolist() for values in (*keys, cosines))):
                 found[*key] = max(cosine, found.get(tuple(key), -1))
         return found
 
+    def _sharing_a_run(self, passages: Passages, hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """In two rows, the passages of texts and those of items in which the same run of words begins."""
+        starts, ends = offsets[passages.owners] + passages.starts, offsets[passages.owners + 1]
+        end = min(starts[-1] + 2 * self.space.stride + self.runs.length - 1, ends[-1])
+        places, targets = self.runs.find(hashes[starts[0] : end])
+        sources = np.searchsorted(starts, starts[0] + places, "right") - 1
+        return np.stack([sources, targets])[:, starts[0] + places + self.runs.length <= ends[sources]]
+
+    def _pairs(self, passages: Passages, sharing: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The passages of texts and of items that are close or are paired in ``sharing``, and their cosines.
+
+        A passage that lies mostly outside the space would point anywhere, so its length counts as the item's at least.
+        """
+        vectors = self.space.embed(passages)
+        lengths, least = np.linalg.norm(vectors, axis=1), self.floors * self.lengths
+        compared = np.union1d(np.flatnonzero(lengths >= least.min()), sharing[0])
+        products = vectors[compared] @ self.directions
+        certain = np.unique(np.searchsorted(compared, sharing[0]) * len(least) + sharing[1])
+        cells = np.union1d(np.flatnonzero(products >= least), certain)
+        rows, targets = np.divmod(cells, len(least))
+        sources = compared[rows]
+        cosines = products[rows, targets] / np.maximum(lengths[sources], self.lengths[targets])
+        chosen = (cosines >= self.floors[targets]) | np.isin(cells, certain)
+        return sources[chosen], targets[chosen], cosines[chosen]
+
     def _verified(self, text: np.ndarray, item: int, start: int, cosine: float) -> dict | None:
         settings, words, answer = self.settings, self.words[item], self.answers[item]
         margin = 2 * self.space.stride + len(words) // 4

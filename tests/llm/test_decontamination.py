@@ -66,6 +66,29 @@ def test_copies_and_paraphrases_are_recalled_and_clean_texts_left_alone(spark, b
     assert len(found) >= 400 + 0.95 * 400
 
 
+@pytest.mark.side_by_side
+def test_an_item_that_stands_in_a_third_of_the_documents_is_found_in_each(spark):
+    item = prose(8000, 16)
+    docs = documents(spark, [prose(n) if n % 3 else amid_prose(n, item) for n in range(900)])
+    items = benchmark(spark, [item, *ITEMS[:50]])
+    found = Decontaminator().leaks(docs, items).select("doc_id", "item_id", "kind").collect()
+    assert len(found) == 300
+    assert_same_rows(found, [(n, 0, "copy") for n in range(0, 900, 3)])
+    assert_same_rows(Decontaminator().clean(docs, items).select("doc_id"), [(n,) for n in range(900) if n % 3])
+
+
+@pytest.mark.side_by_side
+def test_copies_and_excerpts_are_found_at_any_place_amid_repeated_words(spark):
+    items = [prose(8001, 8), prose(8002, 16), prose(8003, 200)]
+    parts = [*items[:2], " ".join(items[2].split()[77:97])]
+    places = [*range(33), *range(8170, 8200)]
+    texts = [f"{'again ' * place}{part}{' again' * (place % 4 * 9)}" for place in places for part in parts]
+    found = Decontaminator().leaks(documents(spark, texts), benchmark(spark, items)).collect()
+    assert len(found) == len(texts)
+    expected = [(n, n % 3, "excerpt" if n % 3 == 2 else "copy") for n in range(len(texts))]
+    assert_same_rows([row[:3] for row in found], expected)
+
+
 @pytest.mark.side_by_side
 def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     question = " ".join(f"term{number}" for number in range(40))
