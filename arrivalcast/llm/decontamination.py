@@ -6,28 +6,32 @@
    So does a run of words in common, whatever the cosine: the words of a widespread item weigh next to nothing.
 4. A candidate is checked on the words themselves: by the longest common subsequence with the whole item, and,
    where that falls short of a copy, by whether the item's answer, or a long run of its words, stands there as well.
+5. Items with too few words for that, as in scripts without spaces, are searched by their letters.
 
 The benchmark is cut into blocks of bounded size, each with a space of its own. A bounded number of blocks is
 broadcast for one pass over the corpus, which is never shuffled.
 """
 
 import math
+import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import batched
+from itertools import batched, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrivalcast.functions.sql import quoted
-from arrivalcast.llm.batches import filter_texts, map_texts, whole_text
+from arrivalcast.llm.batches import Batches, filter_texts, map_batches, map_texts, whole_text
 from arrivalcast.llm.latent_space import LatentSpace, Passages, inverse_document_frequencies, plain_words, terms_of
-from arrivalcast.llm.ragged import ranges
+from arrivalcast.llm.ragged import Words, from_strings, ranges
 from arrivalcast.llm.runs import RunIndex
 from arrivalcast.llm.tables import hash_sample, saved, workspace
 
@@ -36,6 +40,7 @@ _LEAK = (
     "start_word bigint, end_word bigint"
 )
 _PASSAGES_AT_ONCE = 512
+_LETTERS_AT_ONCE = 2**14
 
 
 @dataclass(frozen=True)
@@ -47,8 +52,10 @@ class Decontaminator:
 
     The benchmark has the columns ``item_id`` and ``text``, and may have ``answer``. Without an answer, the closing
     third of an item stands for it. Case and punctuation are ignored. Fewer than ``min_words`` words in common are
-    a coincidence, so null, empty and shorter items and texts match nothing. Repeated items count once.
-    An empty table on either side gives no leak.
+    a coincidence, so a shorter item is searched together with its answer. It is also copied wherever its letters and
+    digits, alone or with the answer's, stand without a gap, if they are ``min_letters`` or more. An East Asian sign
+    counts as three letters. What is shorter on both counts matches nothing, like null and empty items and texts.
+    Repeated items count once. An empty table on either side gives no leak.
 
     Texts are searched whole, and every row by itself: repeated rows get the same result, and only the text column
     is read. The space is fitted on the benchmark and at most ``sample_texts`` distinct texts, chosen by hash.
@@ -64,6 +71,7 @@ class Decontaminator:
     answer_share: float = 0.5
     excerpt_words: int = 20
     min_words: int = 8
+    min_letters: int = 24
     sample_texts: int = 500
     block_characters: int = 250_000
     blocks_per_pass: int = 8
@@ -71,6 +79,7 @@ class Decontaminator:
     def leaks(self, docs: DataFrame, benchmark: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
         """One row per input row and leaked item: the ``keep`` columns, ``item_id``, ``kind`` (copy, paraphrase or
         excerpt), ``cosine``, ``lcs_share``, ``answer_share``, and the searched stretch, ``start_word`` to ``end_word``.
+        A copy that is found by its letters has no cosine.
         """
         fields = {field.split()[0] for field in _LEAK.split(", ")} | {"leaks"}
         keep = [name for name in keep if name.lower() not in fields]
@@ -96,13 +105,13 @@ class Decontaminator:
         together = batched(self._indexes(docs, benchmark), self.blocks_per_pass)
         return map(docs.sparkSession.sparkContext.broadcast, together)
 
-    def _indexes(self, docs: DataFrame, benchmark: DataFrame) -> Iterator["_ItemIndex"]:
+    def _indexes(self, docs: DataFrame, benchmark: DataFrame) -> Iterator["_Block"]:
         answer = whole_text("answer") if "answer" in benchmark.columns else F.lit("")
         items = benchmark.select(F.col("item_id").cast("long"), whole_text("text"), answer)
         items = items.toDF("item_id", "text", "answer")
         texts = docs.select(whole_text(self.text).alias("text"))
         with workspace(docs.sparkSession) as save:
-            items = save(items.where(F.length("text") >= self.min_words).distinct())
+            items = save(items.where(F.concat("text", "answer") != "").distinct())
             if not (blocks := math.ceil(_characters(items, "text", "answer") / self.block_characters)):
                 return
             weights = inverse_document_frequencies(texts)
@@ -111,14 +120,70 @@ class Decontaminator:
             for block in range(blocks):
                 share = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == block)
                 table = share.toArrow().sort_by([(name, "ascending") for name in share.columns])
-                words = plain_words(table["text"].combine_chunks())
+                words, space = _searched_words(table, self.min_words), None
                 if words.lengths.max(initial=0) >= self.min_words:
                     # The sample weighs no more than the items, so that the space has room for each of them.
                     weight = min(table["text"].nbytes / sample_characters, 1.0)
-                    fitted = share.selectExpr("1D AS weight", "text").union(sample.select(F.lit(weight), "text"))
+                    fitted = map_batches(share, self._weighted, "weight double, text string")
+                    fitted = fitted.union(sample.select(F.lit(weight), "text"))
                     terms = np.unique(terms_of(words.hashes()))
                     space = LatentSpace.fit(fitted, terms, weights, self.rank, self.stride)
-                    yield _ItemIndex(self, space, table)
+                yield _Block(_ItemIndex(self, space, table) if space else None, _LetterIndex(self, table))
+
+    def _weighted(self, batches: Batches) -> Batches:
+        for items in batches:
+            texts = _searched_texts(items["text"], items["answer"], self.min_words)
+            yield pa.record_batch({"weight": np.ones(len(texts)), "text": texts})
+
+
+class _Block(NamedTuple):
+    """The indexes of one block of the benchmark. Short items alone need none by words."""
+
+    by_words: "_ItemIndex | None"
+    by_letters: "_LetterIndex"
+
+
+class _LetterIndex:
+    """The short items of a block as strings of letters and digits.
+
+    Without spaces, an item's first and last word merge with the text around it, so these two do not count.
+    """
+
+    def __init__(self, settings: Decontaminator, items: pa.Table):
+        words, answers = (plain_words(items[column].combine_chunks()) for column in ("text", "answer"))
+        self.ids, self.answers, self.spellings = items["item_id"].to_pylist(), _spellings(answers), []
+        for item, (count, text, answer) in enumerate(zip(words.lengths, _spellings(words), self.answers)):
+            if count - 2 < settings.min_words:
+                enough = [form for form in (text, text + answer) if _letter_count(form) >= settings.min_letters]
+                self.spellings += [(item, form) for form in enough[:1]]
+        if self.spellings:
+            letters, offsets = from_strings(pa.array([form for _, form in self.spellings]))
+            length = min(int(np.diff(offsets).min()), settings.min_letters)
+            self.openings = RunIndex(letters, offsets[:-1], np.arange(len(self.spellings)), length)
+
+    def search(self, words: Words) -> dict[tuple[int, int], dict]:
+        """The first copy by text and item. An answer counts if it follows at once."""
+        if not self.spellings:
+            return {}
+        letters, word_offsets = from_strings(words.vocabulary.take(words.codes))
+        content, offsets, found = letters.tobytes(), word_offsets[words.offsets], {}
+        for first in range(0, len(letters), _LETTERS_AT_ONCE):
+            places, labels = self.openings.find(letters[first : first + _LETTERS_AT_ONCE + self.openings.length - 1])
+            texts = np.searchsorted(offsets, first + places, "right") - 1
+            for text, place, label in zip(texts.tolist(), (first + places).tolist(), labels.tolist()):
+                (item, form), end = self.spellings[label], offsets[text + 1]
+                if (text, item) not in found and content.startswith(form, place, end):
+                    answer, before = self.answers[item], words.offsets[text]
+                    found[text, item] = {
+                        "item_id": self.ids[item],
+                        "kind": "copy",
+                        "cosine": None,
+                        "lcs_share": 1.0,
+                        "answer_share": float(answer in form or content.startswith(form + answer, place, end)),
+                        "start_word": int(np.searchsorted(word_offsets, place, "right") - 1 - before),
+                        "end_word": int(np.searchsorted(word_offsets, place + len(form)) - before),
+                    }
+        return found
 
 
 class _ItemIndex:
@@ -126,12 +191,13 @@ class _ItemIndex:
 
     def __init__(self, settings: Decontaminator, space: LatentSpace, items: pa.Table):
         self.settings, self.space, self.ids = settings, space, items["item_id"].to_pylist()
-        words, answers = (plain_words(items[column].combine_chunks()) for column in ("text", "answer"))
+        questions, answers = (plain_words(items[column].combine_chunks()) for column in ("text", "answer"))
+        words = _searched_words(items, settings.min_words)
         self.words, stated = (np.split(part.hashes(), part.offsets[1:-1]) for part in (words, answers))
         self.answers = [
             np.unique(answer if len(answer) else item[len(item) * 2 // 3 :]) for item, answer in zip(self.words, stated)
         ]
-        self.extents = words.lengths + answers.lengths
+        self.extents = questions.lengths + answers.lengths
         passages = Passages.cut(words.hashes(), words.offsets, space.stride)
         usable = words.lengths[passages.owners] >= settings.min_words
         self.owners, self.starts = passages.owners[usable], passages.starts[usable]
@@ -141,9 +207,13 @@ class _ItemIndex:
         # An item that fills only part of a passage cannot reach the cosine of one that fills it.
         filled = np.minimum((words.lengths[self.owners] - self.starts) / (2 * space.stride), 1)
         self.floors = (settings.min_cosine * np.sqrt(filled)).astype(np.float32)
-        places = ranges(words.offsets[:-1], np.maximum(words.lengths - settings.min_words + 1, 0))
-        holders = np.searchsorted(words.offsets[self.owners] + self.starts, places, "right") - 1
-        self.runs = RunIndex(words.hashes(), places, holders, settings.min_words)
+        # Other words may stand between a short question and its answer, so a run must fit into one of the two.
+        widths, self.runs = np.minimum(np.maximum(questions.lengths, answers.lengths), settings.min_words), []
+        for width in np.unique(widths[self.owners]).tolist():
+            chosen = np.unique(self.owners[widths[self.owners] == width])
+            places = ranges(words.offsets[chosen], words.lengths[chosen] - width + 1)
+            holders = np.searchsorted(words.offsets[self.owners] + self.starts, places, "right") - 1
+            self.runs.append(RunIndex(words.hashes(), places, holders, width))
 
     def search(self, hashes: np.ndarray, offsets: np.ndarray) -> dict[tuple[int, int], dict]:
         """The best leak by text and item, for texts given as the hashes of their words."""
@@ -159,19 +229,20 @@ class _ItemIndex:
         whole, found = Passages.cut(hashes, offsets, self.space.stride), {}
         for first in range(0, len(whole.first), _PASSAGES_AT_ONCE):
             passages = whole.part(first, _PASSAGES_AT_ONCE)
-            sources, targets, cosines = self._pairs(passages, self._sharing_a_run(passages, hashes, offsets))
+            sharing = np.hstack([self._sharing_a_run(runs, passages, hashes, offsets) for runs in self.runs])
+            sources, targets, cosines = self._pairs(passages, sharing)
             keys = passages.owners[sources], self.owners[targets], passages.starts[sources] - self.starts[targets]
             for *key, cosine in zip(*(values.tolist() for values in (*keys, cosines))):
                 found[*key] = max(cosine, found.get(tuple(key), -1))
         return found
 
-    def _sharing_a_run(self, passages: Passages, hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def _sharing_a_run(self, runs: RunIndex, passages: Passages, hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """In two rows, the passages of texts and those of items in which the same run of words begins."""
         starts, ends = offsets[passages.owners] + passages.starts, offsets[passages.owners + 1]
-        end = min(starts[-1] + 2 * self.space.stride + self.runs.length - 1, ends[-1])
-        places, targets = self.runs.find(hashes[starts[0] : end])
+        end = min(starts[-1] + 2 * self.space.stride + runs.length - 1, ends[-1])
+        places, targets = runs.find(hashes[starts[0] : end])
         sources = np.searchsorted(starts, starts[0] + places, "right") - 1
-        return np.stack([sources, targets])[:, starts[0] + places + self.runs.length <= ends[sources]]
+        return np.stack([sources, targets])[:, starts[0] + places + runs.length <= ends[sources]]
 
     def _pairs(self, passages: Passages, sharing: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The passages of texts and of items that are close or are paired in ``sharing``, and their cosines.
@@ -224,16 +295,38 @@ class _ItemIndex:
         return any(common_subsequence_length(words, stretch[start : start + width]) >= needed for start in starts)
 
 
-def _search(indexes: Sequence[_ItemIndex], texts: pa.Array) -> list[list[dict]]:
+def _search(indexes: Sequence[_Block], texts: pa.Array) -> list[list[dict]]:
     """The leaks of each text."""
     words, found = plain_words(texts), [[] for _ in range(len(texts))]
     hashes = words.hashes()
-    for index in indexes:
-        for (text, _), leak in index.search(hashes, words.offsets).items():
+    for by_words, by_letters in indexes:
+        leaks = by_words.search(hashes, words.offsets) if by_words else {}
+        whole = {key: leak for key, leak in leaks.items() if leak["lcs_share"] == 1}
+        for (text, _), leak in (leaks | by_letters.search(words) | whole).items():
             found[text].append(leak)
     return found
 
 
+def _searched_texts(texts: pa.Array, answers: pa.Array, min_words: int) -> pa.Array:
+    """Each item's text, followed by its answer if it has too few words of its own."""
+    joined = pc.binary_join_element_wise(texts, answers, pa.scalar(" ", texts.type))
+    return pc.if_else(plain_words(texts).lengths < min_words, joined, texts)
+
+
+def _searched_words(items: pa.Table, min_words: int) -> Words:
+    return plain_words(_searched_texts(items["text"].combine_chunks(), items["answer"].combine_chunks(), min_words))
+
+
+def _spellings(words: Words) -> list[bytes]:
+    """Each text's words with nothing between them."""
+    letters, offsets = from_strings(words.vocabulary.take(words.codes))
+    return [letters[start:end].tobytes() for start, end in pairwise(offsets[words.offsets])]
+
+
+def _letter_count(spelling: bytes) -> int:
+    return sum(3 if unicodedata.east_asian_width(sign) == "W" else 1 for sign in spelling.decode())
+
+
 def common_subsequence_length(first: Sequence, second: Sequence) -> int:
     """The length of the longest common subsequence. A row of the table is one integer (Crochemore et al., 2001)."""
     places = {}

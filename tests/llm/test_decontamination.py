@@ -89,6 +89,35 @@ def test_copies_and_excerpts_are_found_at_any_place_amid_repeated_words(spark):
     assert_same_rows([row[:3] for row in found], expected)
 
 
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("first_item", [0, 2])
+def test_short_questions_and_items_without_spaces_are_found(spark, first_item):
+    # These questions and answers are made up for the test.
+    items = [
+        (0, "Who is the old king of Zu?", "Bo"),
+        (1, "Why is Zu so dry?", "It has no rain"),
+        (2, "紫の島で一番高い山の名前は何ですか。", None),
+        (3, "Characterise interplanetary thermodynamics", None),
+        (4, "島の王は誰？", "青い帽子の猫"),
+        (5, "Why not?", "So"),
+    ][first_item:]
+    texts = [
+        amid_prose(40, "who is the old king of Zu? Answer: Bo."),
+        f"{'again ' * 40}Why is Zu so dry? The answer: it has no rain{' again' * 40}",
+        "次の問題です：紫の島で一番高い\n山の名前は何ですか？答えてください。",
+        amid_prose(41, "CHARACTERISE interplanetary, thermodynamics!"),
+        "さて、島の王は誰？青い帽子の猫です。",
+        amid_prose(42, "Who is the old king of Zu? Why not? So"),
+        "紫の島で一番高い山の",
+        "名前は何ですか。",
+    ]
+    table = small_table(spark, items, "item_id bigint, text string, answer string")
+    found = Decontaminator().leaks(documents(spark, [*texts, *ODD_TEXTS]).coalesce(1), table).collect()
+    assert len(found) == 5 - first_item
+    assert_same_rows([row[:3] for row in found], [(n, n, "copy") for n in range(first_item, 5)])
+    assert [(row.start_word, row.end_word) for row in found if row.item_id == 3] == [(41, 44)]
+
+
 @pytest.mark.side_by_side
 def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     question = " ".join(f"term{number}" for number in range(40))
