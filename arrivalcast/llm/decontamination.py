@@ -1,7 +1,7 @@
 """Finding benchmark items in a corpus, copied, paraphrased or quoted in part, by latent semantic retrieval.
 
 1. One pass over the whole corpus counts document frequencies.
-2. A randomised SVD of TF-IDF passages, those of the benchmark and of a sample of the corpus, gives a latent space.
+2. A randomised SVD of TF-IDF passages, those of the benchmark and of the whole corpus, gives a latent space.
 3. Every passage of every document is embedded, and a high cosine with a passage of an item makes it a candidate.
    So does a run of words in common, whatever the cosine: the words of a widespread item weigh next to nothing.
 4. A candidate is checked on the words themselves: by the longest common subsequence with the whole item, and,
@@ -30,10 +30,17 @@ from pyspark.sql import functions as F
 
 from arrivalcast.functions.sql import quoted
 from arrivalcast.llm.batches import Batches, filter_texts, map_batches, map_texts, whole_text
-from arrivalcast.llm.latent_space import LatentSpace, Passages, inverse_document_frequencies, plain_words, terms_of
+from arrivalcast.llm.latent_space import (
+    LatentSpace,
+    Passages,
+    inverse_document_frequencies,
+    packed_terms,
+    plain_words,
+    terms_of,
+)
 from arrivalcast.llm.ragged import Words, from_strings, ranges
 from arrivalcast.llm.runs import RunIndex
-from arrivalcast.llm.tables import hash_sample, saved, workspace
+from arrivalcast.llm.tables import saved, workspace
 
 _LEAK = (
     "item_id bigint, kind string, cosine double, lcs_share double, answer_share double, "
@@ -58,7 +65,7 @@ class Decontaminator:
     Repeated items count once. An empty table on either side gives no leak.
 
     Texts are searched whole, and every row by itself: repeated rows get the same result, and only the text column
-    is read. The space is fitted on the benchmark and at most ``sample_texts`` distinct texts, chosen by hash.
+    is read. The space is fitted on every passage of the benchmark and of the corpus, over the benchmark's terms.
     A space serves about ``block_characters`` of the benchmark, and a task holds ``blocks_per_pass`` spaces.
     """
 
@@ -72,7 +79,6 @@ class Decontaminator:
     excerpt_words: int = 20
     min_words: int = 8
     min_letters: int = 24
-    sample_texts: int = 500
     block_characters: int = 250_000
     blocks_per_pass: int = 8
 
@@ -114,18 +120,18 @@ class Decontaminator:
             items = save(items.where(F.concat("text", "answer") != "").distinct())
             if not (blocks := math.ceil(_characters(items, "text", "answer") / self.block_characters)):
                 return
-            weights = inverse_document_frequencies(texts)
-            sample = save(hash_sample(texts, F.col("text"), self.sample_texts))
-            sample_characters = max(_characters(sample, "text"), 1)
+            corpus = save(map_texts(texts, "text", [], "words bigint, text binary", packed_terms))
+            weights = inverse_document_frequencies(corpus.select("text"))
+            corpus_words = corpus.agg(F.sum("words")).first()[0] or 1
             for block in range(blocks):
                 share = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == block)
                 table = share.toArrow().sort_by([(name, "ascending") for name in share.columns])
                 words, space = _searched_words(table, self.min_words), None
                 if words.lengths.max(initial=0) >= self.min_words:
-                    # The sample weighs no more than the items, so that the space has room for each of them.
-                    weight = min(table["text"].nbytes / sample_characters, 1.0)
-                    fitted = map_batches(share, self._weighted, "weight double, text string")
-                    fitted = fitted.union(sample.select(F.lit(weight), "text"))
+                    # The corpus weighs no more than the items, so that the space has room for each of them.
+                    weight = min(len(words.codes) / corpus_words, 1.0)
+                    fitted = map_batches(share, self._weighted, "weight double, text binary")
+                    fitted = fitted.union(corpus.select(F.lit(weight), "text"))
                     terms = np.unique(terms_of(words.hashes()))
                     space = LatentSpace.fit(fitted, terms, weights, self.rank, self.stride)
                 yield _Block(_ItemIndex(self, space, table) if space else None, _LetterIndex(self, table))
@@ -133,7 +139,7 @@ class Decontaminator:
     def _weighted(self, batches: Batches) -> Batches:
         for items in batches:
             texts = _searched_texts(items["text"], items["answer"], self.min_words)
-            yield pa.record_batch({"weight": np.ones(len(texts)), "text": texts})
+            yield pa.record_batch({"weight": np.ones(len(texts)), "text": packed_terms(texts)[1]})
 
 
 class _Block(NamedTuple):

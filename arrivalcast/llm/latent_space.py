@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from arrivalcast.llm.batches import Batches, slices, sum_over_tasks
-from arrivalcast.llm.ragged import Words, offsets_of, ranges
+from arrivalcast.llm.ragged import Words, from_strings, offsets_of, ranges
 
 # Words are hashed into this many terms, so the statistics have one size for every corpus. The last is padding.
 TERMS = 2**20
@@ -16,7 +16,9 @@ _BLANK = TERMS - 1
 
 _OVERSAMPLING = 16
 _POWER_STEPS = 2
-_FITTED_BYTES = 2**17
+_FITTED_PASSAGES = 4096
+_ROWS_AT_ONCE = 256
+_ADDED_AT_ONCE = 4
 
 
 def plain_words(texts: pa.Array) -> Words:
@@ -33,14 +35,28 @@ def terms_of(hashes: np.ndarray) -> np.ndarray:
     return (hashes % _BLANK).astype(np.int32)
 
 
+def packed_terms(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The number of words in each text, and their terms as bytes, which spare later passes the splitting."""
+    words = plain_words(texts)
+    terms = terms_of(words.hashes())
+    buffers = [None, pa.py_buffer((words.offsets * terms.itemsize).astype(np.int32)), pa.py_buffer(terms)]
+    return words.lengths, pa.Array.from_buffers(pa.binary(), len(texts), buffers)
+
+
+def _terms_and_offsets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    content, offsets = from_strings(texts if texts.type in (pa.binary(), pa.large_binary()) else packed_terms(texts)[1])
+    terms = content.view(np.int32)
+    return terms, offsets // terms.itemsize
+
+
 def inverse_document_frequencies(texts: DataFrame) -> np.ndarray:
-    """The smoothed IDF of every term over all rows of a table with one text column."""
+    """The smoothed IDF of every term over all rows of a table with one column, of texts or their packed terms."""
 
     def count(batches: Batches) -> np.ndarray:
         counts = np.zeros(TERMS)
         for part in slices(batches):
-            words = plain_words(part.columns[0])
-            held = np.sort(words.owners() * TERMS + terms_of(words.hashes()))
+            terms, offsets = _terms_and_offsets(part.columns[0])
+            held = np.sort(np.repeat(np.arange(len(part)) * TERMS, np.diff(offsets)) + terms)
             counts += np.bincount(held[np.diff(held, prepend=-1) > 0] % TERMS, minlength=TERMS)
             counts[_BLANK] += len(part)
         return counts
@@ -102,8 +118,8 @@ class LatentSpace:
     def fit(cls, texts: DataFrame, terms: np.ndarray, weights: np.ndarray, rank: int, stride: int) -> "LatentSpace":
         """The leading right singular vectors of the passage-by-term matrix A (Halko, Martinsson and Tropp, 2011).
 
-        ``texts`` has a weight and a text per row, and ``terms`` lists the columns of A to keep. A is never formed:
-        each step is one Spark job in which tasks multiply their passages into AᵀAQ, for a thin matrix Q.
+        ``texts`` has a weight and a text, or its packed terms, per row. ``terms`` lists the columns of A to keep. A is
+        never formed: each step is one Spark job in which tasks multiply their passages into AᵀAQ, for a thin matrix Q.
         """
         places = np.full(TERMS, len(terms), np.int32)
         places[terms] = np.arange(len(terms))
@@ -126,24 +142,50 @@ class LatentSpace:
 
     def embed(self, passages: Passages) -> np.ndarray:
         """The coordinates of each passage's TF-IDF vector, scaled to length one before it is projected."""
-        sums = np.zeros((len(passages.terms), self.loadings.shape[1]), np.float32)
-        for column in self.places.take(passages.terms.T):
-            sums += self.loadings.take(column, axis=0)
+        sums = _added_rows(self.loadings, self.places.take(passages.terms))
         return (sums[passages.first] + sums[passages.first + 1]) / passages.norms(self.weights)[:, None]
 
     def _back_projected(self, batches: Batches) -> np.ndarray:
         """For each kept term, the sum of the embeddings of the passages that hold it, by its count and their weight."""
         total = np.zeros((len(self.loadings) - 1, self.loadings.shape[1]))
-        for part in slices(batches, _FITTED_BYTES):
-            words, row_weights = plain_words(part["text"]), part["weight"].to_numpy().astype(np.float32)
-            whole = Passages.cut(words.hashes(), words.offsets, self.stride)
-            for passages in (whole.part(start, 1024) for start in range(0, len(whole.first), 1024)):
-                scaled = self.embed(passages) * (row_weights[passages.owners] / passages.norms(self.weights))[:, None]
-                by_row = np.zeros((len(passages.terms), total.shape[1]), np.float32)
-                by_row[passages.first] += scaled
-                by_row[passages.first + 1] += scaled
-                places = self.places.take(passages.terms).ravel()
-                cells = np.argsort(places)[: np.count_nonzero(places < len(total))]
-                present, starts = np.unique(places[cells], return_index=True)
-                total[present] += np.add.reduceat(by_row[cells // self.stride], starts)
+        for part in slices(batches):
+            whole, row_weights = Passages.cut(*_terms_and_offsets(part["text"]), self.stride), part["weight"].to_numpy()
+            subtotal = np.zeros(total.shape, np.float32)
+            for start in range(0, len(whole.first), _FITTED_PASSAGES):
+                passages = whole.part(start, _FITTED_PASSAGES)
+                places = self.places.take(passages.terms)
+                by_row, scales = _added_rows(self.loadings, places), np.zeros((len(places) - 1, 1), np.float32)
+                scales[passages.first, 0] = row_weights[passages.owners] / passages.norms(self.weights) ** 2
+                scaled = by_row[:-1] + by_row[1:]
+                scaled *= scales
+                by_row[0], by_row[-1] = scaled[0], scaled[-1]
+                np.add(scaled[:-1], scaled[1:], out=by_row[1:-1])
+                cells = np.flatnonzero(places < len(total))
+                _add_at(subtotal, places.take(cells), by_row, cells // self.stride)
+            total += subtotal
         return total
+
+
+def _added_rows(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """``table[rows].sum(axis=1)``, in steps that fit the processor's cache."""
+    sums = table.take(rows[:, 0], axis=0)
+    for start in range(0, len(rows), _ROWS_AT_ONCE):
+        part = sums[start : start + _ROWS_AT_ONCE]
+        for column in rows[start : start + _ROWS_AT_ONCE, 1:].T:
+            part += table.take(column, axis=0)
+    return sums
+
+
+def _add_at(total: np.ndarray, places: np.ndarray, table: np.ndarray, rows: np.ndarray) -> None:
+    """``np.add.at(total, places, table[rows])``, made fast by adding up each place's rows a few at a time."""
+    rows = np.sort(places.astype(np.int64) << 32 | rows) & 0xFFFFFFFF
+    counts = np.bincount(places)
+    places = np.flatnonzero(counts)
+    counts = counts[places]
+    while len(places):
+        starts, (bundles, spare) = offsets_of(counts)[:-1], np.divmod(counts, _ADDED_AT_ONCE)
+        for count in range(1, _ADDED_AT_ONCE):
+            chosen = spare == count
+            total[places[chosen]] += _added_rows(table, rows[starts[chosen, None] + np.arange(count)])
+        table = _added_rows(table, rows[ranges(starts + spare, counts - spare)].reshape(-1, _ADDED_AT_ONCE))
+        rows, places, counts = np.arange(len(table)), places[bundles > 0], bundles[bundles > 0]

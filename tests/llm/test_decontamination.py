@@ -174,3 +174,15 @@ def test_the_randomised_svd_finds_the_singular_values_of_the_dense_matrix(spark)
     dense /= np.linalg.norm(dense, axis=1, keepdims=True)
     space = LatentSpace.fit(docs.selectExpr("1D AS weight", "text"), terms, weights, rank=6, stride=16)
     np.testing.assert_allclose(np.linalg.norm(space.embed(passages), axis=0), np.linalg.svdvals(dense)[:6], rtol=1e-3)
+
+
+@pytest.mark.side_by_side
+def test_the_space_is_that_of_all_passages_of_the_corpus(spark):
+    item, texts = prose(8004, 30), [prose(n, 30) for n in range(1500)]
+    [(index, _)] = Decontaminator()._indexes(documents(spark, texts), benchmark(spark, [item]))
+    words, space = plain_words(pa.array([item, *texts])), index.space
+    passages, terms = Passages.cut(words.hashes(), words.offsets, 16), np.unique(terms_of(words.hashes()[:30]))
+    dense = (passages.terms.reshape(-1, 32, 1) == terms).sum(axis=1) * space.weights[terms]
+    scales = np.sqrt([1] + [1 / len(texts)] * len(texts))[:, None]
+    expected = np.linalg.svdvals(scales * dense / passages.norms(space.weights)[:, None])
+    np.testing.assert_allclose(np.linalg.norm(scales * space.embed(passages), axis=0), expected, rtol=1e-3)
