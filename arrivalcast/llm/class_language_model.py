@@ -6,7 +6,7 @@ Every word of the corpus is counted exactly and has its own emission probability
 Frequent words find their class one by one. Rarer ones, and words never seen, have too few neighbours for that and
 move in units of all words with the same ending; see ``word_classes``.
 
-The counts of a bounded number of the most frequent words are broadcast, so no frequent word is ever a shuffle key.
+The counts of the frequent words are broadcast, so no frequent word is ever a shuffle key.
 The remaining words of a text get theirs from a join with the vocabulary table.
 """
 
@@ -38,44 +38,54 @@ _MOST_GRAMS = 2**23
 class Settings:
     """A word's class is predicted from the ``order - 1`` classes before it.
 
-    Up to ``clustered_words`` words with ``min_count`` occurrences are units of their own; the others share
-    ``ending_units`` by their last ``ending_length`` characters. ``smoothing`` is added to every word's count.
-    ``broadcast_words`` bounds the counts that are sent to tasks, and has no effect on the scores.
+    Every word with ``min_count`` occurrences is a unit of its own, unless ``clustered_words`` asks for fewer; the
+    others share ``ending_units`` by their last ``ending_length`` characters. A task exchanges ``group_units`` units at
+    a time. ``smoothing`` is added to every word's count. Tasks get the counts of all words that are units, and of
+    further ones up to ``broadcast_words`` in all, which has no effect on the scores.
     """
 
     classes: int = 48
     order: int = 3
     passes: int = 6
-    clustered_words: int = 8192
+    clustered_words: int | None = None
     min_count: int = 20
     ending_units: int = 4096
     ending_length: int = 3
     smoothing: float = 0.1
     broadcast_words: int = 2**18
+    group_units: int = 2**14
 
     def __post_init__(self):
-        if self.classes < 2 or self.clustered_words + self.ending_units >= np.iinfo(UNIT_TYPE).max:
-            raise ValueError("a model needs two classes or more, and fewer than 65,535 units")
+        if self.classes < 2 or self.group_units < 1:
+            raise ValueError("a model needs two classes or more, and a unit or more in each group")
         if self.order < 2 or self.classes**self.order > _MOST_GRAMS:
             raise ValueError(f"the order must be 2 or more, and give at most {_MOST_GRAMS:,} runs of classes")
 
 
 @dataclass(frozen=True)
 class _Lexicon:
-    """The end token and then the most frequent words, with their counts. The first ``own_units`` are units."""
+    """The end token and then the most frequent words, with their counts. The first ``own_units`` are units.
+
+    ``hashes`` is sorted, and ``by_hash`` has the place of the word for each.
+    """
 
     settings: Settings
     words: pa.Array
     counts: np.ndarray
     own_units: int
+    hashes: np.ndarray
+    by_hash: np.ndarray
 
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The place of each word here, -1 if it has none, and its unit."""
-        places = pc.index_in(words.cast(pa.string()), self.words).fill_null(-1).to_numpy()
-        endings = pc.utf8_slice_codeunits(words, -self.settings.ending_length).dictionary_encode()
+        """The place of each word here, -1 if it has none, and its unit: the end, then the endings, then the words."""
+        hashes, codes = np.unique(string_hashes(words), return_inverse=True)
+        places = self.by_hash.take(np.searchsorted(self.hashes, hashes), mode="clip")[codes]
+        places[pc.not_equal(self.words.take(places), words.cast(pa.string())).to_numpy(False)] = -1
+        units, rare = places + self.settings.ending_units * (places > 0), (places < 0) | (places >= self.own_units)
+        endings = pc.utf8_slice_codeunits(words.filter(rare), -self.settings.ending_length).dictionary_encode()
         shared = (string_hashes(endings.dictionary) % self.settings.ending_units).astype(np.int32)
-        is_unit = (places >= 0) & (places < self.own_units)
-        return places, np.where(is_unit, places, self.own_units + shared[endings.indices.to_numpy()])
+        units[rare] = 1 + shared[endings.indices.to_numpy()]
+        return places, units
 
 
 @dataclass(frozen=True)
@@ -108,14 +118,14 @@ class ClassLanguageModel:
             return [[row.tobytes() for row in np.split(sequence, tokens.offsets[1:-1])]]
 
         def count_words(batches: Batches) -> np.ndarray:
-            found = (lexicon.value.look_up(batch["word"])[1] for batch in batches)
-            return sum((np.bincount(part, minlength=units) for part in found), np.zeros(units))
+            found = (classes[lexicon.value.look_up(batch["word"])[1]] for batch in batches)
+            return sum((np.bincount(part, minlength=settings.classes) for part in found), np.zeros(settings.classes))
 
         with workspace(docs.sparkSession) as save:
             sequences = save(map_texts(texts, "text", [], "units binary", as_units))
-            classes = cluster(sequences, units, settings.classes, settings.passes).classes
+            classes = cluster(sequences, units, settings.classes, settings.passes, settings.group_units).classes
             grams = gram_counts(sequences, classes, settings.classes, settings.order)
-        words = np.bincount(classes, sum_over_tasks(vocabulary.select("word"), count_words, (units,)), settings.classes)
+        words = sum_over_tasks(vocabulary.select("word"), count_words, (settings.classes,))
         steps = _log_steps(grams, words, settings.smoothing)
         return cls(vocabulary, lexicon, classes, steps, int(grams.sum()), int(words.sum()))
 
@@ -197,14 +207,19 @@ def _most_frequent(vocabulary: DataFrame, settings: Settings) -> _Lexicon:
     def least_count(wanted: int) -> int:
         return int(counts[np.cumsum(words) > wanted].max(initial=0)) + 1
 
-    of_unit = max(least_count(settings.clustered_words), settings.min_count)
+    of_unit = settings.min_count
+    if settings.clustered_words is not None:
+        of_unit = max(least_count(settings.clustered_words), of_unit)
     is_end, frequent = F.col("word") == END, F.col("count") >= min(of_unit, least_count(settings.broadcast_words))
     head = vocabulary.where(is_end | frequent).select("word", "count", is_end.alias("end")).toArrow()
     head = head.sort_by([("end", "descending"), ("count", "descending"), ("word", "ascending")])
     if not head.num_rows:
         head = pa.table({"word": [END], "count": [0]})
     own_units = 1 + int(np.count_nonzero(head["count"].to_numpy()[1:] >= of_unit))
-    return _Lexicon(settings, head["word"].combine_chunks().cast(pa.string()), head["count"].to_numpy(), own_units)
+    spellings = head["word"].combine_chunks().cast(pa.string())
+    hashes = string_hashes(spellings)
+    by_hash = np.argsort(hashes, kind="stable").astype(np.int32)
+    return _Lexicon(settings, spellings, head["count"].to_numpy(), own_units, hashes[by_hash], by_hash)
 
 
 def _log_steps(grams: np.ndarray, words: np.ndarray, smoothing: float) -> np.ndarray:

@@ -3,20 +3,29 @@
 The aim is that of Brown et al.: the highest mutual information between the classes of neighbouring tokens. In each
 pass Spark counts, over the whole corpus, the classes to the left and right of every unit. With the neighbours'
 classes held still, each unit is then taken out of its class and put into the one where the likelihood is highest.
+
+The counts are a table with one row per group of units, so no process holds those of all. The first group, which
+should have the most frequent units, is exchanged first and shapes the classes. Tasks then exchange the other groups.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from arrivalcast.llm.batches import Batches, slices, sum_over_tasks
+from arrivalcast.llm.batches import Batches, map_batches, slices, sum_over_tasks
 from arrivalcast.llm.ragged import from_strings
+from arrivalcast.llm.tables import workspace
 
 # The unit that ends a text, and so comes before the next. It is alone in the class of the same number.
 BOUNDARY = 0
-UNIT_TYPE = np.dtype("<u2")
+UNIT_TYPE = np.dtype("<u4")
+
+_CONTEXTS = "first_unit bigint, cells binary, counts binary"
+_SLICES_AT_ONCE = 8
 
 
 class Clustering(NamedTuple):
@@ -31,22 +40,60 @@ class Clustering(NamedTuple):
         return _x_log_x(self.transitions).sum() - 2 * _x_log_x(self.transitions.sum(axis=1)).sum()
 
 
-def cluster(sequences: DataFrame, units: int, classes: int, passes: int) -> Clustering:
+def cluster(sequences: DataFrame, units: int, classes: int, passes: int, group_units: int) -> Clustering:
     """The best clustering seen in ``passes`` passes. Each row holds a text's units as bytes, with a boundary last."""
-    assigned = np.concatenate([[BOUNDARY], 1 + np.arange(units - 1) % (classes - 1)])
+    assigned = np.concatenate([[BOUNDARY], 1 + np.arange(units - 1) % (classes - 1)]).astype(np.int32)
     seen = []
-    for remaining in range(passes, -1, -1):
-        contexts = _context_counts(sequences, assigned, classes)
-        seen.append(Clustering(assigned, _by_class(contexts, assigned)[:, classes:]))
-        if not remaining or np.array_equal(assigned, assigned := exchange(contexts, assigned)):
+    for _ in range(passes):
+        with workspace(sequences.sparkSession) as save:
+            contexts = save(_context_counts(sequences, assigned, classes, group_units))
+            transitions, moved = _exchange_groups(contexts, assigned, classes, group_units)
+        seen.append(Clustering(assigned, transitions))
+        if np.array_equal(assigned, assigned := moved):
             break
+    else:
+        seen.append(Clustering(assigned, gram_counts(sequences, assigned, classes, 2)))
     return max(seen, key=lambda clustering: clustering.likelihood)
 
 
-def exchange(contexts: np.ndarray, assigned: np.ndarray) -> np.ndarray:
-    """Move each unit, the most frequent first, to its best class. A row of ``contexts`` counts its neighbours."""
+def _exchange_groups(
+    contexts: DataFrame, assigned: np.ndarray, classes: int, group_units: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The transitions between the classes before one pass, and the class of each unit after it."""
+
+    def unpacked(row: dict) -> tuple[np.ndarray, np.ndarray]:
+        own = assigned[row["first_unit"] :][:group_units]
+        return _dense([row], len(own), classes), own
+
+    leading = (f"CASE WHEN first_unit = 0 THEN {name} END AS {name}" for name in ("cells", "counts"))
+    groups = sorted(contexts.selectExpr("first_unit", "by_class", *leading).collect())
+    by_class = sum((np.frombuffer(group.by_class) for group in groups), np.zeros(2 * classes**2)).reshape(classes, -1)
+    moved = assigned.copy()
+    if not groups:
+        return by_class[:, classes:], moved
+    counts, own = unpacked(groups[0].asDict())
+    moved[:group_units] = exchange(counts, own, by_class)
+    shaped = by_class - _by_class(counts, own) + _by_class(counts, moved[:group_units])
+
+    def move(batches: Batches) -> Batches:
+        for row in _rows(batches):
+            chosen = exchange(*unpacked(row), shaped)
+            yield pa.record_batch({"first_unit": [row["first_unit"]], "classes": [chosen.tobytes()]})
+
+    if len(groups) > 1:
+        others = contexts.where("first_unit > 0").drop("by_class").repartition(len(groups) - 1)
+        for first, chosen in map_batches(others, move, "first_unit bigint, classes binary").collect():
+            moved[first : first + group_units] = np.frombuffer(chosen, moved.dtype)
+    return by_class[:, classes:], moved
+
+
+def exchange(contexts: np.ndarray, assigned: np.ndarray, by_class: np.ndarray) -> np.ndarray:
+    """Move each of some units, the most frequent first, to its best class.
+
+    A row of ``contexts`` counts a unit's neighbours, and one of ``by_class`` those of a class in the whole corpus.
+    """
     assigned, totals = assigned.copy(), contexts.sum(axis=1)
-    table = _by_class(contexts, assigned).T.copy()
+    table = by_class.T.copy()
     terms, sizes = _x_log_x(table), table.sum(axis=0)
 
     def add(unit: int, sign: int) -> None:
@@ -55,7 +102,7 @@ def exchange(contexts: np.ndarray, assigned: np.ndarray) -> np.ndarray:
         sizes[assigned[unit]] += sign * totals[unit]
 
     for unit in np.argsort(-totals, kind="stable")[: np.count_nonzero(totals)].tolist():
-        if unit != BOUNDARY:
+        if assigned[unit] != BOUNDARY:
             add(unit, -1)
             met = np.flatnonzero(contexts[unit])
             joined, grown = table[met] + contexts[unit, met, None], sizes + totals[unit]
@@ -93,24 +140,69 @@ def _units(batches: Batches) -> Iterator[np.ndarray]:
     return (from_strings(part.columns[0])[0].view(UNIT_TYPE).astype(np.int64) for part in slices(batches))
 
 
-def _context_counts(sequences: DataFrame, assigned: np.ndarray, classes: int) -> np.ndarray:
-    """Per unit: how often each class precedes it, and then how often each follows it."""
-    shape = len(assigned), 2 * classes
+def _context_counts(sequences: DataFrame, assigned: np.ndarray, classes: int, group_units: int) -> DataFrame:
+    """Per unit: how often each class precedes it, and then how often each follows it.
+
+    A row has the counts of one group that are not zero, and their sums ``by_class``.
+    """
+    width = 2 * classes
+    cell_type = np.min_scalar_type((len(assigned) + group_units) * width)
+
+    def count(batches: Batches) -> Batches:
+        class_of, firsts = assigned.astype(cell_type), np.arange(0, len(assigned), group_units, dtype=cell_type)
+        for parts in batched((units.astype(cell_type) for units in _units(batches)), _SLICES_AT_ONCE):
+            units = np.concatenate(parts)
+            own, rows = class_of.take(units), units * width
+            cells = np.concatenate([rows + np.roll(own, 1), rows + classes + np.roll(own, -1)])
+            cells, counts = np.unique(cells, return_counts=True)
+            bounds = pairwise([*np.searchsorted(cells, firsts * width), len(cells)])
+            for first, (start, end) in zip(firsts.tolist(), bounds):
+                if start < end:
+                    yield pa.record_batch(_sparse(first, cells[start:end] - first * width, counts[start:end]))
+
+    def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = key[0].as_py()
+        own = assigned[first : first + group_units]
+        counts = _dense(_rows(batches), len(own), classes)
+        cells, by_class = np.flatnonzero(counts), _by_class(counts, own).tobytes()
+        yield pa.record_batch(_sparse(first, cells, counts.take(cells)) | {"by_class": [by_class]})
+
+    partial = map_batches(sequences, count, _CONTEXTS)
+    return partial.groupBy("first_unit").applyInArrow(add, f"{_CONTEXTS}, by_class binary")
+
+
+def _sparse(first: int, cells: np.ndarray, counts: np.ndarray) -> dict[str, list]:
+    """Cells are stored as the steps between them, which are small."""
+    return {"first_unit": [first], "cells": [_packed(np.diff(cells, prepend=0))], "counts": [_packed(counts)]}
+
+
+def _dense(rows: Iterable[dict], units: int, classes: int) -> np.ndarray:
+    counts = np.zeros(units * 2 * classes)
+    for row in rows:
+        counts[_numbers(row["cells"]).cumsum()] += _numbers(row["counts"])
+    return counts.reshape(units, -1)
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """How many numbers there are, one byte for each, and then in full those that need more."""
+    small = np.minimum(numbers, 255).astype(np.uint8)
+    return len(small).to_bytes(8) + small.tobytes() + numbers[small == 255].astype(np.int64).tobytes()
+
+
+def _numbers(packed: bytes) -> np.ndarray:
+    numbers = np.frombuffer(packed, np.uint8, int.from_bytes(packed[:8]), 8).astype(np.int64)
+    numbers[numbers == 255] = np.frombuffer(packed[8 + len(numbers) :], np.int64)
+    return numbers
 
-    def count(batches: Batches) -> np.ndarray:
-        counts = np.zeros(shape[0] * shape[1])
-        for units in _units(batches):
-            own, rows = assigned[units], units * shape[1]
-            counts += np.bincount(rows + np.roll(own, 1), minlength=len(counts))
-            counts += np.bincount(rows + classes + np.roll(own, -1), minlength=len(counts))
-        return counts
 
-    return sum_over_tasks(sequences, count, shape)
+def _rows(batches: Batches) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
 
 
 def _by_class(contexts: np.ndarray, assigned: np.ndarray) -> np.ndarray:
     table = np.zeros((contexts.shape[1] // 2, contexts.shape[1]))
-    np.add.at(table, assigned, contexts)
+    for column, counts in enumerate(contexts.T):
+        table[:, column] = np.bincount(assigned, counts, len(table))
     return table
 
 

@@ -82,6 +82,17 @@ def test_a_score_is_the_sum_of_transitions_and_emissions(spark, order, broadcast
     assert_same_rows(scored, [(key, "extra", len(tokens(text)), score) for (key, text), score in zip(rows, scores)])
 
 
+@pytest.mark.side_by_side
+def test_every_frequent_word_finds_its_own_class_however_many_there_are(spark):
+    # In this made-up grammar all nouns and verbs end alike, so only their neighbours tell them apart.
+    nouns, verbs = ([f"{number}{kind}ing" for number in range(33_000)] for kind in "nv")
+    texts = [" ".join(f"the {noun} will {verb}" for noun, verb in zip(nouns[n::50], verbs[n::50])) for n in range(50)]
+    model = ClassLanguageModel.fit(documents(spark, texts * 2), settings=Settings(classes=12, passes=3, min_count=2))
+    classes = {row.word: row.word_class for row in model.word_classes().collect()}
+    assert model.lexicon.value.own_units == len(classes) == 66_003
+    assert set(map(classes.get, nouns)).isdisjoint(map(classes.get, verbs))
+
+
 @pytest.mark.side_by_side
 def test_without_training_rows_every_text_still_has_a_score(spark):
     model = ClassLanguageModel.fit(documents(spark, []), settings=SMALL)
