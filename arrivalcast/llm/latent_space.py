@@ -119,7 +119,8 @@ class LatentSpace:
         """The leading right singular vectors of the passage-by-term matrix A (Halko, Martinsson and Tropp, 2011).
 
         ``texts`` has a weight and a text, or its packed terms, per row. ``terms`` lists the columns of A to keep. A is
-        never formed: each step is one Spark job in which tasks multiply their passages into AᵀAQ, for a thin matrix Q.
+        never formed: each step is one Spark job in which tasks multiply their passages into AᵀAQ,
+        for a thin matrix Q.
         """
         places = np.full(TERMS, len(terms), np.int32)
         places[terms] = np.arange(len(terms))
