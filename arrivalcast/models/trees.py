@@ -19,6 +19,9 @@ FEATURES = "features"
 # Thresholds tried per input. Delays have a long tail, which fewer would lump together.
 BINS = 128
 
+# MLlib caches up to 400 bytes for each row, and a task reads its whole share of them for every level of a tree.
+ROWS_PER_TASK = 500_000
+
 
 @dataclass(frozen=True, eq=False)
 class TreeModel:
@@ -84,8 +87,23 @@ def _with_vector(encoding: Encoding, rows: DataFrame) -> DataFrame:
     return joined.select(*map(quoted, rows.columns), vector.alias(FEATURES, metadata=layout))
 
 
+def _in_bounded_tasks(examples: DataFrame, row_count: int) -> DataFrame:
+    """Deal many rows out by their number. They pack so tightly that one split of a file holds millions.
+
+    The shuffle also keeps the vectors, which MLlib reads three times. Boosting pairs rows with their running
+    predictions by position, so they are sorted: a partition that is computed again has the same order.
+    """
+    if row_count <= ROWS_PER_TASK:
+        return examples
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * math.ceil(row_count / (cores * ROWS_PER_TASK))
+    marked = examples.selectExpr("*", "xxhash64(*) AS _lot", "spark_partition_id() AS _source")
+    return marked.repartition(tasks, "_lot", "_source").sortWithinPartitions("_lot").drop("_lot", "_source")
+
+
 def _grow(estimator: DecisionTreeRegressor | GBTRegressor, data: TrainingSet) -> TreeModel:
     if not data.encoding.row_count:
         raise ModelError("0 rows are too few to grow a tree on")
     estimator.setParams(featuresCol=FEATURES, labelCol=data.inputs.label, predictionCol=PREDICTION)
-    return TreeModel(data.encoding, estimator.fit(_with_vector(data.encoding, data.rows)))
+    examples = _with_vector(data.encoding, data.rows).select(FEATURES, quoted(data.inputs.label))
+    return TreeModel(data.encoding, estimator.fit(_in_bounded_tasks(examples, data.encoding.row_count)))

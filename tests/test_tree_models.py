@@ -4,10 +4,13 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml import Estimator
+from pyspark.sql import functions as F
 
 from arrivalcast.errors import ModelError
+from arrivalcast.models import trees
 from arrivalcast.models.data import Inputs
-from arrivalcast.models.trees import TreeLearner
+from arrivalcast.models.trees import BoostedLearner, TreeLearner
 from arrivalcast.models.tuning import fit
 from arrivalcast.queries import modelling, scoring
 from arrivalcast.schema import CATEGORICAL_INPUTS, LABEL, MODEL_TABLE_COLUMNS, NUMERIC_INPUTS
@@ -104,3 +107,19 @@ def test_the_bins_do_not_follow_the_number_of_levels(spark):
 def test_a_tree_needs_rows(spark):
     with pytest.raises(ModelError, match="too few"):
         fit(TreeLearner(), spark.range(0).selectExpr("id", "id AS y"), Inputs(("id",), (), "y"))
+
+
+@pytest.mark.parametrize("learner", [TreeLearner(max_depth=2), BoostedLearner(trees=2, max_depth=2)])
+def test_trees_grow_on_every_row_in_tasks_of_bounded_size(spark, monkeypatch, learner):
+    sizes, plain_fit = [], Estimator.fit
+
+    def counting_fit(estimator, examples):
+        sizes.extend(count for _, count in examples.groupBy(F.spark_partition_id()).count().collect())
+        return plain_fit(estimator, examples)
+
+    monkeypatch.setattr(Estimator, "fit", counting_fit)
+    monkeypatch.setattr(trees, "ROWS_PER_TASK", 500, raising=False)
+    rows = spark.range(6000, numPartitions=1).selectExpr("id", "id % 4 AS x", "id % 4 AS y")
+    model = fit(learner, rows, Inputs(("id", "x"), (), "y"))
+    assert sum(sizes) == 6000 and max(sizes) < 600
+    assert model.predict(rows).where("abs(prediction - y) > 1e-9").isEmpty()
