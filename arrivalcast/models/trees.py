@@ -1,6 +1,7 @@
 """Regression trees and gradient-boosted trees, grown by MLlib."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -45,6 +46,21 @@ class TreeModel:
         vectors = _with_vector(self.encoding, rows)
         return [math.sqrt(squared) for squared in self.regressor.evaluateEachIteration(vectors, "squared")]
 
+    def rmse_by_depth(self, rows: DataFrame) -> list[float]:
+        """The error of a single tree cut to its root, to one split, to two, and so on, from one pass.
+
+        Splits are chosen greedily, so a tree that is cut at some depth is the one that was grown to that depth.
+        """
+        tree, label = self.regressor, quoted(self.regressor.getLabelCol())
+        placed = tree.transform(_with_vector(self.encoding, rows), {tree.leafCol: "_leaf"})
+        leaves = placed.groupBy("_leaf").agg(F.count(label), F.avg(label), F.var_pop(label)).collect()
+        paths, total = list(_predictions_on_paths(tree._call_java("rootNode"))), sum(leaf[1] for leaf in leaves)
+        squared = [0.0] * (tree.getMaxDepth() + 1)
+        for leaf, count, mean, variance in sorted(leaves):
+            for depth in range(len(squared)):
+                squared[depth] += count * (variance + (mean - paths[int(leaf)][: depth + 1][-1]) ** 2)
+        return [math.sqrt(error / total) for error in squared]
+
 
 @dataclass(frozen=True)
 class TreeLearner:
@@ -87,6 +103,16 @@ def _with_vector(encoding: Encoding, rows: DataFrame) -> DataFrame:
     return joined.select(*map(quoted, rows.columns), vector.alias(FEATURES, metadata=layout))
 
 
+def _predictions_on_paths(node, above: tuple[float, ...] = ()) -> Iterator[tuple[float, ...]]:
+    """For each leaf, from left to right as MLlib numbers them, the predictions of the nodes that lead to it."""
+    path = (*above, node.prediction())
+    if node.numDescendants():
+        yield from _predictions_on_paths(node.leftChild(), path)
+        yield from _predictions_on_paths(node.rightChild(), path)
+    else:
+        yield path
+
+
 def _in_bounded_tasks(examples: DataFrame, row_count: int) -> DataFrame:
     """Deal many rows out by their number. They pack so tightly that one split of a file holds millions.
 

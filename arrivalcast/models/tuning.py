@@ -1,12 +1,14 @@
 """Choosing among learners by cross-validation.
 
 Scaling and levels are learned within each fold, and learners share that work. Linear learners share one
-aggregate for all folds and penalties, and boosted ones that differ only in their rounds share one fit.
+aggregate for all folds and penalties. Boosted ones that differ only in their rounds share one fit, and so do
+single trees that differ only in their depth.
 """
 
 import logging
 import math
 from collections.abc import Hashable, Iterable, Mapping
+from contextlib import suppress
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 from operator import add
@@ -22,7 +24,7 @@ from arrivalcast.models.data import DELAY_INPUTS, Inputs, Model, TrainingSet, on
 from arrivalcast.models.design import Design, designs
 from arrivalcast.models.evaluation import evaluate
 from arrivalcast.models.linear import LinearLearner
-from arrivalcast.models.trees import BoostedLearner
+from arrivalcast.models.trees import BoostedLearner, TreeLearner
 from arrivalcast.operators.moments import Moments, grouped_moments
 from arrivalcast.session import concurrently
 
@@ -31,6 +33,10 @@ log = logging.getLogger(__name__)
 # From this many rows per core on, a fit keeps the cluster busy by itself.
 _BUSY_CORE_ROWS = 100_000
 
+# The parameter by which a learner's smaller models are the beginning of its larger ones.
+_EXTENTS = {BoostedLearner: "trees", TreeLearner: "max_depth"}
+_FIT_ERRORS = (ModelError, ValueError, PySparkException, Py4JJavaError)
+
 
 class Learner(Protocol):
     def fit(self, data: TrainingSet) -> Model:
@@ -83,11 +89,14 @@ class Folds:
         model = learner.fit(self._others[fold])
         return evaluate(model.predict(self.rows.where(f"fold = {fold}")), self.inputs.label).rmse
 
-    def rmse_by_tree_count(self, learner: BoostedLearner, fold: int) -> list[float | None]:
-        """As ``rmse``, for the model cut to its first tree, its first two, and so on."""
+    def rmse_by_extent(self, learner: BoostedLearner | TreeLearner, fold: int) -> dict[int, float]:
+        """As ``rmse``, for a boosted model cut to each number of trees, or a single tree cut to each depth."""
         if not self.can_validate(fold):
-            return [None] * learner.trees
-        return learner.fit(self._others[fold]).rmse_by_tree_count(self.rows.where(f"fold = {fold}"))
+            return {}
+        model, held_out = learner.fit(self._others[fold]), self.rows.where(f"fold = {fold}")
+        if isinstance(learner, BoostedLearner):
+            return dict(enumerate(model.rmse_by_tree_count(held_out), 1))
+        return dict(enumerate(model.rmse_by_depth(held_out)))
 
     def refit(self, learner: Learner) -> Model:
         """The model of all folds together."""
@@ -116,29 +125,40 @@ def cross_validate(
 
     At most ``parallelism`` fits run at a time. Each caches its rows, so the default is six for small
     tables and two for large ones. Later candidates are taken to be the costlier ones and start
-    first, so that the cheap ones fill the gaps.
+    first, so that the cheap ones fill the gaps. Those that only wait for another's fit come last.
     """
     spark = folds.rows.sparkSession
     if parallelism is None:
         parallelism = 6 if folds.total < _BUSY_CORE_ROWS * spark.sparkContext.defaultParallelism else 2
     failures, longest = {}, _longest_runs(candidates.values())
     curves = {
-        (learner, fold): once(partial(folds.rmse_by_tree_count, learner, fold))
+        (learner, fold): once(partial(folds.rmse_by_extent, learner, fold))
         for learner in longest.values()
         for fold in folds.numbers
     }
 
+    def is_cut(name: Hashable) -> bool:
+        return _extent(learner := candidates[name]) > 0 and longest[learner] != learner
+
+    def from_curve(learner: Learner, fold: int) -> float | None:
+        return curves[longest[learner], fold]().get(_extent(learner))
+
     def trial(name: Hashable, fold: int) -> float | None:
         try:
-            if isinstance(learner := candidates[name], BoostedLearner) and learner.trees > 0:
-                return curves[longest[learner], fold]()[learner.trees - 1]
-            return folds.rmse(learner, fold)
-        except (ModelError, ValueError, PySparkException, Py4JJavaError) as error:
+            if is_cut(name):
+                # The larger model may fail where this one would not, which is then fitted by itself.
+                with suppress(*_FIT_ERRORS):
+                    return from_curve(candidates[name], fold)
+            elif _extent(candidates[name]) > 0:
+                return from_curve(candidates[name], fold)
+            return folds.rmse(candidates[name], fold)
+        except _FIT_ERRORS as error:
             log.warning("candidate %s failed on fold %d: %s", name, fold, error)
             failures[name] = headline(error)
             return None
 
-    trials = {(name, fold): partial(trial, name, fold) for name in reversed(candidates) for fold in folds.numbers}
+    order = sorted(reversed(candidates), key=is_cut)
+    trials = {(name, fold): partial(trial, name, fold) for name in order for fold in folds.numbers}
     errors = dict(zip(trials, concurrently(spark, trials.values(), parallelism)))
     return {
         name: Validation(tuple(errors[name, fold] for fold in folds.numbers), failures.get(name)) for name in candidates
@@ -154,11 +174,17 @@ def best_candidate(validations: Mapping[Hashable, Validation]) -> Hashable:
     return min(errors, key=errors.get)
 
 
-def _longest_runs(learners: Iterable[Learner]) -> dict[BoostedLearner, BoostedLearner]:
-    """For each boosted learner, the one with the most trees among those that are otherwise the same."""
-    boosted = sorted((one for one in learners if isinstance(one, BoostedLearner)), key=lambda one: one.trees)
-    longest = {replace(learner, trees=0): learner for learner in boosted}
-    return {learner: longest[replace(learner, trees=0)] for learner in boosted}
+def _extent(learner: Learner) -> int:
+    """The rounds of a boosted learner, the depth of a single tree, and 0 for any other."""
+    return getattr(learner, _EXTENTS[type(learner)]) if type(learner) in _EXTENTS else 0
+
+
+def _longest_runs(learners: Iterable[Learner]) -> dict[Learner, Learner]:
+    """For each learner of trees, the one with the largest extent among those that are otherwise the same."""
+    growing = sorted((one for one in learners if _extent(one) > 0), key=_extent)
+    kinds = {learner: replace(learner, **{_EXTENTS[type(learner)]: 0}) for learner in growing}
+    longest = {kind: learner for learner, kind in kinds.items()}
+    return {learner: longest[kind] for learner, kind in kinds.items()}
 
 
 def _without[Sums: (Moments, Design)](parts: Mapping[Hashable, Sums], fold: int | None) -> Sums:

@@ -7,7 +7,7 @@ import pytest
 from arrivalcast.errors import ModelError
 from arrivalcast.jobs.model_training import CANDIDATES, SPLIT, Grid, search_grid, select_model, tune_tree_depth
 from arrivalcast.models.store import load_model
-from arrivalcast.models.trees import BoostedLearner
+from arrivalcast.models.trees import BoostedLearner, TreeLearner
 from arrivalcast.models.tuning import Folds, cross_validate
 from arrivalcast.operators.sampling import with_copy_numbers, with_split
 from arrivalcast.queries.modelling import grid_search_job, model_selection_job
@@ -110,3 +110,18 @@ def test_a_sampled_search_reports_a_failing_candidate_and_saves_all_scores(spark
     saved = load_model(spark, str(tmp_path))
     assert (saved.name, len(saved.validations["2"].fold_rmse)) == ("linear_2", 4)
     assert saved.model.encoding.row_count == fine.total_rows
+
+
+def test_shallower_trees_are_scored_from_the_deepest_fit_as_if_fitted_alone(spark, table_folder, monkeypatch):
+    folds = Folds(read_table(spark, table_folder).selectExpr("*", "pmod(Month, 2) AS fold"), 2)
+    alone, grown, plain_fit = {depth: folds.rmse(TreeLearner(depth), 0) for depth in (2, 6)}, [], TreeLearner.fit
+    monkeypatch.setattr(TreeLearner, "fit", lambda self, data: grown.append(self.max_depth) or plain_fit(self, data))
+    shared = cross_validate({depth: TreeLearner(depth) for depth in alone}, folds)
+    assert {depth: result.fold_rmse[0] for depth, result in shared.items()} == pytest.approx(alone, rel=1e-12)
+    assert grown == [6, 6]
+
+
+def test_a_depth_that_cannot_be_grown_does_not_fail_a_shallower_one(spark, table_folder):
+    folds = Folds(read_table(spark, table_folder).selectExpr("*", "pmod(Month, 2) AS fold"), 2)
+    results = cross_validate({depth: TreeLearner(depth) for depth in (1, 99)}, folds)
+    assert results[99].failure and results[1].mean_rmse > 0
