@@ -1,7 +1,7 @@
 """Fitting, tuning, choosing and saving models of arrival delay."""
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from itertools import product
@@ -60,9 +60,13 @@ def select_model(
     Returns one row per candidate. The held-out rows influence neither fit nor choice. With
     ``sample_fraction``, all this happens on a repeatable sample, for cheaper experiments.
     """
-    with _numbered(DELAY_INPUTS.usable(read_table(spark, table_path)), sample_fraction, seed) as rows:
-        train, test = (with_split(rows, SPLIT, seed).where(f"split = '{part}'").drop("split") for part in SPLIT)
-        folds = Folds(with_fold(train, fold_count, seed), fold_count)
+
+    def draw(rows: DataFrame) -> DataFrame:
+        return with_split(with_fold(rows, fold_count, seed), SPLIT, seed, by=rows.columns)
+
+    with _dealt(DELAY_INPUTS.usable(read_table(spark, table_path)), draw, sample_fraction, seed) as rows:
+        train, test = (rows.where(f"split = '{part}'").drop("split") for part in SPLIT)
+        folds = Folds(train, fold_count)
         validations = cross_validate(candidates, folds)
         best = best_candidate(validations)
         winner = NamedModel(best, folds.refit(candidates[best]), validations)
@@ -84,11 +88,17 @@ def select_model(
 
 
 @contextmanager
-def _numbered(rows: DataFrame, sample_fraction: float | None = None, seed: int = SEED) -> Iterator[DataFrame]:
-    """The rows, or a sample, with copies told apart: different flights can agree in all training columns."""
+def _dealt(
+    rows: DataFrame, draw: Callable[[DataFrame], DataFrame], sample_fraction: float | None = None, seed: int = SEED
+) -> Iterator[DataFrame]:
+    """The rows, or a sample, stored with the lots that ``draw`` adds, so that no later pass hashes them again.
+
+    Copies are told apart first: different flights can agree in all training columns.
+    """
     numbered = with_copy_numbers(rows)
+    chosen = numbered if sample_fraction is None else sample(numbered, sample_fraction, seed)
     with temporary_folder(rows.sparkSession) as folder:
-        yield write_table(numbered if sample_fraction is None else sample(numbered, sample_fraction, seed), folder)
+        yield write_table(draw(chosen), folder)
 
 
 @dataclass(frozen=True)
@@ -127,9 +137,14 @@ def search_grid(
     learners, parameters = {}, {}
     for number, candidate in enumerate(grid.candidates(), 1):
         learners[str(number)], parameters[str(number)] = candidate
-    with nullcontext(table) if fold_by and sample_fraction is None else _numbered(table, sample_fraction) as rows:
+
+    def draw(rows: DataFrame) -> DataFrame:
         assigned = f"pmod({fold_by}, {fold_count}) AS fold"
-        folds = Folds(rows.selectExpr("*", assigned) if fold_by else with_fold(rows, fold_count), fold_count)
+        return rows.selectExpr("*", assigned) if fold_by else with_fold(rows, fold_count)
+
+    without_lots = fold_by and sample_fraction is None
+    with nullcontext(draw(table)) if without_lots else _dealt(table, draw, sample_fraction) as rows:
+        folds = Folds(rows, fold_count)
         validations = cross_validate(learners, folds)
         if best := _best_if_any(validations):
             winner = NamedModel(f"{parameters[best][0]}_{best}", folds.refit(learners[best]), validations)
@@ -173,8 +188,8 @@ def tune_ridge_penalty(folds: Folds, penalties: Sequence[float] = (0.01, 0.1, 1.
 def tune_tree_depth(rows: DataFrame, model_folder: str, depths: Sequence[int] = (5, 8), seed: int = SEED) -> DataFrame:
     """Compare tree depths over random folds, then refit the best on all rows and save it."""
     learners = {depth: TreeLearner(depth, seed) for depth in depths}
-    with _numbered(DELAY_INPUTS.usable(rows)) as numbered:
-        folds = Folds(with_fold(numbered, FOLDS, seed), FOLDS)
+    with _dealt(DELAY_INPUTS.usable(rows), lambda numbered: with_fold(numbered, FOLDS, seed)) as dealt:
+        folds = Folds(dealt, FOLDS)
         best, scores = tune(folds, learners, "max_depth", "int")
         if best is not None:
             save_model(rows.sparkSession, NamedModel(f"tree_{best}", folds.refit(learners[best])), model_folder)

@@ -5,6 +5,7 @@ import math
 import pytest
 
 from arrivalcast.errors import ModelError
+from arrivalcast.jobs import model_training
 from arrivalcast.jobs.model_training import CANDIDATES, SPLIT, Grid, search_grid, select_model, tune_tree_depth
 from arrivalcast.models.store import load_model
 from arrivalcast.models.trees import BoostedLearner, TreeLearner
@@ -125,3 +126,10 @@ def test_a_depth_that_cannot_be_grown_does_not_fail_a_shallower_one(spark, table
     folds = Folds(read_table(spark, table_folder).selectExpr("*", "pmod(Month, 2) AS fold"), 2)
     results = cross_validate({depth: TreeLearner(depth) for depth in (1, 99)}, folds)
     assert results[99].failure and results[1].mean_rmse > 0
+
+
+def test_passes_over_the_folds_do_not_draw_the_lots_again(spark, table_folder, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(model_training, "Folds", lambda rows, count: rows.explain(True) or Folds(rows, count))
+    select_model(spark, table_folder, str(tmp_path), candidates={"ridge": CANDIDATES["ridge"]})
+    plan = capsys.readouterr().out
+    assert "fold" in plan and "xxhash64" not in plan
