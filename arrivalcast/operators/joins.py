@@ -1,6 +1,8 @@
 """Joining a large table to lookup tables of any size, whatever the skew of its keys."""
 
+import math
 from collections.abc import Sequence
+from statistics import median
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -9,6 +11,11 @@ from pyspark.sql import functions as F
 from arrivalcast.functions.sql import quoted
 from arrivalcast.sources.scratch import materialize
 
+# A task merges about this much of unpacked rows. They take some sixteen times their stored size.
+MERGED_BYTES_PER_TASK = 128 * 2**20
+_UNPACKING = 16
+_HASH_RANGES = 4096
+
 
 class Lookup(NamedTuple):
     """A lookup table and the key column that it shares, by name, with the rows it is joined to."""
@@ -22,14 +29,16 @@ def fits_broadcast(table: DataFrame) -> bool:
 
     Spark's estimate alone is no bound: it takes every text column of a file to be equally large.
     """
+    return _estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
 
+def _estimated_bytes(table: DataFrame) -> int:
     def size(plan) -> int:
         return int(str(plan.stats().sizeInBytes()))
 
     plan = table._jdf.queryExecution().optimizedPlan()
     sources = plan.collectLeaves()
-    source_bytes = sum(size(sources.apply(i)) for i in range(sources.size()))
-    return max(size(plan), source_bytes) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return max(size(plan), sum(size(sources.apply(i)) for i in range(sources.size())))
 
 
 def with_known_size(table: DataFrame) -> DataFrame:
@@ -44,9 +53,31 @@ def with_known_size(table: DataFrame) -> DataFrame:
 def merge_copies(table: DataFrame, count_as: str = "copies") -> DataFrame:
     """One row per distinct row, nulls being equal, with the number of times it occurs.
 
-    Copies are merged before the shuffle, so a record that is repeated without end is no hot spot.
+    Merging before the shuffle makes a task hold all distinct rows of its split. So a large table is first counted
+    by ranges of a hash, and if it has many distinct rows, they are dealt out to tasks of bounded size and merged there.
+    Overfull ranges are still merged before the shuffle, so a record that is repeated without end is no hot spot.
     """
-    return table.groupBy(*map(quoted, table.columns)).agg(F.expr(f"count(*) AS {quoted(count_as)}"))
+    columns = list(map(quoted, table.columns))
+
+    def merged(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*columns).agg(F.expr(f"count(*) AS {quoted(count_as)}"))
+
+    if table.isStreaming or _estimated_bytes(table) * _UNPACKING <= MERGED_BYTES_PER_TASK:
+        return merged(table)
+    rows_per_task = MERGED_BYTES_PER_TASK // (64 + 8 * len(columns))
+    digest = F.xxhash64(*columns)
+    ranges = table.select(digest.alias("digest")).groupBy(F.pmod("digest", F.lit(_HASH_RANGES)))
+    ranges = ranges.agg(F.count("*"), F.min("digest") / 2.0**64 + 0.5).collect()
+    # The lowest of n distinct hashes, scaled to between 0 and 1, lies near 1 / (n + 1).
+    if len(ranges) ** 2 <= (rows_per_task + len(ranges)) * sum(lowest for _, _, lowest in ranges):
+        return merged(table)
+    most = median(count for _, count, _ in ranges) + rows_per_task
+    tasks = math.ceil(sum(count for _, count, _ in ranges if count <= most) / rows_per_task)
+    tasks = max(tasks, table.sparkSession.sparkContext.defaultParallelism)
+    if not (overfull := [number for number, count, _ in ranges if count > most]):
+        return merged(table.repartition(tasks, *columns))
+    crowded = F.pmod(digest, F.lit(_HASH_RANGES)).isin(overfull)
+    return merged(table.where(~crowded).repartition(tasks, *columns)).union(merged(table.where(crowded)))
 
 
 def join_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:

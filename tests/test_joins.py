@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from arrivalcast.operators import joins
 from arrivalcast.operators.joins import fits_broadcast, hot_keys, join_lookup, merge_copies, with_known_size
 from arrivalcast.sources.scratch import materialize
 from arrivalcast.sources.tables import small_table
@@ -57,3 +58,15 @@ def test_a_long_column_of_a_wide_file_is_not_taken_for_small(spark, configure):
 
 def test_copies_are_counted_with_nulls_equal(lookup):
     assert_same_rows(merge_copies(lookup.union(lookup).select("k")), [("hot", 6), ("2", 2), (None, 2), ("unused", 2)])
+
+
+@pytest.mark.parametrize("repeats", [0, 30_000])
+def test_many_distinct_rows_are_merged_in_bounded_tasks(spark, monkeypatch, capsys, repeats):
+    monkeypatch.setattr(joins, "MERGED_BYTES_PER_TASK", 80_000, raising=False)
+    keys = spark.range(25_000 + repeats, numPartitions=1).selectExpr("if(id < 25000, id % 20000, NULL) AS k")
+    rows = keys.selectExpr("k", "nullif(string(k % 3), '0') AS `a.b`")
+    merged = merge_copies(rows)
+    assert_same_rows(merged, rows.groupBy("k", "`a.b`").count())
+    assert merged.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1200
+    merged.explain()
+    assert ("Union" in capsys.readouterr().out) == bool(repeats)
