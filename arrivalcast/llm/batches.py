@@ -148,27 +148,30 @@ def sum_over_tasks(rows: DataFrame, compute: Callable[[Batches], np.ndarray], sh
     """Add up one array of a fixed shape per task.
 
     The arrays are cut into slots and added in two levels, so no task holds many of them and only the
-    total reaches the application.
+    total reaches the application. Single precision travels as it is, and all sums are in double precision.
     """
-    schema = "slot int, bundle int, cells binary"
+    schema = "slot int, bundle int, kind string, cells binary"
 
     def partial_sums(batches: Batches) -> Batches:
-        cells = np.asarray(compute(batches), np.float64).ravel()
+        cells = np.ravel(compute(batches))
+        cells = cells if cells.dtype == np.float32 else np.asarray(cells, np.float64)
         bundle = TaskContext.get().partitionId() // _ARRAYS_PER_SUM
         for slot, start in enumerate(range(0, len(cells), _CELLS_PER_SLOT)):
             if (part := cells[start : start + _CELLS_PER_SLOT]).any():
                 yield _slot_row(slot, bundle, part)
 
     def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (np.frombuffer(cells.as_buffer()) for batch in batches for cells in batch["cells"])
-        yield _slot_row(key[0].as_py(), 0, sum(parts))
+        sent = (pair for batch in batches for pair in zip(batch["kind"].to_pylist(), batch["cells"]))
+        parts = (np.frombuffer(cells.as_buffer(), kind) for kind, cells in sent)
+        yield _slot_row(key[0].as_py(), 0, sum(parts, np.float64(0)))
 
     bundled = map_batches(rows, partial_sums, schema).groupBy("slot", "bundle").applyInArrow(add, schema)
     total = np.zeros(math.prod(shape))
-    for slot, _, cells in bundled.groupBy("slot").applyInArrow(add, schema).collect():
+    for slot, _, _, cells in bundled.groupBy("slot").applyInArrow(add, schema).collect():
         total[slot * _CELLS_PER_SLOT : (slot + 1) * _CELLS_PER_SLOT] = np.frombuffer(cells)
     return total.reshape(shape)
 
 
 def _slot_row(slot: int, bundle: int, cells: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"slot": np.int32([slot]), "bundle": np.int32([bundle]), "cells": [cells.tobytes()]})
+    keys = {"slot": np.int32([slot]), "bundle": np.int32([bundle])}
+    return pa.record_batch({**keys, "kind": [cells.dtype.str], "cells": [cells.tobytes()]})

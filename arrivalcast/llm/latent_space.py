@@ -7,8 +7,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from arrivalcast.llm.batches import Batches, slices, sum_over_tasks
-from arrivalcast.llm.ragged import Words, from_strings, offsets_of, ranges
+from arrivalcast.llm.batches import BATCH_BYTES, Batches, slices, sum_over_tasks
+from arrivalcast.llm.ragged import Words, from_strings, offsets_of, ranges, string_hashes
 
 # Words are hashed into this many terms, so the statistics have one size for every corpus. The last is padding.
 TERMS = 2**20
@@ -18,7 +18,7 @@ _OVERSAMPLING = 16
 _POWER_STEPS = 2
 _FITTED_PASSAGES = 4096
 _ROWS_AT_ONCE = 256
-_ADDED_AT_ONCE = 4
+_DENSE_TERMS = 96
 
 
 def plain_words(texts: pa.Array) -> Words:
@@ -38,7 +38,7 @@ def terms_of(hashes: np.ndarray) -> np.ndarray:
 def packed_terms(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """The number of words in each text, and their terms as bytes, which spare later passes the splitting."""
     words = plain_words(texts)
-    terms = terms_of(words.hashes())
+    terms = terms_of(string_hashes(words.vocabulary)).take(words.codes)
     buffers = [None, pa.py_buffer((words.offsets * terms.itemsize).astype(np.int32)), pa.py_buffer(terms)]
     return words.lengths, pa.Array.from_buffers(pa.binary(), len(texts), buffers)
 
@@ -57,7 +57,7 @@ def inverse_document_frequencies(texts: DataFrame) -> np.ndarray:
         for part in slices(batches):
             terms, offsets = _terms_and_offsets(part.columns[0])
             held = np.sort(np.repeat(np.arange(len(part)) * TERMS, np.diff(offsets)) + terms)
-            counts += np.bincount(held[np.diff(held, prepend=-1) > 0] % TERMS, minlength=TERMS)
+            np.add.at(counts, held[np.diff(held, prepend=-1) > 0] % TERMS, 1.0)
             counts[_BLANK] += len(part)
         return counts
 
@@ -101,6 +101,38 @@ class Passages:
         return np.sqrt(np.maximum(squares, 1e-12))
 
 
+class _TermCounts:
+    """How often each of ``size`` terms stands in each row of ``places``, as a matrix. Higher places are left out.
+
+    A few terms make up much of any text. Their counts are a dense matrix, which multiplies fast, and only the other
+    terms are added one occurrence at a time.
+    """
+
+    def __init__(self, places: np.ndarray, size: int):
+        cells = np.flatnonzero(places < size)
+        rows, terms = cells // places.shape[1], places.take(cells)
+        self.frequent = np.argsort(np.bincount(terms, minlength=size))[-_DENSE_TERMS:]
+        columns = np.full(size, -1)
+        columns[self.frequent] = np.arange(len(self.frequent))
+        columns = columns.take(terms)
+        common, rare = np.flatnonzero(columns >= 0), np.flatnonzero(columns < 0)
+        self.dense = np.zeros((len(places), len(self.frequent)), np.float32)
+        np.add.at(self.dense.ravel(), (rows * len(self.frequent) + columns).take(common), np.float32(1))
+        self.rows, self.terms = rows.take(rare), terms.take(rare)
+
+    def times(self, table: np.ndarray) -> np.ndarray:
+        """The product with a table that has a row for each term."""
+        sums = self.dense @ table[self.frequent]
+        _add_runs(sums, np.bincount(self.rows), table, self.terms)
+        return sums
+
+    def add_transposed_times(self, table: np.ndarray, total: np.ndarray) -> None:
+        """Add the product of the transposed matrix and a table to ``total``."""
+        total[self.frequent] += self.dense.T @ table
+        by_term = np.sort(self.terms.astype(np.int64) << 32 | self.rows) & 0xFFFFFFFF
+        _add_runs(total, np.bincount(self.terms), table, by_term)
+
+
 @dataclass(frozen=True)
 class LatentSpace:
     """A linear map from TF-IDF vectors to a few dimensions.
@@ -143,50 +175,42 @@ class LatentSpace:
 
     def embed(self, passages: Passages) -> np.ndarray:
         """The coordinates of each passage's TF-IDF vector, scaled to length one before it is projected."""
-        sums = _added_rows(self.loadings, self.places.take(passages.terms))
-        return (sums[passages.first] + sums[passages.first + 1]) / passages.norms(self.weights)[:, None]
+        sums = self._counts(passages).times(self.loadings)
+        vectors = (sums[:-1] + sums[1:]).take(passages.first, axis=0)
+        vectors /= passages.norms(self.weights)[:, None]
+        return vectors
+
+    def _counts(self, passages: Passages) -> _TermCounts:
+        return _TermCounts(self.places.take(passages.terms), len(self.loadings) - 1)
 
     def _back_projected(self, batches: Batches) -> np.ndarray:
         """For each kept term, the sum of the embeddings of the passages that hold it, by its count and their weight."""
         total = np.zeros((len(self.loadings) - 1, self.loadings.shape[1]))
-        for part in slices(batches):
+        for part in slices(batches, BATCH_BYTES):
             whole, row_weights = Passages.cut(*_terms_and_offsets(part["text"]), self.stride), part["weight"].to_numpy()
             subtotal = np.zeros(total.shape, np.float32)
             for start in range(0, len(whole.first), _FITTED_PASSAGES):
                 passages = whole.part(start, _FITTED_PASSAGES)
-                places = self.places.take(passages.terms)
-                by_row, scales = _added_rows(self.loadings, places), np.zeros((len(places) - 1, 1), np.float32)
+                counts = self._counts(passages)
+                by_row, scales = counts.times(self.loadings), np.zeros((len(passages.terms) - 1, 1), np.float32)
                 scales[passages.first, 0] = row_weights[passages.owners] / passages.norms(self.weights) ** 2
                 scaled = by_row[:-1] + by_row[1:]
                 scaled *= scales
                 by_row[0], by_row[-1] = scaled[0], scaled[-1]
                 np.add(scaled[:-1], scaled[1:], out=by_row[1:-1])
-                cells = np.flatnonzero(places < len(total))
-                _add_at(subtotal, places.take(cells), by_row, cells // self.stride)
+                counts.add_transposed_times(by_row, subtotal)
             total += subtotal
-        return total
-
-
-def _added_rows(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """``table[rows].sum(axis=1)``, in steps that fit the processor's cache."""
-    sums = table.take(rows[:, 0], axis=0)
-    for start in range(0, len(rows), _ROWS_AT_ONCE):
-        part = sums[start : start + _ROWS_AT_ONCE]
-        for column in rows[start : start + _ROWS_AT_ONCE, 1:].T:
-            part += table.take(column, axis=0)
-    return sums
-
-
-def _add_at(total: np.ndarray, places: np.ndarray, table: np.ndarray, rows: np.ndarray) -> None:
-    """``np.add.at(total, places, table[rows])``, made fast by adding up each place's rows a few at a time."""
-    rows = np.sort(places.astype(np.int64) << 32 | rows) & 0xFFFFFFFF
-    counts = np.bincount(places)
-    places = np.flatnonzero(counts)
-    counts = counts[places]
-    while len(places):
-        starts, (bundles, spare) = offsets_of(counts)[:-1], np.divmod(counts, _ADDED_AT_ONCE)
-        for count in range(1, _ADDED_AT_ONCE):
-            chosen = spare == count
-            total[places[chosen]] += _added_rows(table, rows[starts[chosen, None] + np.arange(count)])
-        table = _added_rows(table, rows[ranges(starts + spare, counts - spare)].reshape(-1, _ADDED_AT_ONCE))
-        rows, places, counts = np.arange(len(table)), places[bundles > 0], bundles[bundles > 0]
+        return total.astype(np.float32)
+
+
+def _add_runs(total: np.ndarray, lengths: np.ndarray, table: np.ndarray, rows: np.ndarray) -> None:
+    """Cut ``table[rows]`` into runs of the given lengths, and add the n-th run to the n-th row of ``total``.
+
+    Runs of one length are added side by side, in steps that fit the processor's cache.
+    """
+    starts = offsets_of(lengths)
+    for length in np.flatnonzero(np.bincount(lengths)[1:]) + 1:
+        runs, step = np.flatnonzero(lengths == length), max(_ROWS_AT_ONCE // length, 1)
+        members = rows.take(np.arange(length)[:, None] + starts.take(runs))
+        for first in range(0, len(runs), step):
+            total[runs[first : first + step]] += table.take(members[:, first : first + step], axis=0).sum(axis=0)

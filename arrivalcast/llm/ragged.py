@@ -55,7 +55,8 @@ def scrambled(hashes: np.ndarray) -> np.ndarray:
 
 def string_hashes(strings: pa.Array) -> np.ndarray:
     """An unsigned 64-bit hash of each string."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, strings.cast(pa.binary()).to_numpy(False)), np.uint64)
+    digests = map(xxhash.xxh3_64_digest, strings.cast(pa.binary()).to_numpy(False).tolist())
+    return np.frombuffer(b"".join(digests), ">u8").astype(np.uint64)
 
 
 @dataclass(frozen=True)
@@ -76,8 +77,9 @@ class Words:
 
     def respelled(self, vocabulary: pa.Array) -> "Words":
         """The same words in another spelling, without those that it makes empty."""
-        stays = (pc.binary_length(vocabulary).to_numpy() > 0)[self.codes]
-        return Words(vocabulary, self.codes[stays], offsets_of(stays)[self.offsets])
+        stays = (pc.binary_length(vocabulary).to_numpy() > 0).take(self.codes)
+        dropped_before = np.searchsorted(np.flatnonzero(~stays), self.offsets)
+        return Words(vocabulary, self.codes[stays], self.offsets - dropped_before)
 
     @property
     def lengths(self) -> np.ndarray:
@@ -90,4 +92,4 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """For each word, a hash of its spelling."""
-        return string_hashes(self.vocabulary)[self.codes]
+        return string_hashes(self.vocabulary).take(self.codes)

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from arrivalcast.llm import latent_space
 from arrivalcast.llm.decontamination import Decontaminator, common_subsequence_length
 from arrivalcast.llm.latent_space import LatentSpace, Passages, inverse_document_frequencies, plain_words, terms_of
 from arrivalcast.llm.queries import benchmark_leaks
@@ -186,3 +187,23 @@ def test_the_space_is_that_of_all_passages_of_the_corpus(spark):
     scales = np.sqrt([1] + [1 / len(texts)] * len(texts))[:, None]
     expected = np.linalg.svdvals(scales * dense / passages.norms(space.weights)[:, None])
     np.testing.assert_allclose(np.linalg.norm(scales * space.embed(passages), axis=0), expected, rtol=1e-3)
+
+
+def test_only_the_rarer_kept_terms_are_embedded_one_occurrence_at_a_time():
+    class Loadings(np.ndarray):
+        fetched = 0
+
+        def take(self, rows, axis):
+            Loadings.fetched += np.size(rows) * (self is space.loadings)
+            return np.asarray(self).take(rows, axis)
+
+    generator, kept = np.random.default_rng(3), 600
+    hashes = generator.zipf(1.2, 40_000).astype(np.uint64)
+    passages = Passages.cut(hashes, np.array([0, 0, 5, 900, len(hashes)]), 16)
+    places, weights = np.minimum(np.arange(latent_space.TERMS), kept), np.ones(latent_space.TERMS, np.float32)
+    loadings = np.vstack([generator.normal(size=(kept, 5)), np.zeros(5)]).astype(np.float32)
+    space = LatentSpace(weights, places, loadings.view(Loadings), 16)
+    windows = np.hstack([passages.terms[passages.first], passages.terms[passages.first + 1]])
+    expected = loadings[places[windows]].sum(axis=1) / passages.norms(weights)[:, None]
+    np.testing.assert_allclose(space.embed(passages), expected, atol=1e-5)
+    assert 0 < Loadings.fetched < len(hashes) / 4
