@@ -30,6 +30,7 @@ BATCH_BYTES = 4 * SLICE_BYTES
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CELLS_PER_SLOT = 2**16
 _ARRAYS_PER_SUM = 128
+_SLOTS_PER_FETCH = 8
 _SHIPPED_TO = WeakSet()
 
 
@@ -76,13 +77,17 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
 
     def run(batches: Batches) -> Batches:
         yield from function(batches)
-        # The worker outlives the task, and would otherwise keep what Arrow and NumPy have freed.
-        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-            pool.release_unused()
+        release_memory()
 
     return rows.mapInArrow(run, schema)
 
 
+def release_memory() -> None:
+    """Hand back what Arrow and NumPy have freed. Workers and the application outlive a step, and would keep it."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def map_groups(rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], pa.Table], schema: str):
     """``applyInArrow`` for functions that use this library. The caller bounds the size of a group."""
     prepare_workers(rows.sparkSession)
@@ -148,7 +153,8 @@ def sum_over_tasks(rows: DataFrame, compute: Callable[[Batches], np.ndarray], sh
     """Add up one array of a fixed shape per task.
 
     The arrays are cut into slots and added in two levels, so no task holds many of them and only the
-    total reaches the application. Single precision travels as it is, and all sums are in double precision.
+    total reaches the application, a few megabytes at a time. Single precision travels as it is, and all sums are in
+    double precision.
     """
     schema = "slot int, bundle int, kind string, cells binary"
 
@@ -167,8 +173,10 @@ def sum_over_tasks(rows: DataFrame, compute: Callable[[Batches], np.ndarray], sh
 
     bundled = map_batches(rows, partial_sums, schema).groupBy("slot", "bundle").applyInArrow(add, schema)
     total = np.zeros(math.prod(shape))
-    for slot, _, _, cells in bundled.groupBy("slot").applyInArrow(add, schema).collect():
+    fetches = bundled.repartitionById(math.ceil(total.size / (_CELLS_PER_SLOT * _SLOTS_PER_FETCH)) or 1, "slot")
+    for slot, _, _, cells in fetches.groupBy("slot").applyInArrow(add, schema).toLocalIterator():
         total[slot * _CELLS_PER_SLOT : (slot + 1) * _CELLS_PER_SLOT] = np.frombuffer(cells)
+    release_memory()
     return total.reshape(shape)
 
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from arrivalcast.llm.batches import BATCH_BYTES, Batches, slices, sum_over_tasks
+from arrivalcast.llm.batches import BATCH_BYTES, Batches, release_memory, slices, sum_over_tasks
 from arrivalcast.llm.ragged import Words, from_strings, offsets_of, ranges, string_hashes
 
 # Words are hashed into this many terms, so the statistics have one size for every corpus. The last is padding.
@@ -158,14 +158,16 @@ class LatentSpace:
         places[terms] = np.arange(len(terms))
 
         def spanned_by(basis: np.ndarray) -> "LatentSpace":
-            loadings = np.vstack([basis * weights[terms, None], np.zeros(basis.shape[1])])
-            return cls(weights, places, loadings.astype(np.float32), stride)
+            loadings = np.zeros((len(terms) + 1, basis.shape[1]), np.float32)
+            np.multiply(basis, weights[terms, None], out=loadings[:-1])
+            return cls(weights, places, loadings, stride)
 
         def gram_times(basis: np.ndarray) -> np.ndarray:
             shared = texts.sparkSession.sparkContext.broadcast(spanned_by(basis))
+            release_memory()
             product = sum_over_tasks(texts, lambda batches: shared.value._back_projected(batches), basis.shape)
             shared.destroy()
-            return product * weights[terms, None]
+            return np.multiply(product, weights[terms, None], out=product)
 
         product = np.random.default_rng(0).normal(size=(len(terms), min(rank + _OVERSAMPLING, len(terms))))
         for _ in range(_POWER_STEPS + 1):

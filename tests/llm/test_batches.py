@@ -1,5 +1,6 @@
 """The helpers that the text operators share."""
 
+import tracemalloc
 from itertools import accumulate
 
 import numpy as np
@@ -52,3 +53,17 @@ def test_a_sample_is_the_lowest_hashes_of_the_distinct_rows_in_any_layout(spark)
     rows = spark.range(9000).select(F.least("id", F.lit(6000)).alias("id"))
     lowest = rows.distinct().orderBy(F.shiftrightunsigned(F.xxhash64("id"), 11)).limit(300)
     assert_same_rows(tables.hash_sample(rows.repartition(5), F.col("id"), 300).drop("position"), lowest)
+
+
+def test_a_large_sum_is_not_held_twice_by_the_application(spark):
+    def tenths(batches):
+        return np.full(2**22, sum(map(len, batches)) / 10, np.float32)
+
+    tracemalloc.start()
+    try:
+        total = sum_over_tasks(spark.range(3, numPartitions=3), tenths, (2**22,))
+        held, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert (total == 3 * float(np.float32(0.1))).all()
+    assert peak - held < total.nbytes / 4
