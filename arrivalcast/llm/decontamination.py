@@ -46,7 +46,7 @@ _LEAK = (
     "item_id bigint, kind string, cosine double, lcs_share double, answer_share double, "
     "start_word bigint, end_word bigint"
 )
-_PASSAGES_AT_ONCE = 512
+_PASSAGES_AT_ONCE = 2048
 _LETTERS_AT_ONCE = 2**14
 
 

@@ -1,5 +1,6 @@
 """Latent semantic analysis: passages as TF-IDF vectors, and their leading singular vectors by randomised SVD."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -7,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from arrivalcast.llm.batches import BATCH_BYTES, Batches, release_memory, slices, sum_over_tasks
+from arrivalcast.llm.batches import Batches, release_memory, slices, sum_over_tasks
 from arrivalcast.llm.ragged import Words, from_strings, offsets_of, ranges, string_hashes
 
 # Words are hashed into this many terms, so the statistics have one size for every corpus. The last is padding.
@@ -16,9 +17,10 @@ _BLANK = TERMS - 1
 
 _OVERSAMPLING = 16
 _POWER_STEPS = 2
-_FITTED_PASSAGES = 4096
+_FITTED_PASSAGES = 2**15
 _ROWS_AT_ONCE = 256
 _DENSE_TERMS = 96
+_PAIR_CELLS = 2**22
 
 
 def plain_words(texts: pa.Array) -> Words:
@@ -92,6 +94,10 @@ class Passages:
         first, owners, starts = (values[start : start + count] for values in (self.first, self.owners, self.starts))
         return Passages(self.terms[first[0] : first[-1] + 2], first - first[0], owners, starts)
 
+    def take(self, chosen: np.ndarray) -> "Passages":
+        """The passages with the given numbers."""
+        return Passages(self.terms, self.first[chosen], self.owners[chosen], self.starts[chosen])
+
     def norms(self, weights: np.ndarray) -> np.ndarray:
         """The length of each TF-IDF vector. The n-th occurrence of a term adds 2n - 1 to its squared count."""
         terms = np.sort(np.hstack([self.terms[self.first], self.terms[self.first + 1]]))
@@ -126,11 +132,75 @@ class _TermCounts:
         _add_runs(sums, np.bincount(self.rows), table, self.terms)
         return sums
 
-    def add_transposed_times(self, table: np.ndarray, total: np.ndarray) -> None:
-        """Add the product of the transposed matrix and a table to ``total``."""
-        total[self.frequent] += self.dense.T @ table
-        by_term = np.sort(self.terms.astype(np.int64) << 32 | self.rows) & 0xFFFFFFFF
-        _add_runs(total, np.bincount(self.terms), table, by_term)
+
+@dataclass(frozen=True)
+class _Gram:
+    """How often two terms share a passage, each passage counting by its weight over its squared length.
+
+    ``ranks`` numbers the ``size`` kept terms from common to rare, and gives all others ``size``. Nearly all pairs
+    hold one of the common terms. Those are summed once, in a table of bounded size. The pairs of two rare terms
+    would fit no such table, so they are taken from the passages for every product.
+    """
+
+    weights: np.ndarray
+    ranks: np.ndarray
+    size: int
+    stride: int
+
+    @property
+    def common(self) -> int:
+        return min(_PAIR_CELLS // self.size, self.size)
+
+    def common_pairs(self, batches: Batches) -> np.ndarray:
+        """The sums for pairs of words, by their lower and higher rank. A last row pairs every word with itself."""
+        sums, own = np.zeros((self.common + 1, self.size)), np.zeros(self.size)
+        for passages, row_weights in self._passages(batches):
+            ranks = self.ranks.take(passages.terms)
+            cells = np.flatnonzero(ranks < self.size)
+            rows, words = cells // self.stride, ranks.take(cells)
+            scales = np.zeros(len(ranks))
+            scales[passages.first] = row_weights / passages.norms(self.weights) ** 2
+            # Words of one row share the passage that ends there too, words of neighbouring rows only one passage.
+            apart, together = scales.take(rows), (scales + np.roll(scales, 1)).take(rows)
+            own += np.bincount(words, together, self.size)
+            ends, places = np.cumsum(np.bincount(rows, minlength=len(ranks) + 1)), np.arange(1, len(rows) + 1)
+            near, reach = (ends.take(rows + step) - places for step in (0, 1))
+            # Ordered by how many words follow within reach, those with a partner at some distance are one stretch.
+            order = np.argsort(reach.astype(np.min_scalar_type(2 * self.stride)), kind="stable")
+            firsts, near, apart, together = (values.take(order) for values in (words, near, apart, together))
+            for distance, start in enumerate(np.cumsum(np.bincount(reach))[:-1].tolist(), 1):
+                one, other = firsts[start:], words[distance:].take(order[start:])
+                cells = np.minimum(np.minimum(one, other), self.common) * self.size + np.maximum(one, other)
+                np.add.at(sums.ravel(), cells, np.where(near[start:] >= distance, together[start:], apart[start:]))
+        sums[-1] = own
+        return sums.astype(np.float32)
+
+    def rare_pairs_times(self, table: np.ndarray, batches: Batches) -> np.ndarray:
+        """The sums for pairs of two rare words, times a table that has a row for each rare term."""
+        total, own = np.zeros(table.shape), np.zeros(len(table))
+        for passages, row_weights in self._passages(batches):
+            ranks = self.ranks.take(passages.terms) - self.common
+            counts = np.count_nonzero((ranks >= 0) & (ranks < len(table)), axis=1)
+            chosen = np.flatnonzero((counts[:-1] + counts[1:]).take(passages.first) > 1)
+            passages = passages.take(chosen)
+            scales = row_weights[chosen] / passages.norms(self.weights) ** 2
+            ranks = np.hstack([ranks[passages.first], ranks[passages.first + 1]])
+            cells = np.flatnonzero((ranks >= 0) & (ranks < len(table)))
+            rows, words = cells // ranks.shape[1], ranks.take(cells)
+            sums, subtotal = np.zeros((len(ranks), table.shape[1]), np.float32), np.zeros_like(table)
+            _add_runs(sums, np.bincount(rows), table, words)
+            sums *= scales.astype(np.float32)[:, None]
+            _add_runs(subtotal, np.bincount(words), sums, np.sort(words.astype(np.int64) << 32 | rows) & 0xFFFFFFFF)
+            total += subtotal
+            own += np.bincount(words, scales.take(rows), len(table))
+        return (total - own[:, None] * table).astype(np.float32)
+
+    def _passages(self, batches: Batches) -> Iterator[tuple[Passages, np.ndarray]]:
+        for part in slices(batches):
+            whole, row_weights = Passages.cut(*_terms_and_offsets(part["text"]), self.stride), part["weight"].to_numpy()
+            for start in range(0, len(whole.first), _FITTED_PASSAGES):
+                passages = whole.part(start, _FITTED_PASSAGES)
+                yield passages, row_weights[passages.owners]
 
 
 @dataclass(frozen=True)
@@ -151,59 +221,48 @@ class LatentSpace:
         """The leading right singular vectors of the passage-by-term matrix A (Halko, Martinsson and Tropp, 2011).
 
         ``texts`` has a weight and a text, or its packed terms, per row. ``terms`` lists the columns of A to keep. A is
-        never formed: each step is one Spark job in which tasks multiply their passages into AᵀAQ,
-        for a thin matrix Q.
+        never formed. One Spark job sums the rows of AᵀA that belong to common terms, and each step is one more, in
+        which tasks multiply the rest of AᵀA by a thin matrix Q.
         """
-        places = np.full(TERMS, len(terms), np.int32)
-        places[terms] = np.arange(len(terms))
+        context, by_rank = texts.sparkSession.sparkContext, np.argsort(weights[terms], kind="stable")
+
+        def numbered(listed: np.ndarray) -> np.ndarray:
+            numbers = np.full(TERMS, len(listed), np.int32)
+            numbers[listed] = np.arange(len(listed))
+            return numbers
 
-        def spanned_by(basis: np.ndarray) -> "LatentSpace":
-            loadings = np.zeros((len(terms) + 1, basis.shape[1]), np.float32)
-            np.multiply(basis, weights[terms, None], out=loadings[:-1])
-            return cls(weights, places, loadings, stride)
+        gram = context.broadcast(local := _Gram(weights, numbered(terms[by_rank]), len(terms), stride))
+        common = local.common
+        pairs = sum_over_tasks(texts, lambda batches: gram.value.common_pairs(batches), (common + 1, len(terms)))
 
         def gram_times(basis: np.ndarray) -> np.ndarray:
-            shared = texts.sparkSession.sparkContext.broadcast(spanned_by(basis))
-            release_memory()
-            product = sum_over_tasks(texts, lambda batches: shared.value._back_projected(batches), basis.shape)
-            shared.destroy()
-            return np.multiply(product, weights[terms, None], out=product)
+            table = (basis * weights[terms, None])[by_rank]
+            product = pairs[:-1].T @ table[:common] + pairs[-1, :, None] * table
+            product[:common] += pairs[:-1] @ table
+            if len(rest := product[common:]):
+                rare = context.broadcast(table[common:].astype(np.float32))
+                release_memory()
+                rest += sum_over_tasks(texts, lambda part: gram.value.rare_pairs_times(rare.value, part), rest.shape)
+                rare.destroy()
+            return product[np.argsort(by_rank)] * weights[terms, None]
 
         product = np.random.default_rng(0).normal(size=(len(terms), min(rank + _OVERSAMPLING, len(terms))))
         for _ in range(_POWER_STEPS + 1):
             basis = np.linalg.qr(product).Q
             product = gram_times(basis)
-        return spanned_by(basis @ np.linalg.eigh(basis.T @ product).eigenvectors[:, ::-1][:, :rank])
+        gram.destroy()
+        directions = basis @ np.linalg.eigh(basis.T @ product).eigenvectors[:, ::-1][:, :rank]
+        loadings = np.zeros((len(terms) + 1, directions.shape[1]), np.float32)
+        np.multiply(directions, weights[terms, None], out=loadings[:-1])
+        return cls(weights, numbered(terms), loadings, stride)
 
     def embed(self, passages: Passages) -> np.ndarray:
         """The coordinates of each passage's TF-IDF vector, scaled to length one before it is projected."""
-        sums = self._counts(passages).times(self.loadings)
+        sums = _TermCounts(self.places.take(passages.terms), len(self.loadings) - 1).times(self.loadings)
         vectors = (sums[:-1] + sums[1:]).take(passages.first, axis=0)
         vectors /= passages.norms(self.weights)[:, None]
         return vectors
 
-    def _counts(self, passages: Passages) -> _TermCounts:
-        return _TermCounts(self.places.take(passages.terms), len(self.loadings) - 1)
-
-    def _back_projected(self, batches: Batches) -> np.ndarray:
-        """For each kept term, the sum of the embeddings of the passages that hold it, by its count and their weight."""
-        total = np.zeros((len(self.loadings) - 1, self.loadings.shape[1]))
-        for part in slices(batches, BATCH_BYTES):
-            whole, row_weights = Passages.cut(*_terms_and_offsets(part["text"]), self.stride), part["weight"].to_numpy()
-            subtotal = np.zeros(total.shape, np.float32)
-            for start in range(0, len(whole.first), _FITTED_PASSAGES):
-                passages = whole.part(start, _FITTED_PASSAGES)
-                counts = self._counts(passages)
-                by_row, scales = counts.times(self.loadings), np.zeros((len(passages.terms) - 1, 1), np.float32)
-                scales[passages.first, 0] = row_weights[passages.owners] / passages.norms(self.weights) ** 2
-                scaled = by_row[:-1] + by_row[1:]
-                scaled *= scales
-                by_row[0], by_row[-1] = scaled[0], scaled[-1]
-                np.add(scaled[:-1], scaled[1:], out=by_row[1:-1])
-                counts.add_transposed_times(by_row, subtotal)
-            total += subtotal
-        return total.astype(np.float32)
-
 
 def _add_runs(total: np.ndarray, lengths: np.ndarray, table: np.ndarray, rows: np.ndarray) -> None:
     """Cut ``table[rows]`` into runs of the given lengths, and add the n-th run to the n-th row of ``total``.

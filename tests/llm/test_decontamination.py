@@ -207,3 +207,45 @@ def test_only_the_rarer_kept_terms_are_embedded_one_occurrence_at_a_time():
     expected = loadings[places[windows]].sum(axis=1) / passages.norms(weights)[:, None]
     np.testing.assert_allclose(space.embed(passages), expected, atol=1e-5)
     assert 0 < Loadings.fetched < len(hashes) / 4
+
+
+@pytest.mark.parametrize("common", [1, 25, 299])
+def test_the_space_does_not_depend_on_how_many_pairs_are_summed_ahead(common, monkeypatch):
+    generator, kept = np.random.default_rng(5), 300
+    terms, offsets = (generator.zipf(1.2, 6000) % 1000).astype(np.int32), np.array([0, 0, 1, 20, 52, 900, 6000])
+    row_weights, weights = generator.random(6), generator.random(latent_space.TERMS, np.float32)
+    texts = pa.record_batch({"weight": row_weights, "text": [row.tobytes() for row in np.split(terms, offsets[1:-1])]})
+    passages = Passages.cut(terms, offsets, 16)
+    windows = np.hstack([passages.terms[passages.first], passages.terms[passages.first + 1]])
+    dense = (windows[:, :, None] == np.arange(kept)).sum(axis=1) / passages.norms(weights)[:, None]
+
+    monkeypatch.setattr(latent_space, "_PAIR_CELLS", common * kept)
+    monkeypatch.setattr(latent_space, "_FITTED_PASSAGES", 50)
+    gram = latent_space._Gram(weights, np.minimum(np.arange(latent_space.TERMS), kept), kept, 16)
+    pairs = gram.common_pairs([texts])
+    whole = np.diag(pairs[-1])
+    whole[:common] += pairs[:-1]
+    whole[:, :common] += pairs[:-1].T
+    whole[common:, common:] += gram.rare_pairs_times(np.eye(kept - common, dtype=np.float32), [texts])
+    np.testing.assert_allclose(whole, dense.T * row_weights[passages.owners] @ dense, rtol=1e-4, atol=1e-6)
+
+
+def test_the_pairs_of_common_terms_are_summed_once_for_all_steps(spark, monkeypatch):
+    passes, plain_sum = [], latent_space.sum_over_tasks
+    monkeypatch.setattr(latent_space, "sum_over_tasks", lambda *given: passes.append(given) or plain_sum(*given))
+    texts = [prose(n, 30) for n in range(20)]
+    terms, weights = np.unique(terms_of(plain_words(pa.array(texts)).hashes())), np.ones(latent_space.TERMS, np.float32)
+    LatentSpace.fit(documents(spark, texts).selectExpr("1D AS weight", "text"), terms, weights, rank=6, stride=16)
+    assert len(passes) == 1
+
+
+@pytest.mark.side_by_side
+def test_a_space_of_many_rare_terms_has_the_singular_values_of_the_dense_matrix(spark):
+    texts = [" ".join(f"w{word}" for word in random.Random(n).choices(range(9000), k=32)) for n in range(150)]
+    docs, words = documents(spark, texts), plain_words(pa.array(texts))
+    weights, terms = inverse_document_frequencies(docs.select("text")), np.unique(terms_of(words.hashes()))
+    assert len(terms) ** 2 > 2 * latent_space._PAIR_CELLS
+    passages = Passages.cut(words.hashes(), words.offsets, 16)
+    dense = (passages.terms.reshape(-1, 32, 1) == terms).sum(axis=1) * weights[terms] / passages.norms(weights)[:, None]
+    space = LatentSpace.fit(docs.selectExpr("1D AS weight", "text"), terms, weights, rank=150, stride=16)
+    np.testing.assert_allclose(np.linalg.norm(space.embed(passages), axis=0), np.linalg.svdvals(dense), rtol=1e-3)
