@@ -30,8 +30,8 @@ from arrivalcast.session import concurrently
 
 log = logging.getLogger(__name__)
 
-# From this many rows per core on, a fit keeps the cluster busy by itself.
-_BUSY_CORE_ROWS = 100_000
+# Fits that run side by side may cache this many rows per core, some 400 MB.
+_CACHED_CORE_ROWS = 1_000_000
 
 # The parameter by which a learner's smaller models are the beginning of its larger ones.
 _EXTENTS = {BoostedLearner: "trees", TreeLearner: "max_depth"}
@@ -123,13 +123,15 @@ def cross_validate(
 ) -> dict[Hashable, Validation]:
     """Validate every candidate on every fold. One that fails is reported, and the others go on.
 
-    At most ``parallelism`` fits run at a time. Each caches its rows, so the default is six for small
-    tables and two for large ones. Later candidates are taken to be the costlier ones and start
-    first, so that the cheap ones fill the gaps. Those that only wait for another's fit come last.
+    At most ``parallelism`` fits run at a time. A fit leaves the cores idle between the levels of its trees, but it
+    also caches its rows, so the default is as many as a fixed share of memory holds, from two to six.
+    Later candidates are taken to be the costlier ones and start first, so that the cheap ones fill the gaps.
+    Those that only wait for another's fit come last.
     """
     spark = folds.rows.sparkSession
     if parallelism is None:
-        parallelism = 6 if folds.total < _BUSY_CORE_ROWS * spark.sparkContext.defaultParallelism else 2
+        fitted_rows = max(folds.total - min(map(folds.size, folds.numbers), default=0), 1)
+        parallelism = min(max(_CACHED_CORE_ROWS * spark.sparkContext.defaultParallelism // fitted_rows, 2), 6)
     failures, longest = {}, _longest_runs(candidates.values())
     curves = {
         (learner, fold): once(partial(folds.rmse_by_extent, learner, fold))

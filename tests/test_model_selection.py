@@ -1,6 +1,7 @@
 """Choosing among candidates by cross-validation."""
 
 import math
+import threading
 
 import pytest
 
@@ -133,3 +134,24 @@ def test_passes_over_the_folds_do_not_draw_the_lots_again(spark, table_folder, t
     select_model(spark, table_folder, str(tmp_path), candidates={"ridge": CANDIDATES["ridge"]})
     plan = capsys.readouterr().out
     assert "fold" in plan and "xxhash64" not in plan
+
+
+@pytest.mark.parametrize("rows_per_core, together", [(100_000, True), (1_000_000, False)])
+def test_all_folds_are_fitted_side_by_side_while_their_rows_fit_in_memory(spark, rows_per_core, together):
+    all_started = threading.Barrier(3, timeout=2)
+
+    class MeetingFolds(Folds):
+        def __init__(self):
+            self.rows, self.numbers = spark.range(0), range(3)
+
+        def size(self, fold):
+            return rows_per_core * spark.sparkContext.defaultParallelism
+
+        def rmse(self, learner, fold):
+            try:
+                return float(all_started.wait())
+            except threading.BrokenBarrierError:
+                return None
+
+    validation = cross_validate({"ridge": CANDIDATES["ridge"]}, MeetingFolds())["ridge"]
+    assert validation.mean_rmse == (1 if together else None)
