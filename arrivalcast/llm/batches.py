@@ -25,7 +25,7 @@ Batches = Iterator[pa.RecordBatch]
 
 # Work arrays are up to eighty times as large as their text, so a task takes this much text at a time.
 SLICE_BYTES = 2**20
-BATCH_BYTES = 4 * SLICE_BYTES
+BATCH_BYTES = 2 * SLICE_BYTES
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CELLS_PER_SLOT = 2**16
@@ -38,7 +38,9 @@ def prepare_workers(spark: SparkSession) -> None:
     """Make this library importable in tasks, and keep Arrow batches small unless the user has sized them.
 
     An executor holds each batch several times outside its heap, and at Spark's 64 MB that adds up.
+    In workers, Arrow shares NumPy's allocator unless the user has chosen one: its own keeps much of what is freed.
     """
+    spark.sparkContext.environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     if spark.sparkContext not in _SHIPPED_TO:

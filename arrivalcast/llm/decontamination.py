@@ -130,7 +130,8 @@ class Decontaminator:
                 if words.lengths.max(initial=0) >= self.min_words:
                     # The corpus weighs no more than the items, so that the space has room for each of them.
                     weight = min(len(words.codes) / corpus_words, 1.0)
-                    fitted = map_batches(share, self._weighted, "weight double, text binary")
+                    # Unsaved, a task would chain two Python workers, and its executor would keep the extra one.
+                    fitted = save(map_batches(share, self._weighted, "weight double, text binary"))
                     fitted = fitted.union(corpus.select(F.lit(weight), "text"))
                     terms = np.unique(terms_of(words.hashes()))
                     space = LatentSpace.fit(fitted, terms, weights, self.rank, self.stride)

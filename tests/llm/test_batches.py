@@ -67,3 +67,10 @@ def test_a_large_sum_is_not_held_twice_by_the_application(spark):
         tracemalloc.stop()
     assert (total == 3 * float(np.float32(0.1))).all()
     assert peak - held < total.nbytes / 4
+
+
+def test_arrow_shares_the_allocator_of_numpy_in_workers(spark):
+    def allocator(texts):
+        return [[pa.default_memory_pool().backend_name] * len(texts)]
+
+    assert_same_rows(map_texts(spark.sql("SELECT '' AS text"), "text", [], "name string", allocator), [("system",)])

@@ -249,3 +249,11 @@ def test_a_space_of_many_rare_terms_has_the_singular_values_of_the_dense_matrix(
     dense = (passages.terms.reshape(-1, 32, 1) == terms).sum(axis=1) * weights[terms] / passages.norms(weights)[:, None]
     space = LatentSpace.fit(docs.selectExpr("1D AS weight", "text"), terms, weights, rank=150, stride=16)
     np.testing.assert_allclose(np.linalg.norm(space.embed(passages), axis=0), np.linalg.svdvals(dense), rtol=1e-3)
+
+
+def test_no_task_of_the_fit_needs_a_second_python_worker(spark, monkeypatch, capsys):
+    plain_sum = latent_space.sum_over_tasks
+    monkeypatch.setattr(latent_space, "sum_over_tasks", lambda rows, *rest: rows.explain() or plain_sum(rows, *rest))
+    list(Decontaminator()._indexes(documents(spark, [prose(1, 30)]), benchmark(spark, [prose(2, 30)])))
+    plans = capsys.readouterr().out
+    assert "Union" in plans and "MapInArrow" not in plans
