@@ -30,15 +30,9 @@ from pyspark.sql import functions as F
 
 from arrivalcast.functions.sql import quoted
 from arrivalcast.llm.batches import Batches, filter_texts, map_batches, map_texts, whole_text
-from arrivalcast.llm.latent_space import (
-    LatentSpace,
-    Passages,
-    inverse_document_frequencies,
-    packed_terms,
-    plain_words,
-    terms_of,
-)
-from arrivalcast.llm.ragged import Words, from_strings, ranges
+from arrivalcast.llm.latent_space import LatentSpace, Passages, inverse_document_frequencies, packed_terms, terms_of
+from arrivalcast.llm.plain_text import PlainWords, plain_words
+from arrivalcast.llm.ragged import from_strings, ranges
 from arrivalcast.llm.runs import RunIndex
 from arrivalcast.llm.tables import saved, workspace
 
@@ -129,7 +123,7 @@ class Decontaminator:
                 words, space = _searched_words(table, self.min_words), None
                 if words.lengths.max(initial=0) >= self.min_words:
                     # The corpus weighs no more than the items, so that the space has room for each of them.
-                    weight = min(len(words.codes) / corpus_words, 1.0)
+                    weight = min(len(words.sizes) / corpus_words, 1.0)
                     # Unsaved, a task would chain two Python workers, and its executor would keep the extra one.
                     fitted = save(map_batches(share, self._weighted, "weight double, text binary"))
                     fitted = fitted.union(corpus.select(F.lit(weight), "text"))
@@ -168,11 +162,11 @@ class _LetterIndex:
             length = min(int(np.diff(offsets).min()), settings.min_letters)
             self.openings = RunIndex(letters, offsets[:-1], np.arange(len(self.spellings)), length)
 
-    def search(self, words: Words) -> dict[tuple[int, int], dict]:
+    def search(self, words: PlainWords) -> dict[tuple[int, int], dict]:
         """The first copy by text and item. An answer counts if it follows at once."""
         if not self.spellings:
             return {}
-        letters, word_offsets = from_strings(words.vocabulary.take(words.codes))
+        letters, word_offsets = words.letters()
         content, offsets, found = letters.tobytes(), word_offsets[words.offsets], {}
         for first in range(0, len(letters), _LETTERS_AT_ONCE):
             places, labels = self.openings.find(letters[first : first + _LETTERS_AT_ONCE + self.openings.length - 1])
@@ -320,13 +314,13 @@ def _searched_texts(texts: pa.Array, answers: pa.Array, min_words: int) -> pa.Ar
     return pc.if_else(plain_words(texts).lengths < min_words, joined, texts)
 
 
-def _searched_words(items: pa.Table, min_words: int) -> Words:
+def _searched_words(items: pa.Table, min_words: int) -> PlainWords:
     return plain_words(_searched_texts(items["text"].combine_chunks(), items["answer"].combine_chunks(), min_words))
 
 
-def _spellings(words: Words) -> list[bytes]:
+def _spellings(words: PlainWords) -> list[bytes]:
     """Each text's words with nothing between them."""
-    letters, offsets = from_strings(words.vocabulary.take(words.codes))
+    letters, offsets = words.letters()
     return [letters[start:end].tobytes() for start, end in pairwise(offsets[words.offsets])]
 
 

@@ -5,11 +5,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from arrivalcast.llm.batches import Batches, release_memory, slices, sum_over_tasks
-from arrivalcast.llm.ragged import Words, from_strings, offsets_of, ranges, string_hashes
+from arrivalcast.llm.batches import Batches, map_batches, release_memory, slices, sum_over_tasks
+from arrivalcast.llm.plain_text import plain_words
+from arrivalcast.llm.ragged import from_strings, offsets_of, ranges
+from arrivalcast.llm.tables import workspace
 
 # Words are hashed into this many terms, so the statistics have one size for every corpus. The last is padding.
 TERMS = 2**20
@@ -18,29 +19,23 @@ _BLANK = TERMS - 1
 _OVERSAMPLING = 16
 _POWER_STEPS = 2
 _FITTED_PASSAGES = 2**15
+_NORMS_AT_ONCE = 2048
 _ROWS_AT_ONCE = 256
 _DENSE_TERMS = 96
 _PAIR_CELLS = 2**22
-
-
-def plain_words(texts: pa.Array) -> Words:
-    """The words of texts in lower case, with nothing but their letters and digits."""
-    words = Words.split(texts)
-    spellings = pc.utf8_lower(pc.ascii_trim(words.vocabulary, ".,"))
-    mixed = pc.invert(pc.utf8_is_alnum(spellings))
-    bare = pc.replace_substring_regex(spellings.filter(mixed), r"[^\pL\pM\pN]+", "")
-    return words.respelled(pc.replace_with_mask(spellings, mixed, bare))
+_RARE_WORDS = "scales binary, counts binary, words binary"
 
 
 def terms_of(hashes: np.ndarray) -> np.ndarray:
     """The term of each hashed word."""
-    return (hashes % _BLANK).astype(np.int32)
+    # NumPy divides by a constant several times faster than it takes a remainder.
+    return (hashes - hashes // _BLANK * _BLANK).astype(np.int32)
 
 
 def packed_terms(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """The number of words in each text, and their terms as bytes, which spare later passes the splitting."""
     words = plain_words(texts)
-    terms = terms_of(string_hashes(words.vocabulary)).take(words.codes)
+    terms = terms_of(words.hashes())
     buffers = [None, pa.py_buffer((words.offsets * terms.itemsize).astype(np.int32)), pa.py_buffer(terms)]
     return words.lengths, pa.Array.from_buffers(pa.binary(), len(texts), buffers)
 
@@ -59,7 +54,7 @@ def inverse_document_frequencies(texts: DataFrame) -> np.ndarray:
         for part in slices(batches):
             terms, offsets = _terms_and_offsets(part.columns[0])
             held = np.sort(np.repeat(np.arange(len(part)) * TERMS, np.diff(offsets)) + terms)
-            np.add.at(counts, held[np.diff(held, prepend=-1) > 0] % TERMS, 1.0)
+            np.add.at(counts, held.compress(np.diff(held, prepend=-1) > 0) & (TERMS - 1), 1.0)
             counts[_BLANK] += len(part)
         return counts
 
@@ -85,7 +80,8 @@ class Passages:
         counts = np.maximum(-(-lengths // stride) - 1, 1)
         rows = offsets_of(counts + 1)
         terms = np.full(rows[-1] * stride, _BLANK, np.int32)
-        terms[ranges(rows[:-1] * stride, lengths)] = terms_of(hashes)
+        words_and_padding = np.column_stack([lengths, (counts + 1) * stride - lengths]).ravel()
+        terms[np.repeat(np.tile([True, False], len(lengths)), words_and_padding)] = terms_of(hashes)
         first, owners = ranges(rows[:-1], counts), np.repeat(np.arange(len(lengths)), counts)
         return cls(terms.reshape(-1, stride), first, owners, (first - rows[owners]) * stride)
 
@@ -100,10 +96,16 @@ class Passages:
 
     def norms(self, weights: np.ndarray) -> np.ndarray:
         """The length of each TF-IDF vector. The n-th occurrence of a term adds 2n - 1 to its squared count."""
-        terms = np.sort(np.hstack([self.terms[self.first], self.terms[self.first + 1]]))
-        places = np.arange(terms.shape[1], dtype=np.int16)
-        earlier = places - np.maximum.accumulate(places * (np.diff(terms, prepend=np.int32(-1)) > 0), axis=1)
-        squares = np.einsum("ij,ij->i", weights.take(terms) ** 2, (2 * earlier + 1).astype(np.float32))
+        squares = np.empty(len(self.first), weights.dtype)
+        for start in range(0, len(squares), _NORMS_AT_ONCE):
+            terms = _windows(self.terms, self.first[start : start + _NORMS_AT_ONCE])
+            terms.sort()
+            again, factors = terms == np.roll(terms, 1), np.ones(terms.shape, np.float32)
+            again[:, 0] = False
+            places = np.flatnonzero(again)
+            firsts = np.maximum.accumulate((places - 1) * ~again.take(places - 1))
+            factors.ravel()[places] = 2 * (places - firsts) + 1
+            squares[start : start + _NORMS_AT_ONCE] = np.einsum("ij,ij->i", weights.take(terms) ** 2, factors)
         return np.sqrt(np.maximum(squares, 1e-12))
 
 
@@ -139,7 +141,7 @@ class _Gram:
 
     ``ranks`` numbers the ``size`` kept terms from common to rare, and gives all others ``size``. Nearly all pairs
     hold one of the common terms. Those are summed once, in a table of bounded size. The pairs of two rare terms
-    would fit no such table, so they are taken from the passages for every product.
+    would fit no such table, so every product takes them from an extract of the passages.
     """
 
     weights: np.ndarray
@@ -175,26 +177,39 @@ class _Gram:
         sums[-1] = own
         return sums.astype(np.float32)
 
+    def rare_words(self, batches: Batches) -> Batches:
+        """An extract of the passages with two or more rare words: their scales, how many they hold, and which."""
+        for passages, row_weights in self._passages(batches):
+            ranks, size = self.ranks.take(passages.terms) - self.common, self.size - self.common
+            counts = np.count_nonzero((ranks >= 0) & (ranks < size), axis=1)
+            counts = (counts[:-1] + counts[1:]).take(passages.first).astype(np.int32)
+            passages = passages.take(chosen := np.flatnonzero(counts > 1))
+            scales = row_weights[chosen].astype(np.float64) / passages.norms(self.weights) ** 2
+            ranks = _windows(ranks, passages.first).ravel()
+            words = ranks.compress((ranks >= 0) & (ranks < size)).astype(np.int32)
+            columns = {"scales": scales, "counts": counts[chosen], "words": words}
+            yield pa.record_batch({name: [values.tobytes()] for name, values in columns.items()})
+
     def rare_pairs_times(self, table: np.ndarray, batches: Batches) -> np.ndarray:
-        """The sums for pairs of two rare words, times a table that has a row for each rare term."""
+        """The sums for pairs of two rare words in texts or their extract, times a table with a row per rare term."""
         total, own = np.zeros(table.shape), np.zeros(len(table))
-        for passages, row_weights in self._passages(batches):
-            ranks = self.ranks.take(passages.terms) - self.common
-            counts = np.count_nonzero((ranks >= 0) & (ranks < len(table)), axis=1)
-            chosen = np.flatnonzero((counts[:-1] + counts[1:]).take(passages.first) > 1)
-            passages = passages.take(chosen)
-            scales = row_weights[chosen] / passages.norms(self.weights) ** 2
-            ranks = np.hstack([ranks[passages.first], ranks[passages.first + 1]])
-            cells = np.flatnonzero((ranks >= 0) & (ranks < len(table)))
-            rows, words = cells // ranks.shape[1], ranks.take(cells)
-            sums, subtotal = np.zeros((len(ranks), table.shape[1]), np.float32), np.zeros_like(table)
-            _add_runs(sums, np.bincount(rows), table, words)
+        for scales, counts, words in self._extracts(batches):
+            rows = np.repeat(np.arange(len(counts)), counts)
+            sums, subtotal = np.zeros((len(counts), table.shape[1]), np.float32), np.zeros_like(table)
+            _add_runs(sums, counts, table, words)
             sums *= scales.astype(np.float32)[:, None]
             _add_runs(subtotal, np.bincount(words), sums, np.sort(words.astype(np.int64) << 32 | rows) & 0xFFFFFFFF)
             total += subtotal
             own += np.bincount(words, scales.take(rows), len(table))
         return (total - own[:, None] * table).astype(np.float32)
 
+    def _extracts(self, batches: Batches) -> Iterator[tuple[np.ndarray, ...]]:
+        kinds = np.float64, np.int32, np.int32
+        for batch in batches:
+            for extract in self.rare_words([batch]) if "text" in batch.schema.names else [batch]:
+                for row in zip(*extract.columns):
+                    yield tuple(np.frombuffer(cell.as_py(), kind) for cell, kind in zip(row, kinds))
+
     def _passages(self, batches: Batches) -> Iterator[tuple[Passages, np.ndarray]]:
         for part in slices(batches):
             whole, row_weights = Passages.cut(*_terms_and_offsets(part["text"]), self.stride), part["weight"].to_numpy()
@@ -221,8 +236,8 @@ class LatentSpace:
         """The leading right singular vectors of the passage-by-term matrix A (Halko, Martinsson and Tropp, 2011).
 
         ``texts`` has a weight and a text, or its packed terms, per row. ``terms`` lists the columns of A to keep. A is
-        never formed. One Spark job sums the rows of AᵀA that belong to common terms, and each step is one more, in
-        which tasks multiply the rest of AᵀA by a thin matrix Q.
+        never formed. One Spark job sums the rows of AᵀA that belong to common terms, and one extracts the rare words.
+        Each step is a job over that extract, in which tasks multiply the rest of AᵀA by a thin matrix Q.
         """
         context, by_rank = texts.sparkSession.sparkContext, np.argsort(weights[terms], kind="stable")
 
@@ -235,21 +250,24 @@ class LatentSpace:
         common = local.common
         pairs = sum_over_tasks(texts, lambda batches: gram.value.common_pairs(batches), (common + 1, len(terms)))
 
-        def gram_times(basis: np.ndarray) -> np.ndarray:
+        def gram_times(basis: np.ndarray, words: DataFrame | None) -> np.ndarray:
             table = (basis * weights[terms, None])[by_rank]
             product = pairs[:-1].T @ table[:common] + pairs[-1, :, None] * table
             product[:common] += pairs[:-1] @ table
             if len(rest := product[common:]):
                 rare = context.broadcast(table[common:].astype(np.float32))
                 release_memory()
-                rest += sum_over_tasks(texts, lambda part: gram.value.rare_pairs_times(rare.value, part), rest.shape)
+                rest += sum_over_tasks(words, lambda part: gram.value.rare_pairs_times(rare.value, part), rest.shape)
                 rare.destroy()
             return product[np.argsort(by_rank)] * weights[terms, None]
 
         product = np.random.default_rng(0).normal(size=(len(terms), min(rank + _OVERSAMPLING, len(terms))))
-        for _ in range(_POWER_STEPS + 1):
-            basis = np.linalg.qr(product).Q
-            product = gram_times(basis)
+        with workspace(texts.sparkSession) as save:
+            extract = map_batches(texts, lambda batches: gram.value.rare_words(batches), _RARE_WORDS)
+            extract = save(extract) if common < len(terms) else None
+            for _ in range(_POWER_STEPS + 1):
+                basis = np.linalg.qr(product).Q
+                product = gram_times(basis, extract)
         gram.destroy()
         directions = basis @ np.linalg.eigh(basis.T @ product).eigenvectors[:, ::-1][:, :rank]
         loadings = np.zeros((len(terms) + 1, directions.shape[1]), np.float32)
@@ -264,6 +282,11 @@ class LatentSpace:
         return vectors
 
 
+def _windows(rows: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Each of the ``first`` rows with the next one beside it."""
+    return rows.take(np.column_stack([first, first + 1]), axis=0).reshape(-1, 2 * rows.shape[1])
+
+
 def _add_runs(total: np.ndarray, lengths: np.ndarray, table: np.ndarray, rows: np.ndarray) -> None:
     """Cut ``table[rows]`` into runs of the given lengths, and add the n-th run to the n-th row of ``total``.
 

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -257,3 +258,25 @@ def test_no_task_of_the_fit_needs_a_second_python_worker(spark, monkeypatch, cap
     list(Decontaminator()._indexes(documents(spark, [prose(1, 30)]), benchmark(spark, [prose(2, 30)])))
     plans = capsys.readouterr().out
     assert "Union" in plans and "MapInArrow" not in plans
+
+
+def test_only_long_words_are_hashed_one_at_a_time(monkeypatch):
+    hashed, plain_digest = [], xxhash.xxh3_64_digest
+    monkeypatch.setattr(xxhash, "xxh3_64_digest", lambda word: hashed.append(word) or plain_digest(word))
+    counts, _ = latent_space.packed_terms(pa.array(["An uncharacteristically short, unremarkable text."]))
+    assert (counts.tolist(), hashed) == ([5], [b"uncharacteristically"])
+
+
+def test_the_steps_of_the_fit_read_only_the_rare_words(spark, monkeypatch):
+    read, plain_sum = [], latent_space.sum_over_tasks
+
+    def measuring_sum(rows, *rest):
+        read.append(rows.toArrow().nbytes)
+        return plain_sum(rows, *rest)
+
+    monkeypatch.setattr(latent_space, "sum_over_tasks", measuring_sum)
+    item = " ".join(f"w{number}" for number in range(2200))
+    terms = np.unique(terms_of(plain_words(pa.array([item])).hashes()))
+    texts = documents(spark, [item, prose(1, 50_000)]).selectExpr("1D AS weight", "text")
+    LatentSpace.fit(texts, terms, np.ones(latent_space.TERMS, np.float32), rank=6, stride=16)
+    assert len(read) == 4 and 0 < max(read[1:]) < read[0] / 20
