@@ -1,16 +1,18 @@
-"""Regression trees and gradient-boosted trees, grown by MLlib."""
+"""Regression trees and gradient-boosted trees, as MLlib models."""
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor, GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor, GBTRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrivalcast.errors import ModelError
 from arrivalcast.functions.sql import quoted
+from arrivalcast.models.boosting import PackedBoosting
 from arrivalcast.models.data import PREDICTION, TrainingSet
 from arrivalcast.models.encoding import Encoding
 from arrivalcast.operators.sampling import SEED
@@ -71,7 +73,8 @@ class TreeLearner:
     bins: int = BINS
 
     def fit(self, data: TrainingSet) -> TreeModel:
-        return _grow(DecisionTreeRegressor(maxDepth=self.max_depth, maxBins=self.bins, seed=self.seed), data)
+        estimator = DecisionTreeRegressor(maxDepth=self.max_depth, maxBins=self.bins, seed=self.seed)
+        return _grow(estimator.setParams(featuresCol=FEATURES, labelCol=data.inputs.label), data)
 
 
 @dataclass(frozen=True)
@@ -85,9 +88,8 @@ class BoostedLearner:
     bins: int = BINS
 
     def fit(self, data: TrainingSet) -> TreeModel:
-        estimator = GBTRegressor(maxIter=self.trees, maxDepth=self.max_depth, stepSize=self.step_size, seed=self.seed)
-        # MLlib saves the running predictions to spark.checkpoint.dir, so a lost executor costs few trees.
-        return _grow(estimator.setMaxBins(self.bins).setCheckpointInterval(5), data)
+        row_count = data.encoding.row_count
+        return _grow(PackedBoosting(row_count, self.trees, self.max_depth, self.step_size, self.bins, self.seed), data)
 
 
 def numeric_entries(encoding: Encoding) -> list[str]:
@@ -116,8 +118,8 @@ def _predictions_on_paths(node, above: tuple[float, ...] = ()) -> Iterator[tuple
 def _in_bounded_tasks(examples: DataFrame, row_count: int) -> DataFrame:
     """Deal many rows out by their number. They pack so tightly that one split of a file holds millions.
 
-    The shuffle also keeps the vectors, which MLlib reads three times. Boosting pairs rows with their running
-    predictions by position, so they are sorted: a partition that is computed again has the same order.
+    The shuffle also keeps the vectors, which a fit reads up to three times. The sample for the thresholds goes
+    by position, so they are sorted: a partition that is computed again has the same order.
     """
     if row_count <= ROWS_PER_TASK:
         return examples
@@ -127,9 +129,9 @@ def _in_bounded_tasks(examples: DataFrame, row_count: int) -> DataFrame:
     return marked.repartition(tasks, "_lot", "_source").sortWithinPartitions("_lot").drop("_lot", "_source")
 
 
-def _grow(estimator: DecisionTreeRegressor | GBTRegressor, data: TrainingSet) -> TreeModel:
+def _grow(estimator: Estimator, data: TrainingSet) -> TreeModel:
     if not data.encoding.row_count:
         raise ModelError("0 rows are too few to grow a tree on")
-    estimator.setParams(featuresCol=FEATURES, labelCol=data.inputs.label, predictionCol=PREDICTION)
     examples = _with_vector(data.encoding, data.rows).select(FEATURES, quoted(data.inputs.label))
-    return TreeModel(data.encoding, estimator.fit(_in_bounded_tasks(examples, data.encoding.row_count)))
+    regressor = estimator.fit(_in_bounded_tasks(examples, data.encoding.row_count))
+    return TreeModel(data.encoding, regressor.setPredictionCol(PREDICTION))

@@ -1,6 +1,7 @@
 """Trees are free to split as they like, so they are judged by their properties and their accuracy."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import numpy as np
 import pytest
@@ -123,3 +124,18 @@ def test_trees_grow_on_every_row_in_tasks_of_bounded_size(spark, monkeypatch, le
     model = fit(learner, rows, Inputs(("id", "x"), (), "y"))
     assert sum(sizes) == 6000 and max(sizes) < 600
     assert model.predict(rows).where("abs(prediction - y) > 1e-9").isEmpty()
+
+
+def test_boosting_passes_over_few_bytes_a_row_and_releases_them(spark):
+    def cached():
+        return {info.id(): info.memSize() + info.diskSize() for info in spark._jsc.sc().getRDDStorageInfo()}
+
+    before, most = cached(), 0
+    rows = spark.range(30_000, numPartitions=2).selectExpr("id", "id % 7 AS x", "id % 7 + id % 5 AS y")
+    with ThreadPoolExecutor(1) as pool:
+        fitting = pool.submit(fit, BoostedLearner(trees=7, max_depth=1), rows, Inputs(("id", "x"), (), "y"))
+        while wait([fitting], timeout=0.02).not_done:
+            most = max(most, sum(size for number, size in cached().items() if number not in before))
+    assert fitting.result().regressor.getNumTrees == 7
+    assert 0 < most / 30_000 < 64
+    assert cached().keys() <= before.keys()
