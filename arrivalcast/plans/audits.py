dedupe_loss_audit: shuffle the flights once instead of twice

Symptom: The audit wrote and read 306 MB of shuffle for 0.06 GB of flights.
Evidence: It grouped with and then without flight and tail number. Few records repeat, so 2.5 of 2.6 million rows crossed both shuffles (168 and 138 MB).
Fix: One window over the other columns finds both kinds of repeat. A counting pass first sets apart much repeated records, which are still merged before the shuffle so that they do not pile up in one task.
Effect: at 1 GB of input CPU 345 -> 322 s, shuffle 3.27 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.78 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 604 -> 269 MB; at 6 GB of input CPU 1387 -> 1067 s, shuffle 19.58 -> 9.53 GB, spill 0.00 -> 0.00 GB, read 2.72 -> 4.70 GB, longest task 27 -> 11 s, peak JVM execution memory of a task 839 -> 235 MB; with hot keys, at 1 GB of input CPU 340 -> 323 s, shuffle 3.25 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.78 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 604 -> 269 MB.

@@ -6,13 +6,15 @@ One side is counted by key before it meets the other, so no join here multiplies
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from arrivalcast.functions.aggregates import rounded_mean
 from arrivalcast.functions.sql import named, quoted, records, text
 from arrivalcast.functions.text import normalized_key
 from arrivalcast.operators.joins import join_lookups
 from arrivalcast.operators.reshape import summarize_each
+from arrivalcast.operators.skew import is_crowded
 from arrivalcast.plans.flights import completed, known_at_takeoff
 from arrivalcast.plans.lookups import LOOKUP_NAMES, PLANES, Register, airport_lookup, counted, plane_lookup
 from arrivalcast.plans.training import COMBINATIONS, LACKS
@@ -133,18 +135,35 @@ def plane_lookup_parity(flights: DataFrame, planes: DataFrame) -> DataFrame:
 
 
 def merged_by_dropping_identifiers(flights: DataFrame) -> DataFrame:
-    """Per carrier: how many different completed flights become equal without flight and tail number."""
+    """Per carrier: how many different completed flights become equal without flight and tail number.
+
+    Where few records repeat, grouping with and then without the identifiers would shuffle nearly all of them twice,
+    so one window finds both kinds of repeat. Crowded records are grouped, which merges them before they meet in a task.
+    """
     known = known_at_takeoff(flights)
-    anonymous = [column for column in known.columns if column not in ("FlightNum", "TailNum")]
-    distinct = known.groupBy(*known.columns).agg(*named({"records": "count(*)"}))
+    identifiers = ("FlightNum", "TailNum")
+    anonymous = [column for column in known.columns if column not in identifiers]
+    crowded = is_crowded(known, anonymous)
+
+    alike = Window.partitionBy(*anonymous).orderBy(*identifiers)
+    ranked = known.where(~crowded).select(
+        "UniqueCarrier", F.row_number().over(alike).alias("position"), F.rank().over(alike).alias("first_copy")
+    )
+    single = ranked.selectExpr(
+        "UniqueCarrier", "1L AS records", "bigint(position = first_copy) AS flights", "position = 1 AS kept"
+    )
+
+    distinct = known.where(crowded).groupBy(*known.columns).agg(*named({"records": "count(*)"}))
     merged = distinct.groupBy(*anonymous).agg(*named({"records": "sum(records)", "flights": "count(*)"}))
+    grouped = merged.selectExpr("UniqueCarrier", "records", "flights", "true AS kept")
+
     totals = {
         "record_count": "sum(records)",
         "distinct_with_ids": "sum(flights)",
-        "distinct_without_ids": "count(*)",
-        "merged_flights": "sum(flights) - count(*)",
+        "distinct_without_ids": "count_if(kept)",
+        "merged_flights": "sum(flights) - count_if(kept)",
     }
-    return merged.groupBy("UniqueCarrier").agg(*named(totals))
+    return _stack([single, grouped]).groupBy("UniqueCarrier").agg(*named(totals))
 
 
 def _with_match_counts(flights: DataFrame, planes: DataFrame, airports: DataFrame) -> DataFrame:
